@@ -1,13 +1,25 @@
 """Seeds: small, hand-kept lists in CSV files with a header."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart.schemas import INPUT_TABLES, ddl
 
 SEEDS = ("currency_codes", "security_list")
 
-# Values are taken exactly as they are written.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Starter seeds: the euro with the six currencies fetched against it, and eight US and European stocks.
+# On a cluster, copy them to a folder that the executors can read.
+STARTER_SEEDS = Path(__file__).parent.as_uri()
+
+# Values are taken exactly as they are written: spaces stay, and a quoted empty field is empty text.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:

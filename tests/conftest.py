@@ -2,6 +2,8 @@ import pytest
 
 from finmart.session import get_session
 from finmart.storage.scratch import Scratch
+from tests.rough_export import write_rough_export
+from tests.support import export_dir
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,11 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def scratch(spark):
     return Scratch(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def rough_export(tmp_path_factory):
+    """The smallest export with nulls, repeats, ties and a hot card added."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_export(export_dir("sf0.001"), folder)
+    return str(folder)

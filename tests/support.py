@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from finmart.definitions import definition
+from finmart.plans.ingest import FEED_TABLES
 from finmart.schemas import INPUT_TABLES, ddl
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -81,6 +83,14 @@ def open_export(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def with_feeds_loaded(connection: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Point an export's raw views at what its raw tables hold once the landed feeds are loaded."""
+    for feed, table in FEED_TABLES.items():
+        connection.sql(f"CREATE TABLE loaded_{feed} AS {definition(f'ingest_{feed}')}")
+        connection.sql(f"CREATE OR REPLACE VIEW {table} AS FROM loaded_{feed}")
+    return connection
+
+
 def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Require equal columns, types and rows in any order. Doubles may differ by floating-point error."""
     kinds = [str(kind).lower() for kind in expected.types]
