@@ -25,8 +25,7 @@ from finmart.reports import dashboards
 from finmart.reports import queries as report_queries
 from finmart.session import get_session
 from finmart.sources import queries as source_queries
-from finmart.sources.audits import audit_files
-from finmart.sources.landing import numbered, read_lines
+from finmart.sources.audits import audit_folder
 from finmart.sources.seeds import STARTER_SEEDS
 from finmart.streaming import monitors, tables
 from finmart.streaming import queries as stream_queries
@@ -135,7 +134,7 @@ def _docs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Audit the landed CSV files before a load."""
-    _emit(audit_files(numbered(read_lines(spark, _landing(options).transactions))), options)
+    _emit(audit_folder(spark, _landing(options).transactions), options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,9 +1,22 @@
-"""Division and money arithmetic that never fail on zero or null."""
+"""Rounding, division and money arithmetic that never fail on zero, null or NaN."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def decimal_sql(double: str, precision: int, scale: int) -> str:
+    """SQL for a double's shortest decimal form rounded half away from zero; null if it does not fit.
+
+    Spark's cast does just that, but by printing every number. Only values next to a tie need printing;
+    the others are rounded by arithmetic, which is exact for up to 12 digits and several times faster.
+    """
+    kind = f"decimal({precision},{scale})"
+    units = f"{double} * 1e{scale}"
+    is_clear = f"abs({units} - rint({units})) < 0.499D AND abs({units}) < 9e{min(precision, 12) - 1}"
+    by_arithmetic = f"CAST(CAST(rint({units}) AS bigint) AS decimal(12,0)) * 1e-{scale}BD"
+    return f"if({is_clear}, CAST({by_arithmetic} AS {kind}), try_cast({double} AS {kind}))"
+
+
 def safe_divide(numerator: Column, denominator: Column, places: int | None = 6) -> Column:
     """Divide as doubles, to ``places`` decimals or unrounded; null for a null or zero denominator."""
     quotient = F.try_divide(numerator.cast("double"), denominator.cast("double"))

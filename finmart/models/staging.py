@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from finmart.functions.numbers import decimal_sql
 from finmart.operators.ranking import greatest_first, latest_per_key, row_number_sql
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 
@@ -64,7 +65,7 @@ TRANSACTIONS = StagingModel(
         "trans_num": "trans_num",
         "transaction_at": "trans_date_trans_time",
         "transaction_date": "CAST(trans_date_trans_time AS date)",
-        "transaction_amount": "try_cast(amt AS decimal(10,2))",
+        "transaction_amount": decimal_sql("amt", 10, 2),
         "card_number": "cc_num",
         "merchant_name": f"trim(if({_HAS_FEED_PREFIX}, substring(merchant, 7), merchant))",
         "category": "lower(trim(category))",
@@ -92,11 +93,11 @@ MARKET_PRICES = StagingModel(
     columns={
         "ticker_symbol": "upper(trim(ticker))",
         "price_date": "`date`",
-        "open_price": "try_cast(`open` AS decimal(12,4))",
-        "high_price": "try_cast(high AS decimal(12,4))",
-        "low_price": "try_cast(low AS decimal(12,4))",
-        "close_price": "try_cast(`close` AS decimal(12,4))",
-        "adjusted_close_price": "try_cast(adj_close AS decimal(12,4))",
+        "open_price": decimal_sql("`open`", 12, 4),
+        "high_price": decimal_sql("high", 12, 4),
+        "low_price": decimal_sql("low", 12, 4),
+        "close_price": decimal_sql("`close`", 12, 4),
+        "adjusted_close_price": decimal_sql("adj_close", 12, 4),
         "volume": "volume",
         SOURCE_LOADED_AT: LOADED_AT,
     },
@@ -108,7 +109,7 @@ EXCHANGE_RATES = StagingModel(
         "base_currency": "upper(trim(base_currency))",
         "target_currency": "upper(trim(target_currency))",
         "rate_date": "`date`",
-        "exchange_rate": "try_cast(rate AS decimal(12,6))",
+        "exchange_rate": decimal_sql("rate", 12, 6),
         SOURCE_LOADED_AT: LOADED_AT,
     },
 )

@@ -74,21 +74,23 @@ def load_transactions(table: Table, folder: str, run_time: datetime) -> LoadRepo
 
 def load_market_prices(table: Table, rejects: Table, path: str, run_time: datetime) -> LoadReport:
     """Upsert the bars of the price payloads at ``path``. Of several for one day, the last fetched wins."""
-    parsed = payloads.parse_price_payloads(payloads.read_payloads(table.spark, path, "price_payloads"))
-    triage = payloads.quarantine(parsed, rejects)
     keys = ["ticker", "date"]
-    bars = latest_per_key(payloads.price_bars(parsed), keys, ["fetched_at", "payload_id", "bar_no"])
-    merged = upsert_into(table, _as_raw(bars, "raw_prices", run_time), keys)
+    landed = payloads.read_payloads(table.spark, path, "price_payloads")
+    with cached(payloads.parse_price_payloads(landed)) as parsed:
+        triage = payloads.quarantine(parsed, rejects)
+        bars = latest_per_key(payloads.price_bars(parsed), keys, ["fetched_at", "payload_id", "bar_no"])
+        merged = upsert_into(table, _as_raw(bars, "raw_prices", run_time), keys)
     return _logged(table, LoadReport(triage.accepted, triage.rejected, merged))
 
 
 def load_exchange_rates(table: Table, rejects: Table, path: str, run_time: datetime) -> LoadReport:
-    """Upsert the rates of the payloads at ``path``. Of several for one pair and day, the last fetched wins."""
-    parsed = payloads.parse_fx_payloads(payloads.read_payloads(table.spark, path, "fx_payloads"))
-    triage = payloads.quarantine(parsed, rejects)
+    """Upsert the rates of the payloads at ``path``. Of several for a pair and day, the last fetched wins."""
     keys = ["base_currency", "target_currency", "date"]
-    rates = latest_per_key(payloads.fx_rates(parsed), keys, ["fetched_at", "payload_id", "rate"])
-    merged = upsert_into(table, _as_raw(rates, "raw_rates", run_time), keys)
+    landed = payloads.read_payloads(table.spark, path, "fx_payloads")
+    with cached(payloads.parse_fx_payloads(landed)) as parsed:
+        triage = payloads.quarantine(parsed, rejects)
+        rates = latest_per_key(payloads.fx_rates(parsed), keys, ["fetched_at", "payload_id", "rate"])
+        merged = upsert_into(table, _as_raw(rates, "raw_rates", run_time), keys)
     return _logged(table, LoadReport(triage.accepted, triage.rejected, merged))
 
 

@@ -4,7 +4,7 @@ A delivery is an entry directly inside the folder: a plain file such as ``fraud_
 ``file_name=fraud_01.csv`` of parts that each begin with the header, which is how a cluster writes one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,9 @@ from finmart.sources.csv_lines import column_positions, is_blank, is_csv, is_fee
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
+
+_FOLDER_PREFIX = "file_name="
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,10 @@ def land_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PA
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every line in a landing folder, headers and blank lines included, with its delivery and file."""
+    """Every line in a landing folder, headers and blank lines included, with the ``path`` of its file."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema("value string").text(folder, recursiveFileLookup=True).select(
-        _delivery_name(spark, folder).alias("file_name"),
-        F.expr("_metadata.file_path AS path"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.expr("value AS line_text"),
-    )
+    text = reader.schema("value string").text(folder, recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -66,59 +64,70 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "struct(block, monotonically_increasing_id()) AS line_no").drop("block")
 
 
+def delivery_name(spark: SparkSession, folder: str) -> Column:
+    """The name of the delivery in a landing folder that the file at ``path`` belongs to."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    entry = decoded(_entry(spark, folder))
+    folder_name = decoded(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
+    return F.when(entry.startswith(_FOLDER_PREFIX), folder_name).otherwise(entry)
+
+
 def read_feed(spark: SparkSession, folder: str, scratch: Scratch) -> Deliveries:
     """Read the deliveries named like the transaction feed or, if there are none, all CSV deliveries.
 
     A first pass stores the header of every file in ``scratch``; the second joins the other lines to it.
-    Spark applies the rule on names when it lists files, so the other files are never opened.
     """
-    lines = read_lines(spark, folder)
-    for selected in (is_feed_file, is_csv):
-        headers, file_count = scratch.store_counted(_headers(numbered(lines.where(selected(lines.file_name)))))
+    for rule in (is_feed_file, is_csv):
+        # Spark applies this when it lists files, so those of other deliveries are never opened.
+        worth_opening = rule(_entry(spark, folder))
+        lines = numbered(read_lines(spark, folder).where(worth_opening))
+        headers, file_count = scratch.store_counted(_headers(lines, folder, rule))
         if file_count:
             break
     # With a separator that no line can hold, the CSV reader yields whole lines and skips each header.
     below_headers = (
         spark.read.schema("line_text string")
         .csv(folder, header=True, sep="\n", quote="", recursiveFileLookup=True)
-        .where(selected(_delivery_name(spark, folder)))
         .selectExpr("_metadata.file_path AS path", "line_text")
+        .where(worth_opening)
     )
     placed = skew_join(below_headers, headers, ["path"], "inner", spread_by="line_text", lookup_rows=file_count)
     records = parse_records(placed, TRANSACTION_FEED, keep=["file_name"])
     return Deliveries(headers.select("file_name").distinct().count(), records)
 
 
-def parse_micro_batch(lines: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed records, with their ``file_name``, in one batch of a stream from ``read_lines``.
+def parse_micro_batch(lines: DataFrame, folder: str, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed records of the feed's files, with their ``file_name``, in a streamed batch of ``read_lines``.
 
     A micro-batch's file splits are fixed, so both passes number its lines alike.
     """
     lines = numbered(lines)
-    headers, file_count = scratch.store_counted(_headers(lines).drop("file_name"))
+    headers, file_count = scratch.store_counted(_headers(lines, folder, is_feed_file))
     placed = skew_join(lines, headers, ["path"], "inner", spread_by="line_no", lookup_rows=file_count)
     return parse_records(placed.where("line_no > header_no"), TRANSACTION_FEED, keep=["file_name", *keep])
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank: its number, and where it puts the feed's columns."""
-    first = (
-        lines.where(~is_blank("line_text"))
-        .groupBy("file_name", "path")
-        .agg(F.expr("min(struct(line_no, line_text)) AS header"))
-    )
-    positions = column_positions("header.line_text", list(TRANSACTION_FEED))
-    return first.select("file_name", "path", F.expr("header.line_no AS header_no"), positions.alias("positions"))
-
-
-def _delivery_name(spark: SparkSession, folder: str) -> Column:
-    """The name of the delivery that the file being scanned belongs to."""
+def _entry(spark: SparkSession, folder: str) -> Column:
+    """The step of ``path`` directly below the landing folder, still percent-encoded."""
+    depth = len([step for step in files.qualified(spark, folder).split("/") if step])
+    return F.regexp_extract("path", f"^(?:[^/]++/++){{{depth}}}([^/]++)", 1)
 
-    def decoded(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
 
-    depth = len([step for step in files.qualified(spark, folder).split("/") if step])
-    entry = decoded(f"get(split(_metadata.file_path, '/+'), {depth})")
-    prefix = "file_name="
-    folder_name = decoded(f"substring({entry}, {len(prefix) + 1})")
-    return F.expr(f"if(startswith({entry}, '{prefix}'), {folder_name}, {entry})")
+def _headers(lines: DataFrame, folder: str, rule: Callable[[Column], Column]) -> DataFrame:
+    """For each file of the deliveries that ``rule`` selects, its header's number and column positions."""
+    first_lines = (
+        lines.where("line_no.block = 0")
+        .where(~is_blank("line_text"))
+        .groupBy("path")
+        .agg(F.expr("min(struct(line_no, line_text)) AS header"))
+    )
+    headers = first_lines.select(
+        "path",
+        delivery_name(lines.sparkSession, folder).alias("file_name"),
+        F.expr("header.line_no AS header_no"),
+        column_positions("header.line_text", list(TRANSACTION_FEED)).alias("positions"),
+    )
+    return headers.where(rule(headers.file_name))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.operators.frames import spread
 from finmart.operators.merge import conform
 from finmart.schemas import INPUT_TABLES, ddl
 from finmart.storage import files
@@ -143,7 +144,7 @@ def _parse_body(payloads: DataFrame, shape: str, allow_nan: bool) -> DataFrame:
         CASE WHEN body IS NULL THEN 'no body'
              WHEN _outer.complete IS NULL THEN 'not complete JSON'
              WHEN _outer.malformed IS NOT NULL OR _outer.content IS NULL THEN 'unexpected shape' END"""
-    return payloads.withColumn("_outer", outer).selectExpr(
+    return spread(payloads).withColumn("_outer", outer).selectExpr(
         *payloads.columns, "_outer.content", f"{rejection} AS rejection"
     )
 

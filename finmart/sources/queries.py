@@ -16,15 +16,13 @@ from finmart.storage.table import Table
 def ohlcv_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of all readable price payloads as typed rows. The others are set aside with a warning."""
     parsed = payloads.parse_price_payloads(read_export(spark, data_dir, "price_payloads"))
-    payloads.quarantine(parsed, Table(spark, f"{Scratch(spark, 'prices').path}/rejected"))
-    return payloads.price_bars(parsed)
+    return payloads.price_bars(_reported(parsed))
 
 
 def fx_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of all readable exchange-rate payloads as rows. The others are set aside with a warning."""
     parsed = payloads.parse_fx_payloads(read_export(spark, data_dir, "fx_payloads"))
-    payloads.quarantine(parsed, Table(spark, f"{Scratch(spark, 'rates').path}/rejected"))
-    return payloads.fx_rates(parsed)
+    return payloads.fx_rates(_reported(parsed))
 
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +69,11 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "'exchange_rates'", "concat(base_currency, '/', target_currency)", "rate_date"
     )
     return backfill.series_gaps(prices.union(rates).toDF("feed", "series", "date"))
+
+
+def _reported(parsed: DataFrame) -> DataFrame:
+    """Parse the payloads once, and list the rejected ones in a scratch table."""
+    scratch = Scratch(parsed.sparkSession, "payloads")
+    stored = scratch.store(parsed.drop("body"))
+    payloads.quarantine(stored, Table(parsed.sparkSession, f"{scratch.path}/rejected"))
+    return stored

@@ -10,7 +10,6 @@ from finmart.operators.frames import cached
 from finmart.operators.merge import outranking, replace_by_key
 from finmart.reports.currency import monthly_revenue_eur
 from finmart.schemas import INPUT_TABLES, LOADED_AT, SOURCE_LOADED_AT
-from finmart.sources.csv_lines import is_feed_file
 from finmart.sources.landing import parse_micro_batch, read_lines
 from finmart.storage.merging import HISTORY_PARTITIONING, footprint, merge_into, merge_sightings
 from finmart.storage.scratch import temporary
@@ -32,11 +31,11 @@ class CsvIngest(StreamJob):
         return read_lines(session, self.landing, streaming=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(is_feed_file(arrivals.file_name)).withColumn(LOADED_AT, F.localtimestamp())
+        return arrivals.withColumn(LOADED_AT, F.localtimestamp())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with temporary(self.spark, "headers") as scratch:
-            records = parse_micro_batch(batch, scratch, keep=[LOADED_AT])
+            records = parse_micro_batch(batch, self.landing, scratch, keep=[LOADED_AT])
             self.table.overwrite_new_periods(records.withColumn("_batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

@@ -1,5 +1,7 @@
+import math
+import random
 from datetime import date, datetime, timedelta, timezone
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from hashlib import md5
 
 import pytest
@@ -25,6 +27,22 @@ def test_foreign_key_of_null_is_the_unknown_member(spark):
     assert found == [md5(b"9" * 20).hexdigest(), "-1"]
 
 
+@pytest.mark.parametrize(("precision", "scale"), [(10, 2), (12, 4), (12, 6), (20, 4)])
+def test_doubles_become_the_decimal_that_they_are_written_as(spark, precision, scale):
+    dice = random.Random(1)
+    units = [dice.randrange(-(10**digits), 10**digits) for digits in range(1, 14) for _ in range(150)]
+    ties = [float((Decimal(unit) + Decimal("0.5")).scaleb(-scale)) for unit in units]
+    values = [near for tie in ties for near in (tie, math.nextafter(tie, 0), tie * dice.random())]
+
+    def as_written(value):
+        exact = Decimal(repr(value)).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_UP)
+        return exact if abs(exact) < 10 ** (precision - scale) else None
+
+    rows = [(value,) for value in (*values, None, math.nan, -math.inf, 1e300)]
+    found = evaluate(spark, "x double", rows, F.expr(numbers.decimal_sql("x", precision, scale)))
+    assert found == [*map(as_written, values), None, None, None, None]
+
+
 def test_safe_divide_gives_null_instead_of_failing(spark):
     quotient = numbers.safe_divide(F.col("n"), F.col("d"))
     assert evaluate(spark, "n int, d int", [(1, 3), (1, 0), (1, None)], quotient) == [0.333333, None, None]

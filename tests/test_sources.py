@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from finmart.sources import backfill, payloads
-from finmart.sources.audits import audit_files
-from finmart.sources.landing import land_lines, numbered, read_feed, read_lines
+from finmart.sources.audits import audit_files, audit_folder
+from finmart.sources.landing import land_lines, read_feed
 from finmart.sources.seeds import SEEDS, STARTER_SEEDS, read_seed, write_seed
 from finmart.storage.table import Table
 from tests.support import bag, frame, input_table
@@ -95,7 +95,7 @@ def test_lines_landed_in_parts_read_and_audit_like_one_file(spark, scratch, tmp_
     assert feed.count == 1
     expected = [*((name, n) for n in range(20)), (name, None), (name, 1)]
     assert bag(feed.records.select("file_name", "city_pop")) == bag(expected)
-    audit = audit_files(numbered(read_lines(spark, folder))).drop("missing_columns")
+    audit = audit_folder(spark, folder).drop("missing_columns")
     assert bag(audit) == bag(audit_files(lines).drop("missing_columns")) == bag([(name, True, 2, 1, 22, 1, 1)])
 
 
