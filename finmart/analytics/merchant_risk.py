@@ -9,7 +9,7 @@ from finmart.operators.skew import (
     SALT,
     SALT_COUNT,
     SkewLimits,
-    every_salt,
+    all_salts,
     hot_keys,
     one_salt,
     skew_join,
@@ -89,5 +89,5 @@ def _placed(edges: DataFrame, side: tuple[str, str], other_side: tuple[str, str]
 def _send(scores: DataFrame, placed_edges: DataFrame, side: tuple[str, str]) -> DataFrame:
     """The edges with the ``score`` of their node on one side."""
     node, salts = side
-    copies = scores.select(node, every_salt(salts).alias(SALT), "score")
+    copies = scores.select(node, F.explode(all_salts(salts)).alias(SALT), "score")
     return placed_edges.join(copies.hint("merge"), [node, SALT])

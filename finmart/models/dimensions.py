@@ -20,6 +20,8 @@ LISTINGS = {
     ".SW": ("SIX", "CHF"),
 }
 DEFAULT_EXCHANGE, DEFAULT_TRADING_CURRENCY = "NYSE/NASDAQ", "USD"
+EXCHANGES = (DEFAULT_EXCHANGE, *(exchange for exchange, _ in LISTINGS.values()))
+TRADING_CURRENCIES = frozenset({DEFAULT_TRADING_CURRENCY, *(currency for _, currency in LISTINGS.values())})
 
 # The labels of each dimension's unknown member.
 UNKNOWN_CURRENCY = {"currency_code": "UNK", "currency_name": "Unknown Currency", "region": "Unknown"}

@@ -51,7 +51,7 @@ def with_transaction_keys(staged: DataFrame) -> DataFrame:
 
 def fact_transactions(staged: DataFrame, dates: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per staged transaction, with keys to its date, currency, customer and merchant."""
-    dated = lookup_key(with_transaction_keys(staged), "transaction_date", dates, "date_day", "date_key")
+    dated = _with_date_key(with_transaction_keys(staged), "transaction_date", dates)
     return dated.select(
         "transaction_key",
         "date_key",
@@ -83,7 +83,10 @@ def price_measures(resolved_bars: DataFrame) -> DataFrame:
 def fact_daily_prices(
     resolved_bars: DataFrame, dates: DataFrame, securities: DataFrame, currencies: DataFrame
 ) -> DataFrame:
-    """One row per resolved bar, with keys to its date, its security and the security's currency."""
+    """One row per resolved bar, with keys to its date, its security and the security's currency.
+
+    Securities grow with the data, so they are joined first, while the bars are still partitioned by ticker.
+    """
     bars = lookup_key(
         price_measures(resolved_bars),
         "ticker_symbol",
@@ -92,8 +95,8 @@ def fact_daily_prices(
         "security_key",
         attributes=["trading_currency"],
     )
-    bars = lookup_key(bars, "trading_currency", currencies, "currency_code", "currency_key")
-    bars = lookup_key(bars, "price_date", dates, "date_day", "date_key")
+    bars = _with_currency_key(bars, "trading_currency", currencies)
+    bars = _with_date_key(bars, "price_date", dates)
     return bars.select(
         "price_key",
         "date_key",
@@ -119,9 +122,9 @@ def rate_measures(resolved_rates: DataFrame) -> DataFrame:
 
 def fact_exchange_rates(resolved_rates: DataFrame, dates: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per resolved rate, with keys to its date and to the currency on each side."""
-    rates = lookup_key(rate_measures(resolved_rates), "rate_date", dates, "date_day", "date_key")
+    rates = _with_date_key(rate_measures(resolved_rates), "rate_date", dates)
     for role in ("base", "target"):
-        rates = lookup_key(rates, f"{role}_currency", currencies, "currency_code", "currency_key", role=role)
+        rates = _with_currency_key(rates, f"{role}_currency", currencies, role)
     return rates.select(
         "rate_key",
         "date_key",
@@ -134,3 +137,13 @@ def fact_exchange_rates(resolved_rates: DataFrame, dates: DataFrame, currencies:
         "rate_date",
         SOURCE_LOADED_AT,
     )
+
+
+def _with_date_key(rows: DataFrame, column: str, dates: DataFrame) -> DataFrame:
+    """The calendar's size is set by its two bounds, so it is broadcast."""
+    return lookup_key(rows, column, F.broadcast(dates), "date_day", "date_key")
+
+
+def _with_currency_key(rows: DataFrame, column: str, currencies: DataFrame, role: str | None = None) -> DataFrame:
+    """The currency list is kept by hand and its size is checked when it is loaded, so it is broadcast."""
+    return lookup_key(rows, column, F.broadcast(currencies), "currency_code", "currency_key", role=role)

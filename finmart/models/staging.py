@@ -9,9 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from finmart.functions.numbers import decimal_sql
-from finmart.operators.ranking import greatest_first, latest_per_key, row_number_sql
+from finmart.operators.ranking import latest_per_key
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 
+# For transactions these are the load time, the time, the date and the amount.
+_LEADING_COLUMNS = 4
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -44,15 +47,26 @@ class StagingModel:
         return rows.select(wanted) if columns else rows
 
     def view_sql(self, raw_table: str) -> str:
-        """The statement that stages a catalog table."""
+        """The statement that stages a catalog table.
+
+        A view cannot know which columns will be asked for. So it finds the latest version twice in one
+        aggregation, by the first few ranking columns and by all of them, and Spark drops the costly second
+        one from any query that only counts rows or uses those first columns.
+        """
         cleaned = f"SELECT {', '.join(self._projection())} FROM {raw_table}"
         if not self.key:
             return cleaned
-        rank = row_number_sql([self.key], greatest_first(self.ranking))
-        return f"SELECT * EXCEPT (_rank) FROM (SELECT *, {rank} AS _rank FROM ({cleaned})) WHERE _rank = 1"
+        leading = self.ranking[:_LEADING_COLUMNS]
+
+        def latest(name: str) -> str:
+            return f"max(struct({', '.join(leading if name in leading else self.ranking)})).{name} AS {name}"
+
+        columns = (name if name == self.key else latest(name) for name in self.columns)
+        return f"SELECT {', '.join(columns)} FROM ({cleaned}) GROUP BY {self.key}"
 
     def _projection(self) -> list[str]:
-        return [f"{expression} AS {name}" for name, expression in self.columns.items()]
+        # Spark removes "x AS x" in some branches of a plan only, and they then stop sharing their shuffle.
+        return [name if sql == name else f"{sql} AS {name}" for name, sql in self.columns.items()]
 
 
 # The feed puts "fraud" and one separator before most merchant names, whether or not there was fraud.

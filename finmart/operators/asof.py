@@ -1,12 +1,12 @@
 """As-of joins: give each row the latest row of another table at or before its time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.operators.frames import stack
-from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, salt_hot_keys
+from finmart.operators.frames import join_null_safe, stack
+from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, all_salts, hot_keys, one_salt
 
 
 def asof_join(
@@ -30,19 +30,12 @@ def asof_join(
     versions and a share of its facts.
     """
     attributes = [column for column in versions.columns if column not in keys]
-    dealt, copied = salt_hot_keys(facts, versions.dropna(subset=[*keys, since]), keys, spread_by, limits)
-    timeline = stack(
-        [
-            dealt.selectExpr("*", f"{at} AS _time", "true AS _is_fact"),
-            copied.selectExpr(
-                *keys,
-                SALT,
-                f"{since} AS _time",
-                "false AS _is_fact",
-                f"struct({', '.join(attributes)}) AS _version",
-            ),
-        ]
+    packed = versions.dropna(subset=[*keys, since]).selectExpr(
+        *keys, f"{since} AS _time", "false AS _is_fact", f"struct({', '.join(attributes)}) AS _version"
     )
+    both = stack([facts.selectExpr("*", f"{at} AS _time", "true AS _is_fact"), packed])
+    salts = F.when(F.col("_is_fact"), F.array(one_salt(spread_by))).otherwise(all_salts())
+    timeline = join_null_safe(both, hot_keys(facts, keys, limits), keys, "left").withColumn(SALT, F.explode(salts))
     so_far = (
         Window.partitionBy(*keys, SALT)
         .orderBy("_time", "_is_fact")
@@ -55,14 +48,17 @@ def asof_join(
     return matched.where("_is_fact").select(*facts.columns, "_version.*")
 
 
-def daily_asof_join(facts: DataFrame, series: DataFrame, key: str, *, on: str, since: str) -> DataFrame:
+def daily_asof_join(
+    facts: DataFrame, series: DataFrame, key: str, names: Collection[str], *, on: str, since: str
+) -> DataFrame:
     """Add to each fact its key's latest series row with the date ``since`` on or before the date ``on``.
 
-    For a handful of daily series, such as exchange rates, with one row per key and date. Each series is
-    filled forward to one row per day, which turns the lookup into an equi-join that needs no sort of the
-    facts, and no shuffle while the filled series are small enough for Spark to broadcast. Facts dated
-    after the end of their series look up its last day.
+    For a few named daily series, such as exchange rates, with one row per key and date. Each is filled
+    forward to one row per day, which turns the lookup into an equi-join. That is at most one row per name
+    and calendar day, so it is broadcast and the facts are neither shuffled nor sorted. Facts dated after
+    the end of their series look up its last day.
     """
+    series = series.where(F.col(key).isin(sorted(names)))
     filled = (
         series.withColumn("_next", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
         .withColumn("_day", F.expr(f"explode(sequence({since}, coalesce(date_sub(_next, 1), {since})))"))
@@ -71,4 +67,4 @@ def daily_asof_join(facts: DataFrame, series: DataFrame, key: str, *, on: str, s
     ends = series.groupBy(key).agg(F.max(since).alias(since))
     last_days = ends.agg(F.map_from_entries(F.collect_list(F.struct(key, since)))).scalar()
     day = F.when(F.col(on).isNotNull(), F.least(on, F.try_element_at(last_days, F.col(key))))
-    return facts.withColumn("_day", day).join(filled, [key, "_day"], "left").drop("_day")
+    return facts.withColumn("_day", day).join(F.broadcast(filled), [key, "_day"], "left").drop("_day")

@@ -1,8 +1,4 @@
-"""Dimension lookups and unknown members.
-
-No join here carries a broadcast hint. Spark broadcasts a dimension when its size is below
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles it, splitting skewed partitions.
-"""
+"""Dimension lookups and unknown members."""
 
 from collections.abc import Mapping, Sequence
 

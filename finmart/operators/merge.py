@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from finmart.operators.frames import join_null_safe
-from finmart.operators.ranking import latest_per_key
 
 
 @dataclass(frozen=True)
@@ -57,17 +56,6 @@ def replace_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     return conform(kept, dict(delta.dtypes)).unionByName(delta)
 
 
-def outranking(
-    target: DataFrame | None, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]
-) -> DataFrame:
-    """The best arrival for each key, unless the target already holds a row that ranks at least as high."""
-    if target is None:
-        return latest_per_key(arrivals, keys, ranking)
-    holders = join_null_safe(target, arrivals.select(*keys).distinct(), keys, "left_semi")
-    contest = arrivals.selectExpr("*", "false AS _held").unionByName(holders.selectExpr("*", "true AS _held"))
-    return latest_per_key(contest, keys, [*ranking, "_held"]).where("NOT _held").drop("_held")
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update the target's rows from a batch with unique keys, and insert the batch's other rows.
 

@@ -9,24 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def row_number_sql(keys: Sequence[str], order: Sequence[str]) -> str:
-    """SQL that numbers the rows of each key by the given sort expressions."""
-    return f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-
-
-def greatest_first(columns: Sequence[str]) -> list[str]:
-    """Sort expressions under which greater values come first and null comes last."""
-    return [f"{column} DESC NULLS LAST" for column in columns]
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row under the SQL sort expressions ``order``. Null is a key like any other."""
-    return rows.selectExpr("*", f"{row_number_sql(keys, order)} AS _rank").where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``ranking`` columns, compared in turn; null ranks lowest."""
-    return first_per_key(rows, keys, greatest_first(ranking))
+    return first_per_key(rows, keys, [f"{column} DESC NULLS LAST" for column in ranking])
 
 
 def most_frequent_per_key(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:

@@ -47,26 +47,21 @@ def one_salt(spread_by: str, salt_count: str = SALT_COUNT) -> Column:
     return F.expr(f"CAST(pmod(xxhash64({spread_by}), coalesce({salt_count}, 1)) AS int)")
 
 
-def every_salt(salt_count: str = SALT_COUNT) -> Column:
-    """Generator: copies a row to every part of its key."""
-    return F.expr(f"explode(sequence(0, coalesce({salt_count}, 1) - 1))")
+def all_salts(salt_count: str = SALT_COUNT) -> Column:
+    """The array of all parts of a row's key, for copying the row to each."""
+    return F.expr(f"sequence(0, coalesce({salt_count}, 1) - 1)")
 
 
 def salt_hot_keys(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    limits: SkewLimits = DEFAULT_LIMITS,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a salt to both sides so that grouping by keys and salt splits the hot keys of ``facts``.
+    """Add a salt to both sides so that grouping by keys and salt splits the ``hot`` keys.
 
     Fact rows of a hot key are dealt out by a hash of the column ``spread_by``, and the key's lookup rows
     are copied to each part. All other rows get salt 0 and are not copied.
     """
-    hot = hot_keys(facts, keys, limits)
     dealt = join_null_safe(facts, hot, keys, "left").withColumn(SALT, one_salt(spread_by))
-    copied = join_null_safe(lookup, hot, keys, "left").withColumn(SALT, every_salt())
+    copied = join_null_safe(lookup, hot, keys, "left").withColumn(SALT, F.explode(all_salts()))
     return dealt.drop(SALT_COUNT), copied.drop(SALT_COUNT)
 
 
@@ -78,16 +73,20 @@ def skew_join(
     *,
     spread_by: str,
     lookup_rows: int | None = None,
+    hot: DataFrame | None = None,
     limits: SkewLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task receives a whole hot key.
 
     If the caller has counted the lookup side and it is small, it is broadcast. Otherwise the join is
-    shuffled with the hot keys salted.
+    shuffled with the hot keys salted. Finding them takes one more pass over the facts' keys, unless the
+    caller passes ``hot_keys`` of something cheaper as ``hot``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the copied lookup rows")
     if lookup_rows is not None and lookup_rows <= limits.broadcast_rows:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    dealt, copied = salt_hot_keys(facts, lookup, keys, spread_by, limits)
+    if hot is None:
+        hot = hot_keys(facts, keys, limits)
+    dealt, copied = salt_hot_keys(facts, lookup, keys, spread_by, hot)
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)

@@ -1,6 +1,6 @@
 """Counts and sums over trailing time spans, for keys of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -27,21 +27,28 @@ def trailing_activity(
     later than this one and less than the span earlier; the sum is null without non-null values. It also
     adds ``seconds_since_previous``, the whole seconds since the key's latest strictly earlier event.
 
-    A sliding frame would re-add a busy key's whole span for every row. Instead each event is added to a
-    running total at its time and taken out again when a span has passed. Running totals can be cut
-    anywhere, so a hot key is split into blocks of time that each open with the totals of those before.
+    A sliding frame would add up a busy key's whole span again for every row. Instead the figures are
+    differences of running totals: the total now minus the total one span ago. A hot key is split into
+    blocks of time, and a block cannot look back. So its events are taken out again by rows of their own
+    when a span has passed, and each block opens with the balance of those before it.
     """
-    steps = _steps(events, key, time, value, spans)
-    totals = [f"_{measure}_{name}" for name in spans for measure in ("events", "values", "sum")]
-    blocks = (
-        steps.join(hot_keys(events, [key], limits), key, "left")
-        .selectExpr("*", f"if({SALT_COUNT} IS NULL, NULL, _at - pmod(_at, {micros(block)})) AS _block")
+    marked = (
+        events.select(key, value, epoch_micros(F.col(time)).alias("_micros"), F.expr("struct(*) AS _event"))
+        .join(hot_keys(events, [key], limits), key, "left")
+        .selectExpr("*", f"{SALT_COUNT} IS NOT NULL AS _hot")
+    )
+    steps = _steps(marked, key, value, spans).selectExpr(
+        "*", f"if(_hot, _at - pmod(_at, {micros(block)}), NULL) AS _block"
     )
-    openings = _opening_balances(blocks.where(f"{SALT_COUNT} IS NOT NULL"), key, totals)
     up_to = f"PARTITION BY {key}, _block ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    running = stack([blocks.drop(SALT_COUNT), openings]).selectExpr(
+
+    def within(span: timedelta, total: str) -> str:
+        expired = f"if(_block IS NULL, sum({total}) OVER ({up_to} {micros(span)} PRECEDING), NULL)"
+        return f"sum({total}) OVER ({up_to} CURRENT ROW) - coalesce({expired}, 0) AS {total}"
+
+    running = stack([steps, _opening_balances(steps.where("_hot"), key, spans)]).selectExpr(
         "_event",
-        *(f"sum({total}) OVER ({up_to} CURRENT ROW) AS {total}" for total in totals),
+        *(within(span, total) for name, span in spans.items() for total in _totals(name)),
         f"(_at - max(_event_at) OVER ({up_to} 1 PRECEDING)) div 1000000 AS seconds_since_previous",
     )
     return running.where("_event IS NOT NULL").selectExpr(
@@ -52,35 +59,34 @@ def trailing_activity(
     )
 
 
-def _steps(events: DataFrame, key: str, time: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
-    """One row that adds each event to all totals, and one per span that takes it out of that span's."""
+def _totals(span_name: str) -> tuple[str, str, str]:
+    """The columns that count a span's events, count their non-null values and sum those."""
+    return f"_events_{span_name}", f"_values_{span_name}", f"_sum_{span_name}"
+
+
+def _steps(marked: DataFrame, key: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
+    """A row that adds each event to all totals and, for a hot key, one per span that takes it out again."""
     delays = sorted({micros(span) for span in spans.values()})
     if delays[0] <= 0:
         raise ValueError("trailing spans must be positive")
     changes = []
     for name, span in spans.items():
-        sign = f"CASE _delay WHEN 0 THEN 1 WHEN {micros(span)} THEN -1 END"
-        changes += [
-            f"{sign} AS _events_{name}",
-            f"CASE WHEN {value} IS NOT NULL THEN {sign} END AS _values_{name}",
-            f"CASE _delay WHEN 0 THEN {value} WHEN {micros(span)} THEN -{value} END AS _sum_{name}",
-        ]
-    return (
-        events.withColumn("_micros", epoch_micros(F.col(time)))
-        .selectExpr("*", f"explode(array(0, {', '.join(map(str, delays))})) AS _delay")
-        .selectExpr(
-            key,
-            "_micros + _delay AS _at",
-            f"CASE WHEN _delay = 0 THEN struct({', '.join(events.columns)}) END AS _event",
-            "CASE WHEN _delay = 0 THEN _micros END AS _event_at",
-            *changes,
-        )
+        for total, amount in zip(_totals(name), ("1", f"if({value} IS NULL, 0, 1)", value)):
+            changes.append(f"CASE _delay WHEN 0 THEN {amount} WHEN {micros(span)} THEN -{amount} END AS {total}")
+    delayed = f"explode(if(_hot, array(0L, {', '.join(map(str, delays))}), array(0L))) AS _delay"
+    return marked.selectExpr("*", delayed).selectExpr(
+        key,
+        "_hot",
+        "_micros + _delay AS _at",
+        "if(_delay = 0, _event, NULL) AS _event",
+        "if(_delay = 0, _micros, NULL) AS _event_at",
+        *changes,
     )
 
 
-def _opening_balances(steps: DataFrame, key: str, totals: Sequence[str]) -> DataFrame:
+def _opening_balances(steps: DataFrame, key: str, span_names: Iterable[str]) -> DataFrame:
     """One row just before each block that stands for all of the key's earlier blocks."""
-    combine = {**dict.fromkeys(totals, "sum"), "_event_at": "max"}
+    combine = {total: "sum" for name in span_names for total in _totals(name)} | {"_event_at": "max"}
     per_block = steps.groupBy(key, "_block").agg(
         *(F.expr(f"{function}({name}) AS {name}") for name, function in combine.items())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import month_start
 from finmart.functions.numbers import exact_divide, exact_mean
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
-from finmart.models.dimensions import DEFAULT_TRADING_CURRENCY, LISTINGS, trading_currency_of
+from finmart.models.dimensions import TRADING_CURRENCIES, trading_currency_of
 from finmart.models.facts import TRANSACTION_CURRENCY
 from finmart.operators.asof import daily_asof_join
 
@@ -23,11 +23,10 @@ def with_euro_rate(
     ``currency`` and ``day`` name columns. ``currencies`` lists the values that the first can take, which
     bounds the rates to a few rows per calendar day. The euro itself always has the rate 1.
     """
-    usable = rates.where(f"base_currency = '{EURO}' AND exchange_rate > 0").where(
-        F.col("target_currency").isin(sorted(currencies))
+    series = rates.where(f"base_currency = '{EURO}' AND exchange_rate > 0").selectExpr(
+        f"target_currency AS {currency}", "rate_date", "exchange_rate"
     )
-    series = usable.selectExpr(f"target_currency AS {currency}", "rate_date", "exchange_rate")
-    return daily_asof_join(rows, series, currency, on=day, since="rate_date").withColumns(
+    return daily_asof_join(rows, series, currency, currencies, on=day, since="rate_date").withColumns(
         {
             "rate_date": F.expr(f"if({currency} = '{EURO}', {day}, rate_date)"),
             "exchange_rate": F.expr(f"if({currency} = '{EURO}', 1.0, exchange_rate)"),
@@ -61,12 +60,11 @@ def monthly_revenue_eur(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 def prices_in_eur(prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each close in euros at the rate in force on its day."""
-    currencies = {DEFAULT_TRADING_CURRENCY, *(currency for _, currency in LISTINGS.values())}
     closes = prices.select(
         "ticker_symbol", "price_date", trading_currency_of("ticker_symbol").alias("trading_currency"), "close_price"
     )
     euros = exact_divide(F.col("close_price"), F.col("exchange_rate"), 4)
-    return with_euro_rate(closes, rates, "trading_currency", "price_date", currencies).select(
+    return with_euro_rate(closes, rates, "trading_currency", "price_date", TRADING_CURRENCIES).select(
         *closes.columns, "rate_date", "exchange_rate", euros.cast("decimal(20,4)").alias("close_eur")
     )
 

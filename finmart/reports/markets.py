@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import is_weekday, month_start
 from finmart.functions.numbers import correlation, safe_divide
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
-from finmart.models.dimensions import exchange_of
+from finmart.models.dimensions import EXCHANGES, exchange_of
 from finmart.models.facts import PRICE_SERIES
 from finmart.operators.lookup import known_members
 
@@ -122,12 +122,17 @@ def calendar_alignment(prices: DataFrame, holidays: DataFrame, calendar: Calenda
             F.coalesce(F.date_sub(F.lead("price_date").over(by_date), 1), "price_date"), F.lit(calendar.last_day)
         ).alias("last_day"),
     )
-    closed = holidays.selectExpr("exchange", "holiday_date AS trading_date")
+    # At most one row per known exchange and calendar day, so it can be broadcast.
+    closed = (
+        holidays.where(F.col("exchange").isin(*EXCHANGES) & calendar.holds("holiday_date"))
+        .selectExpr("exchange", "holiday_date AS trading_date")
+        .distinct()
+    )
     return (
         spans.where("first_day <= last_day")
         .selectExpr("*", "explode(sequence(first_day, last_day)) AS trading_date")
         .where(is_weekday("trading_date"))
-        .join(closed, ["exchange", "trading_date"], "left_anti")
+        .join(F.broadcast(closed), ["exchange", "trading_date"], "left_anti")
         .selectExpr("ticker_symbol", "trading_date", "NOT (quote.close_date <=> trading_date) AS is_gap", "quote.*")
     )
 
@@ -135,7 +140,8 @@ def calendar_alignment(prices: DataFrame, holidays: DataFrame, calendar: Calenda
 def ticker_beta(prices: DataFrame, min_days: int = MIN_BETA_DAYS) -> DataFrame:
     """Each ticker's beta and correlation with the equal-weighted market, given ``min_days`` of returns."""
     returns = prices.where("daily_return IS NOT NULL").select("ticker_symbol", "price_date", "daily_return")
-    market = returns.groupBy("price_date").agg(mean_return().alias("market_return"))
+    # One row per day. Broadcasting it leaves the returns partitioned by ticker.
+    market = F.broadcast(returns.groupBy("price_date").agg(mean_return().alias("market_return")))
     measurable = F.expr(f"count(*) >= {min_days} AND min(market_return) < max(market_return)")
     beta = F.expr("try_divide(covar_samp(daily_return, market_return), var_samp(market_return))")
     return (

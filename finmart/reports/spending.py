@@ -15,7 +15,7 @@ from finmart.functions.numbers import safe_divide
 from finmart.functions.text import mask_all_but_last
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
 from finmart.models.customers import with_customer_version
-from finmart.operators.skew import skew_join
+from finmart.operators.skew import hot_keys, skew_join
 from finmart.operators.trailing import trailing_activity
 
 # Lower bounds of the distance bands, in kilometres.
@@ -150,9 +150,8 @@ def masked_extract(transactions: DataFrame, customers: DataFrame, merchants: Dat
         (merchants, "merchant_key", ["merchant_name"]),
         (customers, "customer_key", ["state", "age_group"]),
     ):
-        flat = skew_join(
-            flat.drop(*attributes), dimension.select(key, *attributes), [key], "left", spread_by="transaction_key"
-        )
+        members, hot = dimension.select(key, *attributes), hot_keys(transactions, [key])
+        flat = skew_join(flat.drop(*attributes), members, [key], "left", spread_by="transaction_key", hot=hot)
     return flat.select(
         "transaction_key",
         "transaction_date",

@@ -16,7 +16,9 @@ from finmart.sources.csv_lines import column_positions, is_blank, is_csv, is_fee
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
-LINES_PER_PART = 100_000
+# Bounds on the length of a part, the upper one about 128 MB.
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 500_000
 
 _FOLDER_PREFIX = "file_name="
 
@@ -29,11 +31,14 @@ class Deliveries:
     records: DataFrame
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def land_lines(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Add deliveries to a landing folder from rows of ``file_name``, ``line_no`` and ``line_text``.
 
     A long file is cut into parts, so no task writes all of it.
     """
+    if lines_per_part is None:
+        share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(share // 2, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     parted = lines.selectExpr("*", f"line_no div {lines_per_part} AS part")
     starts = parted.groupBy("file_name", "part").agg(F.expr("min(struct(line_no, line_text)) AS start"))
     repeated_headers = (

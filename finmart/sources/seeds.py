@@ -8,6 +8,9 @@ from finmart.schemas import INPUT_TABLES, ddl
 
 SEEDS = ("currency_codes", "security_list")
 
+# There are only so many three-letter codes. The facts rely on this bound when they broadcast the currencies.
+MAX_CURRENCIES = 26**3
+
 # Starter seeds: the euro with the six currencies fetched against it, and eight US and European stocks.
 # On a cluster, copy them to a folder that the executors can read.
 STARTER_SEEDS = Path(__file__).parent.as_uri()
@@ -25,7 +28,10 @@ _DIALECT = {
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the seed ``name`` with its declared types. A wrong header or a malformed line is an error."""
     reader = spark.read.schema(ddl(INPUT_TABLES[name])).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if name == "currency_codes" and rows.count() > MAX_CURRENCIES:
+        raise ValueError(f"{path} lists more than {MAX_CURRENCIES} currencies")
+    return rows
 
 
 def write_seed(rows: DataFrame, path: str) -> None:

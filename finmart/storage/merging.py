@@ -11,6 +11,7 @@ from finmart.functions.dates import wall_clock
 from finmart.operators.frames import cached, join_null_safe
 from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
 from finmart.operators.merge import conform, replace_by_key, require_keys, schema_changes, upsert
+from finmart.operators.ranking import latest_per_key
 from finmart.storage.table import NO_PERIOD, PERIOD, Partitioning, Table
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ def merge_into(
         return table.overwrite(delta)
     stored = table.read(among)
     with cached(delta):
-        size, periods = footprint(table, stored, delta, keys)
+        size, periods = _footprint(table, stored, delta, keys)
         if changes := schema_changes(dict(stored.dtypes), dict(delta.dtypes)):
             log.info("the schema of %s follows its model (%s)", table.path, changes)
             table.overwrite(replace_by_key(table.read(), delta, keys))
@@ -66,13 +67,28 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
         if not table.recover():
             return table.overwrite(batch)
         stored = table.read()
-        size, periods = footprint(table, stored, conform(batch, dict(stored.dtypes)), keys)
+        size, periods = _footprint(table, stored, conform(batch, dict(stored.dtypes)), keys)
         if size:
             table.overwrite(upsert(table.read(periods), batch, keys), periods)
         log.info("upserted a batch of %d rows into %s", size, table.path)
         return size
 
 
+def keep_latest(table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> None:
+    """Keep the highest-ranking row of each key, whether it is stored or among the arrivals."""
+    table.overwrite(*latest_after(table, arrivals, keys, ranking))
+
+
+def latest_after(
+    table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]
+) -> tuple[DataFrame, list[int] | None]:
+    """What ``keep_latest`` would write: the new rows of the periods concerned, and those periods."""
+    if not table.recover():
+        return latest_per_key(arrivals, keys, ranking), None
+    _, periods = _footprint(table, table.read(), arrivals, keys)
+    return latest_per_key(table.read(periods).unionByName(arrivals), keys, ranking), periods
+
+
 def merge_extract(table: Table, history: VersionHistory, extract: DataFrame, run_time: datetime) -> int:
     """Apply a full extract to a stored history; return the number of versions opened or closed.
 
@@ -100,7 +116,7 @@ def merge_sightings(table: Table, history: VersionHistory, sightings: DataFrame)
     return merge_into(table, changes, [history.key, VALID_FROM], among=_OPEN)
 
 
-def footprint(
+def _footprint(
     table: Table, stored: DataFrame, delta: DataFrame, keys: Sequence[str]
 ) -> tuple[int, list[int] | None]:
     """The size of a delta, and the periods that its rows go to or that hold their keys now."""
@@ -109,7 +125,7 @@ def footprint(
     period = table.partitioning.period()
     touched = delta.select(period, F.expr("1 AS arriving"))
     if table.partitioning.column not in keys:
-        replaced = join_null_safe(stored, delta.select(*keys), keys, "left_semi")
+        replaced = join_null_safe(stored, delta.select(*keys).distinct(), keys, "left_semi")
         touched = touched.union(replaced.select(period, F.lit(0)))
     arriving = dict(touched.groupBy(PERIOD).sum("arriving").collect())
     return sum(arriving.values()), sorted(arriving)

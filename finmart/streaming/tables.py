@@ -7,11 +7,10 @@ from finmart.models.customers import CUSTOMER_HISTORY, customer_sightings
 from finmart.models.facts import PRICE_SERIES, price_measures
 from finmart.models.staging import MARKET_PRICES, TRANSACTIONS
 from finmart.operators.frames import cached
-from finmart.operators.merge import outranking, replace_by_key
 from finmart.reports.currency import monthly_revenue_eur
 from finmart.schemas import INPUT_TABLES, LOADED_AT, SOURCE_LOADED_AT
 from finmart.sources.landing import parse_micro_batch, read_lines
-from finmart.storage.merging import HISTORY_PARTITIONING, footprint, merge_into, merge_sightings
+from finmart.storage.merging import HISTORY_PARTITIONING, keep_latest, latest_after, merge_into, merge_sightings
 from finmart.storage.scratch import temporary
 from finmart.storage.table import Partitioning, Table
 from finmart.streaming.job import StreamJob
@@ -51,8 +50,7 @@ class LatestTransactions(StreamJob):
         return TRANSACTIONS.clean(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read() if self.table.recover() else None
-        merge_into(self.table, outranking(stored, batch, _TRANSACTION_KEY, TRANSACTIONS.ranking), _TRANSACTION_KEY)
+        keep_latest(self.table, batch, _TRANSACTION_KEY, TRANSACTIONS.ranking)
 
 
 class CustomerVersions(StreamJob):
@@ -106,16 +104,11 @@ class EuroRevenue(StreamJob):
         return TRANSACTIONS.clean(arrivals).select(*_TRANSACTION_KEY, *self._RANKING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.ledger.read() if self.ledger.recover() else None
-        with cached(outranking(ledger, batch, _TRANSACTION_KEY, self._RANKING)) as versions:
-            if ledger is None:
-                self.table.overwrite(monthly_revenue_eur(versions, self.rates))
-                self.ledger.overwrite(versions)
-                return
-            changed, months = footprint(self.ledger, ledger, versions, _TRANSACTION_KEY)
-            if changed:
-                entries = replace_by_key(self.ledger.read(months), versions, _TRANSACTION_KEY)
-                self.table.recover()
-                others = self.table.read().where(~Partitioning.by_month("month_start").period().isin(months))
-                self.table.overwrite(others.unionByName(monthly_revenue_eur(entries, self.rates)))
-                self.ledger.overwrite(entries, months)
+        entries, months = latest_after(self.ledger, batch, _TRANSACTION_KEY, self._RANKING)
+        with cached(entries):
+            totals = monthly_revenue_eur(entries, self.rates)
+            if self.table.recover() and months is not None:
+                recomputed = Partitioning.by_month("month_start").period().isin(months)
+                totals = totals.unionByName(self.table.read().where(~recomputed))
+            self.table.overwrite(totals)
+            self.ledger.overwrite(entries, months)

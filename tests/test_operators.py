@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from finmart.operators.asof import asof_join, daily_asof_join
 from finmart.operators.graph import connected_components
 from finmart.operators.lookup import constant_key, lookup_key, with_unknown_member
-from finmart.operators.merge import outranking, replace_by_key, schema_changes, upsert
+from finmart.operators.merge import replace_by_key, schema_changes, upsert
 from finmart.operators.ranking import latest_per_key, most_frequent_per_key
 from finmart.operators.series import DailySeries
 from finmart.operators.sessions import merge_sessions, session_pieces
-from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, salt_hot_keys, skew_join
+from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, hot_keys, salt_hot_keys, skew_join
 from finmart.operators.trailing import trailing_activity
 from tests.support import bag, frame
 
@@ -50,7 +50,8 @@ def test_most_frequent_counts_whole_combinations(spark):
 
 def test_salting_splits_hot_keys_and_copies_only_their_lookup_rows(spark):
     facts = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 0 WHEN id >= 200 THEN id END AS k", "id")
-    dealt, copied = salt_hot_keys(facts, frame(spark, "k bigint", [(0,), (250,)]), ["k"], "id", TIGHT)
+    hot = hot_keys(facts, ["k"], TIGHT)
+    dealt, copied = salt_hot_keys(facts, frame(spark, "k bigint", [(0,), (250,)]), ["k"], "id", hot)
     assert dealt.groupBy("k", SALT).count().agg(F.max("count")).first()[0] <= 25
     assert bag(copied.select("k")) == {(0,): 10, (250,): 1}
 
@@ -116,7 +117,8 @@ def test_daily_asof_join_fills_gaps_and_runs_past_the_end(spark):
         ("c", monday, None),
     ]
     facts = frame(spark, "k string, day date", [row[:2] for row in asked])
-    assert bag(daily_asof_join(facts, series, "k", on="day", since="since").select("k", "day", "v")) == bag(asked)
+    joined = daily_asof_join(facts, series, "k", ["a", "b", "c"], on="day", since="since")
+    assert bag(joined.select("k", "day", "v")) == bag(asked)
 
 
 def test_upsert_writes_nulls_keeps_absent_columns_and_matches_no_null_key(spark):
@@ -136,12 +138,6 @@ def test_replace_by_key_matches_null_keys_and_follows_the_delta_schema(spark):
     assert str(schema_changes(dict(target.dtypes), dict(delta.dtypes))) == "added: new; removed: old; retyped: v"
 
 
-def test_only_strictly_higher_arrivals_outrank(spark):
-    target = frame(spark, "k string, v int", [("a", 5), ("b", 5), (None, 5)])
-    arrivals = frame(spark, "k string, v int", [("a", 5), ("b", 4), (None, 6), (None, 7), ("c", None)])
-    assert bag(outranking(target, arrivals, ["k"], ["v"])) == bag([(None, 7), ("c", None)])
-
-
 def test_splicing_arrivals_into_a_series_equals_resolving_everything(spark, dice):
     series = DailySeries(keys=("k",), date="day", value="v", ranking=("loaded", "v"))
     schema = "k int, day int, v int, loaded int"

@@ -76,6 +76,12 @@ def test_an_upsert_finds_rows_without_knowing_their_period(spark, table):
     assert bag(table.read()) == bag([STORED[0], ("b", FEBRUARY, None), *STORED[2:], *inserted])
 
 
+def test_only_higher_ranking_arrivals_replace_stored_rows(spark, table):
+    arrivals = [("a", MARCH, 0), ("b", MARCH, 9), (None, MARCH, 5), (None, MARCH, 6), ("d", None, None)]
+    merging.keep_latest(table, frame(spark, SCHEMA, arrivals), ["k"], ["v"])
+    assert bag(table.read()) == bag([STORED[0], STORED[2], ("b", MARCH, 9), (None, MARCH, 6), ("d", None, None)])
+
+
 def test_the_stored_schema_follows_the_delta(spark, table, tmp_path):
     delta = frame(spark, "k string, day date, note string", [("a", JANUARY, "new")])
     merging.merge_into(table, delta, ["k"])
