@@ -20,6 +20,11 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping
     return spark.createDataFrame(table).selectExpr(*casts)
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame with the given columns and types."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name. A column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,6 +1,6 @@
 """Merging a batch of rows into a table's rows by key, and reconciling their schemas."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,6 +46,12 @@ def require_keys(keys: Sequence[str]) -> None:
         raise ValueError("a merge needs at least one key column")
 
 
+def require_known_columns(batch: DataFrame, columns: Collection[str]) -> None:
+    """Refuse a batch with a column that its target lacks, whose values would be lost."""
+    if unknown := [name for name in batch.columns if name not in columns]:
+        raise ValueError(f"the target has no column {', '.join(unknown)}")
+
+
 def replace_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each delta row replace the target's rows with its key, or add it. Null is a key like any other.
 
@@ -67,8 +73,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """
     require_keys(keys)
     columns = dict(target.dtypes)
-    if unknown := [name for name in batch.columns if name not in columns]:
-        raise ValueError(f"the target has no column {', '.join(unknown)}")
+    require_known_columns(batch, columns)
     batch = conform(batch, {name: columns[name] for name in batch.columns})
     updates = {
         name: f"if(_update IS NULL, `{name}`, _update.`{name}`) AS `{name}`"

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.operators.frames import no_rows
 from finmart.operators.skew import skew_join
 from finmart.schemas import TRANSACTION_FEED
-from finmart.sources.csv_lines import column_positions, is_blank, is_csv, is_feed_file, parse_records
+from finmart.sources.csv_lines import column_positions, feed_file_glob, is_blank, is_csv, is_feed_file, parse_records
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
@@ -75,7 +76,8 @@ def delivery_name(spark: SparkSession, folder: str) -> Column:
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    entry = decoded(_entry(spark, folder))
+    depth = len([step for step in files.qualified(spark, folder).split("/") if step])
+    entry = decoded(F.regexp_extract("path", f"^(?:[^/]++/++){{{depth}}}([^/]++)", 1))
     folder_name = decoded(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
     return F.when(entry.startswith(_FOLDER_PREFIX), folder_name).otherwise(entry)
 
@@ -85,23 +87,16 @@ def read_feed(spark: SparkSession, folder: str, scratch: Scratch) -> Deliveries:
 
     A first pass stores the header of every file in ``scratch``; the second joins the other lines to it.
     """
-    for rule in (is_feed_file, is_csv):
-        # Spark applies this when it lists files, so those of other deliveries are never opened.
-        worth_opening = rule(_entry(spark, folder))
-        lines = numbered(read_lines(spark, folder).where(worth_opening))
-        headers, file_count = scratch.store_counted(_headers(lines, folder, rule))
+    for pattern, rule in ((f"{folder}/{feed_file_glob()}", is_feed_file), (f"{folder}/*.csv", is_csv)):
+        if not files.any_match(spark, pattern):
+            continue
+        headers, file_count = scratch.store_counted(_headers(numbered(read_lines(spark, pattern)), folder, rule))
         if file_count:
-            break
-    # With a separator that no line can hold, the CSV reader yields whole lines and skips each header.
-    below_headers = (
-        spark.read.schema("line_text string")
-        .csv(folder, header=True, sep="\n", quote="", recursiveFileLookup=True)
-        .selectExpr("_metadata.file_path AS path", "line_text")
-        .where(worth_opening)
-    )
-    placed = skew_join(below_headers, headers, ["path"], "inner", spread_by="line_text", lookup_rows=file_count)
-    records = parse_records(placed, TRANSACTION_FEED, keep=["file_name"])
-    return Deliveries(headers.select("file_name").distinct().count(), records)
+            lines = _read_below_headers(spark, pattern)
+            placed = skew_join(lines, headers, ["path"], "inner", spread_by="line_text", lookup_rows=file_count)
+            records = parse_records(placed, TRANSACTION_FEED, keep=["file_name"])
+            return Deliveries(headers.select("file_name").distinct().count(), records)
+    return Deliveries(0, no_rows(spark, {"file_name": "string", **TRANSACTION_FEED}))
 
 
 def parse_micro_batch(lines: DataFrame, folder: str, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
@@ -115,10 +110,10 @@ def parse_micro_batch(lines: DataFrame, folder: str, scratch: Scratch, keep: Seq
     return parse_records(placed.where("line_no > header_no"), TRANSACTION_FEED, keep=["file_name", *keep])
 
 
-def _entry(spark: SparkSession, folder: str) -> Column:
-    """The step of ``path`` directly below the landing folder, still percent-encoded."""
-    depth = len([step for step in files.qualified(spark, folder).split("/") if step])
-    return F.regexp_extract("path", f"^(?:[^/]++/++){{{depth}}}([^/]++)", 1)
+def _read_below_headers(spark: SparkSession, pattern: str) -> DataFrame:
+    """With a separator that no line can hold, the CSV reader yields whole lines and skips each header."""
+    text = spark.read.schema("line_text string").csv(pattern, header=True, sep="\n", quote="", recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS path", "line_text")
 
 
 def _headers(lines: DataFrame, folder: str, rule: Callable[[Column], Column]) -> DataFrame:

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.operators.frames import spread
-from finmart.operators.merge import conform
+from finmart.operators.frames import no_rows, spread
 from finmart.schemas import INPUT_TABLES, ddl
 from finmart.storage import files
 from finmart.storage.table import Table
@@ -39,7 +38,7 @@ def read_payloads(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns = INPUT_TABLES[name]
     if not files.exists(spark, path):
         log.warning("nothing has landed at %s", path)
-        return conform(spark.range(0), columns)
+        return no_rows(spark, columns)
     reader = spark.read.schema(ddl(columns))
     if path.rstrip("/").endswith(".json"):
         return reader.json(path, multiLine=True, mode="FAILFAST")

@@ -21,6 +21,12 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any file or folder."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = locate(spark, path)

@@ -43,9 +43,9 @@ def merge_into(
     require_keys(keys)
     if not table.recover():
         return table.overwrite(delta)
-    stored = table.read(among)
+    stored = table.read()
     with cached(delta):
-        size, periods = _footprint(table, stored, delta, keys)
+        size, periods = _footprint(table, delta, keys, among)
         if changes := schema_changes(dict(stored.dtypes), dict(delta.dtypes)):
             log.info("the schema of %s follows its model (%s)", table.path, changes)
             table.overwrite(replace_by_key(table.read(), delta, keys))
@@ -66,8 +66,7 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
             raise ValueError(f"the batch repeats a key {repeated['count']} times in ({', '.join(keys)})")
         if not table.recover():
             return table.overwrite(batch)
-        stored = table.read()
-        size, periods = _footprint(table, stored, conform(batch, dict(stored.dtypes)), keys)
+        size, periods = _footprint(table, conform(batch, dict(table.read().dtypes)), keys)
         if size:
             table.overwrite(upsert(table.read(periods), batch, keys), periods)
         log.info("upserted a batch of %d rows into %s", size, table.path)
@@ -85,7 +84,7 @@ def latest_after(
     """What ``keep_latest`` would write: the new rows of the periods concerned, and those periods."""
     if not table.recover():
         return latest_per_key(arrivals, keys, ranking), None
-    _, periods = _footprint(table, table.read(), arrivals, keys)
+    _, periods = _footprint(table, arrivals, keys)
     return latest_per_key(table.read(periods).unionByName(arrivals), keys, ranking), periods
 
 
@@ -117,15 +116,18 @@ def merge_sightings(table: Table, history: VersionHistory, sightings: DataFrame)
 
 
 def _footprint(
-    table: Table, stored: DataFrame, delta: DataFrame, keys: Sequence[str]
+    table: Table, delta: DataFrame, keys: Sequence[str], among: Collection[int] | None = None
 ) -> tuple[int, list[int] | None]:
-    """The size of a delta, and the periods that its rows go to or that hold their keys now."""
+    """The size of a delta, and the periods that its rows go to or that hold their keys now.
+
+    The stored keys are only searched if a key can change its period and ``among`` does not say from where.
+    """
     if not table.partitioning:
         return delta.count(), None
     period = table.partitioning.period()
     touched = delta.select(period, F.expr("1 AS arriving"))
-    if table.partitioning.column not in keys:
-        replaced = join_null_safe(stored, delta.select(*keys).distinct(), keys, "left_semi")
+    if among is None and table.partitioning.column not in keys:
+        replaced = join_null_safe(table.read(), delta.select(*keys).distinct(), keys, "left_semi")
         touched = touched.union(replaced.select(period, F.lit(0)))
     arriving = dict(touched.groupBy(PERIOD).sum("arriving").collect())
-    return sum(arriving.values()), sorted(arriving)
+    return sum(arriving.values()), sorted({*arriving, *(among or ())})

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from finmart.operators.merge import conform
+from finmart.operators.frames import no_rows
+from finmart.operators.merge import conform, require_known_columns
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
@@ -98,12 +99,7 @@ class Table:
 
         When periods are given, every row must belong to one of them or to a period that is still empty.
         """
-        if self.partitioning:
-            # Rebalancing keeps files few, and splits a large period over as many tasks as it needs.
-            rows = rows.select("*", self.partitioning.period()).hint("rebalance", PERIOD)
-        written = Observation()
-        filled = f"collect_set({PERIOD if self.partitioning else NO_PERIOD}) AS periods"
-        rows = rows.observe(written, F.expr("count(*) AS rows"), F.expr(filled))
+        rows, written = self._laid_out(rows)
         if not self.recover():
             self._create(rows)
             return written.get["rows"]
@@ -122,6 +118,19 @@ class Table:
         draft.discard()
         return written.get["rows"]
 
+    def append(self, rows: DataFrame) -> int:
+        """Add rows by column name and return their number. Columns that they lack are null."""
+        if not self.recover():
+            return self.overwrite(rows)
+        columns = dict(self.read().dtypes)
+        require_known_columns(rows, columns)
+        if rows.isEmpty():
+            return 0
+        rows, written = self._laid_out(conform(rows, columns))
+        rows.write.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
+        self._changed()
+        return written.get["rows"]
+
     def overwrite_new_periods(self, rows: DataFrame) -> None:
         """Store rows that make up whole periods and do not derive from the table.
 
@@ -133,6 +142,15 @@ class Table:
         else:
             self._create(rows)
 
+    def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """Rows ready to be written, and an observation of their number and their periods."""
+        if self.partitioning:
+            # Rebalancing keeps files few, and splits a large period over as many tasks as it needs.
+            rows = rows.select("*", self.partitioning.period()).hint("rebalance", PERIOD)
+        written = Observation()
+        filled = f"collect_set({PERIOD if self.partitioning else NO_PERIOD}) AS periods"
+        return rows.observe(written, F.expr("count(*) AS rows"), F.expr(filled)), written
+
     def _create(self, rows: DataFrame) -> None:
         files.write_text(self.spark, self._creating, "")
         self._write(rows, whole=True)
@@ -149,7 +167,7 @@ class Table:
             # A partitioned write of no rows leaves no file to hold the schema.
             emptied = [NO_PERIOD]
         for period in emptied:
-            nothing = conform(self.spark.range(0), dict(rows.drop(PERIOD).dtypes))
+            nothing = no_rows(self.spark, dict(rows.drop(PERIOD).dtypes))
             nothing.write.parquet(f"{self.path}/{PERIOD}={period}", mode="overwrite")
         self._schema = rows.schema
         self._changed()

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from finmart.operators.merge import conform
+from finmart.operators.frames import no_rows
 from finmart.schemas import INPUT_TABLES, ddl
 from finmart.storage.scratch import runs_on_one_machine, temporary
 from finmart.storage.table import Partitioning, Table
@@ -65,7 +65,7 @@ class StreamJob(ABC):
                 query.stop()
         if not self.table.exists():
             columns = dict(self.transform(self.arrivals(self.spark)).dtypes)
-            self.apply(conform(self.spark.range(0), columns), 0)
+            self.apply(no_rows(self.spark, columns), 0)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""

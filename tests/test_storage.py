@@ -76,6 +76,17 @@ def test_an_upsert_finds_rows_without_knowing_their_period(spark, table):
     assert bag(table.read()) == bag([STORED[0], ("b", FEBRUARY, None), *STORED[2:], *inserted])
 
 
+def test_an_append_goes_by_column_name_and_rewrites_nothing(spark, table):
+    before = data_files(table.path)
+    assert table.append(frame(spark, SCHEMA, [])) == 0
+    assert data_files(table.path) == before
+    assert table.append(frame(spark, "day date, k string", [(JANUARY, "a")] * 2)) == 2
+    assert bag(table.read()) == bag([*STORED, *[("a", JANUARY, None)] * 2])
+    assert data_files(table.path) > before
+    with pytest.raises(ValueError, match="no column other"):
+        table.append(frame(spark, "other int", [(1,)]))
+
+
 def test_only_higher_ranking_arrivals_replace_stored_rows(spark, table):
     arrivals = [("a", MARCH, 0), ("b", MARCH, 9), (None, MARCH, 5), (None, MARCH, 6), ("d", None, None)]
     merging.keep_latest(table, frame(spark, SCHEMA, arrivals), ["k"], ["v"])
