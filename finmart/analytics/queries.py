@@ -54,7 +54,7 @@ def fraud_classifier(
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card in one of five segments, learned from how often, how much and how widely it spends."""
     staged = Star(spark, data_dir).transactions("card_number", "transaction_amount", "merchant_name")
-    return segments.cluster_profiles(Scratch(spark, "profiles").store(segments.spending_profiles(staged)))
+    return segments.segment_cards(staged, Scratch(spark, "profiles"))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:

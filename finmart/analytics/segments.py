@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.session import run_together
+from finmart.storage.scratch import Scratch
 
 FEATURES = ("log_count", "mean_log_amount", "merchant_variety")
 
@@ -45,3 +46,8 @@ def cluster_profiles(profiles: DataFrame, segments: int = 5, attempts: int = 3)
     }
     models = run_together(profiles.sparkSession, fits).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+
+def segment_cards(staged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each card that made purchases, with its ``FEATURES`` and its ``cluster_id``, read from ``scratch``."""
+    return cluster_profiles(scratch.store(spending_profiles(staged)))

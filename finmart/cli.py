@@ -12,9 +12,8 @@ from finmart.analytics import queries as analytics_queries
 from finmart.models import queries as model_queries
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
 from finmart.operators.frames import frozen
-from finmart.plans import bootstrap
+from finmart.plans import bootstrap, build
 from finmart.plans import queries as plan_queries
-from finmart.plans.build import build
 from finmart.plans.daily import RunFailed, run_day
 from finmart.plans.ingest import FEED_TABLES, Landing, LoadFailed, load_feeds
 from finmart.quality import queries as quality_queries
@@ -26,10 +25,11 @@ from finmart.reports import queries as report_queries
 from finmart.session import get_session
 from finmart.sources import queries as source_queries
 from finmart.sources.audits import audit_folder
+from finmart.sources.backfill import feed_windows
 from finmart.sources.seeds import STARTER_SEEDS
 from finmart.streaming import monitors, tables
 from finmart.streaming import queries as stream_queries
-from finmart.warehouse import LAYOUT, RAW_TABLES, Warehouse
+from finmart.warehouse import FACTS, LAYOUT, RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -86,10 +86,30 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and check the star schema from the raw tables."""
-    results = build(_warehouse(spark, options), options.seeds, options.run_time, **_build_settings(options))
+    results = build.build(_warehouse(spark, options), options.seeds, options.run_time, **_build_settings(options))
     _fail_unless(results, "passed", "some data checks did not pass")
 
 
+def _seed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Only load the seed files."""
+    build.load_seeds(_warehouse(spark, options), options.seeds)
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Only add a run to the customer history."""
+    warehouse = _warehouse(spark, options)
+    changed = build.snapshot_customers(warehouse, warehouse.read("stg_transactions"), options.run_time)
+    log.info("%d customer versions were opened or closed", changed)
+
+
+def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Only bring facts and their dimensions up to date, without checks."""
+    warehouse = _warehouse(spark, options)
+    facts = options.fact or FACTS
+    with build.staged_once(spark, warehouse.read, facts) as read:
+        build.build_marts(warehouse, read, options.run_time.date(), facts, **_build_settings(options))
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, build, check and reconcile. Repeat with the same run time to complete a stopped run."""
     warehouse = _warehouse(spark, options)
@@ -121,7 +141,11 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the rows of all layers, and warn where a fact and its staging differ."""
-    counts = reconciliation.count_rows(_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    if options.by_month:
+        _emit(reconciliation.reconcile_months(warehouse).orderBy("passed", "table_name", "month_start"), options)
+        return
+    counts = reconciliation.count_rows(warehouse)
     _emit(reconciliation.census_report(spark, counts), options)
     log.info("reconciliation: %s", reconciliation.run_status(reconciliation.reconcile(counts)))
 
@@ -134,11 +158,28 @@ def _docs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Audit the landed CSV files before a load."""
-    _emit(audit_folder(spark, _landing(options).transactions), options)
+    _emit(audit_folder(spark, Landing.under(options.landing).transactions), options)
+
+
+def _fetch_plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the requests that would bring the price and exchange-rate feeds up to date."""
+    stored = map(_warehouse(spark, options).read, ("security_list", "raw_prices", "raw_rates"))
+    _emit(feed_windows(*stored, options.run_time.date()), options)
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the nulls, distinct values and skew in every column of some tables."""
+    warehouse = _warehouse(spark, options)
+    _emit(raw_tables.profile_columns({name: warehouse.read(name) for name in options.table or RAW_TABLES}), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement on the warehouse's tables."""
+    _emit(_warehouse(spark, options).sql(options.statement), options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compute a dashboard report from the warehouse."""
+    """Compute a report from the warehouse."""
     _emit(dashboards.report(_warehouse(spark, options), options.report), options)
 
 
@@ -171,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
         "--export": {"required": True, "help": "folder with one <table>.parquet per input table"},
         "--landing": {"required": True, "help": "folder with transactions/, price_payloads.* and fx_payloads.*"},
         "--payload-format": {"choices": ["parquet", "json"], "default": "parquet"},
+        "--append": {"action": "store_true", "help": "add the CSV files to earlier loads instead of replacing those"},
+        "--fact": {"action": "append", "choices": FACTS, "help": "default: all"},
+        "--table": {"action": "append", "choices": LAYOUT, "metavar": "NAME", "help": "default: the raw tables"},
+        "--by-month": {"action": "store_true", "help": "compare rows and amounts month by month"},
         "--feed": {"action": "append", "choices": FEED_TABLES, "help": "default: all"},
         "--seeds": {"default": STARTER_SEEDS, "help": "folder with currency_codes.csv and security_list.csv"},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "without a zone; default: now, UTC"},
@@ -186,20 +231,27 @@ def _parser() -> argparse.ArgumentParser:
         "report": {"choices": dashboards.REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
         "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
         "stream": {"choices": STREAMS},
+        "statement": {"help": "Spark SQL in which tables go by their plain names"},
     }
     warehouse = ("--warehouse", "--prefix")
-    landing = ("--landing", "--payload-format")
-    building = ("--seeds", "--run-time", "--full-refresh", "--calendar-start", "--calendar-end")
+    landing = ("--landing", "--payload-format", "--append")
+    modelling = ("--run-time", "--full-refresh", "--calendar-start", "--calendar-end")
     commands = {
         "import": (_import, (*warehouse, "--export")),
         "ingest": (_ingest, (*warehouse, *landing, "--feed", "--run-time")),
-        "build": (_build, (*warehouse, *building)),
-        "daily": (_daily, (*warehouse, *landing, *building, "--output")),
+        "build": (_build, (*warehouse, "--seeds", *modelling)),
+        "seed": (_seed, (*warehouse, "--seeds")),
+        "snapshot": (_snapshot, (*warehouse, "--run-time")),
+        "marts": (_marts, (*warehouse, "--fact", *modelling)),
+        "daily": (_daily, (*warehouse, *landing, "--seeds", *modelling, "--output")),
         "check": (_check, (*warehouse, "--suite", "--run-time", "--output")),
         "sources": (_sources, (*warehouse, "--run-time", "--output")),
-        "reconcile": (_reconcile, (*warehouse, "--output")),
+        "reconcile": (_reconcile, (*warehouse, "--by-month", "--output")),
+        "profile": (_profile, (*warehouse, "--table", "--output")),
         "docs": (_docs, (*warehouse, "--output")),
-        "audit": (_audit, (*landing, "--output")),
+        "audit": (_audit, ("--landing", "--output")),
+        "fetch-plan": (_fetch_plan, (*warehouse, "--run-time", "--output")),
+        "sql": (_sql, ("statement", *warehouse, "--output")),
         "report": (_report, ("report", *warehouse, "--output")),
         "query": (_query, ("query", "--export", "--output")),
         "stream": (_stream, ("stream", "--watch", "--state", "--rates", "--every")),
@@ -219,8 +271,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _landing(options: argparse.Namespace) -> Landing:
-    folder, suffix = options.landing, options.payload_format
-    return Landing(f"{folder}/transactions", f"{folder}/price_payloads.{suffix}", f"{folder}/fx_payloads.{suffix}")
+    return Landing.under(options.landing, options.payload_format, only_new_files=options.append)
 
 
 def _build_settings(options: argparse.Namespace) -> dict:

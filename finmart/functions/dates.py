@@ -35,6 +35,12 @@ def epoch_micros(time: Column) -> Column:
     return ((time - wall_clock(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
+def time_slot(time: Column, width: timedelta) -> Column:
+    """The start, as ``epoch_micros``, of the slot that holds a time when the clock is cut into equal slots."""
+    at = epoch_micros(time)
+    return at - F.pmod(at, F.lit(micros(width)))
+
+
 def as_instant(time: Column) -> Column:
     """A wall-clock time read as UTC, for watermarks, which only accept zoned timestamps."""
     return F.timestamp_micros(epoch_micros(time))

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371
 
 
+def is_place_sql(latitude: str, longitude: str) -> str:
+    """SQL that holds for a point on the globe, and not if a coordinate is missing, NaN or out of range."""
+    return f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+
+
 def great_circle_km(lat1: str, long1: str, lat2: str, long2: str) -> Column:
     """The haversine distance between two points; null if a coordinate is missing, NaN or out of range."""
-    valid = f"abs({lat1}) <= 90 AND abs({lat2}) <= 90 AND abs({long1}) <= 180 AND abs({long2}) <= 180"
+    valid = f"{is_place_sql(lat1, long1)} AND {is_place_sql(lat2, long2)}"
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({long2} - {long1}) / 2), 2)"

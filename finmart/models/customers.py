@@ -79,3 +79,9 @@ def with_customer_version(transactions: DataFrame, history: DataFrame, columns:
         spread_by="trans_num",
     )
     return matched.select(*transactions.columns, *columns)
+
+
+def point_in_time_lookup(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each transaction with the identity and the tracked columns of its customer's version at the time."""
+    events = transactions.select("trans_num", "card_number", "transaction_at")
+    return with_customer_version(events, history, ["scd_id", VALID_FROM, *CUSTOMER_HISTORY.tracked])

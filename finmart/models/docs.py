@@ -11,6 +11,7 @@ TABLE_DOCS = {
     "rejected_fx_payloads": "Exchange-rate responses that the latest load could not read, with the reason.",
     "currency_codes": "The hand-kept list of currencies.",
     "security_list": "The hand-kept list of tickers to fetch.",
+    "market_holidays": "The hand-kept list of days on which an exchange is closed.",
     "stg_transactions": "The latest version of each card transaction, cleaned and typed.",
     "stg_market_prices": "Every delivered price bar, cleaned and typed.",
     "stg_exchange_rates": "Every delivered exchange rate, cleaned and typed.",
@@ -28,6 +29,33 @@ TABLE_DOCS = {
 COLUMN_DOCS = {
     "_loaded_at": "When the row was loaded.",
     "_source_loaded_at": "When the raw row behind this one was loaded. Incremental runs resume from it.",
+    # Raw transactions
+    "trans_date_trans_time": "When the transaction happened, to the second.",
+    "unix_time": "When the transaction happened, in seconds since 1970. Staging leaves it out.",
+    "cc_num": "Full card number as delivered. Sensitive.",
+    "amt": "Amount in US dollars, not yet rounded to cents.",
+    "merchant": "Merchant's name, usually behind a prefix that says nothing about fraud.",
+    "merch_lat": "Degrees north of the place of sale.",
+    "merch_long": "Degrees east of the place of sale.",
+    "first": "Holder's given name as delivered.",
+    "last": "Holder's family name as delivered.",
+    "zip": "Postal code of the holder's home as delivered.",
+    "lat": "Degrees north of the holder's home.",
+    "long": "Degrees east of the holder's home.",
+    "dob": "Day on which the holder was born.",
+    # Raw prices and rates, and their payloads
+    "ticker": "Ticker as it is asked of the price feed.",
+    "date": "Day that the bar or rate is for.",
+    "open": "First price of the day as delivered.",
+    "high": "Highest price of the day as delivered.",
+    "low": "Lowest price of the day as delivered.",
+    "close": "Last price of the day as delivered.",
+    "adj_close": "Last price of the day as delivered, allowing for later splits and dividends.",
+    "rate": "Units of the target currency for one of the base currency, as delivered.",
+    "payload_id": "Identifier of a feed's response.",
+    "fetched_at": "When the response was received.",
+    "body": "Text of the response.",
+    "rejection": "Why the response could not be read.",
     # Keys
     "date_key": "Hash of the calendar day; -1 in a fact whose date is missing or outside the calendar.",
     "currency_key": "Hash of the currency code; -1 for the unknown currency.",
@@ -56,6 +84,8 @@ COLUMN_DOCS = {
     "is_year_start": "Whether the day begins a year.",
     "is_year_end": "Whether the day ends a year.",
     "is_trading_day": "Whether the day is a weekday. Exchange holidays are not taken into account.",
+    "holiday_date": "Day on which the exchange is closed.",
+    "holiday_name": "What the holiday is called.",
     # Currencies and rates
     "currency_code": "Three-letter code of the currency.",
     "currency_name": "What the currency is called.",

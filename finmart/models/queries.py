@@ -1,14 +1,12 @@
 """Each model built from an export into a new scratch warehouse, and read back from there."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart import defaults
-from finmart.models import staging
-from finmart.models.customers import with_customer_version
+from finmart.models import customers, staging
 from finmart.models.star import Star
 from finmart.plans import bootstrap, build
 from finmart.sources.exports import read_export, split_by_load_time
@@ -104,11 +102,8 @@ def snap_customers(
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the version of its customer that was valid when it happened."""
     star = Star(spark, data_dir)
-    return with_customer_version(
-        star.transactions("trans_num", "card_number", "transaction_at"),
-        star.snap_customers,
-        ["scd_id", "valid_from", "city", "state", "zip_code", "job"],
-    )
+    transactions = star.transactions("trans_num", "card_number", "transaction_at")
+    return customers.point_in_time_lookup(transactions, star.snap_customers)
 
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,7 +124,6 @@ def _fact(spark: SparkSession, data_dir: str, name: str, cutoffs: Sequence[datet
     warehouse = Warehouse.scratch(spark)
     for cutoff in (*cutoffs, None):
         star = Star(spark, data_dir, loaded_before=cutoff)
-        shared = build.staged_once(spark, star.read) if name == "fact_transactions" else nullcontext(star.read)
-        with shared as read:
+        with build.staged_once(spark, star.read, [name]) as read:
             build.build_marts(warehouse, read, star.as_of, [name], full_refresh=not cutoffs)
     return warehouse.read(name)

@@ -33,8 +33,8 @@ class StagingModel:
         """Every raw row, cleaned."""
         return raw.selectExpr(*self._projection())
 
-    def stage(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The staged rows, or only some of their ``columns``.
+    def stage(self, raw: DataFrame, columns: Sequence[str] | None = None, *, each_load: bool = False) -> DataFrame:
+        """The staged rows, or only some of their ``columns``. ``each_load`` stages every load on its own.
 
         Asking for columns here is cheaper than selecting them later. Spark cannot prune a column that
         takes part in the ranking, yet those ranked after the last wanted one cannot change the result.
@@ -43,7 +43,8 @@ class StagingModel:
         rows = self.clean(raw)
         if self.key:
             depth = max((place for place, name in enumerate(self.ranking) if name in wanted), default=0)
-            rows = latest_per_key(rows, [self.key], self.ranking[: depth + 1])
+            keys = [self.key, SOURCE_LOADED_AT] if each_load else [self.key]
+            rows = latest_per_key(rows, keys, self.ranking[: depth + 1])
         return rows.select(wanted) if columns else rows
 
     def view_sql(self, raw_table: str) -> str:

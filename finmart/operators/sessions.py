@@ -1,26 +1,26 @@
 """Sessions: runs of a key's events in which no pause is longer than a given gap.
 
-A session is a row of the key, ``first_at``, ``last_at`` and ``event_count``. Sessions of the same key can
-be merged again, so they can be built in pieces and extended as late events arrive.
+A session is a row of the key, ``first_at``, ``last_at``, ``event_count`` and any other totals. Sessions of
+the same key can be merged again, so they can be built in pieces and extended as late events arrive.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import epoch_micros, micros
+from finmart.functions.dates import time_slot
 
 
-def session_pieces(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """Reduce events to one piece per key and gap-wide slot of the clock.
+def session_pieces(events: DataFrame, key: str, time: str, gap: timedelta, totals: Sequence[str] = ()) -> DataFrame:
+    """Reduce events to one piece per key and gap-wide slot of the clock, summing the columns ``totals``.
 
     Events in one slot are always in one session. This is a plain aggregation, so it spreads a busy key
     over all tasks and leaves it no more rows than there are slots.
     """
-    at = epoch_micros(F.col(time))
-    single = events.selectExpr(key, f"{time} AS first_at", f"{time} AS last_at", "1L AS event_count", time)
-    return _combine(single, key, at - F.pmod(at, F.lit(micros(gap))))
+    single = events.selectExpr(key, f"{time} AS first_at", f"{time} AS last_at", "1L AS event_count", *totals)
+    return _combine(single, key, time_slot(F.col("first_at"), gap), ["event_count", *totals])
 
 
 def merge_sessions(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
@@ -30,16 +30,17 @@ def merge_sessions(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
     numbered = pieces.withColumn("_opens", F.col("first_at") > reached + F.lit(gap)).withColumn(
         "_session", F.count_if("_opens").over(in_order)
     )
-    return _combine(numbered, key, F.col("_session"))
+    totals = [column for column in pieces.columns if column not in (key, "first_at", "last_at")]
+    return _combine(numbered, key, F.col("_session"), totals)
 
 
-def _combine(pieces: DataFrame, key: str, group: Column) -> DataFrame:
+def _combine(pieces: DataFrame, key: str, group: Column, totals: Sequence[str]) -> DataFrame:
     return (
         pieces.groupBy(key, group.alias("_group"))
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            F.sum("event_count").alias("event_count"),
+            *(F.sum(total).alias(total) for total in totals),
         )
         .drop("_group")
     )

@@ -18,7 +18,8 @@ from finmart.quality.checks import report_failures, run_checks
 from finmart.quality.suites import FOREIGN_KEYS, PRIMARY_KEYS, mart_checks, staging_checks
 from finmart.schemas import SOURCE_LOADED_AT
 from finmart.session import run_together
-from finmart.sources.seeds import SEEDS, read_seed
+from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS, read_seed
+from finmart.storage import files
 from finmart.storage.merging import high_water_mark, merge_extract, merge_into, newer_than
 from finmart.storage.scratch import temporary
 from finmart.warehouse import DIMENSIONS, FACTS, STAGING_VIEWS, Warehouse
@@ -78,12 +79,13 @@ def build(
 
 
 def load_seeds(warehouse: Warehouse, folder: str, names: Sequence[str] = SEEDS) -> None:
-    """Replace each seed table with the file ``<name>.csv`` in a folder."""
+    """Replace each seed table with the file ``<name>.csv`` in a folder, and each optional one that has a file."""
 
     def load(name: str) -> int:
         return warehouse.table(name).overwrite(read_seed(warehouse.spark, f"{folder}/{name}.csv", name))
 
-    run_together(warehouse.spark, {name: partial(load, name) for name in names})
+    optional = [name for name in OPTIONAL_SEEDS if files.exists(warehouse.spark, f"{folder}/{name}.csv")]
+    run_together(warehouse.spark, {name: partial(load, name) for name in (*names, *optional)})
 
 
 def publish_staging(warehouse: Warehouse) -> None:
@@ -93,8 +95,11 @@ def publish_staging(warehouse: Warehouse) -> None:
 
 
 @contextmanager
-def staged_once(spark: SparkSession, read: Reader) -> Iterator[Reader]:
-    """Like ``read``, but the transactions are staged only once for all the models that use them."""
+def staged_once(spark: SparkSession, read: Reader, names: Sequence[str] = FACTS) -> Iterator[Reader]:
+    """Like ``read``, but if one of the named facts needs the transactions, they are staged once for all models."""
+    if all(FACT_RECIPES[name].staging != "stg_transactions" for name in names):
+        yield read
+        return
     with temporary(spark, "staged") as scratch:
         staged = scratch.store(read("stg_transactions"))
         yield lambda name: staged if name == "stg_transactions" else read(name)
@@ -159,6 +164,8 @@ def merge_fact(
     if recipe.series:
         rows = recipe.series.resolve(rows) if mark is None else recipe.series.splice(table.read(), rows)
     delta = recipe.model(rows, *map(warehouse.read, recipe.lookups))
-    written = table.overwrite(delta) if mark is None else merge_into(table, delta, [PRIMARY_KEYS[name]])
+    # A series' natural key holds its date, which tells the merge its periods without a search of the table.
+    keys = [*recipe.series.keys, recipe.series.date] if recipe.series else [PRIMARY_KEYS[name]]
+    written = table.overwrite(delta) if mark is None else merge_into(table, delta, keys)
     log.info("%s: %d rows %s", name, written, "loaded" if mark is None else f"merged after {mark}")
     return written

@@ -6,16 +6,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finmart.functions.dates import wall_clock
-from finmart.operators.frames import cached
-from finmart.operators.merge import conform
+from finmart.operators.frames import cached, no_rows
 from finmart.operators.ranking import latest_per_key
 from finmart.schemas import INPUT_TABLES, LOADED_AT
 from finmart.session import attempt_together
 from finmart.sources import payloads
 from finmart.sources.landing import read_feed
-from finmart.storage import files
 from finmart.storage.merging import upsert_into
 from finmart.storage.scratch import temporary
 from finmart.storage.table import Table
@@ -28,11 +27,21 @@ FEED_TABLES = {"transactions": "raw_transactions", "market_prices": "raw_prices"
 
 @dataclass(frozen=True)
 class Landing:
-    """Where each feed's deliveries wait: a folder of CSV files, and two tables of payloads."""
+    """Where each feed's deliveries wait: a folder of CSV files, and two tables of payloads.
+
+    The CSV files are the whole feed and replace the raw table, unless the folder holds ``only_new_files``.
+    """
 
     transactions: str
     price_payloads: str
     fx_payloads: str
+    only_new_files: bool = False
+
+    @classmethod
+    def under(cls, folder: str, payload_format: str = "parquet", *, only_new_files: bool = False) -> "Landing":
+        """The usual layout of one folder for all feeds."""
+        payloads_at = (f"{folder}/{name}.{payload_format}" for name in ("price_payloads", "fx_payloads"))
+        return cls(f"{folder}/transactions", *payloads_at, only_new_files)
 
 
 @dataclass(frozen=True)
@@ -53,24 +62,22 @@ class LoadFailed(RuntimeError):
         self.reports = reports
 
 
-def load_transactions(table: Table, folder: str, run_time: datetime) -> LoadReport:
+def load_transactions(table: Table, folder: str, run_time: datetime, *, append: bool = False) -> LoadReport:
     """Replace the raw transactions with the records of all CSV files that a landing folder selects.
 
+    With ``append`` the records join those of earlier loads instead, for a folder that holds only new files.
     Without files or records the table is left as it is, or created empty.
     """
-    spark = table.spark
-    file_count = row_count = 0
-    if files.exists(spark, folder):
-        with temporary(spark, "headers") as scratch:
-            feed = read_feed(spark, folder, scratch)
-            file_count = feed.count
-            if not feed.records.isEmpty():
-                row_count = table.overwrite(_as_raw(feed.records, "raw_transactions", run_time))
-    if not row_count:
-        log.warning("no transactions have landed in %s", folder)
-        if not table.recover():
-            table.overwrite(conform(spark.range(0), INPUT_TABLES["raw_transactions"]))
-    return _logged(table, LoadReport(file_count, 0, row_count))
+    with temporary(table.spark, "headers") as scratch:
+        feed = read_feed(table.spark, folder, scratch)
+        if feed.records.isEmpty():
+            log.warning("no transactions have landed in %s", folder)
+            if not table.recover():
+                table.overwrite(no_rows(table.spark, INPUT_TABLES["raw_transactions"]))
+            return _logged(table, LoadReport(feed.count, 0, 0))
+        rows = _as_raw(feed.records, "raw_transactions", run_time)
+        written = table.append(_not_yet_stored(rows, table, run_time)) if append else table.overwrite(rows)
+    return _logged(table, LoadReport(feed.count, 0, written))
 
 
 def load_market_prices(table: Table, rejects: Table, path: str, run_time: datetime) -> LoadReport:
@@ -105,7 +112,9 @@ def load_feeds(
     """
     table = warehouse.table
     loaders = {
-        "transactions": lambda: load_transactions(table("raw_transactions"), landing.transactions, run_time),
+        "transactions": lambda: load_transactions(
+            table("raw_transactions"), landing.transactions, run_time, append=landing.only_new_files
+        ),
         "market_prices": lambda: load_market_prices(
             table("raw_prices"), table("rejected_price_payloads"), landing.price_payloads, run_time
         ),
@@ -128,6 +137,14 @@ def _as_raw(rows: DataFrame, name: str, run_time: datetime) -> DataFrame:
     return rows.withColumn(LOADED_AT, wall_clock(run_time)).select(*INPUT_TABLES[name])
 
 
+def _not_yet_stored(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """A load's rows without those that an earlier attempt at the same run has appended. Repeats count singly."""
+    if not table.recover():
+        return rows
+    appended = table.read().where(F.col(LOADED_AT) == wall_clock(run_time)).select(rows.columns)
+    return rows if appended.isEmpty() else rows.exceptAll(appended)
+
+
 def _logged(table: Table, report: LoadReport) -> LoadReport:
     log.info("loaded %s: %s", table.path, report)
     return report

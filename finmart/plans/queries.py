@@ -23,6 +23,15 @@ def ingest_transactions(spark: SparkSession, data_dir: str, run_time: datetime =
     return table.read()
 
 
+def append_transactions(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
+    """The raw transaction table after the landed CSV files are added to its earlier loads."""
+    warehouse = Warehouse.scratch(spark)
+    bootstrap.copy_raw_tables(warehouse, data_dir, ["raw_transactions"])
+    table = warehouse.table("raw_transactions")
+    ingest.load_transactions(table, bootstrap.unpack_landing(spark, data_dir).transactions, run_time, append=True)
+    return table.read()
+
+
 def ingest_market_prices(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """The raw price table after the landed price payloads are upserted into it."""
     warehouse = Warehouse.scratch(spark)
@@ -85,6 +94,11 @@ def reconcile_counts(spark: SparkSession, data_dir: str, as_of: date = defaults.
     return reconciliation.reconciliation_report(spark, reconciliation.reconcile(counts))
 
 
+def reconcile_amounts(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
+    """Each stored fact against its staging view month by month, in rows and in money."""
+    return reconciliation.reconcile_months(_marts(spark, data_dir, as_of, FACTS))
+
+
 def persist_docs(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """The data dictionary of the marts, read back from the comments that a build leaves in the catalog."""
     return _marts(spark, data_dir, as_of, FACTS).data_dictionary((*DIMENSIONS, *FACTS))

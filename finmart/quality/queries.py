@@ -144,6 +144,11 @@ def check_raw_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_tables.smoke_test({name: spark.read.parquet(export_path(data_dir, name)) for name in RAW_TABLES})
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and skew in every column of the raw tables."""
+    return raw_tables.profile_columns({name: read_export(spark, data_dir, name) for name in RAW_TABLES})
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """Each raw table graded by the age of its newest load."""
     return raw_tables.freshness({name: read_export(spark, data_dir, name) for name in RAW_TABLES}, as_of)

@@ -1,4 +1,4 @@
-"""Whether the raw tables are sound and recent."""
+"""Whether the raw tables are sound and recent, and what their columns hold."""
 
 import logging
 from collections.abc import Mapping
@@ -44,6 +44,26 @@ def smoke_test(tables: Mapping[str, DataFrame]) -> DataFrame:
     return results.selectExpr("*", "schema_ok AND row_count > 0 AND null_rows = 0 AS passed")
 
 
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of each table that has rows: its nulls, its distinct values, and its commonest value's share.
+
+    The share shows which keys are hot. No value is shown, so a profile can be passed on. Each table is read
+    once, and values are counted before they are shuffled.
+    """
+    cells = stack(
+        rows.select(F.lit(name).alias("table_name"), *(rows[column].cast("string") for column in rows.columns))
+        .unpivot("table_name", None, "column_name", "value")
+        for name, rows in tables.items()
+    )
+    values = cells.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("rows"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(if(value IS NULL, rows, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("max(if(value IS NULL, 0, rows)) / sum(rows) AS top_value_share"),
+    )
+
+
 def _smoke_test(name: str, rows: DataFrame) -> DataFrame:
     changes = schema_changes(INPUT_TABLES[name], dict(rows.dtypes))
     if changes:

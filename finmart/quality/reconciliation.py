@@ -6,7 +6,9 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finmart.functions.dates import month_start
 from finmart.operators.frames import literal_rows, stack
 from finmart.session import attempt_together
 from finmart.warehouse import DIMENSIONS, FACTS, LAYOUT, RAW_TABLES, STAGING_VIEWS, Warehouse
@@ -22,7 +24,8 @@ RULES = {
     "stg_market_prices": "fact_daily_prices",
     "stg_exchange_rates": "fact_exchange_rates",
 }
-MEASURES = ("transaction_amount", "close_price", "exchange_rate")
+# The main measure of each fact and its staging view, with the date that it is for.
+MEASURES = {"transaction_amount": "transaction_date", "close_price": "price_date", "exchange_rate": "rate_date"}
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,27 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return stack(map(totals, ("currency_codes", *STAGING_VIEWS, "snap_customers", *DIMENSIONS, *FACTS)))
 
 
+def reconcile_months(warehouse: Warehouse) -> DataFrame:
+    """Each fact against its staging view month by month, in rows and in the sum of its main measure.
+
+    Overall counts miss a wrong amount, and a lost row that a leftover one makes up for. This finds both,
+    and says in which month to look.
+    """
+
+    def months(source: str, fact: str) -> DataFrame:
+        sides = stack(warehouse.read(name).withColumn("in_fact", F.lit(name == fact)) for name in (source, fact))
+        measure = next(column for column in MEASURES if column in sides.columns)
+        return sides.groupBy(F.lit(fact).alias("table_name"), month_start(MEASURES[measure]).alias("month_start")).agg(
+            F.expr("count_if(NOT in_fact) AS staged_rows"),
+            F.expr("count_if(in_fact) AS fact_rows"),
+            F.expr(f"CAST(sum({measure}) FILTER (WHERE NOT in_fact) AS decimal(30,6)) AS staged_total"),
+            F.expr(f"CAST(sum({measure}) FILTER (WHERE in_fact) AS decimal(30,6)) AS fact_total"),
+        )
+
+    compared = stack(months(source, fact) for source, fact in RULES.items())
+    return compared.selectExpr("*", "staged_rows = fact_rows AND staged_total <=> fact_total AS passed")
+
+
 def _count(warehouse: Warehouse, name: str) -> int:
     if not warehouse.has(name):
         raise LookupError("it is not published")

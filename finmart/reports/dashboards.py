@@ -1,38 +1,82 @@
-"""The dashboard reports over a stored warehouse."""
+"""The reports, audits and learned models that can be computed from a stored warehouse."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from finmart.reports import cross_domain, currency, markets, spending
+from finmart.analytics import anomalies, households, merchant_risk, segments, sketches
+from finmart.models import customers
+from finmart.reports import (
+    corrections,
+    cross_domain,
+    currency,
+    customer_base,
+    fraud_signals,
+    markets,
+    performance,
+    spending,
+)
+from finmart.sources import audits, backfill
+from finmart.storage.scratch import Scratch
 from finmart.warehouse import Warehouse
 
 _SALES, _PRICES, _RATES = "fact_transactions", "fact_daily_prices", "fact_exchange_rates"
 
+
+def _with_scratch(job: Callable[[DataFrame, Scratch], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Give a job that stores intermediate results a new folder for them."""
+    return lambda rows: job(rows, Scratch(rows.sparkSession, job.__name__))
+
+
 # Each report's function, and the tables that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    # Spending and customers
     "transaction_volume": (spending.transaction_volume, (_SALES,)),
-    "fraud_rate_trend": (spending.fraud_rate_trend, (_SALES,)),
     "top_categories": (spending.top_categories, (_SALES, "dim_merchants")),
     "geo_activity": (spending.geo_activity, (_SALES, "dim_customers")),
     "customer_segments": (spending.customer_segments, (_SALES, "dim_customers")),
-    "fraud_by_historic_state": (spending.fraud_by_historic_state, (_SALES, "snap_customers", "dim_customers")),
     "transaction_cube": (spending.transaction_cube, (_SALES, "dim_customers")),
-    "card_velocity": (spending.card_velocity, (_SALES,)),
-    "fraud_by_distance": (spending.fraud_by_distance, ("stg_transactions",)),
     "mask_card": (spending.masked_extract, (_SALES, "dim_customers", "dim_merchants")),
+    "point_in_time_lookup": (customers.point_in_time_lookup, (_SALES, "snap_customers")),
+    "card_retention": (customer_base.card_retention, (_SALES,)),
+    "customer_flows": (customer_base.customer_flows, ("snap_customers",)),
+    "approx_active_cards": (sketches.active_cards, (_SALES,)),
+    "approx_amount_quantiles": (sketches.amount_quantiles, (_SALES,)),
+    "customer_clusters": (_with_scratch(segments.segment_cards), ("stg_transactions",)),
+    "household_linking": (_with_scratch(households.link_households), ("dim_customers",)),
+    # Fraud
+    "fraud_rate_trend": (spending.fraud_rate_trend, (_SALES,)),
+    "fraud_by_historic_state": (spending.fraud_by_historic_state, (_SALES, "snap_customers", "dim_customers")),
+    "fraud_by_distance": (spending.fraud_by_distance, ("stg_transactions",)),
+    "card_velocity": (spending.card_velocity, (_SALES,)),
+    "fraud_episodes": (fraud_signals.fraud_episodes, (_SALES,)),
+    "impossible_travel": (fraud_signals.impossible_travel, ("stg_transactions",)),
+    "merchant_risk_propagation": (_with_scratch(merchant_risk.propagate_risk), ("stg_transactions",)),
+    "transaction_anomalies": (_with_scratch(anomalies.score_anomalies), ("stg_transactions",)),
+    # Markets
     "price_trend": (markets.price_trend, (_PRICES,)),
     "return_volatility": (markets.return_volatility, (_PRICES,)),
     "ewma_volatility": (markets.ewma_volatility, (_PRICES,)),
     "sector_comparison": (markets.sector_comparison, (_PRICES, "dim_securities")),
     "volume_analysis": (markets.volume_analysis, (_PRICES,)),
+    "calendar_alignment": (markets.calendar_alignment, (_PRICES, "market_holidays")),
     "ticker_beta": (markets.ticker_beta, (_PRICES,)),
+    "market_index": (performance.market_index, (_PRICES,)),
+    "price_drawdown": (performance.price_drawdown, (_PRICES,)),
+    "stock_splits": (performance.stock_splits, (_PRICES,)),
+    # Currencies, and several facts side by side
     "prices_in_eur": (currency.prices_in_eur, (_PRICES, _RATES)),
+    "currency_convert": (currency.transactions_in_eur, (_SALES, _RATES)),
     "monthly_revenue_eur": (currency.monthly_revenue_eur, (_SALES, _RATES)),
     "currency_exposure": (currency.currency_exposure, (_SALES, "dim_currencies", _RATES)),
     "drill_across": (cross_domain.drill_across, ("dim_dates", _SALES, _PRICES, _RATES)),
     "volume_vs_market": (cross_domain.volume_vs_market, (_SALES, _PRICES)),
     "volatility_vs_fraud": (cross_domain.volatility_vs_fraud, (_SALES, _PRICES)),
+    # The feeds
+    "late_arrival_audit": (audits.audit_arrivals, ("raw_transactions",)),
+    "transaction_corrections": (corrections.transaction_corrections, ("raw_transactions",)),
+    "revenue_restatements": (corrections.revenue_restatements, ("raw_transactions",)),
+    "feed_gaps": (backfill.feed_gaps, ("stg_market_prices", "stg_exchange_rates")),
 }
 
 

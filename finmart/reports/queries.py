@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart import defaults
 from finmart.models.facts import transaction_currency_key, transaction_key, with_transaction_keys
 from finmart.models.star import Star
-from finmart.reports import cross_domain, currency, markets, spending, usage
+from finmart.reports import (
+    corrections,
+    cross_domain,
+    currency,
+    customer_base,
+    fraud_signals,
+    markets,
+    performance,
+    spending,
+    usage,
+)
 from finmart.sources.exports import read_export
 from finmart.storage.scratch import Scratch
 
@@ -65,6 +75,36 @@ def fraud_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.fraud_by_distance(Star(spark, data_dir).stg_transactions)
 
 
+def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's runs of closely spaced frauds, as one case each."""
+    return fraud_signals.fraud_episodes(Star(spark, data_dir).stg_transactions)
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales too far from the card's previous one for its holder to have made both."""
+    return fraud_signals.impossible_travel(Star(spark, data_dir).stg_transactions)
+
+
+def card_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cards of each monthly cohort are still used in later months."""
+    return customer_base.card_retention(Star(spark, data_dir).transactions("card_number", "transaction_date"))
+
+
+def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that each state gained and lost at each snapshot run."""
+    return customer_base.customer_flows(Star(spark, data_dir).snap_customers)
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resend that changed a transaction's time, amount, category or fraud label."""
+    return corrections.transaction_corrections(read_export(spark, data_dir, "raw_transactions"))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late and corrected transactions have moved each month's revenue since its books were closed."""
+    return corrections.revenue_restatements(read_export(spark, data_dir, "raw_transactions"))
+
+
 def mask_card(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a flat transaction extract with masked cards to a new folder, and return what was written."""
     star = Star(spark, data_dir)
@@ -112,6 +152,21 @@ def ticker_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.ticker_beta(Star(spark, data_dir).prices)
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weighted index of each exchange."""
+    return performance.market_index(Star(spark, data_dir).prices)
+
+
+def price_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's deepest fall from a high, and when it recovered."""
+    return performance.price_drawdown(Star(spark, data_dir).prices)
+
+
+def stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a ticker split, so that its daily return is no real move."""
+    return performance.stock_splits(Star(spark, data_dir).prices)
+
+
 def prices_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close in euros at the rate in force that day."""
     star = Star(spark, data_dir)
@@ -184,3 +239,8 @@ def usage_idle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_slowest_queries(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """The 20 longest-running statements of the last seven days."""
     return usage.slowest_queries(read_export(spark, data_dir, "query_history"), as_of)
+
+
+def usage_statement_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements, failures, run times and wasted credits per day and compute pool."""
+    return usage.statement_health(read_export(spark, data_dir, "query_history"))

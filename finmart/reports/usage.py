@@ -85,5 +85,17 @@ def slowest_queries(history: DataFrame, as_of: datetime, days: int = 7, top: int
     )
 
 
+def statement_health(history: DataFrame) -> DataFrame:
+    """Per day and pool: the statements run, how long they took, and what those that did not succeed wasted."""
+    failed = "execution_status <> 'SUCCESS'"
+    return history.groupBy(F.expr("CAST(start_time AS date) AS usage_date"), "warehouse_name").agg(
+        F.expr("count(*) AS statement_count"),
+        F.expr(f"count_if({failed}) AS failed_count"),
+        F.expr("avg(total_elapsed_time) / 1000 AS mean_seconds"),
+        F.expr("max(total_elapsed_time) / 1000 AS max_seconds"),
+        F.expr(f"coalesce(sum(credits_used_cloud_services) FILTER (WHERE {failed}), 0) AS failed_credits"),
+    )
+
+
 def _cost(price: Decimal) -> Column:
     return (F.sum("credits_used") * F.lit(price)).cast(_DOLLARS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import weekdays_between
+from finmart.sources.payloads import BASE_CURRENCY
 
 HISTORY_START = date(2020, 1, 1)
 WINDOW_DAYS = 365
@@ -59,5 +60,21 @@ def series_gaps(days: DataFrame, min_weekdays: int = MIN_GAP_WEEKDAYS) -> DataFr
     )
 
 
+def feed_windows(security_list: DataFrame, raw_prices: DataFrame, raw_rates: DataFrame, end: date) -> DataFrame:
+    """The ``fetch_windows`` of both feeds: one series per listed ticker, and one for all exchange rates."""
+    tickers = resume_dates(security_list, raw_prices, "ticker")
+    resumes = tickers.selectExpr("'market_prices' AS feed", "ticker AS series", "resume_date").union(
+        resume_date(raw_rates).selectExpr("'exchange_rates'", f"'{BASE_CURRENCY}'", "resume_date")
+    )
+    return fetch_windows(resumes, end)
+
+
+def feed_gaps(staged_prices: DataFrame, staged_rates: DataFrame) -> DataFrame:
+    """The ``series_gaps`` of every ticker and every currency pair."""
+    prices = staged_prices.selectExpr("'market_prices'", "ticker_symbol", "price_date")
+    rates = staged_rates.selectExpr("'exchange_rates'", "concat(base_currency, '/', target_currency)", "rate_date")
+    return series_gaps(prices.union(rates).toDF("feed", "series", "date"))
+
+
 def _day_after_last(start: date) -> Column:
     return F.coalesce(F.date_add("last_date", 1), F.lit(start))

@@ -53,22 +53,14 @@ def resume_date_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, data_dir: str, end: date = defaults.AS_OF) -> DataFrame:
     """The dates that each feed still lacks, in windows of about a year: one request each."""
-    tickers = resume_date_by_key(spark, data_dir)
-    rates = backfill.resume_date(read_export(spark, data_dir, "raw_rates"))
-    resumes = tickers.selectExpr("'market_prices' AS feed", "ticker AS series", "resume_date").union(
-        rates.selectExpr("'exchange_rates'", f"'{payloads.BASE_CURRENCY}'", "resume_date")
-    )
-    return backfill.fetch_windows(resumes, end)
+    tables = (read_export(spark, data_dir, name) for name in ("security_list", "raw_prices", "raw_rates"))
+    return backfill.feed_windows(*tables, end)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes of three or more weekdays that failed fetches left inside price and rate series."""
     star = Star(spark, data_dir)
-    prices = star.stg_market_prices.selectExpr("'market_prices'", "ticker_symbol", "price_date")
-    rates = star.stg_exchange_rates.selectExpr(
-        "'exchange_rates'", "concat(base_currency, '/', target_currency)", "rate_date"
-    )
-    return backfill.series_gaps(prices.union(rates).toDF("feed", "series", "date"))
+    return backfill.feed_gaps(star.stg_market_prices, star.stg_exchange_rates)
 
 
 def _reported(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.schemas import INPUT_TABLES, ddl
 
 SEEDS = ("currency_codes", "security_list")
+# No model needs these. They are loaded for the reports that do, if their files are there.
+OPTIONAL_SEEDS = ("market_holidays",)
 
 # There are only so many three-letter codes. The facts rely on this bound when they broadcast the currencies.
 MAX_CURRENCIES = 26**3

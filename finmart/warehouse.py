@@ -1,5 +1,6 @@
 """The warehouse: which tables there are, where they lie, and how the catalog shows them to SQL users."""
 
+import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.functions.sql import register_sql_functions
 from finmart.models.docs import COLUMN_DOCS, TABLE_DOCS
 from finmart.models.staging import MODELS
 from finmart.operators.frames import literal_rows
@@ -33,6 +35,7 @@ LAYOUT = {
     "rejected_fx_payloads": Placement("raw"),
     "currency_codes": Placement("seeds"),
     "security_list": Placement("seeds"),
+    "market_holidays": Placement("seeds"),
     "stg_transactions": Placement("staging"),
     "stg_market_prices": Placement("staging"),
     "stg_exchange_rates": Placement("staging"),
@@ -52,6 +55,9 @@ STAGING_VIEWS = tuple(MODELS)
 DIMENSIONS = tuple(name for name in LAYOUT if name.startswith("dim_"))
 FACTS = tuple(name for name in LAYOUT if name.startswith("fact_"))
 
+# The table property that holds a digest of the statement that made a catalog entry.
+_DEFINITION = "finmart.definition"
+
 
 class Warehouse:
     """Tables under ``root/<layer>/<name>``, registered in the catalog as ``<prefix>_<layer>.<name>``.
@@ -95,6 +101,13 @@ class Warehouse:
         """A published table or view, without its partition column."""
         return self.spark.table(self.qualified(name)).drop(PERIOD)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which tables go by their plain names and the library's SQL functions exist."""
+        register_sql_functions(self.spark)
+        for name in filter(self.has, LAYOUT):
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def table(self, name: str) -> Table:
         """The storage behind a table, for writing. Each write also updates the catalog."""
         return self._tables[name]
@@ -104,17 +117,24 @@ class Warehouse:
         self.register(name, INPUT_TABLES[name], files.qualified(self.spark, path))
 
     def register(self, name: str, columns: dict[str, str], path: str) -> None:
-        """Describe a folder to the catalog as an external table, with its comments."""
-        table = self._prepare(name)
+        """Describe a folder to the catalog as an external table, with its comments.
+
+        An entry whose definition still holds is only refreshed, so it keeps its grants and never disappears.
+        """
         definitions = ", ".join(f"`{column}` {kind}{_comment(column)}" for column, kind in columns.items())
         partitioned = f"PARTITIONED BY ({PERIOD})" if PERIOD in columns else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({definitions}) USING parquet {partitioned}"
-            f" LOCATION {_quoted(path)} COMMENT {_quoted(TABLE_DOCS[name])}"
+        definition = (
+            f"({definitions}) USING parquet {partitioned} LOCATION {_quoted(path)} COMMENT {_quoted(TABLE_DOCS[name])}"
         )
+        digest = hashlib.sha256(definition.encode()).hexdigest()
+        table = self.qualified(name)
+        if self.has(name) and self._describe(name).get("table_properties", {}).get(_DEFINITION) == digest:
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._prepare(name)}")
+            self.spark.sql(f"CREATE TABLE {table} {definition} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
         if partitioned:
-            self.spark.catalog.recoverPartitions(table)
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
     def publish_view(self, name: str) -> None:
         """Create or replace a staging view over its raw table."""
@@ -129,7 +149,7 @@ class Warehouse:
         """One row per column of the named tables, with the comments that the catalog holds."""
         rows = []
         for name in names:
-            entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+            entry = self._describe(name)
             rows += [
                 (name, column["name"], entry.get("comment"), column.get("comment"))
                 for column in entry["columns"]
@@ -138,6 +158,9 @@ class Warehouse:
         columns = ("table_name", "column_name", "table_comment", "column_comment")
         return literal_rows(self.spark, rows, dict.fromkeys(columns, "string"))
 
+    def _describe(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+
     def _namespace(self, name: str) -> str:
         return f"{self.prefix}_{LAYOUT[name].layer}"
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finmart.functions import dates, geo, keys, numbers, text
+from finmart.functions.sql import register_sql_functions
 from tests.support import frame
 
 
@@ -108,3 +109,19 @@ def test_degree_cells_are_cut_downwards(spark):
 def test_masking_keeps_the_length_and_four_digits(spark):
     rows = [(Decimal(1234567),), (Decimal(123),), (None,)]
     assert evaluate(spark, "n decimal(20,0)", rows, text.mask_all_but_last(F.col("n"))) == ["***4567", "123", None]
+
+
+@pytest.mark.parametrize(
+    ("call", "twin"),
+    [
+        ("surrogate_key(n)", lambda: keys.surrogate_key("n")),
+        ("coalesce_key(n)", lambda: keys.coalesce_key(F.col("n").cast("string"))),
+        ("safe_divide(1, n)", lambda: numbers.safe_divide(F.lit(1), F.col("n"))),
+        ("cents_to_dollars(n)", lambda: numbers.cents_to_dollars(F.col("n"))),
+        ("mask_card(n)", lambda: text.mask_all_but_last(F.col("n"))),
+    ],
+)
+def test_sql_functions_equal_their_column_twins(spark, call, twin):
+    register_sql_functions(spark)
+    rows = [(None,), (0,), (-3,), (1234567,)]
+    assert evaluate(spark, "n bigint", rows, F.expr(call)) == evaluate(spark, "n bigint", rows, twin())

@@ -10,6 +10,7 @@ from finmart.operators.asof import asof_join, daily_asof_join
 from finmart.operators.graph import connected_components
 from finmart.operators.lookup import constant_key, lookup_key, with_unknown_member
 from finmart.operators.merge import replace_by_key, schema_changes, upsert
+from finmart.operators.previous import with_previous
 from finmart.operators.ranking import latest_per_key, most_frequent_per_key
 from finmart.operators.series import DailySeries
 from finmart.operators.sessions import merge_sessions, session_pieces
@@ -177,6 +178,18 @@ def test_trailing_activity_matches_a_scan(spark, dice, limits):
     assert bag(found) == bag([(*event, *scan(event[1], event[2])) for event in events])
 
 
+@pytest.mark.parametrize("limits", [DEFAULT_LIMITS, TIGHT])
+def test_the_previous_event_is_found_across_blocks_and_ties(spark, dice, limits):
+    events = [(skewed_key(dice) or 0, START + timedelta(minutes=5 * dice.randrange(200)), n) for n in range(300)]
+    expected, last = [], {}
+    for key, time, number in sorted(events):
+        expected.append((key, time, number, last.get(key)))
+        last[key] = time, number
+
+    found = with_previous(frame(spark, "k int, t timestamp_ntz, id int", events), "k", "t", ["id"], limits=limits)
+    assert bag(found) == bag(expected)
+
+
 def test_sessions_built_in_two_goes_match_a_walk(spark, dice):
     gap = timedelta(minutes=30)
     events = [(dice.randrange(3), START + timedelta(minutes=10 * dice.randrange(300))) for _ in range(250)]

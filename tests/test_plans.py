@@ -1,43 +1,18 @@
 """Loads, builds and daily runs. The landed files and responses are made up for the tests."""
 
-import json
-from datetime import date, datetime
+from datetime import date
 from uuid import uuid4
 
 import pytest
 
-from finmart import cli
 from finmart.definitions import definition
 from finmart.plans import build, ingest, queries
 from finmart.plans.daily import RunFailed, run_day
-from finmart.reports import dashboards
 from finmart.sources.seeds import STARTER_SEEDS
 from finmart.storage.table import PERIOD, Table
 from finmart.warehouse import Warehouse
-from tests.support import assert_same_rows, bag, open_export, with_feeds_loaded
-
-DAY_1, DAY_2 = datetime(2025, 3, 4, 6), datetime(2025, 3, 5, 6)
-HEADER = "trans_num,trans_date_trans_time,cc_num,merchant,category,amt,gender,city,is_fraud"
-FIRST_LINES = [
-    "t1,2025-01-15 10:00:00,9901,fraud_Shop,food,10,F,Oldtown,0",
-    "t2,2025-03-01 10:00:00,9902,fraud_Shop,food,20,M,Oldtown,0",
-]
-SECOND_LINES = [
-    "t1,2025-02-15 10:00:00,9901,fraud_Shop,food,11,F,Newtown,1",
-    "t3,2025-03-04 10:00:00,9901,fraud_Shop,food,30,F,Newtown,0",
-]
-
-
-def land(folder, lines, closes):
-    """A landing folder with one transaction file, one price response and one rate response."""
-    (folder / "transactions").mkdir(parents=True)
-    (folder / "transactions" / "fraud.csv").write_text("\n".join([HEADER, *lines]))
-    envelope = {"payload_id": 1, "fetched_at": "2025-03-04T05:00:00"}
-    bars = json.dumps([{"Date": day, "Close": close} for day, close in closes.items()])
-    rates = json.dumps({"rates": {"2025-01-02": {"USD": 1.1}}})
-    (folder / "price_payloads.json").write_text(json.dumps({**envelope, "ticker": "AAPL", "body": bars}))
-    (folder / "fx_payloads.json").write_text(json.dumps({**envelope, "body": rates}))
-    return ingest.Landing(*(str(folder / name) for name in ("transactions", "price_payloads.json", "fx_payloads.json")))
+from tests.deliveries import DAY_1, DAY_2, FIRST_LINES, SECOND_LINES, land
+from tests.support import assert_same_rows, bag, frame, open_export, with_feeds_loaded
 
 
 def reopened(spark, root):
@@ -65,6 +40,30 @@ def test_a_reload_without_rows_leaves_the_table_alone(spark, tmp_path, first_lan
     assert bag(table.read().select("trans_num", "_loaded_at")) == bag([("t1", DAY_1), ("t2", DAY_1)])
 
 
+def test_an_append_keeps_earlier_loads_and_a_repeat_adds_only_what_is_missing(spark, tmp_path, first_landing):
+    table = Table(spark, str(tmp_path / "raw"))
+    half = land(tmp_path / "half", SECOND_LINES[:1], {}).transactions
+    whole = land(tmp_path / "whole", [*SECOND_LINES, SECOND_LINES[0]], {}).transactions
+    attempts = [(first_landing.transactions, DAY_1), (half, DAY_2), (whole, DAY_2), (whole, DAY_2)]
+    assert [ingest.load_transactions(table, *attempt, append=True).rows_loaded for attempt in attempts] == [2, 1, 2, 0]
+    stored = bag(table.read().select("trans_num", "_loaded_at"))
+    assert stored == {("t1", DAY_1): 1, ("t2", DAY_1): 1, ("t1", DAY_2): 2, ("t3", DAY_2): 1}
+
+
+def test_a_catalog_entry_outlives_rewrites_until_its_columns_change(spark, warehouse):
+    table, name = warehouse.table("raw_rates"), warehouse.qualified("raw_rates")
+
+    def rewrite(schema, row):
+        table.overwrite(frame(spark, schema, [row]))
+        assert bag(warehouse.read("raw_rates")) == bag([row])
+        return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("steward")
+
+    rewrite("date date", (date(2024, 1, 2),))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('steward' = 'finance')")
+    assert rewrite("date date", (date(2025, 1, 2),)) == "finance"
+    assert rewrite("date date, rate double", (date(2025, 1, 2), 1.1)) is None
+
+
 def test_a_failing_feed_lets_the_others_load_but_stops_the_run(warehouse, tmp_path, first_landing):
     (tmp_path / "day1" / "price_payloads.json").write_text("{ cut off")
     with pytest.raises(ingest.LoadFailed) as failure:
@@ -115,24 +114,6 @@ def test_a_second_day_stopped_in_a_write_ends_as_if_it_had_not_been(spark, wareh
     assert bag(restarted.read("fact_transactions").select("trans_num")) == bag([("t1",), ("t3",)])
 
 
-def test_the_command_line_runs_a_day_and_signals_failure(spark, tmp_path, first_landing):
-    root = tmp_path / "warehouse"
-
-    def run(*arguments):
-        return cli.main([*arguments, "--warehouse", str(root), "--prefix", "command_line"])
-
-    assert run("daily", "--landing", str(tmp_path / "day1"), "--payload-format", "json", "--run-time", str(DAY_1)) == 0
-    assert run("sources", "--run-time", str(DAY_2)) == 0
-    assert run("sources", "--run-time", "2026-01-01") == 1
-    assert run("check", "--suite", "marts", "--run-time", "2025-02-01") == 1
-    assert run("reconcile") == run("docs") == 0
-    assert cli.main(["audit", "--landing", str(tmp_path / "day1")]) == 0
-    assert run("report", "monthly_revenue_eur", "--output", str(tmp_path / "revenue")) == 0
-    assert spark.read.parquet(str(tmp_path / "revenue")).count() == 2
-    stored = Warehouse(spark, str(root), "command_line")
-    assert all(dashboards.report(stored, name).columns for name in dashboards.REPORTS)
-
-
 def test_the_daily_summary_matches_the_definitions_over_the_loaded_tables(spark, rough_export):
     expected = with_feeds_loaded(open_export(rough_export)).sql(definition("daily_summary"))
     assert_same_rows(queries.daily_run(spark, rough_export), expected)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -109,3 +110,14 @@ def test_two_unreadable_tables_do_not_reconcile():
     comparisons = reconciliation.reconcile({**counts, "stg_transactions": -1, "fact_transactions": -1})
     assert [comparison.passed for comparison in comparisons] == [False, True, True]
     assert reconciliation.run_status(comparisons) == "COMPLETED WITH WARNINGS"
+
+
+def test_equal_counts_do_not_hide_a_wrong_amount_or_a_moved_row(spark):
+    january, february, march = (date(2025, month, 1) for month in (1, 2, 3))
+    schema = "transaction_date date, transaction_amount decimal(10,2)"
+    staged = frame(spark, schema, [(january, 10), (february, 5), (None, None)])
+    fact = frame(spark, schema, [(january, 11), (march, 5), (None, None)])
+    warehouse = SimpleNamespace(read=lambda name: staged if name in reconciliation.RULES else fact)
+    months = reconciliation.reconcile_months(warehouse).where("table_name = 'fact_transactions'")
+    outcomes = dict(months.select("month_start", "passed").collect())
+    assert outcomes == {january: False, february: False, march: False, None: True}

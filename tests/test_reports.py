@@ -2,14 +2,15 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from finmart.models.calendar import dim_dates
-from finmart.reports import cross_domain, currency, markets, queries
-from tests.support import bag, frame
+from finmart.models.staging import TRANSACTIONS
+from finmart.reports import corrections, cross_domain, currency, fraud_signals, markets, performance, queries
+from tests.support import bag, frame, raw_transactions
 
 FRIDAY, SUNDAY = date(2025, 1, 3), date(2025, 1, 5)
 AMOUNTS = "transaction_date date, transaction_amount decimal(10,2)"
@@ -67,6 +68,50 @@ def test_beta_needs_a_market_that_moves(spark):
     assert bag(betas) == bag([("UP", 25, None, None), ("DOWN", 25, None, None)])
 
 
+def bars(spark, closes, adjusted_closes):
+    """One ticker's bars on successive days from ``FRIDAY``."""
+    rows = [("T", FRIDAY + timedelta(days=n), None, *pair) for n, pair in enumerate(zip(closes, adjusted_closes))]
+    return frame(spark, f"{RETURNS}, close_price decimal(12,4), adjusted_close_price decimal(12,4)", rows)
+
+
+def test_a_split_is_found_and_is_neither_a_drawdown_nor_an_index_move(spark):
+    prices = bars(spark, closes=[100, None, 50, 55], adjusted_closes=[50, 0, 50, 55])
+    assert bag(performance.stock_splits(prices).select("price_date", "split_ratio")) == bag([(SUNDAY, 2.0)])
+    assert performance.price_drawdown(prices).isEmpty()
+    index = performance.market_index(prices).orderBy("price_date").collect()
+    assert [row.index_level for row in index] == pytest.approx([100, 110])
+
+
+def test_the_first_of_two_equal_drawdowns_counts(spark):
+    closes = [10, 10, 8, 9, 10, 20, 16]
+    drawdown = performance.price_drawdown(bars(spark, closes, closes))
+    assert bag(drawdown) == bag([("T", -0.2, date(2025, 1, 4), SUNDAY, date(2025, 1, 7))])
+
+
+def test_a_correction_after_the_close_restates_both_months(spark):
+    close, april = datetime(2025, 4, 5), datetime(2025, 4, 1)
+    raw = raw_transactions(
+        spark,
+        {},
+        {"_loaded_at": datetime(2025, 3, 9)},
+        {"_loaded_at": close, "trans_date_trans_time": april, "amt": 12.0},
+    )
+    months = corrections.revenue_restatements(raw).select("month_start", "reported_amount", "restated_by")
+    assert bag(months) == bag([(date(2025, 3, 1), 10, -10), (april.date(), 12, 0)])
+    changes = corrections.transaction_corrections(raw).select("corrected_at", "changed_columns", "amount_change")
+    assert bag(changes) == bag([(close, "transaction_at,transaction_amount", 2)])
+
+
+def test_travel_is_impossible_only_when_it_is_both_far_and_fast(spark):
+    def sale(name, hour, latitude):
+        return {"trans_num": name, "trans_date_trans_time": datetime(2025, 3, 1, hour), "merch_lat": latitude}
+
+    sales = [sale("home", 0, 40.0), sale("nearby", 0, 41.0), sale("flight", 5, 60.0), sale("nowhere", 6, math.nan)]
+    staged = TRANSACTIONS.stage(raw_transactions(spark, *sales, sale("copy", 7, 40.0)))
+    hops = fraud_signals.impossible_travel(staged).select("previous_trans_num", "trans_num", "seconds_apart")
+    assert bag(hops) == bag([("flight", "copy", 7200)])
+
+
 def test_usage_reports_come_in_order(spark, rough_export):
     credits = [row.credits_used for row in queries.usage_by_pool(spark, rough_export).collect()]
     assert credits == sorted(credits, key=lambda value: (value is not None, value), reverse=True)
