@@ -1,9 +1,12 @@
 """A supervised fraud model: logistic regression on amount, distance from home, time of day and category.
 
 Every feature comes from the transaction's own row, so scoring needs no shuffle and also works on a stream.
+Features are rounded to a grid. Training and evaluation then work on the number of transactions in each cell,
+so only one pass grows with the data, however many iterations the fit takes.
 """
 
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,11 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.analytics.features import with_behaviour
+from finmart.storage.scratch import temporary
 
 log = logging.getLogger(__name__)
 
 UNINFORMED_SCORE = 0.5
 
+# The grid: steps of about 28% in amount, 65% in distance, and one hour.
+_STEPS = {"log_amount": 0.25, "log_distance": 0.5, "clock": math.tau / 24}
+
 # The square lets both tiny and large amounts look suspicious, and two harmonics of the clock let the
 # model place a risky part of the day wherever the labels show it.
 _FEATURES = {
@@ -39,7 +46,9 @@ _LABELLED = "is_fraud IN (0, 1)"
 def features(staged: DataFrame) -> DataFrame:
     """Each transaction's number, time and label, with the model's inputs."""
     inputs = (f"CAST(coalesce({expression}, 0) AS double) AS {name}" for name, expression in _FEATURES.items())
-    return with_behaviour(staged).selectExpr("trans_num", "transaction_at", "is_fraud", "category", *inputs)
+    rounded = {name: F.rint(F.col(name) / step) * step for name, step in _STEPS.items()}
+    on_grid = with_behaviour(staged).withColumns(rounded)
+    return on_grid.selectExpr("trans_num", "transaction_at", "is_fraud", "category", *inputs)
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel | None:
@@ -47,16 +56,17 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
 
     Without examples of both classes there is nothing to learn, and no model.
     """
-    labelled = examples.where(_LABELLED)
-    if labelled.select("is_fraud").distinct().count() < 2:
-        log.warning("the training data does not hold both classes; all scores will be equal")
-        return None
     stages = [
         FeatureHasher(inputCols=["category"], outputCol="categories", numFeatures=64),
         VectorAssembler(inputCols=[*_FEATURES, "categories"], outputCol="features"),
-        LogisticRegression(labelCol="is_fraud", regParam=0.0005, maxIter=25, tol=1e-4),
+        LogisticRegression(labelCol="is_fraud", weightCol="count", regParam=0.0005, maxIter=25, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(labelled).save(path)
+    with temporary(examples.sparkSession, "cells") as scratch:
+        cells = scratch.store(examples.where(_LABELLED).groupBy("is_fraud", "category", *_FEATURES).count())
+        if cells.select("is_fraud").distinct().count() < 2:
+            log.warning("the training data does not hold both classes; all scores will be equal")
+            return None
+        Pipeline(stages=stages).fit(cells).save(path)
     return PipelineModel.load(path)
 
 
@@ -70,5 +80,5 @@ def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
 
 def area_under_roc(scores: DataFrame) -> float:
     """The area under the ROC curve of the scored rows that are labelled 0 or 1."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="is_fraud")
-    return evaluator.evaluate(scores.where(_LABELLED))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="is_fraud", weightCol="count")
+    return evaluator.evaluate(scores.where(_LABELLED).groupBy("is_fraud", "fraud_score").count())

@@ -110,6 +110,13 @@ def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
         build.build_marts(warehouse, read, options.run_time.date(), facts, **_build_settings(options))
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge newly loaded rows into the facts without reading older transactions, between full builds."""
+    warehouse = _warehouse(spark, options)
+    for name in options.fact or FACTS:
+        build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date(), _calendar(options))
+
+
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, build, check and reconcile. Repeat with the same run time to complete a stopped run."""
     warehouse = _warehouse(spark, options)
@@ -235,7 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     warehouse = ("--warehouse", "--prefix")
     landing = ("--landing", "--payload-format", "--append")
-    modelling = ("--run-time", "--full-refresh", "--calendar-start", "--calendar-end")
+    dates = ("--run-time", "--calendar-start", "--calendar-end")
+    modelling = (*dates, "--full-refresh")
     commands = {
         "import": (_import, (*warehouse, "--export")),
         "ingest": (_ingest, (*warehouse, *landing, "--feed", "--run-time")),
@@ -243,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
         "seed": (_seed, (*warehouse, "--seeds")),
         "snapshot": (_snapshot, (*warehouse, "--run-time")),
         "marts": (_marts, (*warehouse, "--fact", *modelling)),
+        "catch-up": (_catch_up, (*warehouse, "--fact", *dates)),
         "daily": (_daily, (*warehouse, *landing, "--seeds", *modelling, "--output")),
         "check": (_check, (*warehouse, "--suite", "--run-time", "--output")),
         "sources": (_sources, (*warehouse, "--run-time", "--output")),
@@ -275,7 +284,11 @@ def _landing(options: argparse.Namespace) -> Landing:
 
 
 def _build_settings(options: argparse.Namespace) -> dict:
-    return {"full_refresh": options.full_refresh, "calendar": Calendar(options.calendar_start, options.calendar_end)}
+    return {"full_refresh": options.full_refresh, "calendar": _calendar(options)}
+
+
+def _calendar(options: argparse.Namespace) -> Calendar:
+    return Calendar(options.calendar_start, options.calendar_end)
 
 
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:

@@ -120,10 +120,10 @@ def _dimension(spark: SparkSession, data_dir: str, name: str, as_of: date = defa
 
 
 def _fact(spark: SparkSession, data_dir: str, name: str, cutoffs: Sequence[datetime] = ()) -> DataFrame:
-    """Build a fact in one run per cutoff, each seeing the rows loaded before it, and a last run over all."""
+    """Catch a fact up with the rows loaded before each cutoff, then rebuild its dimensions and merge the rest."""
     warehouse = Warehouse.scratch(spark)
-    for cutoff in (*cutoffs, None):
-        star = Star(spark, data_dir, loaded_before=cutoff)
-        with build.staged_once(spark, star.read, [name]) as read:
-            build.build_marts(warehouse, read, star.as_of, [name], full_refresh=not cutoffs)
+    for cutoff in cutoffs:
+        build.catch_up_fact(warehouse, Star(spark, data_dir, loaded_before=cutoff).read, name, defaults.AS_OF)
+    with build.staged_once(spark, Star(spark, data_dir).read, [name]) as read:
+        build.build_marts(warehouse, read, defaults.AS_OF, [name], full_refresh=not cutoffs)
     return warehouse.read(name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finmart import defaults
 from finmart.models import calendar, customers, dimensions, facts, staging
+from finmart.operators.merge import conform
 from finmart.schemas import INPUT_TABLES
 from finmart.sources.exports import read_export
 
@@ -100,3 +101,13 @@ class Star:
     def fact_exchange_rates(self) -> DataFrame:
         rates = facts.RATE_SERIES.resolve(self.stg_exchange_rates)
         return facts.fact_exchange_rates(rates, self.dim_dates, self.dim_currencies)
+
+
+class KeysOnlyStar(Star):
+    """A cheaper star for questions about keys alone: transaction columns that decide no key are null."""
+
+    @cached_property
+    def stg_transactions(self) -> DataFrame:
+        deciding = ("trans_num", "transaction_at", "transaction_date", "card_number", "merchant_name")
+        columns = dict(staging.TRANSACTIONS.clean(self.read("raw_transactions")).dtypes)
+        return conform(self.transactions(*deciding), columns)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.models import dimensions, facts
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar, dim_dates
 from finmart.models.customers import CUSTOMER_HISTORY, customer_extract
+from finmart.models.staging import MODELS
 from finmart.operators.frames import frozen
 from finmart.operators.series import DailySeries
 from finmart.quality.checks import report_failures, run_checks
 from finmart.quality.suites import FOREIGN_KEYS, PRIMARY_KEYS, mart_checks, staging_checks
-from finmart.schemas import SOURCE_LOADED_AT
+from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 from finmart.session import run_together
 from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS, read_seed
 from finmart.storage import files
@@ -26,7 +27,7 @@ from finmart.warehouse import DIMENSIONS, FACTS, STAGING_VIEWS, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Finds a staging model or a seed by name: ``Warehouse.read`` or ``Star.read``.
+# Finds a raw table, a seed or a staging model by name: ``Warehouse.read`` or ``Star.read``.
 Reader = Callable[[str], DataFrame]
 
 
@@ -158,9 +159,28 @@ def merge_fact(
     again too, since its change is measured against that row. ``recipe`` replaces the fact's usual one.
     """
     recipe = recipe or FACT_RECIPES[name]
+    mark = None if full_refresh else high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
+    return _merge_staged(warehouse, name, recipe, newer_than(read(recipe.staging), SOURCE_LOADED_AT, mark), mark)
+
+
+def catch_up_fact(
+    warehouse: Warehouse, read: Reader, name: str, as_of: date, calendar: Calendar = DEFAULT_CALENDAR
+) -> int:
+    """Like ``merge_fact``, but staging only the newly loaded raw rows, for runs between two full builds.
+
+    Later loads always outrank earlier ones, so the high-water mark can be applied to the scan instead of
+    after all versions have been ranked. Only the dimensions that the fact looks up are rebuilt. New
+    customers and merchants get their final keys at once, and their dimension rows at the next build.
+    """
+    recipe = FACT_RECIPES[name]
+    model = MODELS[recipe.staging]
+    rebuild_dimensions(warehouse, read, as_of, recipe.lookups, calendar)
+    mark = high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
+    return _merge_staged(warehouse, name, recipe, model.stage(newer_than(read(model.source), LOADED_AT, mark)), mark)
+
+
+def _merge_staged(warehouse: Warehouse, name: str, recipe: FactRecipe, rows: DataFrame, mark: datetime | None) -> int:
     table = warehouse.table(name)
-    mark = None if full_refresh else high_water_mark(table, SOURCE_LOADED_AT)
-    rows = newer_than(read(recipe.staging), SOURCE_LOADED_AT, mark)
     if recipe.series:
         rows = recipe.series.resolve(rows) if mark is None else recipe.series.splice(table.read(), rows)
     delta = recipe.model(rows, *map(warehouse.read, recipe.lookups))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finmart import defaults
 from finmart.models.facts import transaction_key
-from finmart.models.star import Star
+from finmart.models.star import KeysOnlyStar, Star
 from finmart.operators.frames import stack
 from finmart.operators.merge import replace_by_key
 from finmart.quality import raw_tables, suites, violations
@@ -85,8 +85,8 @@ def check_relationships(
     spark: SparkSession, data_dir: str, dimensions_built_at: datetime = DIMENSIONS_BUILT_AT
 ) -> DataFrame:
     """The rows of the current facts that find no member in dimensions last built at an earlier time."""
-    current = Star(spark, data_dir)
-    stale = Star(spark, data_dir, loaded_before=dimensions_built_at)
+    current = KeysOnlyStar(spark, data_dir)
+    stale = KeysOnlyStar(spark, data_dir, loaded_before=dimensions_built_at)
     scratch = Scratch(spark, "missing-keys")
     return violations.orphans(current.read, stale.read, suites.RELATIONSHIPS, suites.PRIMARY_KEYS, scratch)
 

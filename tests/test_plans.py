@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from finmart.definitions import definition
+from finmart.models.star import Star
 from finmart.plans import build, ingest, queries
 from finmart.plans.daily import RunFailed, run_day
 from finmart.sources.seeds import STARTER_SEEDS
@@ -114,6 +115,19 @@ def test_a_second_day_stopped_in_a_write_ends_as_if_it_had_not_been(spark, wareh
     assert bag(restarted.read("fact_transactions").select("trans_num")) == bag([("t1",), ("t3",)])
 
 
+@pytest.mark.parametrize("name", build.FACT_RECIPES)
+def test_catching_up_equals_a_full_build_and_a_repeat_writes_nothing(spark, warehouse, rough_export, name):
+    def catch_up(loaded_before=None):
+        read = Star(spark, rough_export, loaded_before=loaded_before).read
+        return build.catch_up_fact(warehouse, read, name, DAY_1.date())
+
+    assert catch_up(DAY_1) and catch_up()
+    written = set(warehouse.table(name).read().inputFiles())
+    assert catch_up() == 0
+    assert set(warehouse.table(name).read().inputFiles()) == written
+    assert_same_rows(warehouse.read(name), open_export(rough_export).sql(definition(name)))
+
+
 def test_the_daily_summary_matches_the_definitions_over_the_loaded_tables(spark, rough_export):
     expected = with_feeds_loaded(open_export(rough_export)).sql(definition("daily_summary"))
     assert_same_rows(queries.daily_run(spark, rough_export), expected)
