@@ -1,6 +1,6 @@
 """Unsupervised anomaly scores: how far a transaction lies from its own card's habits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from finmart.analytics.features import with_behaviour
@@ -25,42 +25,43 @@ def score_anomalies(staged: DataFrame, scratch: Scratch) -> DataFrame:
     """
     shown = ("trans_num", "card_number", "transaction_at", "transaction_amount")
     traits = scratch.store(
-        with_behaviour(staged).selectExpr(*shown, *(f"{sql} AS {name}" for name, sql in _TRAITS.items()))
+        with_behaviour(staged).selectExpr(*shown, *(f"{sql} AS {trait}" for trait, sql in _TRAITS.items()))
     )
-    habits, card_count = scratch.store_counted(
-        traits.groupBy("card_number").agg(
-            *(
-                F.expr(f"struct(count({name}) AS n, sum({name}) AS total, sum({name} * {name}) AS squares)").alias(
-                    f"{name}_habit"
-                )
-                for name in _TRAITS
-            )
-        )
-    )
-    typical = habits.selectExpr(
-        *(
-            f"coalesce(try_divide(sum({name}_habit.{moment}), sum({name}_habit.n)), 0) AS {name}_{moment}"
-            for name in _TRAITS
-            for moment in ("total", "squares")
-        )
-    ).first()
-
-    def deviation(name: str) -> str:
-        def moment(field: str, own: str) -> str:
-            prior = f"{PRIOR_TRANSACTIONS * typical[f'{name}_{field}']!r}D"
-            others = f"coalesce({name}_habit.{field} - {own}, 0)"
-            return f"(({others} + {prior}) / (coalesce({name}_habit.n - 1, 0) + {PRIOR_TRANSACTIONS}))"
-
-        mean = moment("total", name)
-        variance = f"greatest({moment('squares', f'{name} * {name}')} - pow({mean}, 2), {_MIN_VARIANCE})"
-        return f"coalesce(({name} - {mean}) / sqrt({variance}), 0)"
+    habits, card_count = scratch.store_counted(traits.groupBy("card_number").agg(*map(_habit, _TRAITS)))
+    typical = habits.agg(*map(_typical, _TRAITS)).first()
+    deviation = {trait: _deviation(trait, typical[trait]) for trait in _TRAITS}
 
     compared = skew_join(traits, habits, ["card_number"], "left", spread_by="trans_num", lookup_rows=card_count)
-    return compared.selectExpr(
+    return compared.select(
         *shown,
-        f"{deviation('amount')} AS amount_deviation",
-        f"{deviation('distance')} AS distance_deviation",
-        f"hypot({deviation('clock_x')}, {deviation('clock_y')}) AS time_deviation",
+        deviation["amount"].alias("amount_deviation"),
+        deviation["distance"].alias("distance_deviation"),
+        F.hypot(deviation["clock_x"], deviation["clock_y"]).alias("time_deviation"),
     ).selectExpr(
         "*", "hypot(hypot(amount_deviation, greatest(distance_deviation, 0)), time_deviation) AS anomaly_score"
     )
+
+
+def _habit(trait: str) -> Column:
+    """Aggregate: the number of a trait's values, their sum and the sum of their squares."""
+    return F.expr(
+        f"struct(count({trait}) AS n, sum({trait}) AS total, sum({trait} * {trait}) AS squares) AS {trait}_habit"
+    )
+
+
+def _typical(trait: str) -> Column:
+    """Aggregate over habits: a trait's mean and mean square across all cards."""
+    habit = F.col(f"{trait}_habit")
+    count = F.greatest(F.sum(habit.n), F.lit(1))
+    mean, mean_square = (F.zeroifnull(F.sum(part)) / count for part in (habit.total, habit.squares))
+    return F.struct(mean.alias("mean"), mean_square.alias("mean_square")).alias(trait)
+
+
+def _deviation(trait: str, typical: Row) -> Column:
+    """A trait in standard deviations from the card's other transactions and the prior ones."""
+    own, habit = F.col(trait), F.col(f"{trait}_habit")
+    count = F.zeroifnull(habit.n - 1) + PRIOR_TRANSACTIONS
+    mean = (F.zeroifnull(habit.total - own) + PRIOR_TRANSACTIONS * typical.mean) / count
+    mean_square = (F.zeroifnull(habit.squares - own * own) + PRIOR_TRANSACTIONS * typical.mean_square) / count
+    variance = F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE))
+    return F.zeroifnull((own - mean) / F.sqrt(variance))

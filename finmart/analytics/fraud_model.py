@@ -7,6 +7,8 @@ so only one pass grows with the data, however many iterations the fit takes.
 
 import logging
 import math
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.analytics.features import with_behaviour
-from finmart.storage.scratch import temporary
+from finmart.functions.dates import wall_clock
+from finmart.storage.scratch import Scratch, temporary
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +46,12 @@ _FEATURES = {
 _LABELLED = "is_fraud IN (0, 1)"
 
 
-def features(staged: DataFrame) -> DataFrame:
-    """Each transaction's number, time and label, with the model's inputs."""
+def features(staged: DataFrame, keep: Sequence[str] = ("trans_num", "transaction_at", "is_fraud")) -> DataFrame:
+    """Each transaction's columns ``keep``, with the model's inputs."""
     inputs = (f"CAST(coalesce({expression}, 0) AS double) AS {name}" for name, expression in _FEATURES.items())
     rounded = {name: F.rint(F.col(name) / step) * step for name, step in _STEPS.items()}
     on_grid = with_behaviour(staged).withColumns(rounded)
-    return on_grid.selectExpr("trans_num", "transaction_at", "is_fraud", "category", *inputs)
+    return on_grid.selectExpr(*dict.fromkeys([*keep, "category"]), *inputs)
 
 
 def train(examples: DataFrame, path: str) -> PipelineModel | None:
@@ -70,12 +73,25 @@ def train(examples: DataFrame, path: str) -> PipelineModel | None:
     return PipelineModel.load(path)
 
 
-def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Each row of ``features`` as its number, its label and a ``fraud_score`` from 0 to 1."""
+def score(
+    model: PipelineModel | None, examples: DataFrame, keep: Sequence[str] = ("trans_num", "is_fraud")
+) -> DataFrame:
+    """The columns ``keep`` of each row of ``features``, with a ``fraud_score`` from 0 to 1."""
     if model is None:
-        return examples.select("trans_num", "is_fraud", F.lit(UNINFORMED_SCORE).alias("fraud_score"))
+        return examples.select(*keep, F.lit(UNINFORMED_SCORE).alias("fraud_score"))
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select("trans_num", "is_fraud", probability.alias("fraud_score"))
+    return model.transform(examples).select(*keep, probability.alias("fraud_score"))
+
+
+def train_and_score(staged: DataFrame, training_end: datetime, path: str, scratch: Scratch) -> DataFrame:
+    """Train on the transactions before ``training_end``, score the later ones, and log how well that went."""
+    examples = scratch.store(features(staged))
+    earlier = F.col("transaction_at") < wall_clock(training_end)
+    model = train(examples.where(earlier), path)
+    scores = score(model, examples.where(~earlier))
+    if model:
+        log.info("area under the ROC curve on the scored rows: %.4f", area_under_roc(scores))
+    return scores
 
 
 def area_under_roc(scores: DataFrame) -> float:

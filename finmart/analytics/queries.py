@@ -1,18 +1,13 @@
 """The graph jobs, sketches and learned models over an export."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finmart.analytics import anomalies, forecast, fraud_model, households, merchant_risk, segments, sketches
-from finmart.functions.dates import wall_clock
 from finmart.models.star import Star
 from finmart.storage.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 TRAINING_END = datetime(2025, 6, 1)
 FORECAST_START = date(2025, 11, 1)
 
@@ -42,13 +37,8 @@ def fraud_classifier(
 ) -> DataFrame:
     """Fraud scores for the transactions from ``training_end`` on, by a model trained on the earlier ones."""
     scratch = Scratch(spark, "fraud-model")
-    examples = scratch.store(fraud_model.features(Star(spark, data_dir).stg_transactions))
-    earlier = F.col("transaction_at") < wall_clock(training_end)
-    model = fraud_model.train(examples.where(earlier), model_path or f"{scratch.path}/model")
-    scores = fraud_model.score(model, examples.where(~earlier))
-    if model:
-        log.info("area under the ROC curve on the scored rows: %.4f", fraud_model.area_under_roc(scores))
-    return scores
+    staged = Star(spark, data_dir).stg_transactions
+    return fraud_model.train_and_score(staged, training_end, model_path or f"{scratch.path}/model", scratch)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

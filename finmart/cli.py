@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finmart.analytics import forecast, fraud_model
 from finmart.analytics import queries as analytics_queries
 from finmart.models import queries as model_queries
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
@@ -27,6 +28,7 @@ from finmart.sources import queries as source_queries
 from finmart.sources.audits import audit_folder
 from finmart.sources.backfill import feed_windows
 from finmart.sources.seeds import STARTER_SEEDS
+from finmart.storage.scratch import temporary
 from finmart.streaming import monitors, tables
 from finmart.streaming import queries as stream_queries
 from finmart.warehouse import FACTS, LAYOUT, RAW_TABLES, Warehouse
@@ -41,6 +43,7 @@ STREAMS = {
     "customer-versions": tables.CustomerVersions,
     "price-returns": tables.PriceReturns,
     "euro-revenue": tables.EuroRevenue,
+    "fraud-scores": tables.FraudScores,
     "hourly-fraud": monitors.HourlyFraud,
     "card-bursts": monitors.CardBursts,
 }
@@ -67,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("finmart").setLevel(logging.INFO)
     try:
-        options.run(SparkSession.getActiveSession() or get_session(), options)
+        options.run(SparkSession.getActiveSession() or get_session(settings=dict(options.conf)), options)
     except (LoadFailed, RunFailed, ChecksFailed) as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
@@ -97,14 +100,14 @@ def _seed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only add a run to the customer history."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options).recover().reopen()
     changed = build.snapshot_customers(warehouse, warehouse.read("stg_transactions"), options.run_time)
     log.info("%d customer versions were opened or closed", changed)
 
 
 def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only bring facts and their dimensions up to date, without checks."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options).recover().reopen()
     facts = options.fact or FACTS
     with build.staged_once(spark, warehouse.read, facts) as read:
         build.build_marts(warehouse, read, options.run_time.date(), facts, **_build_settings(options))
@@ -112,7 +115,7 @@ def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge newly loaded rows into the facts without reading older transactions, between full builds."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options).recover().reopen()
     for name in options.fact or FACTS:
         build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date(), _calendar(options))
 
@@ -190,6 +193,20 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(dashboards.report(_warehouse(spark, options), options.report), options)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train and save a fraud model, and score the transactions held out from its training."""
+    staged = _warehouse(spark, options).read("stg_transactions")
+    with temporary(spark, "examples") as scratch:
+        _emit(fraud_model.train_and_score(staged, options.until, options.save_as, scratch), options)
+
+
+def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forecast four weeks of daily transaction counts per category from the day of the run time."""
+    counts = forecast.daily_counts(_warehouse(spark, options).read("fact_transactions"))
+    with temporary(spark, "counts") as scratch:
+        _emit(forecast.backtest(scratch.store(counts), options.run_time.date()), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on an export, without a warehouse."""
     _emit(QUERIES[options.query](spark, options.export), options)
@@ -200,9 +217,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     kind = STREAMS[options.stream]
     inputs = {}
     if kind is tables.EuroRevenue:
-        if not options.rates:
-            raise SystemExit("this stream needs --rates")
-        inputs["rates"] = spark.read.parquet(options.rates)
+        inputs["rates"] = spark.read.parquet(_required(options, "rates"))
+    elif kind is tables.FraudScores:
+        inputs["model"] = _required(options, "model")
     job = kind(spark, options.watch, options.state, **inputs)
     if options.every is None:
         job.drain()
@@ -214,6 +231,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
     arguments = {
+        "--conf": {"action": "append", "type": _setting, "default": [], "help": "a Spark setting, as NAME=VALUE"},
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--prefix": {"default": "finmart", "help": "start of the warehouse's namespace names"},
         "--export": {"required": True, "help": "folder with one <table>.parquet per input table"},
@@ -234,6 +252,9 @@ def _parser() -> argparse.ArgumentParser:
         "--watch": {"required": True, "help": "folder in which the stream's files land"},
         "--state": {"required": True, "help": "folder for the stream's table and checkpoint"},
         "--rates": {"help": "folder of fact_exchange_rates, for euro-revenue"},
+        "--model": {"help": "folder of a trained fraud model, for fraud-scores"},
+        "--save-as": {"required": True, "help": "new folder for the model"},
+        "--until": {"required": True, "type": datetime.fromisoformat, "help": "hold out transactions from then on"},
         "--every": {"type": float, "help": "seconds between batches; default: take what is waiting and stop"},
         "report": {"choices": dashboards.REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
         "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -262,19 +283,26 @@ def _parser() -> argparse.ArgumentParser:
         "fetch-plan": (_fetch_plan, (*warehouse, "--run-time", "--output")),
         "sql": (_sql, ("statement", *warehouse, "--output")),
         "report": (_report, ("report", *warehouse, "--output")),
+        "train": (_train, (*warehouse, "--until", "--save-as", "--output")),
+        "forecast": (_forecast, (*warehouse, "--run-time", "--output")),
         "query": (_query, ("query", "--export", "--output")),
-        "stream": (_stream, ("stream", "--watch", "--state", "--rates", "--every")),
+        "stream": (_stream, ("stream", "--watch", "--state", "--rates", "--model", "--every")),
     }
     parser = argparse.ArgumentParser(prog="finmart")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, flags) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for flag in flags:
+        for flag in (*flags, "--conf"):
             command.add_argument(flag, **arguments[flag])
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix).reopen()
 
@@ -291,6 +319,12 @@ def _calendar(options: argparse.Namespace) -> Calendar:
     return Calendar(options.calendar_start, options.calendar_end)
 
 
+def _required(options: argparse.Namespace, name: str) -> str:
+    if not (value := getattr(options, name)):
+        raise SystemExit(f"this stream needs --{name}")
+    return value
+
+
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)

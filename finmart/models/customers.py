@@ -40,7 +40,7 @@ def latest_profiles(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def customer_extract(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest profiles of the cards whose number is known: what the history compares itself with."""
-    return latest_profiles(staged.where("card_number IS NOT NULL"), per)
+    return latest_profiles(staged, per).where("card_number IS NOT NULL")
 
 
 def extract_time(loaded_at: str, times: Sequence[datetime]) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from finmart.operators.frames import join_null_safe
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,21 @@ def replace_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) ->
     return conform(kept, dict(delta.dtypes)).unionByName(delta)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    *,
+    batch_rows: int | None = None,
+    limits: SkewLimits = DEFAULT_LIMITS,
+) -> DataFrame:
     """Update the target's rows from a batch with unique keys, and insert the batch's other rows.
 
     A matched row takes the batch's columns, nulls included, and keeps the columns that the batch lacks.
     Null keys match nothing, and a key that repeats in the target stays repeated.
 
-    This is a left join and an anti join because Spark can neither broadcast a full outer join nor split
-    its skewed partitions.
+    This is a left join and an anti join because a full outer join can be neither broadcast nor salted.
+    A batch counted at few ``batch_rows`` is broadcast, and the target's rows then stay where they are.
     """
     require_keys(keys)
     columns = dict(target.dtypes)
@@ -80,8 +88,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
         for name in batch.columns
         if name not in keys
     }
-    updated = target.join(batch.selectExpr(*keys, "struct(*) AS _update"), list(keys), "left").selectExpr(
-        *(updates.get(name, f"`{name}`") for name in columns)
+    # The rows of a repeated key may be exact copies, which differ only in the task that reads them.
+    packed = batch.selectExpr(*keys, "struct(*) AS _update")
+    matched = skew_join(
+        target, packed, keys, "left", spread_by="spark_partition_id()", lookup_rows=batch_rows, limits=limits
     )
+    updated = matched.selectExpr(*(updates.get(name, f"`{name}`") for name in columns))
     inserted = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
     return updated.unionByName(conform(inserted, columns))

@@ -57,8 +57,8 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a salt to both sides so that grouping by keys and salt splits the ``hot`` keys.
 
-    Fact rows of a hot key are dealt out by a hash of the column ``spread_by``, and the key's lookup rows
-    are copied to each part. All other rows get salt 0 and are not copied.
+    Fact rows of a hot key are dealt out by a hash of the SQL expression ``spread_by``, and the key's lookup
+    rows are copied to each part. All other rows get salt 0 and are not copied.
     """
     dealt = join_null_safe(facts, hot, keys, "left").withColumn(SALT, one_salt(spread_by))
     copied = join_null_safe(lookup, hot, keys, "left").withColumn(SALT, F.explode(all_salts()))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finmart.models import dimensions, facts
 from finmart.models.calendar import DEFAULT_CALENDAR, Calendar, dim_dates
-from finmart.models.customers import CUSTOMER_HISTORY, customer_extract
+from finmart.models.customers import CUSTOMER_HISTORY, customer_extract, latest_profiles
 from finmart.models.staging import MODELS
-from finmart.operators.frames import frozen
+from finmart.operators.frames import cached, frozen
 from finmart.operators.series import DailySeries
 from finmart.quality.checks import report_failures, run_checks
 from finmart.quality.suites import FOREIGN_KEYS, PRIMARY_KEYS, mart_checks, staging_checks
@@ -69,6 +69,7 @@ def build(
     restarting a stopped one with the same run time, gives the same tables. ``full_refresh`` rebuilds the
     facts from scratch; the customer history is never rebuilt, since the raw tables no longer hold it.
     """
+    warehouse.recover()
     load_seeds(warehouse, seed_folder)
     publish_staging(warehouse)
     with staged_once(warehouse.spark, warehouse.read) as read:
@@ -103,7 +104,9 @@ def staged_once(spark: SparkSession, read: Reader, names: Sequence[str] = FACTS)
         return
     with temporary(spark, "staged") as scratch:
         staged = scratch.store(read("stg_transactions"))
-        yield lambda name: staged if name == "stg_transactions" else read(name)
+        # Spark recognizes this plan inside both the customer history and the customer dimension.
+        with cached(latest_profiles(staged)):
+            yield lambda name: staged if name == "stg_transactions" else read(name)
 
 
 def snapshot_customers(warehouse: Warehouse, staged_transactions: DataFrame, run_time: datetime) -> int:
@@ -150,42 +153,52 @@ def rebuild_dimensions(
     run_together(warehouse.spark, {name: partial(rebuild, name) for name in names})
 
 
-def merge_fact(
-    warehouse: Warehouse, read: Reader, name: str, *, full_refresh: bool = False, recipe: FactRecipe | None = None
-) -> int:
+def merge_fact(warehouse: Warehouse, read: Reader, name: str, *, full_refresh: bool = False) -> int:
     """Merge the staged rows loaded after a fact's high-water mark into it; return the rows written.
 
     An absent or empty fact is loaded in full. In a series the row after a late or revised one is written
-    again too, since its change is measured against that row. ``recipe`` replaces the fact's usual one.
+    again too, since its change is measured against that row.
     """
-    recipe = recipe or FACT_RECIPES[name]
+    recipe = FACT_RECIPES[name]
     mark = None if full_refresh else high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
-    return _merge_staged(warehouse, name, recipe, newer_than(read(recipe.staging), SOURCE_LOADED_AT, mark), mark)
+    rows = newer_than(read(recipe.staging), SOURCE_LOADED_AT, mark)
+    # After a reload every transaction is new. They are read again from ``staged_once`` rather than cached.
+    return _merge_staged(warehouse, name, recipe, rows, mark, cache=recipe.series is not None)
 
 
 def catch_up_fact(
-    warehouse: Warehouse, read: Reader, name: str, as_of: date, calendar: Calendar = DEFAULT_CALENDAR
+    warehouse: Warehouse,
+    read: Reader,
+    name: str,
+    as_of: date,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    *,
+    recipe: FactRecipe | None = None,
 ) -> int:
     """Like ``merge_fact``, but staging only the newly loaded raw rows, for runs between two full builds.
 
     Later loads always outrank earlier ones, so the high-water mark can be applied to the scan instead of
     after all versions have been ranked. Only the dimensions that the fact looks up are rebuilt. New
     customers and merchants get their final keys at once, and their dimension rows at the next build.
+    ``recipe`` replaces the fact's usual one.
     """
-    recipe = FACT_RECIPES[name]
+    recipe = recipe or FACT_RECIPES[name]
     model = MODELS[recipe.staging]
     rebuild_dimensions(warehouse, read, as_of, recipe.lookups, calendar)
     mark = high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
-    return _merge_staged(warehouse, name, recipe, model.stage(newer_than(read(model.source), LOADED_AT, mark)), mark)
+    rows = model.stage(newer_than(read(model.source), LOADED_AT, mark))
+    return _merge_staged(warehouse, name, recipe, rows, mark, cache=True)
 
 
-def _merge_staged(warehouse: Warehouse, name: str, recipe: FactRecipe, rows: DataFrame, mark: datetime | None) -> int:
+def _merge_staged(
+    warehouse: Warehouse, name: str, recipe: FactRecipe, rows: DataFrame, mark: datetime | None, cache: bool
+) -> int:
     table = warehouse.table(name)
     if recipe.series:
         rows = recipe.series.resolve(rows) if mark is None else recipe.series.splice(table.read(), rows)
     delta = recipe.model(rows, *map(warehouse.read, recipe.lookups))
     # A series' natural key holds its date, which tells the merge its periods without a search of the table.
     keys = [*recipe.series.keys, recipe.series.date] if recipe.series else [PRIMARY_KEYS[name]]
-    written = table.overwrite(delta) if mark is None else merge_into(table, delta, keys)
+    written = table.overwrite(delta) if mark is None else merge_into(table, delta, keys, cache=cache)
     log.info("%s: %d rows %s", name, written, "loaded" if mark is None else f"merged after {mark}")
     return written

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,25 +33,25 @@ def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame
 
 
 def merge_into(
-    table: Table, delta: DataFrame, keys: Sequence[str], *, among: Collection[int] | None = None
+    table: Table, delta: DataFrame, keys: Sequence[str], *, among: Collection[int] | None = None, cache: bool = True
 ) -> int:
     """Let each delta row replace the stored row with its key, or insert it; return the delta's size.
 
     The delta's keys must be unique; null is a key like any other. If its schema differs from the stored
     one, the table follows: added columns are null on old rows, removed ones go and types are cast.
-    ``among`` names the only periods in which replaced rows can lie, if the caller knows them.
+    ``among`` names the only periods in which replaced rows can lie, if the caller knows them. The delta is
+    read several times, but one that comes straight from files needs no ``cache``.
     """
     require_keys(keys)
     if not table.recover():
         return table.overwrite(delta)
-    stored = table.read()
-    with cached(delta):
+    with cached(delta) if cache else nullcontext():
         size, periods = _footprint(table, delta, keys, among)
-        if changes := schema_changes(dict(stored.dtypes), dict(delta.dtypes)):
+        if changes := schema_changes(table.columns, dict(delta.dtypes)):
             log.info("the schema of %s follows its model (%s)", table.path, changes)
             table.overwrite(replace_by_key(table.read(), delta, keys))
         elif size:
-            table.overwrite(replace_by_key(table.read(periods), delta.select(stored.columns), keys), periods)
+            table.overwrite(replace_by_key(table.read(periods), delta.select(*table.columns), keys), periods)
         return size
 
 
@@ -66,9 +67,9 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
             raise ValueError(f"the batch repeats a key {repeated['count']} times in ({', '.join(keys)})")
         if not table.recover():
             return table.overwrite(batch)
-        size, periods = _footprint(table, conform(batch, dict(table.read().dtypes)), keys)
+        size, periods = _footprint(table, conform(batch, table.columns), keys)
         if size:
-            table.overwrite(upsert(table.read(periods), batch, keys), periods)
+            table.overwrite(upsert(table.read(periods), batch, keys, batch_rows=size), periods)
         log.info("upserted a batch of %d rows into %s", size, table.path)
         return size
 
@@ -120,14 +121,16 @@ def _footprint(
 ) -> tuple[int, list[int] | None]:
     """The size of a delta, and the periods that its rows go to or that hold their keys now.
 
-    The stored keys are only searched if a key can change its period and ``among`` does not say from where.
+    Stored keys are only searched in the periods that are not rewritten anyway, and only if a key can change
+    its period and ``among`` does not say from where.
     """
     if not table.partitioning:
         return delta.count(), None
     period = table.partitioning.period()
-    touched = delta.select(period, F.expr("1 AS arriving"))
-    if among is None and table.partitioning.column not in keys:
-        replaced = join_null_safe(table.read(), delta.select(*keys).distinct(), keys, "left_semi")
-        touched = touched.union(replaced.select(period, F.lit(0)))
-    arriving = dict(touched.groupBy(PERIOD).sum("arriving").collect())
-    return sum(arriving.values()), sorted({*arriving, *(among or ())})
+    arriving = dict(delta.groupBy(period).count().collect())
+    touched = {*arriving, *(among or ())}
+    keys_can_move = among is None and table.partitioning.column not in keys
+    if arriving and keys_can_move and (others := {*table.periods()} - touched):
+        leaving = join_null_safe(table.read(others), delta.select(*keys).distinct(), keys, "left_semi")
+        touched.update(row[PERIOD] for row in leaving.select(period).distinct().collect())
+    return sum(arriving.values()), sorted(touched)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from finmart.operators.frames import no_rows
 from finmart.operators.merge import conform, require_known_columns
+from finmart.schemas import ddl
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
@@ -67,12 +68,19 @@ class Table:
             self._schema = self.spark.read.parquet(self.path).schema
         return self._schema
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The names and types of the columns that ``read`` returns."""
+        return {field.name: field.dataType.simpleString() for field in self.schema if field.name != PERIOD}
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those in some periods."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if self.partitioning and periods is not None:
-            rows = rows.where(f"{PERIOD} IN ({', '.join(map(str, periods))})" if periods else "false")
-        return rows.drop(PERIOD)
+        """The stored rows, or only those in some periods. The files of other periods are not even listed."""
+        if periods is None or not self.partitioning:
+            return self.spark.read.schema(self.schema).parquet(self.path).drop(PERIOD)
+        folders = [self._folder(period) for period in self.periods() if period in periods]
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
 
     def periods(self) -> list[int]:
         """The periods that have a folder."""
@@ -122,11 +130,10 @@ class Table:
         """Add rows by column name and return their number. Columns that they lack are null."""
         if not self.recover():
             return self.overwrite(rows)
-        columns = dict(self.read().dtypes)
-        require_known_columns(rows, columns)
+        require_known_columns(rows, self.columns)
         if rows.isEmpty():
             return 0
-        rows, written = self._laid_out(conform(rows, columns))
+        rows, written = self._laid_out(conform(rows, self.columns))
         rows.write.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
         self._changed()
         return written.get["rows"]
@@ -142,6 +149,9 @@ class Table:
         else:
             self._create(rows)
 
+    def _folder(self, period: int) -> str:
+        return f"{self.path}/{PERIOD}={period}"
+
     def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
         """Rows ready to be written, and an observation of their number and their periods."""
         if self.partitioning:
@@ -168,7 +178,7 @@ class Table:
             emptied = [NO_PERIOD]
         for period in emptied:
             nothing = no_rows(self.spark, dict(rows.drop(PERIOD).dtypes))
-            nothing.write.parquet(f"{self.path}/{PERIOD}={period}", mode="overwrite")
+            nothing.write.parquet(self._folder(period), mode="overwrite")
         self._schema = rows.schema
         self._changed()
 

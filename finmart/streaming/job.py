@@ -70,18 +70,30 @@ class StreamJob(ABC):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""
         writer = self.transform(arrivals).writeStream.outputMode(self.output_mode)
-        return {"table": writer.foreachBatch(self._on_batch)}
+        return {"table": writer.foreachBatch(self.apply)}
 
     def _session(self) -> SparkSession:
         return self.spark
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.apply(batch, batch_id)
-
 
 class StatefulStreamJob(StreamJob):
     """A job whose ``transform`` keeps watermarked state in Spark's state store."""
 
+    output_mode = "update"
+
+    @abstractmethod
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch to what the table needs of it."""
+
+    @abstractmethod
+    def add(self, summary: DataFrame, batch_id: int) -> None:
+        """Add a batch's summary to the stored table, unless it has been added before."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Every read of the batch would update the state again, so it is read exactly once.
+        with temporary(self.spark, "batch") as scratch:
+            self.add(scratch.store(self.summarize(batch)), batch_id)
+
     def _session(self) -> SparkSession:
         """A copy of the session with settings for this stream alone."""
         session = self.spark.newSession()
@@ -95,8 +107,3 @@ class StatefulStreamJob(StreamJob):
             # State partitions are never coalesced, and each costs files in every batch.
             session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
         return session
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Every read of the batch would update the state again, so it is read exactly once.
-        with temporary(self.spark, "batch") as scratch:
-            self.apply(scratch.store(batch), batch_id)

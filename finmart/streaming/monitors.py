@@ -3,9 +3,12 @@
 A row is timely if its transaction time lies within ``MAX_DELAY`` before its own load time. Judging rows by
 their load time, before the watermark sees them, has two effects: a row misdated into the future cannot
 push the watermark ahead, and no timely row is ever behind the watermark.
+
+The state store only remembers which events have been seen. Totals are kept in the table, whose rows carry
+the last batch that counted into them, so a repeated batch is recognized.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,6 @@ from finmart.functions.dates import as_instant, hour_start, wall_clock
 from finmart.models.staging import TRANSACTIONS
 from finmart.operators.sessions import merge_sessions, session_pieces
 from finmart.schemas import INPUT_TABLES, LOADED_AT, ddl
-from finmart.storage.merging import merge_into
 from finmart.storage.table import Partitioning
 from finmart.streaming.job import StatefulStreamJob
 
@@ -34,35 +36,63 @@ def is_timely() -> Column:
     return F.col("trans_num").isNotNull() & in_time.eqNullSafe(True)
 
 
+def without_repeats(events: DataFrame, time: str) -> DataFrame:
+    """Each distinct row of a stream of timely events once, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them first.
+    """
+    stamped = events.withColumns({"_event_time": as_instant(F.col(time)), "_batch_time": F.current_timestamp()})
+    seen = (
+        stamped.withWatermark("_event_time", _WATERMARK_DELAY)
+        .groupBy("_event_time", *events.columns)
+        .agg(F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
+    )
+    return seen.where("_first_seen = _last_seen").select(events.columns)
+
+
+def _holds_batch(stored: DataFrame, batch_id: int) -> bool:
+    return not stored.where(f"_batch_id >= {batch_id}").isEmpty()
+
+
 class HourlyFraud(StatefulStreamJob):
     """Counts distinct transactions and frauds per hour and category. Other rows go to a side output."""
 
     partitioning = Partitioning.by_month("window_start")
-    output_mode = "update"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # Streams cannot count distinct values. So each row becomes a mark that it was seen and, for fraud,
         # a second mark; repeated marks are dropped and the rest counted.
-        marks = (
-            TRANSACTIONS.clean(arrivals.where(is_timely()))
-            .select(
-                hour_start(F.col("transaction_at")).alias("window_start"),
-                "category",
-                "trans_num",
-                F.expr("explode(if(is_fraud = 1, array(false, true), array(false))) AS as_fraud"),
-            )
-            .withColumn("event_time", as_instant(F.col("window_start")))
+        marks = TRANSACTIONS.clean(arrivals.where(is_timely())).select(
+            hour_start(F.col("transaction_at")).alias("window_start"),
+            "category",
+            "trans_num",
+            F.expr("explode(if(is_fraud = 1, array(false, true), array(false))) AS as_fraud"),
         )
-        return (
-            marks.withWatermark("event_time", _WATERMARK_DELAY)
-            .dropDuplicates(marks.columns)
-            .groupBy("event_time", "window_start", "category")
-            .agg(F.expr("count_if(NOT as_fraud) AS transaction_count"), F.expr("count_if(as_fraud) AS fraud_count"))
-            .drop("event_time")
+        return without_repeats(marks, "window_start")
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start", "category").agg(
+            F.expr("count_if(NOT as_fraud) AS transaction_count"), F.expr("count_if(as_fraud) AS fraud_count")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_into(self.table, batch, ["window_start", "category"])
+    def add(self, summary: DataFrame, batch_id: int) -> None:
+        counts = summary.withColumn("_batch_id", F.lit(batch_id))
+        if not self.table.recover():
+            self.table.overwrite(counts)
+            return
+        months = [month for (month,) in counts.select(self.partitioning.period()).distinct().collect()]
+        stored = self.table.read(months)
+        if months and not _holds_batch(stored, batch_id):
+            windows = stored.unionByName(counts).groupBy("window_start", "category")
+            totals = windows.agg(
+                F.sum("transaction_count").alias("transaction_count"),
+                F.sum("fraud_count").alias("fraud_count"),
+                F.max("_batch_id").alias("_batch_id"),
+            )
+            self.table.overwrite(totals, months)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("_batch_id")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         side = arrivals.where(~is_timely()).writeStream.format("parquet").option("path", f"{self.root}/set_aside")
@@ -76,45 +106,45 @@ class HourlyFraud(StatefulStreamJob):
 class CardBursts(StatefulStreamJob):
     """Finds bursts: at least ``MIN_BURST_EVENTS`` transactions of a card, each within ``BURST_GAP`` of the last.
 
-    Spark's session windows would hold back the newest sessions and put a busy card into one task. Here the
-    state store only drops repeated events, and sessions are merged in the table, which also holds those
-    that are still too short but may yet grow. Sessions carry the last batch that counted into them.
+    Spark's session windows would hold back the newest sessions and put a busy card into one task. Here
+    sessions are merged in the table, which also holds those that are still too short but may yet grow.
     """
 
     partitioning = Partitioning.by_month("last_at")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        events = (
-            TRANSACTIONS.clean(arrivals.where(is_timely()).where("cc_num IS NOT NULL"))
-            .select("card_number", "trans_num", "transaction_at")
-            .withColumn("event_time", as_instant(F.col("transaction_at")))
-        )
-        distinct = events.withWatermark("event_time", _WATERMARK_DELAY).dropDuplicates(events.columns)
-        return distinct.select("card_number", "transaction_at")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = session_pieces(batch, "card_number", "transaction_at", BURST_GAP)
-        earliest, latest = batch.agg(F.min("transaction_at"), F.max("transaction_at")).first()
-        periods = settled = None
-        if self.table.recover():
-            if earliest is None:
-                return
-            reach = earliest - BURST_GAP
-            periods = [period for period in self.table.periods() if period >= reach.year * 100 + reach.month]
-            recent = self.table.read(periods)
-            if not recent.where(f"_batch_id >= {batch_id}").isEmpty():
-                return
+        events = TRANSACTIONS.clean(arrivals.where(is_timely()).where("cc_num IS NOT NULL"))
+        return without_repeats(events.select("card_number", "trans_num", "transaction_at"), "transaction_at")
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        return session_pieces(batch, "card_number", "transaction_at", BURST_GAP)
+
+    def add(self, summary: DataFrame, batch_id: int) -> None:
+        earliest, latest = summary.agg(F.min("first_at"), F.max("last_at")).first()
+        if not self.table.recover():
+            self.table.overwrite(self._worth_keeping(self._merged(summary, batch_id), latest))
+            return
+        if earliest is None:
+            return
+        reach = earliest - BURST_GAP
+        months = [month for month in self.table.periods() if month >= reach.year * 100 + reach.month]
+        recent = self.table.read(months)
+        if not _holds_batch(recent, batch_id):
             in_reach = F.col("last_at") >= wall_clock(reach)
-            pieces = pieces.unionByName(recent.where(in_reach).drop("_batch_id"))
-            settled = recent.where(~in_reach)
-
-        sessions = merge_sessions(pieces, "card_number", BURST_GAP).withColumn("_batch_id", F.lit(batch_id))
-        if settled is not None:
-            sessions = sessions.unionByName(settled)
-        if latest is not None:
-            may_grow = F.col("last_at") >= wall_clock(latest - MAX_DELAY - BURST_GAP)
-            sessions = sessions.where(may_grow | (F.col("event_count") >= MIN_BURST_EVENTS))
-        self.table.overwrite(sessions, periods)
+            sessions = self._merged(summary.unionByName(recent.where(in_reach).drop("_batch_id")), batch_id)
+            self.table.overwrite(self._worth_keeping(sessions.unionByName(recent.where(~in_reach)), latest), months)
 
     def result(self) -> DataFrame:
         return self.table.read().where(f"event_count >= {MIN_BURST_EVENTS}").drop("_batch_id")
+
+    @staticmethod
+    def _merged(pieces: DataFrame, batch_id: int) -> DataFrame:
+        return merge_sessions(pieces, "card_number", BURST_GAP).withColumn("_batch_id", F.lit(batch_id))
+
+    @staticmethod
+    def _worth_keeping(sessions: DataFrame, latest: datetime | None) -> DataFrame:
+        """The bursts, and the shorter sessions that a timely event can still join."""
+        if latest is None:
+            return sessions
+        may_grow = F.col("last_at") >= wall_clock(latest - MAX_DELAY - BURST_GAP)
+        return sessions.where(may_grow | (F.col("event_count") >= MIN_BURST_EVENTS))

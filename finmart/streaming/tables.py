@@ -1,8 +1,10 @@
 """Streams that maintain tables. Their state is the table itself, so no row is ever too late."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.analytics import fraud_model
 from finmart.models.customers import CUSTOMER_HISTORY, customer_sightings
 from finmart.models.facts import PRICE_SERIES, price_measures
 from finmart.models.staging import MARKET_PRICES, TRANSACTIONS
@@ -112,3 +114,15 @@ class EuroRevenue(StreamJob):
                 totals = totals.unionByName(self.table.read().where(~recomputed))
             self.table.overwrite(totals)
             self.ledger.overwrite(entries, months)
+
+
+class FraudScores(LatestTransactions):
+    """Keeps the latest version of each transaction with its ``fraud_score`` from the model saved at ``model``."""
+
+    def __init__(self, spark: SparkSession, landing: str, root: str, model: str):
+        super().__init__(spark, landing, root)
+        self.model = PipelineModel.load(model)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        columns = list(TRANSACTIONS.columns)
+        return fraud_model.score(self.model, fraud_model.features(super().transform(arrivals), columns), columns)

@@ -89,6 +89,12 @@ class Warehouse:
                 self.publish_view(name)
         return self
 
+    def recover(self) -> "Warehouse":
+        """Complete the writes that a stopped run left half done, so that no model is built from a part of a table."""
+        for table in self._tables.values():
+            table.recover()
+        return self
+
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view."""
         return f"{self._namespace(name)}.{name}"

@@ -10,6 +10,7 @@ from finmart import cli, defaults
 from finmart.definitions import defined_names, definition
 from finmart.plans.bootstrap import unpack_seeds
 from finmart.reports import dashboards
+from finmart.sources.exports import read_export
 from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS
 from finmart.warehouse import LAYOUT
 from tests.deliveries import DAY_1, DAY_2, FIRST_LINES, SECOND_LINES, land
@@ -116,3 +117,20 @@ def test_a_report_on_stored_tables_matches_its_definition(imported, rough_export
         assert_same_rows(found.select(expected.columns), expected)
     else:
         assert not found.isEmpty()
+
+
+def test_a_trained_model_scores_a_stream_as_it_scored_the_held_out_rows(spark, imported, rough_export, tmp_path):
+    model, landing, state = (str(tmp_path / name) for name in ("model", "landing", "state"))
+    held_out = imported.result("train", "--until", "2025-06-01", "--save-as", model)
+    read_export(spark, rough_export, "raw_transactions").write.parquet(landing)
+    stream = ["stream", "fraud-scores", "--watch", landing, "--state", state]
+    with pytest.raises(SystemExit, match="needs --model"):
+        cli.main(stream)
+    assert cli.main([*stream, "--model", model]) == 0
+    streamed = spark.read.parquet(f"{state}/table").where("transaction_date >= '2025-06-01'")
+    assert bag(streamed.select(held_out.columns)) == bag(held_out)
+
+
+def test_the_forecast_starts_on_the_day_of_the_run(imported):
+    days = imported.result("forecast", "--run-time", "2025-11-01T06:00").select("forecast_date").distinct()
+    assert bag(days) == bag([(date(2025, 11, day),) for day in range(1, 29)])

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with its definition, and its plan is inspected."""
 
+from pathlib import Path
+
 import pytest
 
 from finmart.cli import QUERIES
@@ -35,3 +37,8 @@ def test_calendar_matches_its_definition(spark, rough_export):
 def test_history_in_one_pass_equals_run_by_run(spark, rough_export):
     expected = open_export(rough_export).sql(definition("snap_customers"))
     assert_same_rows(Star(spark, rough_export).snap_customers, expected)
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -130,6 +130,13 @@ def test_upsert_writes_nulls_keeps_absent_columns_and_matches_no_null_key(spark)
     assert bag(merged) == bag([*updated, ("c", 5, None), (None, 6, None)])
 
 
+@pytest.mark.parametrize("limits", [DEFAULT_LIMITS, TIGHT])
+def test_upsert_updates_every_copy_of_a_hot_key_once(spark, limits):
+    stored = spark.range(0, 90, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id) AS k", "0 AS v")
+    merged = upsert(stored, frame(spark, "k bigint, v int", [(-1, 1), (99, 2)]), ["k"], batch_rows=2, limits=limits)
+    assert bag(merged.select("v")) == {(0,): 60, (1,): 30, (2,): 1}
+
+
 def test_replace_by_key_matches_null_keys_and_follows_the_delta_schema(spark):
     target = frame(spark, "k string, v int, old string", [("a", 1, "x"), (None, 2, "y")])
     delta = frame(spark, "k string, v bigint, new string", [(None, 3, "z")])

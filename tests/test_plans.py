@@ -115,6 +115,22 @@ def test_a_second_day_stopped_in_a_write_ends_as_if_it_had_not_been(spark, wareh
     assert bag(restarted.read("fact_transactions").select("trans_num")) == bag([("t1",), ("t3",)])
 
 
+def test_a_build_first_completes_a_load_that_was_stopped(spark, warehouse, tmp_path, first_landing):
+    ingest.load_feeds(warehouse, first_landing, DAY_1)
+    raw = warehouse.table("raw_transactions")
+
+    def only_clear(rows, whole, emptied=()):
+        Table._write(raw, rows.where("false"), whole)
+        raise KeyboardInterrupt
+
+    raw._write = only_clear
+    with pytest.raises(KeyboardInterrupt):
+        ingest.load_transactions(raw, land(tmp_path / "day2", SECOND_LINES, {}).transactions, DAY_2)
+    restarted = reopened(spark, warehouse.root)
+    build.build(restarted, STARTER_SEEDS, DAY_2)
+    assert bag(restarted.read("fact_transactions").select("trans_num")) == bag([("t1",), ("t3",)])
+
+
 @pytest.mark.parametrize("name", build.FACT_RECIPES)
 def test_catching_up_equals_a_full_build_and_a_repeat_writes_nothing(spark, warehouse, rough_export, name):
     def catch_up(loaded_before=None):
