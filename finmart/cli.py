@@ -100,14 +100,14 @@ def _seed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only add a run to the customer history."""
-    warehouse = _warehouse(spark, options).recover().reopen()
+    warehouse = _warehouse(spark, options).recover()
     changed = build.snapshot_customers(warehouse, warehouse.read("stg_transactions"), options.run_time)
     log.info("%d customer versions were opened or closed", changed)
 
 
 def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only bring facts and their dimensions up to date, without checks."""
-    warehouse = _warehouse(spark, options).recover().reopen()
+    warehouse = _warehouse(spark, options).recover()
     facts = options.fact or FACTS
     with build.staged_once(spark, warehouse.read, facts) as read:
         build.build_marts(warehouse, read, options.run_time.date(), facts, **_build_settings(options))
@@ -115,7 +115,7 @@ def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge newly loaded rows into the facts without reading older transactions, between full builds."""
-    warehouse = _warehouse(spark, options).recover().reopen()
+    warehouse = _warehouse(spark, options).recover()
     for name in options.fact or FACTS:
         build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date(), _calendar(options))
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import random
 from collections.abc import Collection
 from dataclasses import dataclass
 from uuid import uuid4
@@ -88,18 +89,18 @@ class Table:
         return [int(name.partition("=")[2]) for name in names if name.startswith(f"{PERIOD}=")]
 
     def exists(self) -> bool:
-        """Whether the table is there, and is not the remains of a first write that was stopped."""
-        return files.has_content(self.spark, self.path) and not files.exists(self.spark, self._creating)
+        """Whether the table is there and whole, rather than the remains of a write that was stopped."""
+        is_created = files.has_content(self.spark, self.path) and not files.exists(self.spark, self._creating)
+        return is_created and not self._unpublished()
 
     def recover(self) -> bool:
         """Complete a change that a stopped run left half done, and tell whether the table exists.
 
         A writer calls this before it reads the table to work out its own change.
         """
-        for draft in files.children(self.spark, self._drafts):
-            if files.exists(self.spark, f"{draft}/_READY"):
-                log.warning("completing an interrupted write to %s from %s", self.path, draft)
-                self._publish(self.spark.read.parquet(draft), draft)
+        for draft in self._unpublished():
+            log.warning("completing an interrupted write to %s from %s", self.path, draft)
+            self._publish(self.spark.read.parquet(draft), draft)
         return self.exists()
 
     def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None) -> int:
@@ -134,7 +135,9 @@ class Table:
         if rows.isEmpty():
             return 0
         rows, written = self._laid_out(conform(rows, self.columns))
-        rows.write.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
+        # Under the usual attempt number, this job would also commit the files that a killed one left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
         self._changed()
         return written.get["rows"]
 
@@ -149,6 +152,10 @@ class Table:
         else:
             self._create(rows)
 
+    def _unpublished(self) -> list[str]:
+        drafts = files.children(self.spark, self._drafts)
+        return [draft for draft in drafts if files.exists(self.spark, f"{draft}/_READY")]
+
     def _folder(self, period: int) -> str:
         return f"{self.path}/{PERIOD}={period}"
 

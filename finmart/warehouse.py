@@ -80,7 +80,10 @@ class Warehouse:
         return cls(spark, Scratch(spark, "warehouse").path, f"finmart_{uuid4().hex[:12]}")
 
     def reopen(self) -> "Warehouse":
-        """Register the stored tables and the staging views that the session's catalog does not know."""
+        """Register the stored tables and the staging views that the session's catalog does not know.
+
+        A table that a stopped run left half written is passed over until ``recover`` completes it.
+        """
         for name, table in self._tables.items():
             if not self.has(name) and table.exists():
                 table.register()
@@ -93,7 +96,7 @@ class Warehouse:
         """Complete the writes that a stopped run left half done, so that no model is built from a part of a table."""
         for table in self._tables.values():
             table.recover()
-        return self
+        return self.reopen()
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view."""

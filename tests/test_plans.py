@@ -127,6 +127,7 @@ def test_a_build_first_completes_a_load_that_was_stopped(spark, warehouse, tmp_p
     with pytest.raises(KeyboardInterrupt):
         ingest.load_transactions(raw, land(tmp_path / "day2", SECOND_LINES, {}).transactions, DAY_2)
     restarted = reopened(spark, warehouse.root)
+    assert not restarted.has("raw_transactions")
     build.build(restarted, STARTER_SEEDS, DAY_2)
     assert bag(restarted.read("fact_transactions").select("trans_num")) == bag([("t1",), ("t3",)])
 

@@ -87,6 +87,13 @@ def test_an_append_goes_by_column_name_and_rewrites_nothing(spark, table):
         table.append(frame(spark, "other int", [(1,)]))
 
 
+def test_an_append_ignores_the_task_output_of_a_killed_one(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_202501010000000000_0001_m_000000/{PERIOD}=202501"
+    frame(spark, SCHEMA, STORED[:1]).write.parquet(leftover)
+    table.append(frame(spark, SCHEMA, STORED[:1]))
+    assert bag(table.read()) == bag([*STORED, STORED[0]])
+
+
 def test_only_higher_ranking_arrivals_replace_stored_rows(spark, table):
     arrivals = [("a", MARCH, 0), ("b", MARCH, 9), (None, MARCH, 5), (None, MARCH, 6), ("d", None, None)]
     merging.keep_latest(table, frame(spark, SCHEMA, arrivals), ["k"], ["v"])
