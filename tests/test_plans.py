@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from finmart.definitions import definition
+from finmart.models.staging import MODELS
 from finmart.models.star import Star
 from finmart.plans import build, ingest, queries
 from finmart.plans.daily import RunFailed, run_day
@@ -138,7 +139,9 @@ def test_catching_up_equals_a_full_build_and_a_repeat_writes_nothing(spark, ware
         read = Star(spark, rough_export, loaded_before=loaded_before).read
         return build.catch_up_fact(warehouse, read, name, DAY_1.date())
 
-    assert catch_up(DAY_1) and catch_up()
+    source = MODELS[build.FACT_RECIPES[name].staging].source
+    [(halfway,)] = open_export(rough_export).sql(f"SELECT median(DISTINCT _loaded_at) FROM {source}").fetchall()
+    assert catch_up(halfway) and catch_up()
     written = set(warehouse.table(name).read().inputFiles())
     assert catch_up() == 0
     assert set(warehouse.table(name).read().inputFiles()) == written
