@@ -68,6 +68,15 @@ def test_a_sound_warehouse_reconciles(first_day):
     assert bag(first_day.result("reconcile", "--by-month").select("passed")) == {(True,): 5}
 
 
+def test_catching_up_with_nothing_new_leaves_the_facts_as_they_are(first_day):
+    def fact_files():
+        return set(first_day.folder.glob("warehouse/marts/fact_*/*/*.parquet"))
+
+    before = fact_files()
+    assert first_day.exit_code("catch-up", "--run-time", DAY_1) == 0
+    assert before and fact_files() == before
+
+
 def test_every_column_of_every_layer_is_described(first_day):
     dictionary = first_day.result("docs").collect()
     assert {row.table_name for row in dictionary} == LAYOUT.keys() - {*OPTIONAL_SEEDS}
