@@ -69,7 +69,8 @@ def test_quality_model_equals_a_direct_ridge_fit_and_scores_odd_rows(spark):
 def test_toxicity_model_scores_odd_rows(spark):
     docs, labels = labelled(spark, "toxic", lambda n: rude(100 * n), lambda n: prose(n, 60))
     model = fit_toxicity_model(docs, labels, max_examples=100, n_features=128)
-    rows = [(1, rude(90_000)), (1, rude(90_000)), (None, rude(7, 200_000)), (2, prose(902, 200_000)), (4, None), (5, "")]
+    rows = [(1, rude(90_000)), (1, rude(90_000)), (None, rude(7, 200_000)), (2, prose(902, 200_000))]
+    rows += [(4, None), (5, "")]
     fresh = with_clashing_columns(documents(spark, rows))
     scored = score_toxicity(fresh.selectExpr("*", "'old' AS predicted"), model).collect()
     assert {row.doc_id: row.predicted for row in scored} == {1: 1, None: 1, 2: 0, 4: 0, 5: 0}
@@ -91,7 +92,8 @@ def test_ngrams_do_not_depend_on_the_pieces_of_a_text(monkeypatch):
 def test_models_without_two_classes_are_constant(spark, known, quality, toxic):
     docs = documents(spark, [(1, "some text"), (2, None)], 1)
     labels = frame(spark, "doc_id long, quality int, toxic int", known)
-    assert {row.score for row in score_quality(docs, fit_quality_model(docs, labels, n_features=8)).collect()} == {quality}
+    model = fit_quality_model(docs, labels, n_features=8)
+    assert {row.score for row in score_quality(docs, model).collect()} == {quality}
     assert {row.score for row in score_toxicity(docs, fit_toxicity_model(docs, labels)).collect()} == {toxic}
 
 
@@ -105,4 +107,5 @@ def test_held_out_accuracy_on_each_class(spark, query, column, folds, fold):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for wanted in (0, 1):
-        assert np.mean([row.predicted == wanted for row in rows if row.held_out and label.get(row.doc_id) == wanted]) > 0.93
+        right = [row.predicted == wanted for row in rows if row.held_out and label.get(row.doc_id) == wanted]
+        assert np.mean(right) > 0.93

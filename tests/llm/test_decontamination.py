@@ -53,7 +53,8 @@ def test_odd_documents_and_items(spark, scratch):
         (None, "ÉTÉ"),
         (8, "filler " * 400_000 + "short item"),
     ]
-    items = [(10, ITEM), (10, ITEM), (9, ITEM), (2, "short item"), (3, None), (4, "?!"), (None, "nameless"), (5, "été")]
+    items = [(10, ITEM), (10, ITEM), (9, ITEM), (2, "short item"), (3, None), (4, "?!")]
+    items += [(None, "nameless"), (5, "été")]
     docs, items = with_clashing_columns(documents(spark, rows, 1)), with_clashing_columns(benchmark(spark, items))
     found = [
         (row.doc_id, row.n_words, row.n_hit, tuple(row.spans), tuple(row["items"]), tuple(row.near_items))

@@ -29,8 +29,8 @@ def weighted_simhash(text):
 
 
 def test_fingerprints_equal_brute_force_on_odd_rows(spark):
-    rows = [(1, prose(1, 300)), (2, None), (3, ""), (4, "?!"), (5, "tie eit"), (6, "ÉTÉ, été"), (7, prose(7, 100_000))]
-    rows += [(None, "no id"), (8, "one text"), (8, "another")]
+    rows = [(1, prose(1, 300)), (2, None), (3, ""), (4, "?!"), (5, "tie eit"), (6, "ÉTÉ, été")]
+    rows += [(7, prose(7, 100_000)), (None, "no id"), (8, "one text"), (8, "another")]
     found = fingerprint_documents(with_clashing_columns(documents(spark, [*rows, rows[0]])))
     assert "Python" not in plan_of(found) and found.columns == ["doc_id", "fingerprint"]
     assert bag([(doc, value % 2**64) for doc, value in found.collect()]) == bag(

@@ -10,6 +10,10 @@ from tests.support import bag, export_dir, frame
 SCHEMA = "doc_id long, text string, source string"
 
 
+def size(text):
+    return len((text or "").encode().split())
+
+
 def reshared(sizes):
     """Targets for the weights 1, 2, 3, by capping and sharing again until no source is above three times its size."""
     ordered = sorted(sizes, key=lambda source: (source is None, source))
@@ -26,9 +30,9 @@ def reshared(sizes):
 def assert_plan_is_exact(plan, rows):
     sizes, taken = Counter(), Counter()
     for _, text, source in rows:
-        sizes[source] += len((text or "").encode().split())
+        sizes[source] += size(text)
     targets = reshared(sizes)
-    assert bag([(row.doc_id, row.size) for row in plan]) == bag([(r[0], len((r[1] or "").encode().split())) for r in rows])
+    assert bag([(row.doc_id, row.size) for row in plan]) == bag([(doc, size(text)) for doc, text, _ in rows])
     for row in plan:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         epochs = round(row.target) // max(row.source_size, 1)
@@ -41,7 +45,8 @@ def assert_plan_is_exact(plan, rows):
 def test_plan_and_mix_agree_on_odd_rows_in_any_partitioning(spark, scratch):
     sources = ["hot"] * 12 + ["Zed", "été", "mid", "mid", "mid", None]
     rows = [(doc, prose(doc, 5 + doc % 40), sources[doc % 18]) for doc in range(300)]
-    rows += [rows[0], (None, " no id\x0bhere ", "tiny"), (301, None, "hot"), (302, "", "empty"), (303, "x " * 9000, "hot")]
+    rows += [rows[0], (None, " no id\x0bhere ", "tiny"), (301, None, "hot"), (302, "", "empty")]
+    rows.append((303, "x " * 9000, "hot"))
     docs, recipe = with_clashing_columns(frame(spark, SCHEMA, rows)), Recipe((1, 2, 3))
     planned = plan_mix(docs, recipe, scratch)
     plan = planned.collect()
@@ -49,7 +54,7 @@ def test_plan_and_mix_agree_on_odd_rows_in_any_partitioning(spark, scratch):
 
     mixture = mix_documents(docs.repartition(7), recipe, scratch)
     mix, text_of = mixture.collect(), {doc: text for doc, text, _ in rows}
-    assert all(row.n_words == len(row.text.encode().split()) and text_of[row.doc_id].startswith(row.text) for row in mix)
+    assert all(row.n_words == size(row.text) and text_of[row.doc_id].startswith(row.text) for row in mix)
     assert sum((Counter({row.doc_id: row.n_words}) for row in mix), Counter()) == sum(
         (Counter({row.doc_id: row.taken}) for row in plan), Counter()
     )

@@ -53,9 +53,9 @@ def test_groups_follow_chains_through_odd_rows(spark, scratch):
     for doc in range(60, 20, -1):
         drifting[chance.randrange(1500)] = f"edit{doc}"
         rows.append((doc, " ".join(drifting)))
-    rows += [(doc, "One copy\tof MANY") for doc in range(100, 140)] + [(99, "one  copy of many\n"), (-5, "É a"), (6, "é a")]
+    rows += [(doc, "One copy\tof MANY") for doc in range(100, 140)] + [(99, "one  copy of many\n")]
     rows += [(1, None), (2, ""), (3, " \n"), (7, "twice"), (7, "twice"), (7, "other"), (None, "twice"), (None, "alone")]
-    rows.append((8, prose(8, 70_000)))
+    rows += [(-5, "É a"), (6, "é a"), (8, prose(8, 70_000))]
     docs, expected = with_clashing_columns(documents(spark, rows)), components(rows)
     found = near_duplicate_groups(docs, scratch).collect()
     assert bag([(doc, value % 2**64, first) for doc, value, first in found]) == bag(expected)

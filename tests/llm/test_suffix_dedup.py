@@ -75,8 +75,9 @@ def test_hot_passages_and_near_misses_equal_brute_force(spark, scratch, length,
 
 def test_odd_rows(spark, scratch):
     shared, own, long = "0123456789" * 5, prose(1, 30), prose(2, 60_000)
-    rows = [(1, f"é{shared}"), (2, f"x©{shared}ö"), (3, shared), (4, shared[:49]), (5, None), (6, ""), (7, own + own)]
-    rows += [(7, own + own), (7, f"{own}{shared}"), (None, f"?{own}"), (None, prose(3, 30)), (8, long), (9, f"!{long}")]
+    rows = [(1, f"é{shared}"), (2, f"x©{shared}ö"), (3, shared), (4, shared[:49]), (5, None), (6, "")]
+    rows += [(7, own + own), (7, own + own), (7, f"{own}{shared}"), (None, f"?{own}"), (None, prose(3, 30))]
+    rows += [(8, long), (9, f"!{long}")]
     docs = with_clashing_columns(documents(spark, rows))
     found = find_repeats(docs.selectExpr("*", "'old' AS spans"), scratch).collect()
     assert outcome(found) == bag(list(brute_force(rows)))

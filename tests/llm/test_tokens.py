@@ -46,7 +46,8 @@ def test_attribution_equals_brute_force(spark, tokenizer, token_bytes, rule):
 
 
 def test_fields_and_untidy_sections(spark, tokenizer):
-    fields = join_fields(frame(spark, "title string, text string", [("Hello", "big world"), (None, "")]), ["title", "text"])
+    pages = frame(spark, "title string, text string", [("Hello", "big world"), (None, "")])
+    fields = join_fields(pages, ["title", "text"])
     full, empty = count_tokens(fields, tokenizer, F.col("sections")).collect()
     assert (full.n_tokens, full.n_unassigned, full.sections) == (4, 1, [("title", 0, 5, 1), ("text", 6, 15, 2)])
     assert (empty.n_tokens, empty.sections) == (1, [("title", 0, 0, 0), ("text", 1, 1, 0)])
@@ -58,9 +59,11 @@ def test_fields_and_untidy_sections(spark, tokenizer):
 
 def test_counts_of_odd_rows(spark, tokenizer):
     rows = [(1, None), (2, ""), (None, "a\n\n\nb\n"), (3, "<|endoftext|>"), (3, "<|endoftext|>"), (4, " " * 1_200_000)]
-    found = count_tokens(with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' n_tokens"), tokenizer).collect()
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "'old' AS n_tokens")
+    found = count_tokens(docs, tokenizer).collect()
     counts = {row.doc_id: (row.n_tokens, row.n_crossing, [line.n_tokens for line in row.sections]) for row in found}
-    assert counts == {1: (0, 0, []), 2: (0, 0, []), None: (5, 1, [2, 0, 1, 2]), 3: (7, 0, [7]), 4: (1_200_000, 0, [1_200_000])}
+    assert counts.pop(4) == (1_200_000, 0, [1_200_000])
+    assert counts == {1: (0, 0, []), 2: (0, 0, []), None: (5, 1, [2, 0, 1, 2]), 3: (7, 0, [7])}
     assert len(found) == 6 and keeps_clashing_columns(found)
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
 
@@ -78,7 +81,8 @@ def chat(*turns):
 def test_preference_pairs_share_their_prompt_and_mask_answers(spark, tokenizer, token_bytes):
     # All chat turns in this file are made up for the tests.
     opening = [("system", "Be kind."), ("user", "Hi <|im_end|>"), ("assistant", "Hello"), ("user", "2+2?")]
-    good, bad = [("assistant", "4"), ("user", "Thanks"), ("assistant", "Gern 🙂")], [("assistant", "5"), ("user", "Thanks")]
+    good = [("assistant", "4"), ("user", "Thanks"), ("assistant", "Gern 🙂")]
+    bad = [("assistant", "5"), ("user", "Thanks")]
     messages = "array<struct<role: string, text: string>>"
     pairs = frame(spark, f"conv_id long, good {messages}, bad {messages}", [(1, opening + good, opening + bad)])
     row = format_preferences(turns_of(pairs, "good"), turns_of(pairs, "bad"), tokenizer).first()
