@@ -14,7 +14,7 @@ from finmart.operators.skew import (
     one_salt,
     skew_join,
 )
-from finmart.storage.scratch import Scratch
+from finmart.storage.scratch import Scratch, temporary
 
 ITERATIONS = 10
 # The share of a card's score that comes from its own fraud flag rather than from its merchants.
@@ -38,13 +38,16 @@ def propagate_risk(
     """
     if iterations < 1:
         raise ValueError("risk needs at least one iteration")
-    edges = _edges(staged, scratch, limits)
-    with cached(_placed(edges, _CARD, _MERCHANT)) as by_card, cached(_placed(edges, _MERCHANT, _CARD)) as by_merchant:
+    with (
+        temporary(staged.sparkSession, "iterations") as spent,
+        cached(_placed(edges := _edges(staged, spent, limits), _CARD, _MERCHANT)) as by_card,
+        cached(_placed(edges, _MERCHANT, _CARD)) as by_merchant,
+    ):
         from_cards = by_card.withColumn("score", F.col("flag"))
         for iteration in range(1, iterations):
             merchants = from_cards.groupBy(*_MERCHANT).agg(F.avg("score").alias("score"))
             if iteration % _ITERATIONS_PER_CUT == 0:
-                merchants = scratch.store(merchants)
+                merchants = spent.store(merchants)
             cards = (
                 _send(merchants, by_merchant, _MERCHANT)
                 .groupBy(*_CARD)

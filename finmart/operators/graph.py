@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finmart.operators.frames import no_rows
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
-from finmart.storage.scratch import Scratch
+from finmart.storage.scratch import Scratch, temporary
 
 
 def connected_components(edges: DataFrame, scratch: Scratch, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -16,28 +17,29 @@ def connected_components(edges: DataFrame, scratch: Scratch, limits: SkewLimits
     and its neighbours, and edges inside a merged group disappear. The first pass orders nodes by value,
     which collapses stars around their smallest node at once. Later passes order them by a fresh hash,
     which shrinks any graph, long chains included, by a constant share on average. So the number of passes
-    is logarithmic and finished components cost nothing further. Each pass is stored in ``scratch``.
+    is logarithmic and finished components cost nothing further. The merges are stored in ``scratch``.
     """
     merges = []
-    links, link_count = scratch.store_counted(_distinct_links(edges))
-    for seed in count():
-        if not link_count:
-            break
-        order = f"struct(xxhash64({seed}, neighbour), neighbour)" if seed else "neighbour"
-        ends = "struct(src AS node, dst AS neighbour), struct(dst AS node, src AS neighbour)"
-        loops = "struct(src AS node, src AS neighbour), struct(dst AS node, dst AS neighbour)"
-        leaders, leader_count = scratch.store_counted(
-            links.selectExpr(f"inline(array({ends}, {loops}))")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(neighbour, {order}) AS component"))
-        )
-        merges.append((leaders, leader_count))
-        for end, other in (("src", "dst"), ("dst", "src")):
-            links = _relabel(links, end, other, leaders, leader_count, limits)
-        links, link_count = scratch.store_counted(_distinct_links(links))
+    with temporary(edges.sparkSession, "links") as spent:
+        links, link_count = spent.store_counted(_distinct_links(edges))
+        for seed in count():
+            if not link_count:
+                break
+            order = f"struct(xxhash64({seed}, neighbour), neighbour)" if seed else "neighbour"
+            ends = "struct(src AS node, dst AS neighbour), struct(dst AS node, src AS neighbour)"
+            loops = "struct(src AS node, src AS neighbour), struct(dst AS node, dst AS neighbour)"
+            leaders, leader_count = scratch.store_counted(
+                links.selectExpr(f"inline(array({ends}, {loops}))")
+                .groupBy("node")
+                .agg(F.expr(f"min_by(neighbour, {order}) AS component"))
+            )
+            merges.append((leaders, leader_count))
+            for end, other in (("src", "dst"), ("dst", "src")):
+                links = _relabel(links, end, other, leaders, leader_count, limits)
+            links, link_count = spent.store_counted(_distinct_links(links))
 
     if not merges:
-        return links.selectExpr("src AS node", "dst AS component")
+        return no_rows(edges.sparkSession, dict.fromkeys(("node", "component"), dict(links.dtypes)["src"]))
     labels, label_count = merges.pop()
     for leaders, leader_count in reversed(merges):
         labels = _relabel(leaders, "component", "node", labels, label_count, limits)

@@ -4,6 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finmart.operators.frames import join_null_safe
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
@@ -53,13 +54,22 @@ def require_known_columns(batch: DataFrame, columns: Collection[str]) -> None:
         raise ValueError(f"the target has no column {', '.join(unknown)}")
 
 
-def replace_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keys_of(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame:
+    """The key columns of some rows, marked for a broadcast if the rows have been counted and are few."""
+    is_small = row_count is not None and row_count <= DEFAULT_LIMITS.broadcast_rows
+    return F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys)
+
+
+def replace_by_key(
+    target: DataFrame, delta: DataFrame, keys: Sequence[str], delta_rows: int | None = None
+) -> DataFrame:
     """Let each delta row replace the target's rows with its key, or add it. Null is a key like any other.
 
-    The result has the delta's schema: columns new to the target are null on the rows it keeps.
+    The result has the delta's schema: columns new to the target are null on the rows it keeps. Against a
+    delta counted at few ``delta_rows`` the target is not shuffled.
     """
     require_keys(keys)
-    kept = join_null_safe(target, delta.select(*keys), keys, "left_anti")
+    kept = join_null_safe(target, keys_of(delta, keys, delta_rows), keys, "left_anti")
     return conform(kept, dict(delta.dtypes)).unionByName(delta)
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins and orderings that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +24,8 @@ class SkewLimits:
     max_parts: int = 10_000
     # A narrow table counted at no more rows than this is broadcast instead.
     broadcast_rows: int = 500_000
+    # A wider row than this counts as several.
+    narrow_row_bytes: int = 128
 
 
 DEFAULT_LIMITS = SkewLimits()
@@ -90,3 +92,32 @@ def skew_join(
         hot = hot_keys(facts, keys, limits)
     dealt, copied = salt_hot_keys(facts, lookup, keys, spread_by, hot)
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """Whether a row's key ``is_cut``, and if so the ``number`` of its block, which rises with the order."""
+
+    is_cut: Column
+    number: Column
+
+
+def row_blocks(rows: DataFrame, key: str, order: Sequence[str], limits: SkewLimits = DEFAULT_LIMITS) -> RowBlocks:
+    """Cut the keys that have many rows into blocks along the columns ``order``, however closely the rows lie.
+
+    The cuts are a sample of the rows themselves, so they fall where the rows are. It is drawn by a hash, holds
+    at most ``max_parts`` rows, and is collected at once.
+    """
+    place = F.struct(key, *order)
+    draw = F.xxhash64(place)
+    sample = rows.where(draw % max(limits.rows_per_part // 2, 1) == 0).orderBy(draw).limit(limits.max_parts)
+    cuts = sample.agg(F.sort_array(F.collect_set(place)).alias("cuts"))
+    listed, count, keys = cuts.select(F.to_json("cuts"), F.size("cuts"), F.array_distinct(f"cuts.{key}")).first()
+    known = F.from_json(F.lit(listed), cuts.schema["cuts"].dataType)
+    cuts_passed = F.aggregate(
+        F.lit([1 << power for power in reversed(range(count.bit_length() + 1))]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get(known, passed + step - 1) <= place, passed + step).otherwise(passed),
+    )
+    is_cut = F.col(key).isin(keys) if keys else F.lit(False)
+    return RowBlocks(is_cut, F.when(is_cut, cuts_passed))

@@ -62,7 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name in one step."""
+    """Give a file or folder another name in one step."""
     system, location = locate(spark, path)
     if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")

@@ -1,8 +1,9 @@
-"""Merges into stored tables. Each rewrites only the periods that its rows enter or leave."""
+"""Merges into stored tables. Each rewrites only the periods in which it replaces a row, and adds to the others."""
 
 import logging
-from collections.abc import Collection, Sequence
-from contextlib import nullcontext
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import wall_clock
 from finmart.operators.frames import cached, join_null_safe
 from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
-from finmart.operators.merge import conform, replace_by_key, require_keys, schema_changes, upsert
+from finmart.operators.merge import conform, keys_of, replace_by_key, require_keys, schema_changes, upsert
 from finmart.operators.ranking import latest_per_key
+from finmart.operators.series import DailySeries
+from finmart.operators.skew import DEFAULT_LIMITS
+from finmart.storage.scratch import temporary
 from finmart.storage.table import NO_PERIOD, PERIOD, Partitioning, Table
 
 log = logging.getLogger(__name__)
@@ -46,12 +50,12 @@ def merge_into(
     if not table.recover():
         return table.overwrite(delta)
     with cached(delta) if cache else nullcontext():
-        size, periods = _footprint(table, delta, keys, among)
+        size, _, periods = _footprint(table, delta, keys, among)
         if changes := schema_changes(table.columns, dict(delta.dtypes)):
             log.info("the schema of %s follows its model (%s)", table.path, changes)
-            table.overwrite(replace_by_key(table.read(), delta, keys))
+            table.overwrite(replace_by_key(table.read(), delta, keys, size))
         elif size:
-            table.overwrite(replace_by_key(table.read(periods), delta.select(*table.columns), keys), periods)
+            table.overwrite(replace_by_key(table.read(periods), delta.select(*table.columns), keys, size), periods)
         return size
 
 
@@ -63,30 +67,92 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
     """
     require_keys(keys)
     with cached(batch):
-        if repeated := batch.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").first():
-            raise ValueError(f"the batch repeats a key {repeated['count']} times in ({', '.join(keys)})")
+        width = F.octet_length(F.struct("*").cast("string"))
+        per_key = batch.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(width).alias("_bytes"))
+        is_keyed = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        repeats, n_bytes = per_key.selectExpr(f"max(if({is_keyed}, _rows, 1))", "sum(_bytes)").first()
+        if (repeats or 0) > 1:
+            raise ValueError(f"the batch repeats a key {repeats} times in ({', '.join(keys)})")
         if not table.recover():
             return table.overwrite(batch)
-        size, periods = _footprint(table, conform(batch, table.columns), keys)
+        size, _, periods = _footprint(table, conform(batch, table.columns), keys)
         if size:
-            table.overwrite(upsert(table.read(periods), batch, keys, batch_rows=size), periods)
+            weight = max(size, n_bytes // DEFAULT_LIMITS.narrow_row_bytes)
+            table.overwrite(upsert(table.read(periods), batch, keys, batch_rows=weight), periods)
         log.info("upserted a batch of %d rows into %s", size, table.path)
         return size
 
 
+@dataclass(frozen=True)
+class Change:
+    """The ``rows`` to write and the periods that they replace; the periods ``touched`` and their ``outcome``.
+
+    None stands for the whole table.
+    """
+
+    rows: DataFrame
+    replaced: list[int] | None
+    touched: list[int] | None
+    outcome: DataFrame
+
+
 def keep_latest(table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> None:
     """Keep the highest-ranking row of each key, whether it is stored or among the arrivals."""
-    table.overwrite(*latest_after(table, arrivals, keys, ranking))
+    if not table.recover():
+        table.overwrite(latest_per_key(arrivals, keys, ranking))
+        return
+    with latest_after(table, arrivals, keys, ranking) as change:
+        if change.touched != []:
+            table.overwrite(change.rows, change.replaced)
 
 
-def latest_after(
-    table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]
-) -> tuple[DataFrame, list[int] | None]:
-    """What ``keep_latest`` would write: the new rows of the periods concerned, and those periods."""
-    if not table.recover():
-        return latest_per_key(arrivals, keys, ranking), None
-    _, periods = _footprint(table, arrivals, keys)
-    return latest_per_key(table.read(periods).unionByName(arrivals), keys, ranking), periods
+@contextmanager
+def latest_after(table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> Iterator[Change]:
+    """The change that ``keep_latest`` would make, valid inside the block.
+
+    Only the stored rows with an arriving key are ranked. An arrival that does not beat its rival changes nothing,
+    so a replayed batch writes no row.
+    """
+    with temporary(table.spark, "arrivals") as scratch:
+        newest, size = scratch.store_counted(latest_per_key(arrivals, keys, ranking))
+        if not table.recover():
+            yield Change(newest, None, None, newest)
+            return
+        _, entered, replaced = _footprint(table, newest, keys)
+        if replaced != []:
+            rivals = join_null_safe(table.read(replaced), keys_of(newest, keys, size), keys, "left_semi")
+            contest = rivals.selectExpr("*", "true AS _stored").unionByName(newest.selectExpr("*", "false AS _stored"))
+            winners = latest_per_key(contest, keys, [*ranking, "_stored"])
+            newest = scratch.store(winners.where("NOT _stored").drop("_stored"))
+            size, entered, replaced = _footprint(table, newest, keys, among=replaced)
+        rows = replace_by_key(table.read(replaced), newest, keys, size)
+        if replaced is None:
+            yield Change(rows, None, None, rows)
+        else:
+            extended = {*entered} - {*replaced}
+            yield Change(rows, replaced, [*replaced, *extended], rows.unionByName(table.read(extended)))
+
+
+def series_context(table: Table, series: DailySeries, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that ``series.splice`` needs for some arrivals, from a table partitioned by their date.
+
+    These are the periods from the earliest arrival's on, and the earlier ones in which some series finds the row
+    before its arrivals. That search goes back in growing steps, reads only keys, and ends once all have one.
+    """
+    keys = list(series.keys)
+    with temporary(table.spark, "starts") as scratch:
+        starts = scratch.store(arrivals.groupBy(*keys).agg(F.min(series.date).alias(series.date)))
+        first, n_lacking = starts.select(table.partitioning.period()).agg(F.min(PERIOD), F.count("*")).first()
+        periods = sorted(table.periods(), reverse=True) if n_lacking else []
+        needed = {period for period in periods if period >= first}
+        lacking, step = starts.withColumnRenamed(series.date, "_start"), len(needed) + 1
+        while n_lacking and not needed.issuperset(periods):
+            earlier = table.read(periods[:step]).join(lacking, keys).where(f"{series.date} < _start")
+            found = earlier.groupBy(*keys).agg(F.max(series.date).alias(series.date))
+            found_in = dict(found.groupBy(table.partitioning.period()).count().collect())
+            needed, n_lacking = needed | found_in.keys(), n_lacking - sum(found_in.values())
+            lacking, periods, step = lacking.join(found, keys, "left_anti"), periods[step:], 4 * step
+    return table.read(needed)
 
 
 def merge_extract(table: Table, history: VersionHistory, extract: DataFrame, run_time: datetime) -> int:
@@ -118,19 +184,18 @@ def merge_sightings(table: Table, history: VersionHistory, sightings: DataFrame)
 
 def _footprint(
     table: Table, delta: DataFrame, keys: Sequence[str], among: Collection[int] | None = None
-) -> tuple[int, list[int] | None]:
-    """The size of a delta, and the periods that its rows go to or that hold their keys now.
+) -> tuple[int, list[int] | None, list[int] | None]:
+    """The size of a delta, the periods that its rows go to, and those that hold their keys now.
 
-    Stored keys are only searched in the periods that are not rewritten anyway, and only if a key can change
-    its period and ``among`` does not say from where.
+    Only key columns are searched, and only in the periods ``among`` or, if a key fixes its period, the delta's.
     """
     if not table.partitioning:
-        return delta.count(), None
+        return delta.count(), None, None
     period = table.partitioning.period()
     arriving = dict(delta.groupBy(period).count().collect())
-    touched = {*arriving, *(among or ())}
-    keys_can_move = among is None and table.partitioning.column not in keys
-    if arriving and keys_can_move and (others := {*table.periods()} - touched):
-        leaving = join_null_safe(table.read(others), delta.select(*keys).distinct(), keys, "left_semi")
-        touched.update(row[PERIOD] for row in leaving.select(period).distinct().collect())
-    return sum(arriving.values()), sorted(touched)
+    size = sum(arriving.values())
+    if not size:
+        return 0, [], []
+    searched = table.read(arriving if table.partitioning.column in keys else among)
+    holding = join_null_safe(searched, keys_of(delta, keys, size), keys, "left_semi").select(period).distinct()
+    return size, sorted(arriving), sorted(row[PERIOD] for row in holding.collect())

@@ -5,6 +5,7 @@ import logging
 import random
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from finmart.operators.frames import no_rows
 from finmart.operators.merge import conform, require_known_columns
 from finmart.schemas import ddl
+from finmart.session import run_together
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
@@ -49,9 +51,10 @@ class Table:
     """A folder of Parquet files with one writer, optionally partitioned into periods.
 
     Spark cannot safely overwrite files that the same job reads, and its overwrite is not atomic. A change
-    to an existing table is therefore first written in full to a draft folder beside it, then copied in. A
-    run stopped during the first step has changed nothing; one stopped during the second is completed from
-    the draft by the next writer. Readers can see a mix of old and new periods in between.
+    to an existing table is therefore written to a draft folder beside it. Only then is what it replaces
+    overwritten, by moving the finished files in. A run stopped during the first step has changed nothing; one
+    stopped during the second is completed from the draft by the next writer. Readers can miss the replaced
+    periods during the second step, which only renames files.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
@@ -85,8 +88,7 @@ class Table:
 
     def periods(self) -> list[int]:
         """The periods that have a folder."""
-        names = (path.rpartition("/")[2] for path in files.children(self.spark, self.path))
-        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{PERIOD}=")]
+        return [int(name.partition("=")[2]) for name in self._entries(self.path) if name.startswith(f"{PERIOD}=")]
 
     def exists(self) -> bool:
         """Whether the table is there and whole, rather than the remains of a write that was stopped."""
@@ -100,13 +102,13 @@ class Table:
         """
         for draft in self._unpublished():
             log.warning("completing an interrupted write to %s from %s", self.path, draft)
-            self._publish(self.spark.read.parquet(draft), draft)
+            self._publish(draft)
         return self.exists()
 
     def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None) -> int:
         """Replace the table, or only ``periods``, with rows that may derive from it; return their number.
 
-        When periods are given, every row must belong to one of them or to a period that is still empty.
+        Rows that belong to other periods are added to them, in the same step and without rewriting them.
         """
         rows, written = self._laid_out(rows)
         if not self.recover():
@@ -115,15 +117,20 @@ class Table:
 
         draft = Scratch(self.spark, "draft", parent=self._drafts)
         try:
-            rows.write.parquet(draft.path)
+            self._save(rows, draft.path)
         except Exception:
             draft.discard()
             raise
-        whole = periods is None or not self.partitioning
-        plan = {"whole": whole, "emptied": [] if whole else sorted({*periods} - {*written.get["periods"]})}
+        stored = {*self.periods()}
+        whole = periods is None or not self.partitioning or stored <= {*periods}
+        plan = {
+            "schema": rows.schema.jsonValue(),
+            "replaced": None if whole else sorted(stored & {*periods}),
+            "filled": written.get["periods"],
+        }
         files.write_text(self.spark, f"{draft.path}/_PLAN", json.dumps(plan))
         files.rename(self.spark, f"{draft.path}/_PLAN", f"{draft.path}/_READY")
-        self._publish(self.spark.read.schema(rows.schema).parquet(draft.path), draft.path)
+        self._publish(draft.path)
         draft.discard()
         return written.get["rows"]
 
@@ -138,7 +145,7 @@ class Table:
         # Under the usual attempt number, this job would also commit the files that a killed one left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
-        self._changed()
+        self._changed(written.get["periods"])
         return written.get["rows"]
 
     def overwrite_new_periods(self, rows: DataFrame) -> None:
@@ -173,21 +180,47 @@ class Table:
         self._write(rows, whole=True)
         files.rename(self.spark, self._creating, f"{self._drafts}/_CREATED-{uuid4().hex}")
 
-    def _publish(self, rows: DataFrame, draft: str) -> None:
-        self._write(rows, **json.loads(files.read_text(self.spark, f"{draft}/_READY")))
+    def _write(self, rows: DataFrame, whole: bool) -> None:
+        self._save(rows, self.path, "static" if whole else "dynamic")
+        self._settle(rows.schema, None)
+
+    def _save(self, rows: DataFrame, folder: str, mode: str = "static") -> None:
+        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer.parquet(folder, mode="overwrite", partitionBy=PERIOD if PERIOD in rows.columns else None)
+
+    def _publish(self, draft: str) -> None:
+        """Replace what a finished draft replaces. Each step can be repeated until the next one has begun."""
+        plan = json.loads(files.read_text(self.spark, f"{draft}/_READY"))
+        schema, whole = StructType.fromJson(plan["schema"]), plan["replaced"] is None
+        if not files.exists(self.spark, f"{draft}/_MOVING"):
+            nothing = self._no_rows(schema)
+            folders = [self.path] if whole else map(self._folder, plan["replaced"])
+            run_together(self.spark, {folder: partial(self._save, nothing, folder) for folder in folders})
+            files.write_text(self.spark, f"{draft}/_MOVING", "")
+        self._move_in(draft, self._entries(draft))
+        self._settle(schema, None if whole else plan["filled"])
         files.rename(self.spark, f"{draft}/_READY", f"{draft}/_DONE")
 
-    def _write(self, rows: DataFrame, whole: bool, emptied: Collection[int] = ()) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "static" if whole else "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=PERIOD if self.partitioning else None)
-        if self.partitioning and whole and not self.periods():
+    def _move_in(self, draft: str, entries: Collection[str]) -> None:
+        for entry in entries:
+            is_taken = files.exists(self.spark, f"{self.path}/{entry}")
+            for name in [f"{entry}/{file}" for file in self._entries(f"{draft}/{entry}")] if is_taken else [entry]:
+                files.rename(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
+
+    def _entries(self, folder: str) -> list[str]:
+        """The names of the data files and period folders in a folder."""
+        names = (path.rpartition("/")[2] for path in files.children(self.spark, folder))
+        return [name for name in names if name.startswith(("part-", f"{PERIOD}="))]
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return no_rows(self.spark, {field.name: field.dataType.simpleString() for field in schema})
+
+    def _settle(self, schema: StructType, filled: Collection[int] | None) -> None:
+        if self.partitioning and not filled and not files.any_match(self.spark, f"{self.path}/{PERIOD}=*/part-*"):
             # A partitioned write of no rows leaves no file to hold the schema.
-            emptied = [NO_PERIOD]
-        for period in emptied:
-            nothing = no_rows(self.spark, dict(rows.drop(PERIOD).dtypes))
-            nothing.write.parquet(self._folder(period), mode="overwrite")
-        self._schema = rows.schema
-        self._changed()
-
-    def _changed(self) -> None:
-        """Called after every write, for tables that are also known elsewhere."""
+            self._save(self._no_rows(schema).drop(PERIOD), self._folder(NO_PERIOD))
+        self._schema = schema
+        self._changed(filled)
+
+    def _changed(self, filled: Collection[int] | None) -> None:
+        """Called after every write with the periods that got rows, or None if any may have come or gone."""

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -121,14 +121,19 @@ class Warehouse:
         """The storage behind a table, for writing. Each write also updates the catalog."""
         return self._tables[name]
 
+    def output(self, folder: str, name: str, partitioning: Partitioning | None = None) -> Table:
+        """A table that a job keeps beside the layers and outside the catalog, such as a published report."""
+        return Table(self.spark, f"{self.root}/{folder}/{name}", partitioning)
+
     def attach(self, name: str, path: str) -> None:
         """Publish Parquet data kept elsewhere as an input table. It is neither copied nor ever written to."""
         self.register(name, INPUT_TABLES[name], files.qualified(self.spark, path))
 
-    def register(self, name: str, columns: dict[str, str], path: str) -> None:
+    def register(self, name: str, columns: dict[str, str], path: str, filled: Collection[int] | None = None) -> None:
         """Describe a folder to the catalog as an external table, with its comments.
 
         An entry whose definition still holds is only refreshed, so it keeps its grants and never disappears.
+        If only the periods in ``filled`` can be new to it, the folder is not listed.
         """
         definitions = ", ".join(f"`{column}` {kind}{_comment(column)}" for column, kind in columns.items())
         partitioned = f"PARTITIONED BY ({PERIOD})" if PERIOD in columns else ""
@@ -142,8 +147,12 @@ class Warehouse:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._prepare(name)}")
             self.spark.sql(f"CREATE TABLE {table} {definition} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
-        if partitioned:
+            filled = None
+        if partitioned and filled is None:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        elif partitioned and filled:
+            partitions = " ".join(f"PARTITION ({PERIOD} = {period})" for period in filled)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
     def publish_view(self, name: str) -> None:
         """Create or replace a staging view over its raw table."""
@@ -189,13 +198,13 @@ class WarehouseTable(Table):
         self._warehouse = warehouse
         self._name = name
 
-    def register(self) -> None:
+    def register(self, filled: Collection[int] | None = None) -> None:
         """Bring the catalog entry's columns and partitions up to date."""
         columns = {field.name: field.dataType.simpleString() for field in self.schema}
-        self._warehouse.register(self._name, columns, self.path)
+        self._warehouse.register(self._name, columns, self.path, filled)
 
-    def _changed(self) -> None:
-        self.register()
+    def _changed(self, filled: Collection[int] | None) -> None:
+        self.register(filled)
 
 
 def _quoted(text: str) -> str:

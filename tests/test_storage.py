@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from finmart.operators.history import VersionHistory
+from finmart.operators.series import DailySeries
 from finmart.storage import merging
 from finmart.storage.scratch import shared_root, temporary
 from finmart.storage.table import PERIOD, Partitioning, Table
@@ -39,7 +41,11 @@ class Stopped(Exception):
 class StopsHalfway(Table):
     """Gets only as far as writing March."""
 
-    def _write(self, rows, whole, emptied=()):
+    def _move_in(self, draft, entries):
+        super()._move_in(draft, [f"{PERIOD}=202503"])
+        raise Stopped
+
+    def _write(self, rows, whole):
         super()._write(rows.where(f"{PERIOD} = 202503"), whole)
         raise Stopped
 
@@ -100,6 +106,45 @@ def test_only_higher_ranking_arrivals_replace_stored_rows(spark, table):
     assert bag(table.read()) == bag([STORED[0], STORED[2], ("b", MARCH, 9), (None, MARCH, 6), ("d", None, None)])
 
 
+@pytest.fixture
+def long_history(spark, tmp_path):
+    """Three years with ten keys a month, each named after its month."""
+    stored = monthly_table(spark, tmp_path)
+    months = [date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    stored.overwrite(frame(spark, SCHEMA, [(f"{day}/{n}", day, 1) for day in months for n in range(10)]))
+    return stored
+
+
+@pytest.mark.parametrize(
+    "merge", [merging.merge_into, merging.upsert_into, partial(merging.keep_latest, ranking=["v"])]
+)
+def test_a_day_rewrites_only_its_own_rows_and_the_month_that_it_corrects(spark, long_history, merge):
+    before = data_files(long_history.path)
+    day = [(f"new/{n}", date(2024, 12, 31), 1) for n in range(5)] + [("2023-06-01/0", date(2023, 6, 1), 2)]
+    merge(long_history, frame(spark, SCHEMA, day), ["k"])
+    after = data_files(long_history.path)
+    assert {file.parent.name for file in before - after} == {f"{PERIOD}=202306"}
+    assert spark.read.parquet(*map(str, after - before)).count() == 5 + 10
+    assert bag(long_history.read().select("v")) == {(1,): 364, (2,): 1}
+
+
+def test_arrivals_that_beat_nothing_write_nothing(spark, table):
+    before = data_files(table.path)
+    merging.keep_latest(table, frame(spark, SCHEMA, [*STORED, ("b", MARCH, 0)]), ["k"], ["v"])
+    assert data_files(table.path) == before
+
+
+def test_a_series_is_read_back_only_as_far_as_the_rows_before_its_arrivals(spark, long_history):
+    series, last_month = DailySeries(("k",), "day", "v", ("v",)), date(2024, 12, 1)
+    next_day = frame(spark, SCHEMA, [(f"{last_month}/0", date(2024, 12, 2), 7)])
+    assert merging.series_context(long_history, series, next_day).count() <= 20
+
+    arrivals = frame(spark, SCHEMA, [("2022-01-01/0", last_month, 8), ("never seen", last_month, 9)])
+    context = merging.series_context(long_history, series, arrivals)
+    assert context.count() < 180
+    assert bag(series.splice(context, arrivals).select("v", "_previous")) == bag([(8, 1), (9, None)])
+
+
 def test_the_stored_schema_follows_the_delta(spark, table, tmp_path):
     delta = frame(spark, "k string, day date, note string", [("a", JANUARY, "new")])
     merging.merge_into(table, delta, ["k"])
@@ -120,7 +165,7 @@ def test_a_write_stopped_between_periods_is_completed_once(spark, table, tmp_pat
     delta = [("a", MARCH, 10), ("b", FEBRUARY, 20)]
     with pytest.raises(Stopped):
         merging.merge_into(monthly_table(spark, tmp_path, StopsHalfway), frame(spark, SCHEMA, delta), ["k"])
-    assert bag(table.read().select("k"))[("a",)] == 2
+    assert bag(table.read()) == bag([delta[0], *STORED[2:]]) and not table.exists()
 
     restarted = monthly_table(spark, tmp_path)
     merging.merge_into(restarted, frame(spark, SCHEMA, [("b", FEBRUARY, 30)]), ["k"])
