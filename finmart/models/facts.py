@@ -51,7 +51,7 @@ def with_transaction_keys(staged: DataFrame) -> DataFrame:
 
 def fact_transactions(staged: DataFrame, dates: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per staged transaction, with keys to its date, currency, customer and merchant."""
-    dated = _with_date_key(with_transaction_keys(staged), "transaction_date", dates)
+    dated = with_date_key(with_transaction_keys(staged), "transaction_date", dates)
     return dated.select(
         "transaction_key",
         "date_key",
@@ -96,7 +96,7 @@ def fact_daily_prices(
         attributes=["trading_currency"],
     )
     bars = _with_currency_key(bars, "trading_currency", currencies)
-    bars = _with_date_key(bars, "price_date", dates)
+    bars = with_date_key(bars, "price_date", dates)
     return bars.select(
         "price_key",
         "date_key",
@@ -122,7 +122,7 @@ def rate_measures(resolved_rates: DataFrame) -> DataFrame:
 
 def fact_exchange_rates(resolved_rates: DataFrame, dates: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per resolved rate, with keys to its date and to the currency on each side."""
-    rates = _with_date_key(rate_measures(resolved_rates), "rate_date", dates)
+    rates = with_date_key(rate_measures(resolved_rates), "rate_date", dates)
     for role in ("base", "target"):
         rates = _with_currency_key(rates, f"{role}_currency", currencies, role)
     return rates.select(
@@ -139,11 +139,11 @@ def fact_exchange_rates(resolved_rates: DataFrame, dates: DataFrame, currencies:
     )
 
 
-def _with_date_key(rows: DataFrame, column: str, dates: DataFrame) -> DataFrame:
-    """The calendar's size is set by its two bounds, so it is broadcast."""
+def with_date_key(rows: DataFrame, column: str, dates: DataFrame) -> DataFrame:
+    """Add the ``date_key`` of a date column. The calendar's size is set by its two bounds, so it is broadcast."""
     return lookup_key(rows, column, F.broadcast(dates), "date_day", "date_key")
 
 
 def _with_currency_key(rows: DataFrame, column: str, currencies: DataFrame, role: str | None = None) -> DataFrame:
-    """The currency list is kept by hand and its size is checked when it is loaded, so it is broadcast."""
-    return lookup_key(rows, column, F.broadcast(currencies), "currency_code", "currency_key", role=role)
+    """The currency list can have any length, so Spark decides by the size of its files whether to broadcast it."""
+    return lookup_key(rows, column, currencies, "currency_code", "currency_key", role=role)

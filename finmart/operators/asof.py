@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import join_null_safe, stack
-from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, all_salts, hot_keys, one_salt
+from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, all_salts, hot_keys, one_salt, skew_join
 
 
 def asof_join(
@@ -49,22 +49,43 @@ def asof_join(
 
 
 def daily_asof_join(
-    facts: DataFrame, series: DataFrame, key: str, names: Collection[str], *, on: str, since: str
+    facts: DataFrame,
+    series: DataFrame,
+    key: str,
+    names: Collection[str],
+    *,
+    on: str,
+    since: str,
+    limits: SkewLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Add to each fact its key's latest series row with the date ``since`` on or before the date ``on``.
 
-    For a few named daily series, such as exchange rates, with one row per key and date. Each is filled
-    forward to one row per day, which turns the lookup into an equi-join. That is at most one row per name
-    and calendar day, so it is broadcast and the facts are neither shuffled nor sorted. Facts dated after
-    the end of their series look up its last day.
+    For a few named daily series, such as exchange rates, with one row per key and date. Filling them forward
+    turns the lookup into equi-joins. A row is filled day by day only to the end of its own year and year by year
+    from there, so a gap of centuries costs little. The filled rows are counted, and if they are few they are
+    broadcast and the facts are neither shuffled nor sorted.
     """
+    attributes = [column for column in series.columns if column != key]
     series = series.where(F.col(key).isin(sorted(names)))
-    filled = (
-        series.withColumn("_next", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
-        .withColumn("_day", F.expr(f"explode(sequence({since}, coalesce(date_sub(_next, 1), {since})))"))
-        .drop("_next")
+    years = F.year(since)
+    quoted_years, first, last = series.agg(F.count_distinct(key, years), F.min(years), F.max(years)).first()
+    # Every later fact looks up this year.
+    final_year = (last or 0) + 1
+    spans = series.select(
+        key,
+        F.struct(*attributes).alias("_row"),
+        F.col(since).alias("_since"),
+        F.lead(since).over(Window.partitionBy(key).orderBy(since)).alias("_next"),
     )
-    ends = series.groupBy(key).agg(F.max(since).alias(since))
-    last_days = ends.agg(F.map_from_entries(F.collect_list(F.struct(key, since)))).scalar()
-    day = F.when(F.col(on).isNotNull(), F.least(on, F.try_element_at(last_days, F.col(key))))
-    return facts.withColumn("_day", day).join(F.broadcast(filled), [key, "_day"], "left").drop("_day")
+    year_end = "last_day(add_months(trunc(_since, 'year'), 11))"
+    by_day = spans.selectExpr(key, f"explode(sequence(_since, least(date_sub(_next, 1), {year_end}))) AS _day", "_row")
+    later_years = f"sequence(year(_since), coalesce(year(_next), {final_year}))"
+    by_year = spans.selectExpr(key, f"explode(array_remove({later_years}, year(_since))) AS _year", "_row AS _carried")
+
+    year = f"if(year({on}) > {final_year}, {final_year}, year({on}))"
+    matched = facts.selectExpr("*", f"{on} AS _day", f"{year} AS _year")
+    fact = ", ".join(f"`{column}`" for column in facts.columns)
+    lookups = ((by_day, "_day", 366 * quoted_years), (by_year, "_year", len(names) * (final_year - (first or 0))))
+    for lookup, period, size in lookups:
+        matched = skew_join(matched, lookup, [key, period], "left", spread_by=fact, lookup_rows=size, limits=limits)
+    return matched.withColumn("_row", F.coalesce("_row", "_carried")).select(*facts.columns, "_row.*")

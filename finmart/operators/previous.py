@@ -1,39 +1,30 @@
 """Giving each event the one before it, for keys of any size."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import time_slot
+from finmart.functions.dates import epoch_micros
 from finmart.operators.frames import stack
-from finmart.operators.skew import DEFAULT_LIMITS, SALT_COUNT, SkewLimits, hot_keys
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, row_blocks
 
 
 def with_previous(
-    events: DataFrame,
-    key: str,
-    time: str,
-    columns: Sequence[str],
-    *,
-    block: timedelta = timedelta(minutes=15),
-    limits: SkewLimits = DEFAULT_LIMITS,
+    events: DataFrame, key: str, time: str, columns: Sequence[str], *, limits: SkewLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Add the struct ``previous``: the ``time`` and ``columns`` of the key's preceding event, or null.
 
     Events are ordered by their time and then by ``columns``. Keys and times must not be null.
 
-    This is ``lag``, except that a hot key is split into blocks of time which are sorted apart. Each block
+    This is ``lag``, except that a hot key is split into blocks of rows which are sorted apart. Each block
     is handed a copy of the last event before it.
     """
-    blocked = events.join(hot_keys(events, [key], limits), key, "left").select(
-        *events.columns,
-        F.struct(time, *columns).alias("_event"),
-        F.when(F.col(SALT_COUNT).isNotNull(), time_slot(F.col(time), block)).alias("_block"),
-    )
+    timed = events.withColumn("_micros", epoch_micros(F.col(time)))
+    blocks = row_blocks(timed, key, ["_micros", *columns], limits)
+    blocked = timed.select(*events.columns, F.struct(time, *columns).alias("_event"), blocks.number.alias("_block"))
     handed_on = (
-        blocked.where("_block IS NOT NULL")
+        blocked.where(blocks.is_cut)
         .groupBy(key, "_block")
         .agg(F.max("_event").alias("_event"))
         .withColumn("_block", F.lead("_block").over(Window.partitionBy(key).orderBy("_block")))

@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import epoch_micros, micros
 from finmart.operators.frames import stack
-from finmart.operators.skew import DEFAULT_LIMITS, SALT_COUNT, SkewLimits, hot_keys
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, row_blocks
+
+# Sorts before every time and every hash that breaks a tie.
+_FIRST = -(2**62)
 
 
 def trailing_activity(
@@ -18,7 +21,6 @@ def trailing_activity(
     value: str,
     spans: Mapping[str, timedelta],
     *,
-    block: timedelta = timedelta(minutes=15),
     limits: SkewLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Give each event its key's recent activity. Keys and times must not be null.
@@ -29,27 +31,35 @@ def trailing_activity(
 
     A sliding frame would add up a busy key's whole span again for every row. Instead the figures are
     differences of running totals: the total now minus the total one span ago. A hot key is split into
-    blocks of time, and a block cannot look back. So its events are taken out again by rows of their own
-    when a span has passed, and each block opens with the balance of those before it.
+    blocks of rows, and a block cannot look back. So its totals move by rows of their own, one per instant, that
+    add its events and take them out again when a span has passed. The events only read the totals, so even
+    those of one instant can be divided. Each block opens with the balance of those before it.
     """
-    marked = (
-        events.select(key, value, epoch_micros(F.col(time)).alias("_micros"), F.expr("struct(*) AS _event"))
-        .join(hot_keys(events, [key], limits), key, "left")
-        .selectExpr("*", f"{SALT_COUNT} IS NOT NULL AS _hot")
-    )
-    steps = _steps(marked, key, value, spans).selectExpr(
-        "*", f"if(_hot, _at - pmod(_at, {micros(block)}), NULL) AS _block"
-    )
+    if min(map(micros, spans.values())) <= 0:
+        raise ValueError("trailing spans must be positive")
+    marked = events.select(key, value, epoch_micros(F.col(time)).alias("_micros"), F.expr("struct(*) AS _event"))
+    marked = marked.selectExpr("*", "shiftrightunsigned(xxhash64(_event), 1) AS _tie")
+    # An event counts at once, becomes the previous one a microsecond later, and expires after each span.
+    delays = F.lit(sorted({0, 1, *map(micros, spans.values())}))
+    changes = _changes(marked.withColumn("_delay", F.explode(delays)), key, value, spans)
+    blocks = row_blocks(changes, key, ["_at", "_tie"], limits)
+    hot = blocks.is_cut
+
+    instants = changes.where(hot).groupBy(key, "_at").agg(*_combined(spans)).withColumn("_tie", F.lit(_FIRST))
+    instants = instants.withColumn("_block", blocks.number)
+    readers = _changes(marked.withColumn("_delay", F.when(~hot, 0)), key, value, spans)
+    steps = stack([readers.withColumn("_block", blocks.number), instants, _opening_balances(instants, key, spans)])
     up_to = f"PARTITION BY {key}, _block ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
 
     def within(span: timedelta, total: str) -> str:
         expired = f"if(_block IS NULL, sum({total}) OVER ({up_to} {micros(span)} PRECEDING), NULL)"
         return f"sum({total}) OVER ({up_to} CURRENT ROW) - coalesce({expired}, 0) AS {total}"
 
-    running = stack([steps, _opening_balances(steps.where("_hot"), key, spans)]).selectExpr(
+    previous = f"if(_block IS NULL, max(_at) OVER ({up_to} 1 PRECEDING), max(_previous_at) OVER ({up_to} CURRENT ROW))"
+    running = steps.selectExpr(
         "_event",
         *(within(span, total) for name, span in spans.items() for total in _totals(name)),
-        f"(_at - max(_event_at) OVER ({up_to} 1 PRECEDING)) div 1000000 AS seconds_since_previous",
+        f"(_at - {previous}) div 1000000 AS seconds_since_previous",
     )
     return running.where("_event IS NOT NULL").selectExpr(
         "_event.*",
@@ -64,36 +74,34 @@ def _totals(span_name: str) -> tuple[str, str, str]:
     return f"_events_{span_name}", f"_values_{span_name}", f"_sum_{span_name}"
 
 
-def _steps(marked: DataFrame, key: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
-    """A row that adds each event to all totals and, for a hot key, one per span that takes it out again."""
-    delays = sorted({micros(span) for span in spans.values()})
-    if delays[0] <= 0:
-        raise ValueError("trailing spans must be positive")
+def _changes(delayed: DataFrame, key: str, value: str, spans: Mapping[str, timedelta]) -> DataFrame:
+    """What each event does to the totals ``_delay`` after it happened. With a null delay it only marks its place."""
     changes = []
     for name, span in spans.items():
         for total, amount in zip(_totals(name), ("1", f"if({value} IS NULL, 0, 1)", value)):
             changes.append(f"CASE _delay WHEN 0 THEN {amount} WHEN {micros(span)} THEN -{amount} END AS {total}")
-    delayed = f"explode(if(_hot, array(0L, {', '.join(map(str, delays))}), array(0L))) AS _delay"
-    return marked.selectExpr("*", delayed).selectExpr(
+    return delayed.selectExpr(
         key,
-        "_hot",
-        "_micros + _delay AS _at",
-        "if(_delay = 0, _event, NULL) AS _event",
-        "if(_delay = 0, _micros, NULL) AS _event_at",
+        "_micros + coalesce(_delay, 0) AS _at",
+        "_tie",
+        "_event",
+        "if(_delay = 1, _micros, NULL) AS _previous_at",
         *changes,
     )
 
 
-def _opening_balances(steps: DataFrame, key: str, span_names: Iterable[str]) -> DataFrame:
-    """One row just before each block that stands for all of the key's earlier blocks."""
-    combine = {total: "sum" for name in span_names for total in _totals(name)} | {"_event_at": "max"}
-    per_block = steps.groupBy(key, "_block").agg(
-        *(F.expr(f"{function}({name}) AS {name}") for name, function in combine.items())
-    )
-    earlier = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return per_block.selectExpr(
-        key,
-        "_block",
-        "_block - 1 AS _at",
-        *(f"{function}({name}) OVER ({earlier}) AS {name}" for name, function in combine.items()),
-    )
+def _combined(span_names: Iterable[str], over: str = "") -> list[Column]:
+    """Several changes as one, within a group or ``over`` a window."""
+    functions = {total: "sum" for name in span_names for total in _totals(name)} | {"_previous_at": "max"}
+    return [F.expr(f"{function}({name}) {over} AS {name}") for name, function in functions.items()]
+
+
+def _opening_balances(instants: DataFrame, key: str, span_names: Iterable[str]) -> DataFrame:
+    """One row at the start of each block that stands for all of the key's earlier blocks."""
+    per_block = instants.groupBy(key, "_block").agg(*_combined(span_names))
+    in_order = f"OVER (PARTITION BY {key} ORDER BY _block)"
+    following = F.expr(f"lead(_block) {in_order} AS _next")
+    closing = per_block.select(key, "_block", following, *_combined(span_names, in_order))
+    # The blocks between two with instants hold only simultaneous events, and open with the same balance.
+    opening = closing.withColumn("_block", F.expr("explode(sequence(_block + 1, _next))"))
+    return opening.drop("_next").withColumn("_at", F.lit(_FIRST))

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from finmart.functions.dates import epoch_micros
 from finmart.operators.asof import asof_join, daily_asof_join
 from finmart.operators.graph import connected_components
 from finmart.operators.lookup import constant_key, lookup_key, with_unknown_member
@@ -14,7 +15,7 @@ from finmart.operators.previous import with_previous
 from finmart.operators.ranking import latest_per_key, most_frequent_per_key
 from finmart.operators.series import DailySeries
 from finmart.operators.sessions import merge_sessions, session_pieces
-from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, hot_keys, salt_hot_keys, skew_join
+from finmart.operators.skew import DEFAULT_LIMITS, SALT, SkewLimits, hot_keys, row_blocks, salt_hot_keys, skew_join
 from finmart.operators.trailing import trailing_activity
 from tests.support import bag, frame
 
@@ -226,3 +227,35 @@ def test_components_of_a_shuffled_chain_a_star_and_a_pair(spark, scratch, dice,
 
 def test_no_edges_give_no_components(spark, scratch):
     assert connected_components(frame(spark, "src int, dst int", []), scratch).isEmpty()
+
+
+@pytest.mark.parametrize("burst_micros", [60_000_000, 1])
+def test_a_burst_in_one_minute_or_instant_is_split_by_rows(spark, dice, burst_micros):
+    burst = [(0, START + timedelta(microseconds=dice.randrange(burst_micros))) for _ in range(200)]
+    others = [(dice.randrange(20), START + timedelta(minutes=30 * dice.randrange(-4, 5))) for _ in range(400)]
+    events = sorted((key, time, number) for number, (key, time) in enumerate(burst + others))
+    rows, hour = frame(spark, "k int, t timestamp_ntz, id int", events), timedelta(hours=1)
+
+    def scan(key, time):
+        recent = [number for k, t, number in events if k == key and time - hour < t <= time]
+        last = max((t for k, t, _ in events if k == key and t < time), default=None)
+        return len(recent), sum(recent), last and (time - last) // timedelta(seconds=1)
+
+    found = trailing_activity(rows, "k", "t", "id", {"hour": hour}, limits=TIGHT)
+    assert bag(found) == bag([(*event, *scan(*event[:2])) for event in events])
+    previous = [None, *(a[1:] if a[0] == b[0] else None for a, b in zip(events, events[1:]))]
+    found = with_previous(rows, "k", "t", ["id"], limits=TIGHT)
+    assert bag(found) == bag([(*event, before) for event, before in zip(events, previous)])
+
+    timed = rows.withColumn("micros", epoch_micros(F.col("t")))
+    blocks = timed.where("k = 0").select(row_blocks(timed, "k", ["micros", "id"], TIGHT).number)
+    assert max(bag(blocks).values()) < 50
+
+
+@pytest.mark.parametrize("limits", [DEFAULT_LIMITS, TIGHT])
+def test_a_daily_series_may_span_all_of_time(spark, limits):
+    series = frame(spark, "k string, since date, v int", [("a", date.min, 1), ("a", date.max, 2)])
+    asked = [("a", date.min, 1), ("a", date(2025, 1, 1), 1), ("a", date(9999, 12, 30), 1), ("a", date.max, 2)]
+    facts = frame(spark, "k string, day date", [row[:2] for row in asked])
+    joined = daily_asof_join(facts, series, "k", ["a"], on="day", since="since", limits=limits)
+    assert bag(joined.select("k", "day", "v")) == bag(asked)
