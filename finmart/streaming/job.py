@@ -1,14 +1,16 @@
 """What all streaming jobs share: a landing folder, a checkpoint and a stored table."""
 
 from abc import ABC, abstractmethod
+from contextlib import suppress
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from finmart.operators.frames import no_rows
 from finmart.schemas import INPUT_TABLES, ddl
-from finmart.storage.scratch import runs_on_one_machine, temporary
+from finmart.storage.scratch import temporary
 from finmart.storage.table import Partitioning, Table
 
 
@@ -77,10 +79,18 @@ class StreamJob(ABC):
 
 
 class StatefulStreamJob(StreamJob):
-    """A job whose ``transform`` keeps watermarked state in Spark's state store."""
+    """A job whose ``transform`` keeps watermarked state in Spark's state store.
+
+    The state has ``state_partitions``, by default the session's shuffle partitions. The first run fixes their
+    number. They are never coalesced, and each costs files in every batch.
+    """
 
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, landing: str, root: str, state_partitions: int | None = None):
+        super().__init__(spark, landing, root)
+        self.state_partitions = state_partitions
+
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
         """Reduce a batch to what the table needs of it."""
@@ -100,10 +110,11 @@ class StatefulStreamJob(StreamJob):
         inherited = session.conf.getAll
         for name, value in self.spark.conf.getAll.items():
             if inherited.get(name) != value:
-                session.conf.set(name, value)
+                # Joining a running session records even settings that only its start can apply.
+                with suppress(AnalysisException):
+                    session.conf.set(name, value)
         # Nothing is held back until the watermark passes, so batches without data would emit nothing.
         session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-        if runs_on_one_machine(session):
-            # State partitions are never coalesced, and each costs files in every batch.
-            session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+        if self.state_partitions:
+            session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         return session

@@ -13,7 +13,7 @@ from finmart import defaults
 from finmart.models.star import Star
 from finmart.sources.exports import read_export, split_by_load_time
 from finmart.sources.landing import land_lines
-from finmart.storage.scratch import Scratch
+from finmart.storage.scratch import Scratch, temporary
 from finmart.streaming.job import StreamJob
 from finmart.streaming.monitors import CardBursts, HourlyFraud
 from finmart.streaming.tables import CsvIngest, CustomerVersions, EuroRevenue, LatestTransactions, PriceReturns
@@ -44,18 +44,18 @@ def stream_price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fraud_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions and frauds per hour and category."""
-    return _backfill(spark, data_dir, HourlyFraud)
+    return _backfill(spark, data_dir, HourlyFraud, state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of closely spaced transactions on one card."""
-    return _backfill(spark, data_dir, CardBursts)
+    return _backfill(spark, data_dir, CardBursts, state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_revenue_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue in euros, with the share of corrected versions taken back."""
-    rates = Scratch(spark, "rates").store(Star(spark, data_dir).rates)
-    return _backfill(spark, data_dir, EuroRevenue, rates=rates)
+    with temporary(spark, "rates") as scratch:
+        return _backfill(spark, data_dir, EuroRevenue, rates=scratch.store(Star(spark, data_dir).rates))
 
 
 def _backfill(
@@ -63,7 +63,7 @@ def _backfill(
     data_dir: str,
     job: type[StreamJob],
     cutoffs: Sequence[datetime] = defaults.BACKFILL_CUTOFFS,
-    **arguments: DataFrame,
+    **arguments,
 ) -> DataFrame:
     """Stream an exported raw table through a job in load order, pausing at each cutoff."""
     waves = split_by_load_time(read_export(spark, data_dir, job.source), cutoffs)
@@ -79,12 +79,12 @@ def _run_in_waves(
     job: type[StreamJob],
     waves: Sequence[DataFrame],
     land: Callable[[DataFrame, str], None],
-    **arguments: DataFrame,
+    **arguments,
 ) -> DataFrame:
     root = Scratch(spark, "stream").path
-    landing = f"{root}/landing"
-    for wave in waves:
-        land(wave, landing)
-        running = job(spark, landing, root, **arguments)
-        running.drain()
+    with temporary(spark, "landing") as landing:
+        for wave in waves:
+            land(wave, landing.path)
+            running = job(spark, landing.path, root, **arguments)
+            running.drain()
     return running.result()

@@ -12,7 +12,14 @@ from finmart.operators.frames import cached
 from finmart.reports.currency import monthly_revenue_eur
 from finmart.schemas import INPUT_TABLES, LOADED_AT, SOURCE_LOADED_AT
 from finmart.sources.landing import parse_micro_batch, read_lines
-from finmart.storage.merging import HISTORY_PARTITIONING, keep_latest, latest_after, merge_into, merge_sightings
+from finmart.storage.merging import (
+    HISTORY_PARTITIONING,
+    keep_latest,
+    latest_after,
+    merge_into,
+    merge_sightings,
+    series_context,
+)
 from finmart.storage.scratch import temporary
 from finmart.storage.table import Partitioning, Table
 from finmart.streaming.job import StreamJob
@@ -79,7 +86,10 @@ class PriceReturns(StreamJob):
         return MARKET_PRICES.clean(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bars = PRICE_SERIES.splice(self.table.read(), batch) if self.table.recover() else PRICE_SERIES.resolve(batch)
+        if self.table.recover():
+            bars = PRICE_SERIES.splice(series_context(self.table, PRICE_SERIES, batch), batch)
+        else:
+            bars = PRICE_SERIES.resolve(batch)
         merge_into(self.table, price_measures(bars).drop("price_key"), ["ticker_symbol", "price_date"])
 
     def result(self) -> DataFrame:
@@ -89,6 +99,8 @@ class PriceReturns(StreamJob):
 class EuroRevenue(StreamJob):
     """Keeps monthly revenue in euros current, given the exchange-rate fact ``rates``.
 
+    Name the fact by its folder if it is rewritten while the stream runs; it is then listed anew for every batch.
+
     A ledger holds the date and amount of each transaction's current version. The totals of the months
     that a batch's versions enter or leave are recomputed from it, which takes back corrected shares. The
     ledger is written last: until then a repeated batch finds the same changes and writes the same totals.
@@ -97,7 +109,7 @@ class EuroRevenue(StreamJob):
     # The first columns of the transaction ranking, which are all that decide a date and an amount.
     _RANKING = TRANSACTIONS.ranking[: TRANSACTIONS.ranking.index("transaction_amount") + 1]
 
-    def __init__(self, spark: SparkSession, landing: str, root: str, rates: DataFrame):
+    def __init__(self, spark: SparkSession, landing: str, root: str, rates: DataFrame | str):
         super().__init__(spark, landing, root)
         self.rates = rates
         self.ledger = Table(spark, f"{root}/ledger", Partitioning.by_month("transaction_date"))
@@ -106,14 +118,14 @@ class EuroRevenue(StreamJob):
         return TRANSACTIONS.clean(arrivals).select(*_TRANSACTION_KEY, *self._RANKING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries, months = latest_after(self.ledger, batch, _TRANSACTION_KEY, self._RANKING)
-        with cached(entries):
-            totals = monthly_revenue_eur(entries, self.rates)
-            if self.table.recover() and months is not None:
-                recomputed = Partitioning.by_month("month_start").period().isin(months)
+        rates = self.spark.read.parquet(self.rates) if isinstance(self.rates, str) else self.rates
+        with latest_after(self.ledger, batch, _TRANSACTION_KEY, self._RANKING) as change:
+            totals = monthly_revenue_eur(change.outcome, rates)
+            if self.table.recover() and change.touched is not None:
+                recomputed = Partitioning.by_month("month_start").period().isin(change.touched)
                 totals = totals.unionByName(self.table.read().where(~recomputed))
             self.table.overwrite(totals)
-            self.ledger.overwrite(entries, months)
+            self.ledger.overwrite(change.rows, change.replaced)
 
 
 class FraudScores(LatestTransactions):

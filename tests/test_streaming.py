@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from finmart.definitions import definition
 from finmart.models.star import Star
+from finmart.session import get_session
 from finmart.sources.exports import read_export, split_by_load_time
+from finmart.storage.table import Table
 from finmart.streaming import queries
 from finmart.streaming.monitors import CardBursts, HourlyFraud
 from finmart.streaming.tables import CsvIngest, CustomerVersions, EuroRevenue, LatestTransactions, PriceReturns
@@ -143,3 +145,26 @@ def test_a_late_event_joins_two_sessions_across_a_month_end(spark, tmp_path):
     bursts = run_with_a_replay(spark, tmp_path, CardBursts, waves).result().drop("card_number")
     half_hour = timedelta(minutes=30)
     assert bag(bursts) == bag([(midnight - half_hour, midnight + half_hour, 3)])
+
+
+@pytest.mark.parametrize("monitor", [HourlyFraud, CardBursts])
+def test_monitors_run_in_a_joined_session(spark, tmp_path, monitor):
+    settings = {"spark.checkpoint.dir": str(tmp_path / "shared"), "spark.sql.session.timeZone": "America/New_York"}
+    original = {name: spark.conf.get(name) for name in settings}
+    try:
+        job = monitor(get_session(settings=settings), str(tmp_path / "landing"), str(tmp_path / "state"), 2)
+        raw_transactions(spark, *(event(f"t{n}", LOAD) for n in range(3))).write.parquet(job.landing)
+        job.drain()
+    finally:
+        get_session(settings=original)
+    assert job.result().count() == 1
+
+
+def test_revenue_survives_a_rewrite_of_the_rates(spark, tmp_path):
+    columns = "base_currency string, target_currency string, rate_date date, exchange_rate decimal(12,6)"
+    rates = Table(spark, str(tmp_path / "rates"))
+    job = EuroRevenue(spark, "unused", str(tmp_path / "state"), rates.path)
+    for batch, rate in enumerate((2, 4)):
+        rates.overwrite(frame(spark, columns, [("EUR", "USD", datetime(2025, 1, 1).date(), Decimal(rate))]))
+        job.apply(job.transform(raw_transactions(spark, {"trans_num": f"t{batch}"})), batch)
+    assert bag(job.result().select("revenue_usd", "revenue_eur")) == bag([(20, 5)])
