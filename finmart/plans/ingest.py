@@ -15,7 +15,7 @@ from finmart.schemas import INPUT_TABLES, LOADED_AT
 from finmart.session import attempt_together
 from finmart.sources import payloads
 from finmart.sources.landing import read_feed
-from finmart.storage.merging import upsert_into
+from finmart.storage.merging import merge_into, upsert_into
 from finmart.storage.scratch import temporary
 from finmart.storage.table import Table
 from finmart.warehouse import Warehouse
@@ -30,18 +30,20 @@ class Landing:
     """Where each feed's deliveries wait: a folder of CSV files, and two tables of payloads.
 
     The CSV files are the whole feed and replace the raw table, unless the folder holds ``only_new_files``.
+    In ``multiline`` files, quoted fields may hold line breaks.
     """
 
     transactions: str
     price_payloads: str
     fx_payloads: str
     only_new_files: bool = False
+    multiline: bool = False
 
     @classmethod
-    def under(cls, folder: str, payload_format: str = "parquet", *, only_new_files: bool = False) -> "Landing":
+    def under(cls, folder: str, payload_format: str = "parquet", **csv_options: bool) -> "Landing":
         """The usual layout of one folder for all feeds."""
         payloads_at = (f"{folder}/{name}.{payload_format}" for name in ("price_payloads", "fx_payloads"))
-        return cls(f"{folder}/transactions", *payloads_at, only_new_files)
+        return cls(f"{folder}/transactions", *payloads_at, **csv_options)
 
 
 @dataclass(frozen=True)
@@ -62,14 +64,16 @@ class LoadFailed(RuntimeError):
         self.reports = reports
 
 
-def load_transactions(table: Table, folder: str, run_time: datetime, *, append: bool = False) -> LoadReport:
+def load_transactions(
+    table: Table, folder: str, run_time: datetime, *, append: bool = False, multiline: bool = False
+) -> LoadReport:
     """Replace the raw transactions with the records of all CSV files that a landing folder selects.
 
     With ``append`` the records join those of earlier loads instead, for a folder that holds only new files.
     Without files or records the table is left as it is, or created empty.
     """
     with temporary(table.spark, "headers") as scratch:
-        feed = read_feed(table.spark, folder, scratch)
+        feed = read_feed(table.spark, folder, scratch, multiline=multiline)
         if feed.records.isEmpty():
             log.warning("no transactions have landed in %s", folder)
             if not table.recover():
@@ -80,28 +84,50 @@ def load_transactions(table: Table, folder: str, run_time: datetime, *, append:
     return _logged(table, LoadReport(feed.count, 0, written))
 
 
-def load_market_prices(table: Table, rejects: Table, path: str, run_time: datetime) -> LoadReport:
+def load_market_prices(
+    table: Table, rejects: Table, path: str, run_time: datetime, ledger: Table | None = None
+) -> LoadReport:
     """Upsert the bars of the price payloads at ``path``. Of several for one day, the last fetched wins."""
     keys = ["ticker", "date"]
     landed = payloads.read_payloads(table.spark, path, "price_payloads")
     with cached(payloads.parse_price_payloads(landed)) as parsed:
         triage = payloads.quarantine(parsed, rejects)
-        bars = latest_per_key(payloads.price_bars(parsed), keys, ["fetched_at", "payload_id", "bar_no"])
-        merged = upsert_into(table, _as_raw(bars, "raw_prices", run_time), keys)
+        bars = payloads.price_bars(parsed)
+        winners = latest_per_key(bars, keys, ["fetched_at", "payload_id", "bar_no"])
+        merged = upsert_into(table, _as_raw(winners, "raw_prices", run_time), keys)
+        if ledger:
+            _record_contributions(ledger, "market_prices", parsed, bars, winners)
     return _logged(table, LoadReport(triage.accepted, triage.rejected, merged))
 
 
-def load_exchange_rates(table: Table, rejects: Table, path: str, run_time: datetime) -> LoadReport:
+def load_exchange_rates(
+    table: Table, rejects: Table, path: str, run_time: datetime, ledger: Table | None = None
+) -> LoadReport:
     """Upsert the rates of the payloads at ``path``. Of several for a pair and day, the last fetched wins."""
     keys = ["base_currency", "target_currency", "date"]
     landed = payloads.read_payloads(table.spark, path, "fx_payloads")
     with cached(payloads.parse_fx_payloads(landed)) as parsed:
         triage = payloads.quarantine(parsed, rejects)
-        rates = latest_per_key(payloads.fx_rates(parsed), keys, ["fetched_at", "payload_id", "rate"])
-        merged = upsert_into(table, _as_raw(rates, "raw_rates", run_time), keys)
+        rates = payloads.fx_rates(parsed)
+        winners = latest_per_key(rates, keys, ["fetched_at", "payload_id", "rate"])
+        merged = upsert_into(table, _as_raw(winners, "raw_rates", run_time), keys)
+        if ledger:
+            _record_contributions(ledger, "exchange_rates", parsed, rates, winners)
     return _logged(table, LoadReport(triage.accepted, triage.rejected, merged))
 
 
+def load_responses(warehouse: Warehouse, price_folder: str, rate_folder: str, run_time: datetime) -> DataFrame:
+    """Upsert the price and rate responses in two folders, and return the ledger of all responses loaded this way.
+
+    The ledger says for each whether it was ``accepted``, how many rows it gave and for which dates, and how many
+    of those no other response of its load outranked. Loading a response again replaces its entry.
+    """
+    table, ledger = warehouse.table, warehouse.output("ledgers", "responses")
+    load_market_prices(table("raw_prices"), table("rejected_price_payloads"), price_folder, run_time, ledger)
+    load_exchange_rates(table("raw_rates"), table("rejected_fx_payloads"), rate_folder, run_time, ledger)
+    return ledger.read()
+
+
 def load_feeds(
     warehouse: Warehouse, landing: Landing, run_time: datetime, feeds: Sequence[str] = tuple(FEED_TABLES)
 ) -> dict[str, LoadReport]:
@@ -113,7 +139,11 @@ def load_feeds(
     table = warehouse.table
     loaders = {
         "transactions": lambda: load_transactions(
-            table("raw_transactions"), landing.transactions, run_time, append=landing.only_new_files
+            table("raw_transactions"),
+            landing.transactions,
+            run_time,
+            append=landing.only_new_files,
+            multiline=landing.multiline,
         ),
         "market_prices": lambda: load_market_prices(
             table("raw_prices"), table("rejected_price_payloads"), landing.price_payloads, run_time
@@ -132,6 +162,23 @@ def load_feeds(
     return reports
 
 
+def _record_contributions(ledger: Table, feed: str, parsed: DataFrame, rows: DataFrame, winners: DataFrame) -> None:
+    given = rows.groupBy("payload_id").agg(
+        F.expr("count(*) AS row_count"), F.expr("min(`date`) AS first_date"), F.expr("max(`date`) AS last_date")
+    )
+    counted = parsed.join(given, "payload_id", "left").join(winners.groupBy("payload_id").count(), "payload_id", "left")
+    entries = counted.selectExpr(
+        f"'{feed}' AS feed",
+        "payload_id",
+        "rejection IS NULL AS accepted",
+        "coalesce(row_count, 0) AS row_count",
+        "first_date",
+        "last_date",
+        "coalesce(count, 0) AS merged_rows",
+    )
+    merge_into(ledger, entries, ["feed", "payload_id"])
+
+
 def _as_raw(rows: DataFrame, name: str, run_time: datetime) -> DataFrame:
     """Stamp rows with the run time, updated ones too, so that corrections reach the incremental facts."""
     return rows.withColumn(LOADED_AT, wall_clock(run_time)).select(*INPUT_TABLES[name])

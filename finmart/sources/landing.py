@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from finmart.operators.frames import no_rows
 from finmart.operators.skew import skew_join
-from finmart.schemas import TRANSACTION_FEED
-from finmart.sources.csv_lines import column_positions, feed_file_glob, is_blank, is_csv, is_feed_file, parse_records
+from finmart.schemas import TRANSACTION_FEED, ddl
+from finmart.sources.csv_lines import (
+    column_positions,
+    feed_file_glob,
+    is_csv,
+    is_feed_file,
+    parse_records,
+    typed_records,
+)
 from finmart.storage import files
 from finmart.storage.scratch import Scratch
 
@@ -59,10 +66,18 @@ def land_lines(lines: DataFrame, folder: str, lines_per_part: int | None = None)
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every line in a landing folder, headers and blank lines included, with the ``path`` of its file."""
+    """Every line in a landing folder, headers and blank lines included, with the ``path`` of its file.
+
+    A line ends at a line feed, with or without a carriage return before it (``crlf``). A lone one is data.
+    """
     reader = spark.readStream if streaming else spark.read
-    text = reader.schema("value string").text(folder, recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line_text")
+    text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        F.expr("_metadata.file_path AS path"),
+        F.expr("_metadata.file_block_start AS block"),
+        F.col("value").endswith("\r").alias("crlf"),
+        _without_return(F.col("value")).alias("line_text"),
+    )
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -82,52 +97,82 @@ def delivery_name(spark: SparkSession, folder: str) -> Column:
     return F.when(entry.startswith(_FOLDER_PREFIX), folder_name).otherwise(entry)
 
 
-def read_feed(spark: SparkSession, folder: str, scratch: Scratch) -> Deliveries:
+def read_feed(spark: SparkSession, folder: str, scratch: Scratch, *, multiline: bool = False) -> Deliveries:
     """Read the deliveries named like the transaction feed or, if there are none, all CSV deliveries.
 
-    A first pass stores the header of every file in ``scratch``; the second joins the other lines to it.
+    A first pass stores the header of every file in ``scratch``; the records are then joined to it.
+    With ``multiline``, a line break inside quotes is part of its field. A quote must then open its field
+    without padding, and each file is read by one task, so a large export should come in many files.
     """
     for pattern, rule in ((f"{folder}/{feed_file_glob()}", is_feed_file), (f"{folder}/*.csv", is_csv)):
         if not files.any_match(spark, pattern):
             continue
         headers, file_count = scratch.store_counted(_headers(numbered(read_lines(spark, pattern)), folder, rule))
         if file_count:
-            lines = _read_below_headers(spark, pattern)
-            placed = skew_join(lines, headers, ["path"], "inner", spread_by="line_text", lookup_rows=file_count)
-            records = parse_records(placed, TRANSACTION_FEED, keep=["file_name"])
+            if multiline:
+                records = _multiline_records(spark, pattern, headers, file_count)
+            else:
+                records = _line_records(read_lines(spark, pattern), headers, file_count, scratch)
             return Deliveries(headers.select("file_name").distinct().count(), records)
     return Deliveries(0, no_rows(spark, {"file_name": "string", **TRANSACTION_FEED}))
 
 
 def parse_micro_batch(lines: DataFrame, folder: str, scratch: Scratch, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed records of the feed's files, with their ``file_name``, in a streamed batch of ``read_lines``.
+    """The typed records of the feed's files, with their ``file_name``, in a streamed batch of ``read_lines``."""
+    headers, file_count = scratch.store_counted(_headers(numbered(lines), folder, is_feed_file))
+    return _line_records(lines, headers, file_count, scratch, keep)
+
 
-    A micro-batch's file splits are fixed, so both passes number its lines alike.
+def _line_records(
+    lines: DataFrame, headers: DataFrame, file_count: int, scratch: Scratch, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Parse all lines but each file's first.
+
+    Two scans need not number lines alike, so a header is known by its text, and any repeats of it are put back.
     """
-    lines = numbered(lines)
-    headers, file_count = scratch.store_counted(_headers(lines, folder, is_feed_file))
-    placed = skew_join(lines, headers, ["path"], "inner", spread_by="line_no", lookup_rows=file_count)
-    return parse_records(placed.where("line_no > header_no"), TRANSACTION_FEED, keep=["file_name", *keep])
+    columns = ["path", "file_name", "positions", "line_text", *keep]
+    placed = skew_join(lines, headers, ["path"], "inner", spread_by="line_text", lookup_rows=file_count)
+    like_header = F.expr("block = 0 AND line_text = header_text")
+    repeats = scratch.store(placed.where(like_header).groupBy(*columns).count().where("count > 1"))
+    repeated = repeats.withColumn("count", F.expr("explode(sequence(2, count))"))
+    below = placed.where(~like_header).select(*columns).union(repeated.select(*columns))
+    return parse_records(below, TRANSACTION_FEED, keep=["file_name", *keep])
+
+
+def _multiline_records(spark: SparkSession, pattern: str, headers: DataFrame, file_count: int) -> DataFrame:
+    """Let Spark's reader split the records into numbered fields, which each file's header then names."""
+    names = [f"field_{place}" for place in range(headers.selectExpr("max(array_max(positions))").first()[0] + 2)]
+    reader = spark.read.schema(ddl(dict.fromkeys(names, "string")))
+    split = reader.csv(pattern, header=True, multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True)
+    is_blank_line = F.col(names[0]).rlike(r"\A *\r?\z") & F.coalesce(*names[1:]).isNull()
+    records = split.where(~is_blank_line.eqNullSafe(True)).select(
+        F.expr("_metadata.file_path AS path"), F.array(*names).alias("fields")
+    )
+    placed = skew_join(records, headers, ["path"], "inner", spread_by="fields", lookup_rows=file_count)
+    last = F.array_max(F.transform("fields", lambda field, place: F.when(field.isNotNull(), place)))
+
+    def tidied(field: Column, place: Column) -> Column:
+        # The reader leaves the carriage return of a line end on the record's last field.
+        ends_line = F.col("has_crlf") & field.endswith("\r") & (place == last)
+        return F.trim(F.when(ends_line, _without_return(field)).otherwise(field))
+
+    return typed_records(placed, F.transform("fields", tidied), TRANSACTION_FEED, keep=["file_name"])
 
 
-def _read_below_headers(spark: SparkSession, pattern: str) -> DataFrame:
-    """With a separator that no line can hold, the CSV reader yields whole lines and skips each header."""
-    text = spark.read.schema("line_text string").csv(pattern, header=True, sep="\n", quote="", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS path", "line_text")
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _headers(lines: DataFrame, folder: str, rule: Callable[[Column], Column]) -> DataFrame:
-    """For each file of the deliveries that ``rule`` selects, its header's number and column positions."""
+    """For each file of the deliveries that ``rule`` selects, its first line and the column positions in it."""
     first_lines = (
-        lines.where("line_no.block = 0")
-        .where(~is_blank("line_text"))
-        .groupBy("path")
-        .agg(F.expr("min(struct(line_no, line_text)) AS header"))
+        lines.where("line_no.block = 0").groupBy("path").agg(F.expr("min(struct(line_no, line_text, crlf)) AS header"))
     )
     headers = first_lines.select(
         "path",
         delivery_name(lines.sparkSession, folder).alias("file_name"),
-        F.expr("header.line_no AS header_no"),
+        F.expr("header.line_text AS header_text"),
+        F.expr("header.crlf AS has_crlf"),
         column_positions("header.line_text", list(TRANSACTION_FEED)).alias("positions"),
     )
     return headers.where(rule(headers.file_name))

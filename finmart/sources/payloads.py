@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from finmart.operators.frames import no_rows, spread
 from finmart.schemas import INPUT_TABLES, ddl
+from finmart.sources.seeds import read_list
 from finmart.storage import files
 from finmart.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 BASE_CURRENCY = "EUR"
+MANIFEST = "manifest.csv"
 PRICE_FIELDS = ("open", "high", "low", "close", "adj_close")
 
 
@@ -32,13 +34,16 @@ class Triage:
 def read_payloads(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the landed payloads of the input table ``name``; none if nothing has landed at ``path``.
 
-    A path ending in ``.json`` holds JSON files, each with one payload or an array of them. Any other
-    holds Parquet.
+    A folder with a ``MANIFEST`` holds each response as a plain ``.json`` file. The manifest lists their
+    ``file_name`` and the table's other columns; a listed file that is missing counts as empty. Otherwise a
+    path ending in ``.json`` holds JSON files, each with one payload or an array of them, and any other Parquet.
     """
     columns = INPUT_TABLES[name]
     if not files.exists(spark, path):
         log.warning("nothing has landed at %s", path)
         return no_rows(spark, columns)
+    if files.exists(spark, f"{path}/{MANIFEST}"):
+        return _read_response_files(spark, path, columns)
     reader = spark.read.schema(ddl(columns))
     if path.rstrip("/").endswith(".json"):
         return reader.json(path, multiLine=True, mode="FAILFAST")
@@ -100,11 +105,13 @@ def parse_fx_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def fx_rates(parsed: DataFrame) -> DataFrame:
-    """One row per date and currency of each accepted payload. The base is the one that was asked for."""
-    days = parsed.selectExpr(
-        "payload_id", "fetched_at", "explode(if(rejection IS NULL, rates, NULL)) AS (day, quotes)"
-    )
-    return days.selectExpr("*", "explode(quotes) AS (target_currency, rate)").selectExpr(
+    """One row per date and currency of each accepted payload. The base is the one that was asked for.
+
+    Where an object names a date or a currency twice, the later member counts, as in most JSON readers.
+    """
+    accepted = parsed.selectExpr("payload_id", "fetched_at", "if(rejection IS NULL, rates, NULL) AS rates")
+    days = accepted.selectExpr("payload_id", "fetched_at", f"inline({_last_members('rates')}) AS (day, quotes)")
+    return days.selectExpr("*", f"inline({_last_members('quotes')}) AS (target_currency, rate)").selectExpr(
         "payload_id",
         "fetched_at",
         f"'{BASE_CURRENCY}' AS base_currency",
@@ -124,11 +131,27 @@ def quarantine(parsed: DataFrame, table: Table) -> Triage:
     return Triage(accepted=seen.get["payloads"] - rejected, rejected=rejected)
 
 
+def _read_response_files(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+    envelope = {"file_name": "string", **{name: kind for name, kind in columns.items() if name != "body"}}
+    bodies = spark.read.schema("value string").text(folder, wholetext=True, pathGlobFilter="*.json")
+    named = bodies.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value")
+    listed = read_list(spark, f"{folder}/{MANIFEST}", envelope).join(named, "file_name", "left")
+    return listed.withColumn("body", F.expr("coalesce(value, '')")).select(*columns)
+
+
+def _last_members(members: str) -> str:
+    """SQL for the entries of a map that was read from JSON, without those whose key comes again later."""
+    entries, keys = f"map_entries({members})", f"map_keys({members})"
+    last = f"filter({entries}, (entry, place) -> array_position(reverse({keys}), entry.key) = size({keys}) - place)"
+    return f"if(size(array_distinct({keys})) = size({keys}), {entries}, {last})"
+
+
 def _parse_body(payloads: DataFrame, shape: str, allow_nan: bool) -> DataFrame:
     """Add each body's ``content`` as the type ``shape``, and a ``rejection`` if it is not one.
 
     The body is parsed inside an outer object. Parsed alone, trailing text would be ignored and a single
-    object would pass for an array.
+    object would pass for an array. Trailing text that goes on like the outer object is caught by also
+    requiring the body to be the one element of an array.
     """
     outer = F.from_json(
         F.concat(F.lit('{"content":'), "body", F.lit(',"complete":true}')),
@@ -139,9 +162,10 @@ def _parse_body(payloads: DataFrame, shape: str, allow_nan: bool) -> DataFrame:
             "allowNonNumericNumbers": str(allow_nan).lower(),
         },
     )
-    rejection = """
+    values = "json_array_length('[' || regexp_replace(body, 'NaN|[+]?(Infinity|INF)', '0') || ']')"
+    rejection = f"""
         CASE WHEN body IS NULL THEN 'no body'
-             WHEN _outer.complete IS NULL THEN 'not complete JSON'
+             WHEN _outer.complete IS NULL OR NOT {values} <=> 1 THEN 'not complete JSON'
              WHEN _outer.malformed IS NOT NULL OR _outer.content IS NULL THEN 'unexpected shape' END"""
     return spread(payloads).withColumn("_outer", outer).selectExpr(
         *payloads.columns, "_outer.content", f"{rejection} AS rejection"

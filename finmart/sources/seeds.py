@@ -1,5 +1,6 @@
 """Seeds: small, hand-kept lists in CSV files with a header."""
 
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,6 @@ SEEDS = ("currency_codes", "security_list")
 # No model needs these. They are loaded for the reports that do, if their files are there.
 OPTIONAL_SEEDS = ("market_holidays",)
 
-# There are only so many three-letter codes. The facts rely on this bound when they broadcast the currencies.
-MAX_CURRENCIES = 26**3
-
 # Starter seeds: the euro with the six currencies fetched against it, and eight US and European stocks.
 # On a cluster, copy them to a folder that the executors can read.
 STARTER_SEEDS = Path(__file__).parent.as_uri()
@@ -28,14 +26,16 @@ _DIALECT = {
 
 
 def read_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the seed ``name`` with its declared types. A wrong header or a malformed line is an error."""
-    reader = spark.read.schema(ddl(INPUT_TABLES[name])).options(**_DIALECT)
-    rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    if name == "currency_codes" and rows.count() > MAX_CURRENCIES:
-        raise ValueError(f"{path} lists more than {MAX_CURRENCIES} currencies")
-    return rows
+    """Read the seed ``name`` with its declared types."""
+    return read_list(spark, path, INPUT_TABLES[name])
+
+
+def read_list(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a list with these columns and types. A wrong header or a malformed line is an error."""
+    reader = spark.read.schema(ddl(columns)).options(**_DIALECT)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
     """Write a list to a new folder in the form that ``read_seed`` reads."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)

@@ -11,6 +11,7 @@ from finmart.sources.audits import audit_files, audit_folder
 from finmart.sources.landing import land_lines, read_feed
 from finmart.sources.seeds import SEEDS, STARTER_SEEDS, read_seed, write_seed
 from finmart.storage.table import Table
+from finmart.streaming.tables import CsvIngest
 from tests.support import bag, frame, input_table
 
 FETCHED = datetime(2025, 12, 1)
@@ -99,6 +100,39 @@ def test_lines_landed_in_parts_read_and_audit_like_one_file(spark, scratch, tmp_
     assert bag(audit) == bag(audit_files(lines).drop("missing_columns")) == bag([(name, True, 2, 1, 22, 1, 1)])
 
 
+def test_the_audit_the_load_and_the_stream_agree_on_lines(spark, scratch, tmp_path):
+    files = {
+        "fraud_return.csv": 'trans_num,merchant,amt\r\nt2,"a\rb",7\r\n\t\r\n \r\n',
+        "fraud_blank_header.csv": "\ntrans_num,amt\nt3,1\n",
+    }
+    folder = landing_folder(tmp_path, files)
+    stream = CsvIngest(spark, folder, str(tmp_path / "state"))
+    stream.drain()
+    expected = [("t2", "a\rb", 7.0), ("\t", None, None), *[(None, None, None)] * 2]
+    for records in (read_feed(spark, folder, scratch).records, stream.result()):
+        assert bag(records.select("trans_num", "merchant", "amt")) == bag(expected)
+    assert bag(audit_folder(spark, folder).select("data_lines")) == {(2,): 2}
+
+
+def test_line_breaks_inside_quotes_are_kept_in_multiline_files(spark, scratch, tmp_path):
+    files = {
+        "fraud_lf.csv": 'job,amt,city\n"a\nb ""c""\r\n",1,"\rd"\n,,\n\n  \n 5" nail ,x\nNULL,2,\te,extra,more\n',
+        "fraud_crlf.csv": 'city,job,amt\r\n"f\r\n\r\ng",,3\r\n\r\nh,i\r\nj,k,"4"\r\n',
+    }
+    records = read_feed(spark, landing_folder(tmp_path, files), scratch, multiline=True).records
+    assert bag(records.select("job", "amt", "city")) == bag(
+        [
+            ('a\nb "c"\r\n', 1.0, "\rd"),
+            (None, None, None),
+            ('5" nail', None, None),
+            (None, 2.0, "\te"),
+            (None, 3.0, "f\r\n\r\ng"),
+            ("i", None, "h"),
+            ("k", 4.0, "j"),
+        ]
+    )
+
+
 def parsed_prices(spark, bodies):
     rows = [(number, "T", FETCHED, body) for number, body in enumerate(bodies)]
     return payloads.parse_price_payloads(input_table(spark, "price_payloads", rows))
@@ -135,6 +169,8 @@ def test_price_payloads_are_rejected_whole(spark, tmp_path):
         "<html>": "not complete JSON",
         f"[{bar}": "not complete JSON",
         f"[{bar}] and more": "not complete JSON",
+        f'[{bar}],"error":"cut"': "not complete JSON",
+        f'[{bar}],"complete":true}}': "not complete JSON",
         bar: "unexpected shape",
         "null": "unexpected shape",
         f"[{bar}, 3]": "unexpected shape",
@@ -146,8 +182,8 @@ def test_price_payloads_are_rejected_whole(spark, tmp_path):
     assert dict(parsed.select("body", "rejection").collect()) == outcomes
     assert payloads.price_bars(parsed).count() == 1
     rejects = Table(spark, str(tmp_path / "rejects"))
-    assert payloads.quarantine(parsed, rejects) == payloads.Triage(accepted=2, rejected=11)
-    assert rejects.read().count() == 11
+    assert payloads.quarantine(parsed, rejects) == payloads.Triage(accepted=2, rejected=13)
+    assert rejects.read().count() == 13
 
 
 def test_rate_payloads_are_flattened_or_rejected_whole(spark):
@@ -157,6 +193,7 @@ def test_rate_payloads_are_flattened_or_rejected_whole(spark):
         '{"rates": null}': None,
         '{"rates": {"2024-01-02": {}}}': None,
         '{"rates": {"2024-01-02": {"USD": 1.1}}': "not complete JSON",
+        '{"rates": {"2024-01-02": {"USD": 1.1}}},"error":"cut"': "not complete JSON",
         "[]": "unexpected shape",
         '{"rates": [1]}': "unexpected shape",
         '{"rates": {"2024-01-02": null}}': "unexpected shape",
@@ -170,6 +207,12 @@ def test_rate_payloads_are_flattened_or_rejected_whole(spark):
     assert bag(rates) == bag([("EUR", "USD", 1.1), ("EUR", "jpy", 155.0), ("EUR", "GBP", None)])
 
 
+def test_the_later_of_two_members_with_one_name_counts(spark):
+    body = '{"rates": {"2024-01-02": {"CHF": 1}, "2024-01-02": {"USD": 1.2, "GBP": 2, "USD": 1.1}}}'
+    rates = payloads.fx_rates(parsed_rates(spark, [body])).select("target_currency", "rate")
+    assert bag(rates) == bag([("USD", 1.1), ("GBP", 2)])
+
+
 def test_payloads_can_land_as_json_arrays(spark, tmp_path):
     landed = [{"payload_id": n, "fetched_at": "2025-12-01T00:00:00", "body": "{}"} for n in (1, 2)]
     (tmp_path / "fx.json").write_text(json.dumps(landed, indent=2))
