@@ -5,28 +5,33 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart.analytics import forecast, fraud_model
 from finmart.analytics import queries as analytics_queries
 from finmart.models import queries as model_queries
-from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
+from finmart.models.calendar import Calendar
 from finmart.operators.frames import frozen
 from finmart.plans import bootstrap, build
 from finmart.plans import queries as plan_queries
+from finmart.plans.calendar import set_calendar, stored_calendar
 from finmart.plans.daily import RunFailed, run_day
-from finmart.plans.ingest import FEED_TABLES, Landing, LoadFailed, load_feeds
+from finmart.plans.ingest import FEED_TABLES, Landing, LoadFailed, load_feeds, load_responses
+from finmart.plans.usage_review import review_usage
+from finmart.quality import failures, raw_tables, reconciliation
 from finmart.quality import queries as quality_queries
-from finmart.quality import raw_tables, reconciliation
 from finmart.quality.checks import ChecksFailed, require_passed, run_checks
 from finmart.quality.suites import mart_checks, staging_checks
-from finmart.reports import dashboards
+from finmart.reports import dashboards, usage
 from finmart.reports import queries as report_queries
 from finmart.session import get_session
 from finmart.sources import queries as source_queries
 from finmart.sources.audits import audit_folder
 from finmart.sources.backfill import feed_windows
+from finmart.sources.exports import read_export
 from finmart.sources.seeds import STARTER_SEEDS
 from finmart.storage.scratch import temporary
 from finmart.streaming import monitors, tables
@@ -87,9 +92,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     load_feeds(_warehouse(spark, options), _landing(options), options.run_time, options.feed or list(FEED_TABLES))
 
 
+def _ingest_responses(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load two folders of plain response files, and show the ledger of what each file contributed."""
+    warehouse = _warehouse(spark, options)
+    _emit(load_responses(warehouse, options.price_files, options.rate_files, options.run_time), options)
+
+
+def _set_calendar(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the calendar's bounds, or change them for good and give the stored facts their new date keys."""
+    log.info("%s", stored_calendar(_dated_warehouse(spark, options)))
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and check the star schema from the raw tables."""
-    results = build.build(_warehouse(spark, options), options.seeds, options.run_time, **_build_settings(options))
+    warehouse = _dated_warehouse(spark, options)
+    results = build.build(warehouse, options.seeds, options.run_time, full_refresh=options.full_refresh)
     _fail_unless(results, "passed", "some data checks did not pass")
 
 
@@ -107,24 +124,24 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only bring facts and their dimensions up to date, without checks."""
-    warehouse = _warehouse(spark, options).recover()
+    warehouse = _dated_warehouse(spark, options)
     facts = options.fact or FACTS
     with build.staged_once(spark, warehouse.read, facts) as read:
-        build.build_marts(warehouse, read, options.run_time.date(), facts, **_build_settings(options))
+        build.build_marts(warehouse, read, options.run_time.date(), facts, full_refresh=options.full_refresh)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge newly loaded rows into the facts without reading older transactions, between full builds."""
-    warehouse = _warehouse(spark, options).recover()
+    """Rebuild the dimensions and merge newly loaded rows into the facts, without a staged copy of the history."""
+    warehouse = _dated_warehouse(spark, options)
     for name in options.fact or FACTS:
-        build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date(), _calendar(options))
+        build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date())
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, build, check and reconcile. Repeat with the same run time to complete a stopped run."""
-    warehouse = _warehouse(spark, options)
+    warehouse, landing = _dated_warehouse(spark, options), _landing(options)
     try:
-        report = run_day(warehouse, _landing(options), options.seeds, options.run_time, **_build_settings(options))
+        report = run_day(warehouse, landing, options.seeds, options.run_time, full_refresh=options.full_refresh)
     except RunFailed as failure:
         _emit(failure.report.summary, options)
         raise
@@ -135,11 +152,23 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the declared data checks."""
     suites = {"staging": staging_checks(), "marts": mart_checks(options.run_time.date())}
     checks = [check for name in options.suite or suites for check in suites[name]]
-    results = frozen(run_checks(spark, _warehouse(spark, options).read, checks))
+    warehouse = _warehouse(spark, options)
+    results = frozen(run_checks(spark, warehouse.read, checks))
+    if options.store_failures:
+        failures.store_failures(warehouse, checks)
     _emit(results, options)
     require_passed(results)
 
 
+def _failures(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the failures that the last check stored: whole rows for one table, or an index of all."""
+    warehouse = _warehouse(spark, options)
+    if options.of:
+        _emit(failures.failures_of(warehouse, *options.of.split(".")), options)
+    else:
+        _emit(failures.failure_index(warehouse), options)
+
+
 def _sources(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check that the raw tables are recent, have their declared schemas and hold rows."""
     warehouse = _warehouse(spark, options)
@@ -190,7 +219,19 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute a report from the warehouse."""
-    _emit(dashboards.report(_warehouse(spark, options), options.report), options)
+    _emit(dashboards.report(_warehouse(spark, options), options.report, options.run_time), options)
+
+
+def _dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the report tables of the dashboards."""
+    names = options.dashboard or list(dashboards.DASHBOARDS)
+    _emit(dashboards.refresh(_warehouse(spark, options), options.run_time, names), options)
+
+
+def _usage_review(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Review the exported usage logs as of the run time, store the reports, and show the history of reviews."""
+    read = partial(read_export, spark, options.export)
+    _emit(review_usage(_warehouse(spark, options), read, options.run_time, options.price, options.budget), options)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -217,7 +258,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     kind = STREAMS[options.stream]
     inputs = {}
     if kind is tables.EuroRevenue:
-        inputs["rates"] = spark.read.parquet(_required(options, "rates"))
+        inputs["rates"] = _required(options, "rates")
     elif kind is tables.FraudScores:
         inputs["model"] = _required(options, "model")
     job = kind(spark, options.watch, options.state, **inputs)
@@ -236,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
         "--prefix": {"default": "finmart", "help": "start of the warehouse's namespace names"},
         "--export": {"required": True, "help": "folder with one <table>.parquet per input table"},
         "--landing": {"required": True, "help": "folder with transactions/, price_payloads.* and fx_payloads.*"},
-        "--payload-format": {"choices": ["parquet", "json"], "default": "parquet"},
+        "--payload-format": {"choices": ["parquet", "json", "responses"], "default": "parquet"},
         "--append": {"action": "store_true", "help": "add the CSV files to earlier loads instead of replacing those"},
         "--fact": {"action": "append", "choices": FACTS, "help": "default: all"},
         "--table": {"action": "append", "choices": LAYOUT, "metavar": "NAME", "help": "default: the raw tables"},
@@ -245,8 +286,16 @@ def _parser() -> argparse.ArgumentParser:
         "--seeds": {"default": STARTER_SEEDS, "help": "folder with currency_codes.csv and security_list.csv"},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "without a zone; default: now, UTC"},
         "--full-refresh": {"action": "store_true", "help": "rebuild the facts instead of merging into them"},
-        "--calendar-start": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.start},
-        "--calendar-end": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.end, "help": "excluded"},
+        "--calendar-start": {"type": date.fromisoformat, "help": "kept for later runs"},
+        "--calendar-end": {"type": date.fromisoformat, "help": "excluded; kept for later runs"},
+        "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+        "--price-files": {"required": True, "help": "folder of price responses with their manifest.csv"},
+        "--rate-files": {"required": True, "help": "folder of exchange-rate responses with their manifest.csv"},
+        "--store-failures": {"action": "store_true", "help": "keep the failing rows and values"},
+        "--of": {"metavar": "TABLE[.COLUMN[.CHECK]]", "help": "such as fact_daily_prices.close_price.not_null"},
+        "--dashboard": {"action": "append", "choices": dashboards.DASHBOARDS, "help": "default: all"},
+        "--price": {"type": Decimal, "default": usage.CREDIT_PRICE, "help": "dollars per credit"},
+        "--budget": {"type": Decimal, "default": usage.BUDGET, "help": "dollars"},
         "--suite": {"action": "append", "choices": ["staging", "marts"], "help": "default: both"},
         "--output": {"help": f"new folder for the result as Parquet; default: show {SHOWN_ROWS} rows"},
         "--watch": {"required": True, "help": "folder in which the stream's files land"},
@@ -262,19 +311,26 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "Spark SQL in which tables go by their plain names"},
     }
     warehouse = ("--warehouse", "--prefix")
-    landing = ("--landing", "--payload-format", "--append")
-    dates = ("--run-time", "--calendar-start", "--calendar-end")
+    landing = ("--landing", "--payload-format", "--append", "--multiline")
+    bounds = ("--calendar-start", "--calendar-end")
+    dates = ("--run-time", *bounds)
     modelling = (*dates, "--full-refresh")
     commands = {
         "import": (_import, (*warehouse, "--export")),
         "ingest": (_ingest, (*warehouse, *landing, "--feed", "--run-time")),
+        "ingest-responses": (
+            _ingest_responses,
+            (*warehouse, "--price-files", "--rate-files", "--run-time", "--output"),
+        ),
+        "calendar": (_set_calendar, (*warehouse, *bounds)),
         "build": (_build, (*warehouse, "--seeds", *modelling)),
         "seed": (_seed, (*warehouse, "--seeds")),
         "snapshot": (_snapshot, (*warehouse, "--run-time")),
         "marts": (_marts, (*warehouse, "--fact", *modelling)),
         "catch-up": (_catch_up, (*warehouse, "--fact", *dates)),
         "daily": (_daily, (*warehouse, *landing, "--seeds", *modelling, "--output")),
-        "check": (_check, (*warehouse, "--suite", "--run-time", "--output")),
+        "check": (_check, (*warehouse, "--suite", "--store-failures", "--run-time", "--output")),
+        "failures": (_failures, (*warehouse, "--of", "--output")),
         "sources": (_sources, (*warehouse, "--run-time", "--output")),
         "reconcile": (_reconcile, (*warehouse, "--by-month", "--output")),
         "profile": (_profile, (*warehouse, "--table", "--output")),
@@ -282,7 +338,9 @@ def _parser() -> argparse.ArgumentParser:
         "audit": (_audit, ("--landing", "--output")),
         "fetch-plan": (_fetch_plan, (*warehouse, "--run-time", "--output")),
         "sql": (_sql, ("statement", *warehouse, "--output")),
-        "report": (_report, ("report", *warehouse, "--output")),
+        "report": (_report, ("report", *warehouse, "--run-time", "--output")),
+        "dashboards": (_dashboards, (*warehouse, "--dashboard", "--run-time", "--output")),
+        "usage-review": (_usage_review, (*warehouse, "--export", "--run-time", "--price", "--budget", "--output")),
         "train": (_train, (*warehouse, "--until", "--save-as", "--output")),
         "forecast": (_forecast, (*warehouse, "--run-time", "--output")),
         "query": (_query, ("query", "--export", "--output")),
@@ -307,16 +365,17 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix).reopen()
 
 
-def _landing(options: argparse.Namespace) -> Landing:
-    return Landing.under(options.landing, options.payload_format, only_new_files=options.append)
-
-
-def _build_settings(options: argparse.Namespace) -> dict:
-    return {"full_refresh": options.full_refresh, "calendar": _calendar(options)}
+def _dated_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse, recovered and with any calendar bound that the command names. The other stays as it is."""
+    warehouse = _warehouse(spark, options).recover()
+    stored = stored_calendar(warehouse)
+    set_calendar(warehouse, Calendar(options.calendar_start or stored.start, options.calendar_end or stored.end))
+    return warehouse
 
 
-def _calendar(options: argparse.Namespace) -> Calendar:
-    return Calendar(options.calendar_start, options.calendar_end)
+def _landing(options: argparse.Namespace) -> Landing:
+    csv_options = {"only_new_files": options.append, "multiline": options.multiline}
+    return Landing.under(options.landing, options.payload_format, **csv_options)
 
 
 def _required(options: argparse.Namespace, name: str) -> str:

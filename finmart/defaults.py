@@ -15,3 +15,6 @@ BACKFILL_CUTOFFS = (datetime(2025, 1, 1), datetime(2025, 10, 1))
 
 # Times of the full customer extracts from which the customer history is rebuilt.
 EXTRACT_TIMES = (datetime(2024, 4, 1), datetime(2024, 10, 1), datetime(2025, 4, 1), datetime(2025, 12, 3))
+
+# Times of the monthly reviews of compute cost.
+REVIEW_TIMES = (datetime(2025, 11, 3, 6), RUN_TIME)

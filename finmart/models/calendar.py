@@ -35,6 +35,15 @@ class Calendar:
     start: date = date(2019, 1, 1)
     end: date = date(2026, 12, 31)
 
+    def __post_init__(self):
+        if self.end <= self.start:
+            raise ValueError(f"a calendar cannot start on {self.start} and end before {self.end}")
+
+    @classmethod
+    def of(cls, dates: DataFrame) -> "Calendar":
+        """The calendar that a date dimension holds."""
+        return cls(*dates.selectExpr("min(date_day)", "date_add(max(date_day), 1)").first())
+
     @property
     def last_day(self) -> date:
         """The last day inside the calendar."""

@@ -32,7 +32,8 @@ def dim_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currency dimension, by way of its seed file and seed table."""
     warehouse = Warehouse.scratch(spark)
     seed = ["currency_codes"]
-    build.load_seeds(warehouse, bootstrap.unpack_seeds(spark, data_dir, seed), seed)
+    with bootstrap.unpacked_seeds(spark, data_dir, seed) as folder:
+        build.load_seeds(warehouse, folder, seed)
     build.rebuild_dimensions(warehouse, warehouse.read, defaults.AS_OF, ["dim_currencies"])
     return warehouse.read("dim_currencies")
 
@@ -120,7 +121,7 @@ def _dimension(spark: SparkSession, data_dir: str, name: str, as_of: date = defa
 
 
 def _fact(spark: SparkSession, data_dir: str, name: str, cutoffs: Sequence[datetime] = ()) -> DataFrame:
-    """Catch a fact up with the rows loaded before each cutoff, then rebuild its dimensions and merge the rest."""
+    """Bring a fact and its dimensions up to date with the rows loaded before each cutoff, then with all."""
     warehouse = Warehouse.scratch(spark)
     for cutoff in cutoffs:
         build.catch_up_fact(warehouse, Star(spark, data_dir, loaded_before=cutoff).read, name, defaults.AS_OF)

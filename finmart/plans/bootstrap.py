@@ -1,6 +1,7 @@
 """Setting up a warehouse from an export."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from finmart.session import run_together
 from finmart.sources.exports import export_path, read_export
 from finmart.sources.landing import land_lines
 from finmart.sources.seeds import SEEDS, write_seed
-from finmart.storage.scratch import Scratch
+from finmart.storage.scratch import temporary
 from finmart.warehouse import RAW_TABLES, Warehouse
 
 
@@ -29,19 +30,21 @@ def copy_raw_tables(warehouse: Warehouse, data_dir: str, names: Sequence[str] =
     run_together(warehouse.spark, {name: partial(copy, name) for name in names})
 
 
-def unpack_seeds(spark: SparkSession, data_dir: str, names: Sequence[str] = SEEDS) -> str:
-    """Write an export's hand-kept lists as seed files in a new folder, and return that folder."""
-    folder = Scratch(spark, "seeds").path
+@contextmanager
+def unpacked_seeds(spark: SparkSession, data_dir: str, names: Sequence[str] = SEEDS) -> Iterator[str]:
+    """A temporary folder with an export's hand-kept lists as seed files."""
+    with temporary(spark, "seeds") as folder:
 
-    def unpack(name: str) -> None:
-        write_seed(read_export(spark, data_dir, name), f"{folder}/{name}.csv")
+        def unpack(name: str) -> None:
+            write_seed(read_export(spark, data_dir, name), f"{folder.path}/{name}.csv")
 
-    run_together(spark, {name: partial(unpack, name) for name in names})
-    return folder
+        run_together(spark, {name: partial(unpack, name) for name in names})
+        yield folder.path
 
 
-def unpack_landing(spark: SparkSession, data_dir: str) -> Landing:
-    """Write an export's waiting CSV files to a new folder. Its payloads are read where they lie."""
-    folder = Scratch(spark, "landing").path
-    land_lines(read_export(spark, data_dir, "txn_csv_lines"), folder)
-    return Landing(folder, export_path(data_dir, "price_payloads"), export_path(data_dir, "fx_payloads"))
+@contextmanager
+def unpacked_landing(spark: SparkSession, data_dir: str) -> Iterator[Landing]:
+    """An export's waiting CSV files in a temporary folder. Its payloads are read where they lie."""
+    with temporary(spark, "landing") as folder:
+        land_lines(read_export(spark, data_dir, "txn_csv_lines"), folder.path)
+        yield Landing(folder.path, export_path(data_dir, "price_payloads"), export_path(data_dir, "fx_payloads"))

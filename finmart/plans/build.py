@@ -10,18 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart.models import dimensions, facts
-from finmart.models.calendar import DEFAULT_CALENDAR, Calendar, dim_dates
+from finmart.models.calendar import dim_dates
 from finmart.models.customers import CUSTOMER_HISTORY, customer_extract, latest_profiles
 from finmart.models.staging import MODELS
 from finmart.operators.frames import cached, frozen
 from finmart.operators.series import DailySeries
+from finmart.plans.calendar import stored_calendar
 from finmart.quality.checks import report_failures, run_checks
 from finmart.quality.suites import FOREIGN_KEYS, PRIMARY_KEYS, mart_checks, staging_checks
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 from finmart.session import run_together
 from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS, read_seed
 from finmart.storage import files
-from finmart.storage.merging import high_water_mark, merge_extract, merge_into, newer_than
+from finmart.storage.merging import high_water_mark, merge_extract, merge_into, newer_than, series_context
 from finmart.storage.scratch import temporary
 from finmart.warehouse import DIMENSIONS, FACTS, STAGING_VIEWS, Warehouse
 
@@ -55,14 +56,7 @@ FACT_RECIPES = {
 }
 
 
-def build(
-    warehouse: Warehouse,
-    seed_folder: str,
-    run_time: datetime,
-    *,
-    full_refresh: bool = False,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> DataFrame:
+def build(warehouse: Warehouse, seed_folder: str, run_time: datetime, *, full_refresh: bool = False) -> DataFrame:
     """Publish seeds, staging, customer history, dimensions and facts in that order, then check them all.
 
     Returns the outcome of every check. Failed checks are logged and undo nothing. Repeating a build, or
@@ -74,7 +68,7 @@ def build(
     publish_staging(warehouse)
     with staged_once(warehouse.spark, warehouse.read) as read:
         snapshot_customers(warehouse, read("stg_transactions"), run_time)
-        build_marts(warehouse, read, run_time.date(), full_refresh=full_refresh, calendar=calendar)
+        build_marts(warehouse, read, run_time.date(), full_refresh=full_refresh)
         results = frozen(run_checks(warehouse.spark, read, [*staging_checks(), *mart_checks(run_time.date())]))
     report_failures(results)
     return results
@@ -116,29 +110,18 @@ def snapshot_customers(warehouse: Warehouse, staged_transactions: DataFrame, run
 
 
 def build_marts(
-    warehouse: Warehouse,
-    read: Reader,
-    as_of: date,
-    names: Sequence[str] = FACTS,
-    *,
-    full_refresh: bool = False,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    warehouse: Warehouse, read: Reader, as_of: date, names: Sequence[str] = FACTS, *, full_refresh: bool = False
 ) -> dict[str, int]:
     """Rebuild the dimensions of the named facts, then bring those facts up to date; return rows merged."""
     needed = {dimension for name in names for dimension in FOREIGN_KEYS[name].values()}
-    rebuild_dimensions(warehouse, read, as_of, sorted(needed), calendar)
+    rebuild_dimensions(warehouse, read, as_of, sorted(needed))
     jobs = {name: partial(merge_fact, warehouse, read, name, full_refresh=full_refresh) for name in names}
     return run_together(warehouse.spark, jobs)
 
 
-def rebuild_dimensions(
-    warehouse: Warehouse,
-    read: Reader,
-    as_of: date,
-    names: Sequence[str] = DIMENSIONS,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> None:
-    """Replace the named dimension tables, side by side."""
+def rebuild_dimensions(warehouse: Warehouse, read: Reader, as_of: date, names: Sequence[str] = DIMENSIONS) -> None:
+    """Replace the named dimension tables, side by side. The dates are those of the warehouse's stored calendar."""
+    calendar = stored_calendar(warehouse)
     models = {
         "dim_dates": lambda: dim_dates(warehouse.spark, calendar),
         "dim_currencies": lambda: dimensions.dim_currencies(read("currency_codes")),
@@ -167,24 +150,16 @@ def merge_fact(warehouse: Warehouse, read: Reader, name: str, *, full_refresh: b
 
 
 def catch_up_fact(
-    warehouse: Warehouse,
-    read: Reader,
-    name: str,
-    as_of: date,
-    calendar: Calendar = DEFAULT_CALENDAR,
-    *,
-    recipe: FactRecipe | None = None,
+    warehouse: Warehouse, read: Reader, name: str, as_of: date, *, recipe: FactRecipe | None = None
 ) -> int:
-    """Like ``merge_fact``, but staging only the newly loaded raw rows, for runs between two full builds.
+    """Rebuild all dimensions of one fact, then merge the newly loaded raw rows into it; return the rows written.
 
-    Later loads always outrank earlier ones, so the high-water mark can be applied to the scan instead of
-    after all versions have been ranked. Only the dimensions that the fact looks up are rebuilt. New
-    customers and merchants get their final keys at once, and their dimension rows at the next build.
-    ``recipe`` replaces the fact's usual one.
+    Later loads always outrank earlier ones, so the high-water mark is applied to the scan instead of after all
+    versions have been ranked, and no staged copy of the history is written. ``recipe`` replaces the usual one.
     """
     recipe = recipe or FACT_RECIPES[name]
     model = MODELS[recipe.staging]
-    rebuild_dimensions(warehouse, read, as_of, recipe.lookups, calendar)
+    rebuild_dimensions(warehouse, read, as_of, sorted({*FOREIGN_KEYS[name].values()}))
     mark = high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
     rows = model.stage(newer_than(read(model.source), LOADED_AT, mark))
     return _merge_staged(warehouse, name, recipe, rows, mark, cache=True)
@@ -194,11 +169,11 @@ def _merge_staged(
     warehouse: Warehouse, name: str, recipe: FactRecipe, rows: DataFrame, mark: datetime | None, cache: bool
 ) -> int:
     table = warehouse.table(name)
-    if recipe.series:
-        rows = recipe.series.resolve(rows) if mark is None else recipe.series.splice(table.read(), rows)
+    if series := recipe.series:
+        rows = series.resolve(rows) if mark is None else series.splice(series_context(table, series, rows), rows)
     delta = recipe.model(rows, *map(warehouse.read, recipe.lookups))
     # A series' natural key holds its date, which tells the merge its periods without a search of the table.
-    keys = [*recipe.series.keys, recipe.series.date] if recipe.series else [PRIMARY_KEYS[name]]
+    keys = [*series.keys, series.date] if series else [PRIMARY_KEYS[name]]
     written = table.overwrite(delta) if mark is None else merge_into(table, delta, keys, cache=cache)
     log.info("%s: %d rows %s", name, written, "loaded" if mark is None else f"merged after {mark}")
     return written

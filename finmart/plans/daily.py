@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
 from finmart.operators.frames import frozen, literal_rows
 from finmart.plans.build import build
 from finmart.plans.ingest import Landing, LoadReport, load_feeds
@@ -38,13 +37,7 @@ class RunFailed(RuntimeError):
 
 
 def run_day(
-    warehouse: Warehouse,
-    landing: Landing,
-    seed_folder: str,
-    run_time: datetime,
-    *,
-    full_refresh: bool = False,
-    calendar: Calendar = DEFAULT_CALENDAR,
+    warehouse: Warehouse, landing: Landing, seed_folder: str, run_time: datetime, *, full_refresh: bool = False
 ) -> DailyReport:
     """Load the feeds, grade their freshness, build and check the star schema, and reconcile it.
 
@@ -58,7 +51,7 @@ def run_day(
         log.warning("%s is stale (%s): last loaded at %s", source.table_name, source.status, source.max_loaded_at)
 
     try:
-        checks = build(warehouse, seed_folder, run_time, full_refresh=full_refresh, calendar=calendar)
+        checks = build(warehouse, seed_folder, run_time, full_refresh=full_refresh)
     except Exception as error:
         report = DailyReport(loads, ages, None, _summarize(warehouse, None))
         raise RunFailed("the build failed", report) from error

@@ -1,25 +1,35 @@
 """The warehouse jobs, each run on an export in a new scratch warehouse and returning what it stored."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finmart import defaults
+from finmart.models.calendar import DEFAULT_CALENDAR, Calendar
 from finmart.operators.frames import literal_rows
 from finmart.plans import bootstrap, ingest
-from finmart.plans.build import build, build_marts, publish_staging, staged_once
+from finmart.plans.build import build, build_marts, publish_staging, snapshot_customers, staged_once
+from finmart.plans.calendar import set_calendar
 from finmart.plans.daily import RunFailed, run_day
-from finmart.quality import reconciliation
-from finmart.sources.exports import export_path
-from finmart.sources.seeds import SEEDS
+from finmart.plans.usage_review import review_usage
+from finmart.quality import failures, reconciliation
+from finmart.quality.suites import mart_checks, staging_checks
+from finmart.reports import dashboards
+from finmart.sources.exports import export_path, read_export
+from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS
 from finmart.warehouse import DIMENSIONS, FACTS, RAW_TABLES, STAGING_VIEWS, Warehouse
 
+WIDE_CALENDAR = Calendar(date(2018, 1, 1), date(2031, 1, 1))
+
 
 def ingest_transactions(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """The raw transaction table after a full reload from the landed CSV files."""
     table = Warehouse.scratch(spark).table("raw_transactions")
-    ingest.load_transactions(table, bootstrap.unpack_landing(spark, data_dir).transactions, run_time)
+    with bootstrap.unpacked_landing(spark, data_dir) as landing:
+        ingest.load_transactions(table, landing.transactions, run_time)
     return table.read()
 
 
@@ -28,7 +38,8 @@ def append_transactions(spark: SparkSession, data_dir: str, run_time: datetime =
     warehouse = Warehouse.scratch(spark)
     bootstrap.copy_raw_tables(warehouse, data_dir, ["raw_transactions"])
     table = warehouse.table("raw_transactions")
-    ingest.load_transactions(table, bootstrap.unpack_landing(spark, data_dir).transactions, run_time, append=True)
+    with bootstrap.unpacked_landing(spark, data_dir) as landing:
+        ingest.load_transactions(table, landing.transactions, run_time, append=True)
     return table.read()
 
 
@@ -54,7 +65,8 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str, run_time: datetime = de
     """What each feed loaded when all three are loaded in one job, and its table's size afterwards."""
     warehouse = Warehouse.scratch(spark)
     bootstrap.copy_raw_tables(warehouse, data_dir, ["raw_prices", "raw_rates"])
-    reports = ingest.load_feeds(warehouse, bootstrap.unpack_landing(spark, data_dir), run_time)
+    with bootstrap.unpacked_landing(spark, data_dir) as landing:
+        reports = ingest.load_feeds(warehouse, landing, run_time)
     sizes = reconciliation.count_rows(warehouse, RAW_TABLES)
     rows = [(feed, *astuple(report), sizes[ingest.FEED_TABLES[feed]]) for feed, report in reports.items()]
     figures = dict.fromkeys(("units_succeeded", "units_failed", "rows_loaded", "table_rows"), "bigint")
@@ -65,7 +77,8 @@ def build_star(spark: SparkSession, data_dir: str, run_time: datetime = defaults
     """Row counts and measure totals of everything that a first build publishes from the raw tables."""
     warehouse = Warehouse.scratch(spark)
     bootstrap.attach_tables(warehouse, data_dir, RAW_TABLES)
-    build(warehouse, bootstrap.unpack_seeds(spark, data_dir), run_time)
+    with bootstrap.unpacked_seeds(spark, data_dir) as seeds:
+        build(warehouse, seeds, run_time)
     return reconciliation.control_totals(warehouse)
 
 
@@ -73,13 +86,49 @@ def daily_run(spark: SparkSession, data_dir: str, run_time: datetime = defaults.
     """The summary of a first daily run: each table's size, its failed checks and whether it reconciles."""
     warehouse = Warehouse.scratch(spark)
     bootstrap.copy_raw_tables(warehouse, data_dir, ["raw_prices", "raw_rates"])
-    landing, seeds = bootstrap.unpack_landing(spark, data_dir), bootstrap.unpack_seeds(spark, data_dir)
-    try:
-        return run_day(warehouse, landing, seeds, run_time).summary
-    except RunFailed as failure:
-        if failure.report.checks is None:
-            raise
-        return failure.report.summary
+    with bootstrap.unpacked_landing(spark, data_dir) as landing, bootstrap.unpacked_seeds(spark, data_dir) as seeds:
+        try:
+            return run_day(warehouse, landing, seeds, run_time).summary
+        except RunFailed as failure:
+            if failure.report.checks is None:
+                raise
+            return failure.report.summary
+
+
+def calendar_extension(
+    spark: SparkSession, data_dir: str, calendar: Calendar = WIDE_CALENDAR, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """The stored days, with their rows in each fact, after a built warehouse is given a wider calendar and rebuilt."""
+    warehouse = Warehouse.scratch(spark)
+    bootstrap.attach_tables(warehouse, data_dir, RAW_TABLES)
+    with bootstrap.unpacked_seeds(spark, data_dir) as seeds:
+        build(warehouse, seeds, run_time)
+        set_calendar(warehouse, calendar)
+        build(warehouse, seeds, run_time)
+    return reconciliation.rows_per_day(warehouse)
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, calendar: Calendar = WIDE_CALENDAR, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """The size and totals of every dashboard report, after all are published from the stored marts."""
+    warehouse = _marts(spark, data_dir, run_time.date(), FACTS, calendar)
+    bootstrap.attach_tables(warehouse, data_dir, OPTIONAL_SEEDS)
+    return dashboards.refresh(warehouse, run_time)
+
+
+def store_check_failures(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
+    """Every row and value that fails a data check on a freshly built warehouse, read back from where it is kept."""
+    warehouse = _marts(spark, data_dir, run_time.date(), FACTS)
+    snapshot_customers(warehouse, warehouse.read("stg_transactions"), run_time)
+    failures.store_failures(warehouse, [*staging_checks(), *mart_checks(run_time.date())])
+    return failures.failure_index(warehouse)
+
+
+def usage_review(spark: SparkSession, data_dir: str, times: Sequence[datetime] = defaults.REVIEW_TIMES) -> DataFrame:
+    """The history of credits, cost and slowest statement per compute pool, after a cost review at each time."""
+    warehouse = Warehouse.scratch(spark)
+    return [review_usage(warehouse, partial(read_export, spark, data_dir), as_of) for as_of in times][-1]
 
 
 def row_count_census(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
@@ -104,10 +153,13 @@ def persist_docs(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_O
     return _marts(spark, data_dir, as_of, FACTS).data_dictionary((*DIMENSIONS, *FACTS))
 
 
-def _marts(spark: SparkSession, data_dir: str, as_of: date, facts: tuple[str, ...]) -> Warehouse:
+def _marts(
+    spark: SparkSession, data_dir: str, as_of: date, facts: tuple[str, ...], calendar: Calendar = DEFAULT_CALENDAR
+) -> Warehouse:
     """A scratch warehouse with the raw tables, staging, and the given facts with their dimensions."""
     warehouse = Warehouse.scratch(spark)
     bootstrap.attach_tables(warehouse, data_dir, (*RAW_TABLES, *SEEDS))
+    set_calendar(warehouse, calendar)
     publish_staging(warehouse)
     with staged_once(spark, warehouse.read) as read:
         build_marts(warehouse, read, as_of, facts)

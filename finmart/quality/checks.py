@@ -74,7 +74,7 @@ def run_checks(spark: SparkSession, read: Callable[[str], DataFrame], checks: Se
 
     A check on a table that does not exist has null failures and does not pass. The others still run.
     """
-    tables = _readable(read, {name for check in checks for name in (check.table, check.other_table) if name})
+    tables = readable_tables(read, checks)
     runnable = {
         number: check
         for number, check in enumerate(checks)
@@ -114,7 +114,9 @@ def require_passed(results: DataFrame) -> None:
         raise ChecksFailed(f"{failed} data checks did not pass")
 
 
-def _readable(read: Callable[[str], DataFrame], names: set[str]) -> dict[str, DataFrame]:
+def readable_tables(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> dict[str, DataFrame]:
+    """The tables that the checks name and that exist. The others are logged."""
+    names = {name for check in checks for name in (check.table, check.other_table) if name}
     tables = {}
     for name in sorted(names):
         try:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.functions.dates import month_start
+from finmart.models.facts import PRICE_SERIES, RATE_SERIES
 from finmart.operators.frames import literal_rows, stack
 from finmart.session import attempt_together
 from finmart.warehouse import DIMENSIONS, FACTS, LAYOUT, RAW_TABLES, STAGING_VIEWS, Warehouse
@@ -26,6 +27,8 @@ RULES = {
 }
 # The main measure of each fact and its staging view, with the date that it is for.
 MEASURES = {"transaction_amount": "transaction_date", "close_price": "price_date", "exchange_rate": "rate_date"}
+# The staging views that keep every version of a day, of which the fact takes one.
+VERSIONED = {"stg_market_prices": PRICE_SERIES, "stg_exchange_rates": RATE_SERIES}
 
 
 @dataclass(frozen=True)
@@ -110,14 +113,24 @@ def reconcile_months(warehouse: Warehouse) -> DataFrame:
     """Each fact against its staging view month by month, in rows and in the sum of its main measure.
 
     Overall counts miss a wrong amount, and a lost row that a leftover one makes up for. This finds both,
-    and says in which month to look.
+    and says in which month to look. Only the winning version of a bar or rate is compared; the others are
+    counted as ``superseded_rows``.
     """
 
+    def winning(source: str) -> DataFrame:
+        if not (series := VERSIONED.get(source)):
+            return warehouse.read(source).withColumn("superseded", F.lit(0))
+        return warehouse.read(source).groupBy(*series.keys, series.date).agg(
+            F.max(F.struct(*series.ranking))[series.value].alias(series.value), F.expr("count(*) - 1 AS superseded")
+        )
+
     def months(source: str, fact: str) -> DataFrame:
-        sides = stack(warehouse.read(name).withColumn("in_fact", F.lit(name == fact)) for name in (source, fact))
+        stored = warehouse.read(fact).selectExpr("*", "0 AS superseded", "true AS in_fact")
+        sides = stack([winning(source).selectExpr("*", "false AS in_fact"), stored])
         measure = next(column for column in MEASURES if column in sides.columns)
         return sides.groupBy(F.lit(fact).alias("table_name"), month_start(MEASURES[measure]).alias("month_start")).agg(
             F.expr("count_if(NOT in_fact) AS staged_rows"),
+            F.expr("sum(superseded) AS superseded_rows"),
             F.expr("count_if(in_fact) AS fact_rows"),
             F.expr(f"CAST(sum({measure}) FILTER (WHERE NOT in_fact) AS decimal(30,6)) AS staged_total"),
             F.expr(f"CAST(sum({measure}) FILTER (WHERE in_fact) AS decimal(30,6)) AS fact_total"),
@@ -127,6 +140,15 @@ def reconcile_months(warehouse: Warehouse) -> DataFrame:
     return compared.selectExpr("*", "staged_rows = fact_rows AND staged_total <=> fact_total AS passed")
 
 
+def rows_per_day(warehouse: Warehouse) -> DataFrame:
+    """The stored date dimension with the number of rows that each fact has under each day's key."""
+    days = warehouse.read("dim_dates")
+    for fact, column in zip(FACTS, ("transaction_count", "price_count", "rate_count")):
+        counts = warehouse.read(fact).groupBy("date_key").agg(F.count("*").alias(column))
+        days = days.join(counts, "date_key", "left").fillna({column: 0})
+    return days
+
+
 def _count(warehouse: Warehouse, name: str) -> int:
     if not warehouse.has(name):
         raise LookupError("it is not published")

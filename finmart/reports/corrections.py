@@ -3,12 +3,14 @@
 The facts hold only each transaction's latest version, so these reports read the raw table.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finmart.functions.dates import month_start
+from finmart.functions.dates import month_start, wall_clock
 from finmart.models.staging import TRANSACTIONS
-from finmart.schemas import SOURCE_LOADED_AT
+from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 
 # A month's books are closed at the start of this day of the next month.
 CLOSING_DAY = 5
@@ -38,11 +40,15 @@ def transaction_corrections(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-def revenue_restatements(raw_transactions: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
-    """Each month's transactions and revenue as they stood when its books were closed, and as they stand now."""
+def revenue_restatements(raw_transactions: DataFrame, as_of: datetime, closing_day: int = CLOSING_DAY) -> DataFrame:
+    """Each month's transactions and revenue as they stood when its books were closed, and as they stand ``as_of``.
+
+    A month whose books are still open then has no reported figures and no restatement.
+    """
+    loaded = raw_transactions.where(F.col(LOADED_AT) <= wall_clock(as_of))
     columns = ["trans_num", SOURCE_LOADED_AT, "transaction_date", "transaction_amount"]
     month = month_start("transaction_date")
-    versions = TRANSACTIONS.stage(raw_transactions, columns, each_load=True).withColumns(
+    versions = TRANSACTIONS.stage(loaded, columns, each_load=True).withColumns(
         {
             "replaced_at": F.lead(SOURCE_LOADED_AT).over(Window.partitionBy("trans_num").orderBy(SOURCE_LOADED_AT)),
             "month_start": month,
@@ -51,14 +57,16 @@ def revenue_restatements(raw_transactions: DataFrame, closing_day: int = CLOSING
     )
     current = "replaced_at IS NULL"
     reported = f"{SOURCE_LOADED_AT} < closed_at AND ({current} OR replaced_at >= closed_at)"
+    amount = "coalesce(sum(transaction_amount) FILTER (WHERE {}), 0)"
     return (
         versions.where(f"month_start IS NOT NULL AND ({current} OR {reported})")
-        .groupBy("month_start", "closed_at")
+        .withColumn("is_closed", F.col("closed_at") <= wall_clock(as_of))
+        .groupBy("month_start", "closed_at", "is_closed")
         .agg(
-            F.expr(f"count_if({reported}) AS reported_count"),
+            F.expr(f"if(is_closed, count_if({reported}), NULL) AS reported_count"),
             F.expr(f"count_if({current}) AS current_count"),
-            F.expr(f"coalesce(sum(transaction_amount) FILTER (WHERE {reported}), 0) AS reported_amount"),
-            F.expr(f"coalesce(sum(transaction_amount) FILTER (WHERE {current}), 0) AS current_amount"),
+            F.expr(f"if(is_closed, {amount.format(reported)}, NULL) AS reported_amount"),
+            F.expr(f"{amount.format(current)} AS current_amount"),
         )
         .selectExpr("*", "CAST(current_amount - reported_amount AS decimal(20,2)) AS restated_by")
     )

@@ -1,11 +1,15 @@
 """The reports, audits and learned models that can be computed from a stored warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from finmart.analytics import anomalies, households, merchant_risk, segments, sketches
 from finmart.models import customers
+from finmart.models.calendar import Calendar
+from finmart.operators.frames import stack
 from finmart.reports import (
     corrections,
     cross_domain,
@@ -16,11 +20,14 @@ from finmart.reports import (
     performance,
     spending,
 )
+from finmart.session import run_together
 from finmart.sources import audits, backfill
 from finmart.storage.scratch import Scratch
 from finmart.warehouse import Warehouse
 
 _SALES, _PRICES, _RATES = "fact_transactions", "fact_daily_prices", "fact_exchange_rates"
+# Inputs that are no tables: the calendar of the stored date dimension, and the time of the report.
+_CALENDAR, _AS_OF = "calendar", "as_of"
 
 
 def _with_scratch(job: Callable[[DataFrame, Scratch], DataFrame]) -> Callable[[DataFrame], DataFrame]:
@@ -28,10 +35,10 @@ def _with_scratch(job: Callable[[DataFrame, Scratch], DataFrame]) -> Callable[[D
     return lambda rows: job(rows, Scratch(rows.sparkSession, job.__name__))
 
 
-# Each report's function, and the tables that it takes.
+# Each report's function, and the inputs that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     # Spending and customers
-    "transaction_volume": (spending.transaction_volume, (_SALES,)),
+    "transaction_volume": (spending.transaction_volume, (_SALES, _CALENDAR)),
     "top_categories": (spending.top_categories, (_SALES, "dim_merchants")),
     "geo_activity": (spending.geo_activity, (_SALES, "dim_customers")),
     "customer_segments": (spending.customer_segments, (_SALES, "dim_customers")),
@@ -45,7 +52,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "customer_clusters": (_with_scratch(segments.segment_cards), ("stg_transactions",)),
     "household_linking": (_with_scratch(households.link_households), ("dim_customers",)),
     # Fraud
-    "fraud_rate_trend": (spending.fraud_rate_trend, (_SALES,)),
+    "fraud_rate_trend": (spending.fraud_rate_trend, (_SALES, _CALENDAR)),
     "fraud_by_historic_state": (spending.fraud_by_historic_state, (_SALES, "snap_customers", "dim_customers")),
     "fraud_by_distance": (spending.fraud_by_distance, ("stg_transactions",)),
     "card_velocity": (spending.card_velocity, (_SALES,)),
@@ -59,28 +66,62 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "ewma_volatility": (markets.ewma_volatility, (_PRICES,)),
     "sector_comparison": (markets.sector_comparison, (_PRICES, "dim_securities")),
     "volume_analysis": (markets.volume_analysis, (_PRICES,)),
-    "calendar_alignment": (markets.calendar_alignment, (_PRICES, "market_holidays")),
+    "calendar_alignment": (markets.calendar_alignment, (_PRICES, "market_holidays", _CALENDAR)),
     "ticker_beta": (markets.ticker_beta, (_PRICES,)),
     "market_index": (performance.market_index, (_PRICES,)),
     "price_drawdown": (performance.price_drawdown, (_PRICES,)),
     "stock_splits": (performance.stock_splits, (_PRICES,)),
     # Currencies, and several facts side by side
     "prices_in_eur": (currency.prices_in_eur, (_PRICES, _RATES)),
+    "portfolio_value_eur": (performance.portfolio_value_eur, (_PRICES, _RATES)),
     "currency_convert": (currency.transactions_in_eur, (_SALES, _RATES)),
     "monthly_revenue_eur": (currency.monthly_revenue_eur, (_SALES, _RATES)),
-    "currency_exposure": (currency.currency_exposure, (_SALES, "dim_currencies", _RATES)),
+    "currency_exposure": (currency.currency_exposure, (_SALES, "dim_currencies", _RATES, _CALENDAR)),
     "drill_across": (cross_domain.drill_across, ("dim_dates", _SALES, _PRICES, _RATES)),
-    "volume_vs_market": (cross_domain.volume_vs_market, (_SALES, _PRICES)),
-    "volatility_vs_fraud": (cross_domain.volatility_vs_fraud, (_SALES, _PRICES)),
+    "volume_vs_market": (cross_domain.volume_vs_market, (_SALES, _PRICES, _CALENDAR)),
+    "volatility_vs_fraud": (cross_domain.volatility_vs_fraud, (_SALES, _PRICES, _CALENDAR)),
     # The feeds
     "late_arrival_audit": (audits.audit_arrivals, ("raw_transactions",)),
     "transaction_corrections": (corrections.transaction_corrections, ("raw_transactions",)),
-    "revenue_restatements": (corrections.revenue_restatements, ("raw_transactions",)),
+    "revenue_restatements": (corrections.revenue_restatements, ("raw_transactions", _AS_OF)),
     "feed_gaps": (backfill.feed_gaps, ("stg_market_prices", "stg_exchange_rates")),
 }
 
+# The reports that each dashboard shows.
+DASHBOARDS = {
+    "transactions": ("transaction_volume", "fraud_rate_trend", "top_categories", "geo_activity", "customer_segments"),
+    "markets": ("price_trend", "return_volatility", "sector_comparison", "volume_analysis", "calendar_alignment"),
+    "cross_domain": ("volume_vs_market", "currency_exposure", "monthly_revenue_eur", "volatility_vs_fraud"),
+}
+
+
+def report(warehouse: Warehouse, name: str, as_of: datetime) -> DataFrame:
+    """One of ``REPORTS``, over the warehouse's published tables and with its calendar."""
+
+    def given(source: str) -> DataFrame | Calendar | datetime:
+        if source == _CALENDAR:
+            return Calendar.of(warehouse.read("dim_dates"))
+        return as_of if source == _AS_OF else warehouse.read(source)
+
+    function, inputs = REPORTS[name]
+    return function(*map(given, inputs))
+
+
+def refresh(warehouse: Warehouse, as_of: datetime, dashboards: Sequence[str] = tuple(DASHBOARDS)) -> DataFrame:
+    """Replace each report table of the dashboards, at ``dashboards/<dashboard>/<report>`` in the warehouse.
+
+    Returns one row per report, read back from its table: its rows, and its transactions and amount if it has any.
+    """
+
+    def publish(dashboard: str, name: str) -> DataFrame:
+        table = warehouse.output(f"dashboards/{dashboard}", name)
+        table.overwrite(report(warehouse, name, as_of))
+        totals = (
+            f"CAST({f'sum({column})' if column in table.columns else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in (("transaction_count", "bigint"), ("total_amount", "decimal(30,2)"))
+        )
+        labels = f"'{dashboard}' AS dashboard", f"'{name}' AS report_name"
+        return table.read().selectExpr(*labels, "count(*) AS row_count", *totals)
 
-def report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One of ``REPORTS``, over the warehouse's published tables."""
-    function, tables = REPORTS[name]
-    return function(*map(warehouse.read, tables))
+    jobs = {name: partial(publish, dashboard, name) for dashboard in dashboards for name in DASHBOARDS[dashboard]}
+    return stack(run_together(warehouse.spark, jobs).values())

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.numbers import exact_divide
-from finmart.models.dimensions import exchange_of
+from finmart.models.dimensions import TRADING_CURRENCIES, exchange_of, trading_currency_of
 from finmart.models.facts import PRICE_SERIES
+from finmart.reports.currency import with_euro_rate
 
 INDEX_BASE = 100
+STAKE_EUR = 1000
 # Dividends and revised closes move the adjustment by a few percent; a three-for-two split moves it by half.
 MIN_SPLIT_RATIO = 1.4
 
@@ -77,3 +79,48 @@ def stock_splits(prices: DataFrame, min_ratio: float = MIN_SPLIT_RATIO) -> DataF
 
 def _valued(prices: DataFrame) -> DataFrame:
     return prices.where("adjusted_close_price > 0")
+
+
+def portfolio_value_eur(prices: DataFrame, rates: DataFrame, stake: float = STAKE_EUR) -> DataFrame:
+    """The daily value, per trading currency, of buying every ticker for ``stake`` euros and never selling.
+
+    A ticker is bought at its first bar with a euro rate, and keeps its last value when its bars end. Beside the
+    value at each day's rate stands the value at the rates of the purchases; the difference is the currency effect.
+
+    Tickers are not filled onto every day. Each bar gives the change in its position's worth, and the changes are
+    summed over time as decimals, so that old ones cancel exactly.
+    """
+
+    def rated(rows: DataFrame) -> DataFrame:
+        return with_euro_rate(rows, rates, "trading_currency", "price_date", TRADING_CURRENCIES)
+
+    bars = prices.where("adjusted_close_price > 0").select(
+        "ticker_symbol",
+        "price_date",
+        trading_currency_of("ticker_symbol").alias("trading_currency"),
+        F.expr("double(adjusted_close_price) AS close"),
+    )
+    by_date = PRICE_SERIES.by_date()
+    euros = stake * F.col("close") / F.first("close").over(by_date)
+    worths = {"constant": euros, "local": euros * F.first("exchange_rate").over(by_date)}
+    held = rated(bars).where("exchange_rate IS NOT NULL")
+    held = held.withColumns({name: worth.cast("decimal(36,12)") for name, worth in worths.items()})
+    changes = held.select(
+        "price_date",
+        "trading_currency",
+        (F.row_number().over(by_date) == 1).cast("int").alias("positions"),
+        *((F.col(name) - F.lag(name, default=0).over(by_date)).alias(name) for name in worths),
+    )
+    measures = ("positions", *worths)
+    daily = changes.groupBy("price_date", "trading_currency").agg(*(F.sum(name).alias(name) for name in measures))
+    currencies = F.explode(F.lit(sorted(set(TRADING_CURRENCIES))))
+    days = daily.select("price_date").distinct().withColumn("trading_currency", currencies)
+    so_far = Window.partitionBy("trading_currency").orderBy("price_date")
+    totals = days.join(daily, days.columns, "left").withColumns({name: F.sum(name).over(so_far) for name in measures})
+    return rated(totals.where("positions > 0")).selectExpr(
+        "price_date AS value_date",
+        "trading_currency",
+        "positions AS position_count",
+        "double(local) / exchange_rate AS value_eur",
+        "double(constant) AS constant_rate_value_eur",
+    )

@@ -100,9 +100,9 @@ def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.transaction_corrections(read_export(spark, data_dir, "raw_transactions"))
 
 
-def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_restatements(spark: SparkSession, data_dir: str, as_of: datetime = defaults.RUN_TIME) -> DataFrame:
     """How far late and corrected transactions have moved each month's revenue since its books were closed."""
-    return corrections.revenue_restatements(read_export(spark, data_dir, "raw_transactions"))
+    return corrections.revenue_restatements(read_export(spark, data_dir, "raw_transactions"), as_of)
 
 
 def mask_card(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -173,6 +173,12 @@ def prices_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.prices_in_eur(star.prices, star.rates)
 
 
+def portfolio_value_eur(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value in euros of holding every priced security, with and without the effect of exchange rates."""
+    star = Star(spark, data_dir)
+    return performance.portfolio_value_eur(star.prices, star.rates)
+
+
 def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction in euros at the latest rate on or before its date."""
     star = Star(spark, data_dir)

@@ -16,7 +16,7 @@ BUDGET = Decimal("400.00")
 GOOD_TIMEOUT = 60
 TOLERABLE_TIMEOUT = 300
 
-_DOLLARS = "decimal(30,6)"
+DOLLARS = "decimal(30,6)"
 
 
 def budget_status(metering: DataFrame, price: Decimal = CREDIT_PRICE, budget: Decimal = BUDGET) -> DataFrame:
@@ -25,7 +25,7 @@ def budget_status(metering: DataFrame, price: Decimal = CREDIT_PRICE, budget: De
     return metering.agg(
         F.sum("credits_used").alias("total_credits_used"),
         cost.alias("estimated_cost_usd"),
-        (F.lit(budget) - cost).cast(_DOLLARS).alias("estimated_remaining_usd"),
+        (F.lit(budget) - cost).cast(DOLLARS).alias("estimated_remaining_usd"),
     )
 
 
@@ -98,4 +98,4 @@ def statement_health(history: DataFrame) -> DataFrame:
 
 
 def _cost(price: Decimal) -> Column:
-    return (F.sum("credits_used") * F.lit(price)).cast(_DOLLARS)
+    return (F.sum("credits_used") * F.lit(price)).cast(DOLLARS)

@@ -1,6 +1,7 @@
 """The command line, on warehouses made from tiny deliveries."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import count
 from uuid import uuid4
 
@@ -8,13 +9,13 @@ import pytest
 
 from finmart import cli, defaults
 from finmart.definitions import defined_names, definition
-from finmart.plans.bootstrap import unpack_seeds
+from finmart.plans.bootstrap import unpacked_seeds
 from finmart.reports import dashboards
 from finmart.sources.exports import read_export
 from finmart.sources.seeds import OPTIONAL_SEEDS, SEEDS
 from finmart.warehouse import LAYOUT
 from tests.deliveries import DAY_1, DAY_2, FIRST_LINES, SECOND_LINES, land
-from tests.support import assert_same_rows, bag, open_export
+from tests.support import assert_same_rows, bag, input_table, open_export
 
 
 class Commands:
@@ -51,9 +52,9 @@ def first_day(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def imported(spark, rough_export, tmp_path_factory):
     commands = Commands(spark, tmp_path_factory.mktemp("imported"))
-    seeds = unpack_seeds(spark, rough_export, (*SEEDS, *OPTIONAL_SEEDS))
     assert commands.exit_code("import", "--export", rough_export) == 0
-    assert commands.exit_code("build", "--seeds", seeds, "--run-time", defaults.RUN_TIME) == 1
+    with unpacked_seeds(spark, rough_export, (*SEEDS, *OPTIONAL_SEEDS)) as seeds:
+        assert commands.exit_code("build", "--seeds", seeds, "--run-time", defaults.RUN_TIME) == 1
     return commands
 
 
@@ -119,7 +120,7 @@ def test_two_appended_days_can_be_run_step_by_step(spark, tmp_path):
 
 @pytest.mark.parametrize("name", dashboards.REPORTS)
 def test_a_report_on_stored_tables_matches_its_definition(imported, rough_export, name):
-    found = imported.result("report", name)
+    found = imported.result("report", name, "--run-time", defaults.RUN_TIME)
     # The definitions' customer history has four runs behind it, and the stored one has one.
     if name in defined_names() and "snap_customers" not in dashboards.REPORTS[name][1]:
         expected = open_export(rough_export).sql(definition(name))
@@ -143,3 +144,76 @@ def test_a_trained_model_scores_a_stream_as_it_scored_the_held_out_rows(spark, i
 def test_the_forecast_starts_on_the_day_of_the_run(imported):
     days = imported.result("forecast", "--run-time", "2025-11-01T06:00").select("forecast_date").distinct()
     assert bag(days) == bag([(date(2025, 11, day),) for day in range(1, 29)])
+
+
+def test_a_calendar_is_set_once_and_every_stored_report_follows_it(spark, rough_export, tmp_path):
+    commands = Commands(spark, tmp_path)
+    landing = commands.landing(["t9,2027-01-05 10:00:00,9901,Shop,food,10,F,Oldtown,0"], {"2027-01-05": 100})
+    with unpacked_seeds(spark, rough_export, (*SEEDS, *OPTIONAL_SEEDS)) as seeds:
+        daily = ("daily", *landing, "--seeds", seeds, "--run-time", "2027-01-06")
+        assert commands.exit_code(*daily, "--calendar-end", "2030-01-01") == 0
+        assert commands.exit_code(*daily) == 0
+    dated = [name for name, (_, inputs) in dashboards.REPORTS.items() if "calendar" in inputs]
+    assert [name for name in dated if "2027" in str(commands.result("report", name).collect())] == dated
+    assert len(dated) == 6
+
+
+def test_failing_rows_are_listed_until_their_check_passes(first_day):
+    check = ("check", "--suite", "marts", "--store-failures", "--run-time")
+    assert first_day.exit_code(*check, "2025-02-01") == 1
+    failing = first_day.result("failures", "--of", "fact_transactions.transaction_date.check_no_future")
+    assert bag(failing.select("trans_num", "transaction_amount", "row_count")) == bag([("t2", 20, 1)])
+    assert first_day.exit_code(*check, DAY_1) == 0
+    assert first_day.result("failures").isEmpty()
+
+
+def test_a_repeated_usage_review_replaces_only_its_own_rows(spark, tmp_path):
+    first, second = datetime(2025, 1, 10), datetime(2025, 2, 10)
+    statements = [("b", 5, first), ("a", 5, datetime(2025, 1, 3)), ("0", None, first), ("old", 9, datetime(2025, 1, 2))]
+    tables = {
+        "pool_metering": [("etl", first, Decimal(2)), ("etl", first, Decimal(2)), ("etl", second, Decimal(1))],
+        "query_history": [dict(zip(("query_id", "total_elapsed_time", "start_time"), row)) for row in statements],
+        "compute_pools": [],
+    }
+    for name, rows in tables.items():
+        input_table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    commands = Commands(spark, tmp_path)
+    for as_of, price in ((first, 1), (second, 1), (first, 3)):
+        settings = ("--run-time", as_of, "--price", price, "--budget", 10)
+        history = commands.result("usage-review", "--export", tmp_path, *settings)
+    assert bag(history) == bag(
+        [
+            (first, "etl", 4, 12, -2, 0, None),
+            (first, None, 0, 0, -2, 3, "a"),
+            (second, "etl", 5, 5, 5, 0, None),
+            (second, None, 0, 0, 5, 0, None),
+        ]
+    )
+
+
+def test_plain_response_files_are_loaded_and_entered_in_the_ledger(spark, tmp_path):
+    bar, day = '{"Date": "2025-03-03",\n "Close": %d}', date(2025, 3, 3)
+    listed = ("early,1,T,2025-03-04T01:00", "late +1,2,T,2025-03-04T02:00", "empty,3,T,2025-03-04T03:00")
+    contents = {
+        "prices/manifest.csv": "\n".join(
+            ["file_name,payload_id,ticker,fetched_at", *(line.replace(",", ".json,", 1) for line in listed)]
+        ),
+        "prices/early.json": f"[{bar % 1}]",
+        "prices/late +1.json": f"[\n{bar % 2}\n]\n",
+        "prices/empty.json": "",
+        "rates/manifest.csv": "file_name,payload_id,fetched_at\ntwo.json,1,2025-03-04T01:00",
+        "rates/two.json": "{} {}",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    commands = Commands(spark, tmp_path)
+    load = ("ingest-responses", "--price-files", tmp_path / "prices", "--rate-files", tmp_path / "rates")
+    expected = [
+        ("market_prices", 1, True, 1, day, day, 0),
+        ("market_prices", 2, True, 1, day, day, 1),
+        ("market_prices", 3, False, 0, None, None, 0),
+        ("exchange_rates", 1, False, 0, None, None, 0),
+    ]
+    assert bag(commands.result(*load)) == bag(commands.result(*load)) == bag(expected)
+    assert bag(commands.result("sql", "SELECT ticker, close FROM raw_prices")) == bag([("T", 2)])

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with its definition, and its plan is inspected."""
+"""Every query whose result SQL can state is compared with its definition, and its plans are inspected."""
 
 from pathlib import Path
 
@@ -21,8 +21,16 @@ SAME_AS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture
+def explained_writes(spark, monkeypatch):
+    """Print the plan of everything that is written, since a stored result's own plan only reads it back."""
+    kind = type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: rows.explain() or writer(rows)))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if SAME_AS.get(name, name) in defined_names()])
-def test_query_matches_its_definition(spark, rough_export, capsys, name):
+def test_query_matches_its_definition(spark, rough_export, explained_writes, capsys, name):
     result = QUERIES[name](spark, rough_export)
     assert_same_rows(result, open_export(rough_export).sql(definition(SAME_AS.get(name, name))))
     result.explain()

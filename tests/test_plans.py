@@ -4,12 +4,18 @@ from datetime import date
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from finmart.definitions import definition
+from finmart.models.calendar import Calendar
 from finmart.models.staging import MODELS
 from finmart.models.star import Star
-from finmart.plans import build, ingest, queries
+from finmart.plans import build, calendar, ingest, queries
 from finmart.plans.daily import RunFailed, run_day
+from finmart.quality.checks import run_checks
+from finmart.quality.reconciliation import reconcile_months
+from finmart.quality.suites import RELATIONSHIPS
+from finmart.reports.dashboards import DASHBOARDS
 from finmart.sources.seeds import STARTER_SEEDS
 from finmart.storage.table import PERIOD, Table
 from finmart.warehouse import Warehouse
@@ -90,11 +96,11 @@ def test_a_second_day_stopped_in_a_write_ends_as_if_it_had_not_been(spark, wareh
     landing = land(tmp_path / "day2", SECOND_LINES, {"2025-02-28": 88})
     fact = warehouse.table("fact_transactions")
 
-    def write_only_march(rows, whole, emptied=()):
-        Table._write(fact, rows.where(f"{PERIOD} = 202503"), whole)
+    def write_only_march(draft, entries):
+        Table._move_in(fact, draft, [f"{PERIOD}=202503"])
         raise KeyboardInterrupt
 
-    fact._write = write_only_march
+    fact._move_in = write_only_march
     with pytest.raises(KeyboardInterrupt):
         run_day(warehouse, landing, STARTER_SEEDS, DAY_2)
 
@@ -120,11 +126,10 @@ def test_a_build_first_completes_a_load_that_was_stopped(spark, warehouse, tmp_p
     ingest.load_feeds(warehouse, first_landing, DAY_1)
     raw = warehouse.table("raw_transactions")
 
-    def only_clear(rows, whole, emptied=()):
-        Table._write(raw, rows.where("false"), whole)
+    def only_clear(draft, entries):
         raise KeyboardInterrupt
 
-    raw._write = only_clear
+    raw._move_in = only_clear
     with pytest.raises(KeyboardInterrupt):
         ingest.load_transactions(raw, land(tmp_path / "day2", SECOND_LINES, {}).transactions, DAY_2)
     restarted = reopened(spark, warehouse.root)
@@ -141,7 +146,10 @@ def test_catching_up_equals_a_full_build_and_a_repeat_writes_nothing(spark, ware
 
     source = MODELS[build.FACT_RECIPES[name].staging].source
     [(halfway,)] = open_export(rough_export).sql(f"SELECT median(DISTINCT _loaded_at) FROM {source}").fetchall()
-    assert catch_up(halfway) and catch_up()
+    assert catch_up(halfway)
+    keyed = [check for check in RELATIONSHIPS if check.table == name and check.column != "date_key"]
+    assert bag(run_checks(spark, warehouse.read, keyed).select("failures")) == {(0,): len(keyed)}
+    assert catch_up()
     written = set(warehouse.table(name).read().inputFiles())
     assert catch_up() == 0
     assert set(warehouse.table(name).read().inputFiles()) == written
@@ -158,3 +166,74 @@ def test_every_mart_column_is_described_in_the_catalog(spark, rough_export):
     assert len({(row.table_name, row.column_name) for row in dictionary}) == len(dictionary) == 85
     assert len({(row.table_name, row.table_comment) for row in dictionary}) == 8
     assert all(row.table_comment and row.column_comment for row in dictionary)
+
+
+def test_any_number_of_currencies_loads(spark, warehouse, tmp_path):
+    lines = ["currency_code,currency_name,region", *(f"C{n},Coin {n},Nowhere" for n in range(20_000))]
+    (tmp_path / "currency_codes.csv").write_text("\n".join(lines))
+    build.load_seeds(warehouse, str(tmp_path), ["currency_codes"])
+    build.rebuild_dimensions(warehouse, warehouse.read, DAY_1.date(), ["dim_currencies"])
+    assert warehouse.read("dim_currencies").count() == 20_001
+
+
+def test_reconciling_months_passes_superseded_bars_and_flags_a_wrong_close(warehouse, first_landing):
+    ingest.load_feeds(warehouse, first_landing, DAY_1)
+    raw, fact = warehouse.table("raw_prices"), warehouse.table("fact_daily_prices")
+    raw.append(raw.read().withColumn("close", F.lit(1.0)))
+    build.build(warehouse, STARTER_SEEDS, DAY_1)
+    assert bag(reconcile_months(warehouse).select("superseded_rows", "passed")) == {(0, True): 3, (1, True): 2}
+
+    fact.overwrite(fact.read().replace(110, 111, "close_price"))
+    flagged = reconcile_months(warehouse).where("NOT passed").select("table_name", "month_start")
+    assert bag(flagged) == bag([("fact_daily_prices", date(2025, 3, 1))])
+
+
+def test_a_stopped_change_of_calendar_is_completed_by_the_next_run(spark, warehouse, first_landing):
+    run_day(warehouse, first_landing, STARTER_SEEDS, DAY_1)
+    march = Calendar(date(2025, 3, 1), date(2025, 4, 1))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    warehouse.table("fact_transactions").overwrite = stop
+    with pytest.raises(KeyboardInterrupt):
+        calendar.set_calendar(warehouse, march)
+    restarted = reopened(spark, warehouse.root)
+    assert calendar.stored_calendar(restarted) == march == Calendar.of(restarted.read("dim_dates"))
+    known = restarted.read("fact_transactions").selectExpr("trans_num", "date_key <> '-1'")
+    assert bag(known) == bag([("t1", False), ("t2", True)])
+
+
+def widened(name):
+    return definition(name).replace("2019-01-01", "2018-01-01").replace("2026-12-31", "2031-01-01")
+
+
+def test_a_widened_calendar_keys_every_row_that_it_covers(spark, rough_export):
+    counts = (
+        f"(SELECT count(*) FROM ({definition(fact)}) WHERE {kind}_date = days.date_day) AS {kind}_count"
+        for fact, kind in zip(build.FACT_RECIPES, ("transaction", "price", "rate"))
+    )
+    expected = open_export(rough_export).sql(f"SELECT *, {', '.join(counts)} FROM ({widened('dim_dates')}) days")
+    assert_same_rows(queries.calendar_extension(spark, rough_export), expected)
+
+
+def test_published_dashboards_have_the_rows_of_their_definitions_in_the_stored_calendar(spark, rough_export):
+    expected = []
+    for dashboard, names in DASHBOARDS.items():
+        for name in names:
+            report = open_export(rough_export).sql(widened(name))
+            sums = (f"sum({c})" if c in report.columns else "NULL" for c in ("transaction_count", "total_amount"))
+            expected.append((dashboard, name, *report.aggregate(f"count(*), {', '.join(sums)}").fetchall()[0]))
+    assert bag(queries.dashboard_refresh(spark, rough_export)) == bag(expected)
+
+
+def test_each_check_stores_as_many_failures_as_it_counts(spark, rough_export):
+    stored = queries.store_check_failures(spark, rough_export)
+    counted = [
+        row[:4]
+        for suite in ("check_suite_staging", "check_suite_marts")
+        for row in open_export(rough_export).sql(definition(suite)).filter("failures > 0").fetchall()
+    ]
+    assert bag(stored.groupBy("table_name", "column_name", "check_name").count()) == bag(counted)
+    assert stored.where("bad_value IS NOT NULL AND coalesce(entity, string(row_date)) IS NOT NULL").isEmpty()
+    assert stored.where("table_name = 'raw_rates' AND bad_value IS NULL AND entity NOT LIKE '%/%'").isEmpty()

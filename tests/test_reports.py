@@ -96,8 +96,15 @@ def test_a_correction_after_the_close_restates_both_months(spark):
         {"_loaded_at": datetime(2025, 3, 9)},
         {"_loaded_at": close, "trans_date_trans_time": april, "amt": 12.0},
     )
-    months = corrections.revenue_restatements(raw).select("month_start", "reported_amount", "restated_by")
-    assert bag(months) == bag([(date(2025, 3, 1), 10, -10), (april.date(), 12, 0)])
+
+    def months(as_of):
+        found = corrections.revenue_restatements(raw, as_of)
+        return bag(found.select("month_start", "is_closed", "reported_amount", "restated_by"))
+
+    march = date(2025, 3, 1)
+    assert months(datetime(2025, 5, 5)) == bag([(march, True, 10, -10), (april.date(), True, 12, 0)])
+    assert months(close) == bag([(march, True, 10, -10), (april.date(), False, None, None)])
+    assert months(april) == bag([(march, False, None, None)])
     changes = corrections.transaction_corrections(raw).select("corrected_at", "changed_columns", "amount_change")
     assert bag(changes) == bag([(close, "transaction_at,transaction_amount", 2)])
 
