@@ -126,15 +126,16 @@ def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Only bring facts and their dimensions up to date, without checks."""
     warehouse = _dated_warehouse(spark, options)
     facts = options.fact or FACTS
-    with build.staged_once(spark, warehouse.read, facts) as read:
+    with build.staged_in(warehouse, facts) as read:
         build.build_marts(warehouse, read, options.run_time.date(), facts, full_refresh=options.full_refresh)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild the dimensions and merge newly loaded rows into the facts, without a staged copy of the history."""
+    """Rebuild the dimensions and merge newly loaded rows into the facts, one fact after the other."""
     warehouse = _dated_warehouse(spark, options)
     for name in options.fact or FACTS:
-        build.catch_up_fact(warehouse, warehouse.read, name, options.run_time.date())
+        with build.staged_in(warehouse, [name]) as read:
+            build.catch_up_fact(warehouse, read, name, options.run_time.date())
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame with the given columns and types that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

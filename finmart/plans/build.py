@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -16,6 +16,7 @@ from finmart.models.staging import MODELS
 from finmart.operators.frames import cached, frozen
 from finmart.operators.series import DailySeries
 from finmart.plans.calendar import stored_calendar
+from finmart.plans.kept_staging import current_staging, keeps_staging
 from finmart.quality.checks import report_failures, run_checks
 from finmart.quality.suites import FOREIGN_KEYS, PRIMARY_KEYS, mart_checks, staging_checks
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
@@ -66,7 +67,7 @@ def build(warehouse: Warehouse, seed_folder: str, run_time: datetime, *, full_re
     warehouse.recover()
     load_seeds(warehouse, seed_folder)
     publish_staging(warehouse)
-    with staged_once(warehouse.spark, warehouse.read) as read:
+    with staged_in(warehouse) as read:
         snapshot_customers(warehouse, read("stg_transactions"), run_time)
         build_marts(warehouse, read, run_time.date(), full_refresh=full_refresh)
         results = frozen(run_checks(warehouse.spark, read, [*staging_checks(), *mart_checks(run_time.date())]))
@@ -93,14 +94,25 @@ def publish_staging(warehouse: Warehouse) -> None:
 @contextmanager
 def staged_once(spark: SparkSession, read: Reader, names: Sequence[str] = FACTS) -> Iterator[Reader]:
     """Like ``read``, but if one of the named facts needs the transactions, they are staged once for all models."""
-    if all(FACT_RECIPES[name].staging != "stg_transactions" for name in names):
+    if "fact_transactions" not in names:
         yield read
         return
-    with temporary(spark, "staged") as scratch:
-        staged = scratch.store(read("stg_transactions"))
-        # Spark recognizes this plan inside both the customer history and the customer dimension.
-        with cached(latest_profiles(staged)):
-            yield lambda name: staged if name == "stg_transactions" else read(name)
+    with temporary(spark, "staged") as scratch, _reading(read, scratch.store(read("stg_transactions"))) as shared:
+        yield shared
+
+
+def staged_in(warehouse: Warehouse, names: Sequence[str] = FACTS) -> AbstractContextManager[Reader]:
+    """``staged_once`` for a warehouse. If it keeps its staged transactions, only the new ones are staged."""
+    if "fact_transactions" in names and keeps_staging(warehouse):
+        return _reading(warehouse.read, current_staging(warehouse))
+    return staged_once(warehouse.spark, warehouse.read, names)
+
+
+@contextmanager
+def _reading(read: Reader, staged: DataFrame) -> Iterator[Reader]:
+    # Spark recognizes this plan inside both the customer history and the customer dimension.
+    with cached(latest_profiles(staged)):
+        yield lambda name: staged if name == "stg_transactions" else read(name)
 
 
 def snapshot_customers(warehouse: Warehouse, staged_transactions: DataFrame, run_time: datetime) -> int:
@@ -155,7 +167,7 @@ def catch_up_fact(
     """Rebuild all dimensions of one fact, then merge the newly loaded raw rows into it; return the rows written.
 
     Later loads always outrank earlier ones, so the high-water mark is applied to the scan instead of after all
-    versions have been ranked, and no staged copy of the history is written. ``recipe`` replaces the usual one.
+    versions have been ranked. ``recipe`` replaces the fact's usual one.
     """
     recipe = recipe or FACT_RECIPES[name]
     model = MODELS[recipe.staging]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import wall_clock
 from finmart.operators.frames import cached, no_rows
 from finmart.operators.ranking import latest_per_key
+from finmart.plans.kept_staging import keep_staging
 from finmart.schemas import INPUT_TABLES, LOADED_AT
 from finmart.session import attempt_together
 from finmart.sources import payloads
@@ -134,8 +135,11 @@ def load_feeds(
     """Load the feeds side by side with one run time, and report on each.
 
     A failing feed does not hold up the others; ``LoadFailed`` is raised once they have finished. Rejected
-    payloads are no failure: they are listed in the warehouse's ``rejected_*`` tables.
+    payloads are no failure: they are listed in the warehouse's ``rejected_*`` tables. Once transactions have
+    been appended, builds stage only the new ones.
     """
+    if landing.only_new_files and "transactions" in feeds:
+        keep_staging(warehouse)
     table = warehouse.table
     loaders = {
         "transactions": lambda: load_transactions(

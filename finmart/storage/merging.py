@@ -188,6 +188,7 @@ def _footprint(
     """The size of a delta, the periods that its rows go to, and those that hold their keys now.
 
     Only key columns are searched, and only in the periods ``among`` or, if a key fixes its period, the delta's.
+    A delta too large to broadcast is taken to replace rows wherever it goes, which saves shuffling those keys.
     """
     if not table.partitioning:
         return delta.count(), None, None
@@ -196,6 +197,9 @@ def _footprint(
     size = sum(arriving.values())
     if not size:
         return 0, [], []
-    searched = table.read(arriving if table.partitioning.column in keys else among)
-    holding = join_null_safe(searched, keys_of(delta, keys, size), keys, "left_semi").select(period).distinct()
-    return size, sorted(arriving), sorted(row[PERIOD] for row in holding.collect())
+    candidates = {*(arriving if table.partitioning.column in keys else table.periods() if among is None else among)}
+    replaced = candidates & arriving.keys() if size > DEFAULT_LIMITS.broadcast_rows else set()
+    if searched := candidates - replaced:
+        holding = join_null_safe(table.read(searched), keys_of(delta, keys, size), keys, "left_semi")
+        replaced.update(row[PERIOD] for row in holding.select(period).distinct().collect())
+    return size, sorted(arriving), sorted(replaced)

@@ -88,7 +88,12 @@ class Table:
 
     def periods(self) -> list[int]:
         """The periods that have a folder."""
-        return [int(name.partition("=")[2]) for name in self._entries(self.path) if name.startswith(f"{PERIOD}=")]
+        return [int(name.partition("=")[2]) for name in self.entries() if name.startswith(f"{PERIOD}=")]
+
+    def entries(self, folder: str | None = None) -> list[str]:
+        """The names of the data files and period folders in the table's folder, or in another."""
+        names = (path.rpartition("/")[2] for path in files.children(self.spark, folder or self.path))
+        return [name for name in names if name.startswith(("part-", f"{PERIOD}="))]
 
     def exists(self) -> bool:
         """Whether the table is there and whole, rather than the remains of a write that was stopped."""
@@ -197,21 +202,16 @@ class Table:
             folders = [self.path] if whole else map(self._folder, plan["replaced"])
             run_together(self.spark, {folder: partial(self._save, nothing, folder) for folder in folders})
             files.write_text(self.spark, f"{draft}/_MOVING", "")
-        self._move_in(draft, self._entries(draft))
+        self._move_in(draft, self.entries(draft))
         self._settle(schema, None if whole else plan["filled"])
         files.rename(self.spark, f"{draft}/_READY", f"{draft}/_DONE")
 
     def _move_in(self, draft: str, entries: Collection[str]) -> None:
         for entry in entries:
             is_taken = files.exists(self.spark, f"{self.path}/{entry}")
-            for name in [f"{entry}/{file}" for file in self._entries(f"{draft}/{entry}")] if is_taken else [entry]:
+            for name in [f"{entry}/{file}" for file in self.entries(f"{draft}/{entry}")] if is_taken else [entry]:
                 files.rename(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
 
-    def _entries(self, folder: str) -> list[str]:
-        """The names of the data files and period folders in a folder."""
-        names = (path.rpartition("/")[2] for path in files.children(self.spark, folder))
-        return [name for name in names if name.startswith(("part-", f"{PERIOD}="))]
-
     def _no_rows(self, schema: StructType) -> DataFrame:
         return no_rows(self.spark, {field.name: field.dataType.simpleString() for field in schema})
 

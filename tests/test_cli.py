@@ -1,5 +1,6 @@
 """The command line, on warehouses made from tiny deliveries."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -148,7 +149,10 @@ def test_the_forecast_starts_on_the_day_of_the_run(imported):
 
 def test_a_calendar_is_set_once_and_every_stored_report_follows_it(spark, rough_export, tmp_path):
     commands = Commands(spark, tmp_path)
-    landing = commands.landing(["t9,2027-01-05 10:00:00,9901,Shop,food,10,F,Oldtown,0"], {"2027-01-05": 100})
+    landing = commands.landing(["t9,2027-01-05 10:00:00,9901,Shop,food,10,F,Oldtown,0"], {})
+    bars = json.dumps([{"Date": "2027-01-04", "Close": 100}, {"Date": "2027-01-05", "Close": 110}])
+    responses = [{"payload_id": n, "ticker": f"T{n}", "fetched_at": "2027-01-06", "body": bars} for n in (1, 2)]
+    (landing[1] / "price_payloads.json").write_text(json.dumps(responses))
     with unpacked_seeds(spark, rough_export, (*SEEDS, *OPTIONAL_SEEDS)) as seeds:
         daily = ("daily", *landing, "--seeds", seeds, "--run-time", "2027-01-06")
         assert commands.exit_code(*daily, "--calendar-end", "2030-01-01") == 0

@@ -1,5 +1,6 @@
 """Loads, builds and daily runs. The landed files and responses are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ from finmart.definitions import definition
 from finmart.models.calendar import Calendar
 from finmart.models.staging import MODELS
 from finmart.models.star import Star
-from finmart.plans import build, calendar, ingest, queries
+from finmart.plans import build, calendar, ingest, kept_staging, queries
 from finmart.plans.daily import RunFailed, run_day
 from finmart.quality.checks import run_checks
 from finmart.quality.reconciliation import reconcile_months
@@ -237,3 +238,20 @@ def test_each_check_stores_as_many_failures_as_it_counts(spark, rough_export):
     assert bag(stored.groupBy("table_name", "column_name", "check_name").count()) == bag(counted)
     assert stored.where("bad_value IS NOT NULL AND coalesce(entity, string(row_date)) IS NOT NULL").isEmpty()
     assert stored.where("table_name = 'raw_rates' AND bad_value IS NULL AND entity NOT LIKE '%/%'").isEmpty()
+
+
+def test_appended_loads_are_staged_without_reading_earlier_ones(warehouse, tmp_path, first_landing):
+    def load_and_stage(landing, run_time):
+        ingest.load_feeds(warehouse, landing, run_time, ["transactions"])
+        return bag(kept_staging.current_staging(warehouse).select("trans_num", "transaction_amount"))
+
+    assert load_and_stage(replace(first_landing, only_new_files=True), DAY_1) == bag([("t1", 10), ("t2", 20)])
+    earlier = list(tmp_path.glob("*/raw/raw_transactions/*.parquet"))
+    second = replace(land(tmp_path / "day2", SECOND_LINES, {}), only_new_files=True)
+    ingest.load_feeds(warehouse, second, DAY_2, ["transactions"])
+    for file in earlier:
+        # Spoiled on purpose, so that any read of it fails.
+        file.write_text("no longer Parquet")
+    staged = kept_staging.current_staging(warehouse).select("trans_num", "transaction_amount")
+    assert earlier and bag(staged) == bag([("t1", 11), ("t2", 20), ("t3", 30)])
+    assert load_and_stage(first_landing, DAY_2) == bag([("t1", 10), ("t2", 20)])
