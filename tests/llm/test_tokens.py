@@ -71,7 +71,8 @@ def test_counts_of_odd_rows(spark, tokenizer):
 def test_query_counts_add_up(spark, tokenizer):
     expected = {doc["doc_id"]: len(tokenizer.encode(doc["text"])) for doc in stored("documents", "sf0.001")}
     found = tokens_per_line(spark, export_dir("sf0.001")).collect()
-    assert {row.doc_id: row.n_tokens for row in found} == {row.doc_id: sum(row.line_tokens) for row in found} == expected
+    assert {row.doc_id: row.n_tokens for row in found} == expected
+    assert all(sum(row.line_tokens) == row.n_tokens for row in found)
 
 
 def chat(*turns):
