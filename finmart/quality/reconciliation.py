@@ -109,7 +109,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return stack(map(totals, ("currency_codes", *STAGING_VIEWS, "snap_customers", *DIMENSIONS, *FACTS)))
 
 
-def reconcile_months(warehouse: Warehouse) -> DataFrame:
+def reconcile_months(warehouse: Warehouse, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Each fact against its staging view month by month, in rows and in the sum of its main measure.
 
     Overall counts miss a wrong amount, and a lost row that a leftover one makes up for. This finds both,
@@ -136,7 +136,7 @@ def reconcile_months(warehouse: Warehouse) -> DataFrame:
             F.expr(f"CAST(sum({measure}) FILTER (WHERE in_fact) AS decimal(30,6)) AS fact_total"),
         )
 
-    compared = stack(months(source, fact) for source, fact in RULES.items())
+    compared = stack(months(source, fact) for source, fact in rules.items())
     return compared.selectExpr("*", "staged_rows = fact_rows AND staged_total <=> fact_total AS passed")
 
 

@@ -118,6 +118,6 @@ def test_equal_counts_do_not_hide_a_wrong_amount_or_a_moved_row(spark):
     staged = frame(spark, schema, [(january, 10), (february, 5), (None, None)])
     fact = frame(spark, schema, [(january, 11), (march, 5), (None, None)])
     warehouse = SimpleNamespace(read=lambda name: staged if name in reconciliation.RULES else fact)
-    months = reconciliation.reconcile_months(warehouse).where("table_name = 'fact_transactions'")
+    months = reconciliation.reconcile_months(warehouse, {"stg_transactions": "fact_transactions"})
     outcomes = dict(months.select("month_start", "passed").collect())
     assert outcomes == {january: False, february: False, march: False, None: True}
