@@ -73,7 +73,9 @@ def drop_near_duplicates(
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     groups = _groups(docs, scratch, shingle_words, max_distance)
     leaders = groups.select(F.col("leader.key").alias(key)).distinct()
-    keyed = docs.withColumns({key: row_key(), place: F.xxhash64(F.struct("*").cast("string"))})
+    # With exactly the stored key's type, the window and the join share one shuffle of the texts.
+    own_key = row_key().cast(leaders.schema[key].dataType)
+    keyed = docs.withColumns({key: own_key, place: F.xxhash64(F.struct("*").cast("string"))})
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return numbered.where(F.col(place) == 1).join(leaders, key, "left_semi").drop(key, place)
 

@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     distance,
     documents,
     keeps_clashing_columns,
+    plan_of,
     prose,
     stored,
     with_clashing_columns,
@@ -66,6 +67,14 @@ def test_groups_follow_chains_through_odd_rows(spark, scratch):
     assert keeps_clashing_columns(kept)
 
 
+def test_texts_are_shuffled_once(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(frame(session, "doc_id long, text string", [(1, "a"), (2, "b")]), scratch)
+    above_window, _, below = plan_of(kept).partition("Window [")
+    assert "SortMergeJoin" in above_window and "Exchange" not in above_window and "Exchange" in below
+
+
 def test_empty_table(spark, scratch):
     assert drop_near_duplicates(documents(spark, []), scratch).collect() == []
 
