@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from finmart.llm.columns import LARGEST_LONG, text_bytes, with_fields
 from finmart.llm.tokenizer import Tokenizer
-from finmart.operators.skew import hot_keys, skew_join
 
 TURNS_PER_ROW = 4096
 
 _RENDERED = (
-    "prompt string, prompt_ids array<int>, chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
+    "n_shared long, prompt string, prompt_ids array<int>, "
+    "chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<boolean>"
 )
 
@@ -66,9 +67,10 @@ def format_preferences(
     So that no row is unbounded, a conversation continues in a further ``part`` at each multiple of
     ``turns_per_row`` among its turn numbers; joining each column over the parts in order gives the whole.
 
-    Repeated rows count once. Different turns with one number are ordered by role and text, and a null number
-    comes last. A null text is empty, a null role is the template's, and the null ``conv_id`` is one pair. Equal
-    sides have empty completions; a side that is missing has an empty one. Other input columns are dropped.
+    Repeated rows count once, and are merged before the one shuffle of the texts. Different turns with one number
+    are ordered by role and text, and a null number comes last in the first part. A null text is empty, a null role
+    is the template's, and the null ``conv_id`` is one pair. Equal sides have empty completions; a side that is
+    missing has an empty one. Other input columns are dropped.
     """
 
     def side(turns: DataFrame, is_chosen: bool) -> DataFrame:
@@ -77,40 +79,37 @@ def format_preferences(
             F.coalesce("role", F.lit(template.missing_role)).cast("binary").alias("role"),
             text_bytes().alias("text"),
         )
-        return turns.select(F.struct("conv_id").alias("pair"), message.alias("turn"), F.lit(is_chosen).alias("side"))
+        key = F.struct("conv_id", F.expr(f"greatest(turn, 0) DIV {turns_per_row} AS part"))
+        return turns.select(key.alias("key"), message.alias("turn"), F.lit(is_chosen).alias("is_chosen"))
 
     both = side(chosen, True).union(side(rejected, False))
-    turns = both.groupBy("pair", "turn").agg(F.expr("bool_or(side) AS chosen"), F.expr("bool_or(NOT side) AS rejected"))
-    forks = turns.groupBy("pair").agg(
-        F.expr("min(IF(chosen AND rejected, NULL, turn)) AS fork"),
-        F.expr(f"max(nullif(turn.number, {LARGEST_LONG})) AS last_number"),
-    )
-    parts = (
-        skew_join(turns, forks, ["pair"], "inner", spread_by="turn", hot=hot_keys(both, ["pair"]))
-        .withColumn("shared", F.expr("coalesce(turn < fork, true)"))
-        .withColumn("part", F.expr(f"greatest(least(turn.number, coalesce(last_number, 0)), 0) DIV {turns_per_row}"))
-        .groupBy("pair.conv_id", "part")
-        .agg(
-            F.count_if("shared").alias("n_shared"),
-            F.expr("sort_array(collect_list(struct(turn, shared, chosen, rejected))) AS turns"),
-        )
+    parts = both.groupBy("key").agg(
+        F.expr("sort_array(collect_set(IF(is_chosen, turn, NULL))) AS good"),
+        F.expr("sort_array(collect_set(IF(is_chosen, NULL, turn))) AS bad"),
     )
+    # Once the sides of a pair have differed, its later parts share nothing. Only keys travel to settle that.
+    fork = "min(IF(differs, key.part, NULL)) OVER (PARTITION BY key.conv_id)"
+    past_fork = parts.selectExpr("key", "good <> bad AS differs").selectExpr("key", f"key.part > {fork} AS forked")
 
     @F.arrow_udf(_RENDERED)
-    def render(batch: pa.Array) -> pa.Array:
-        fields = {"prompt": pa.string(), "prompt_ids": pa.list_(pa.int32())}
+    def render(good: pa.Array, bad: pa.Array, forked: pa.Array) -> pa.Array:
+        fields = {"n_shared": pa.int64(), "prompt": pa.string(), "prompt_ids": pa.list_(pa.int32())}
         for name in ("chosen", "rejected"):
             fields |= {name: pa.string(), f"{name}_ids": pa.list_(pa.int32()), f"{name}_mask": pa.list_(pa.bool_())}
-        return pa.array([_render_pair(part.as_py(), tokenizer, template) for part in batch], pa.struct(fields))
+        pairs = zip(good.to_pylist(), bad.to_pylist(), forked.to_pylist())
+        return pa.array([_render_pair(*pair, tokenizer, template) for pair in pairs], pa.struct(fields))
 
-    return with_fields(parts, render("turns")).drop("turns")
+    rendered = with_fields(parts.join(past_fork.where("forked"), "key", "left"), render("good", "bad", "forked"))
+    return rendered.select("key.*", "*").drop("key", "good", "bad", "forked")
 
 
-def _render_pair(turns: list[dict], tokenizer: Tokenizer, template: ChatTemplate) -> tuple:
-    def rendered(side: str, shared: bool) -> tuple[str, np.ndarray, np.ndarray]:
-        own = (row["turn"] for row in turns if row[side] and row["shared"] == shared)
-        texts = [(turn["role"].decode(errors="replace"), turn["text"].decode(errors="replace")) for turn in own]
+def _render_pair(
+    chosen: list[dict], rejected: list[dict], forked: bool | None, tokenizer: Tokenizer, template: ChatTemplate
+) -> tuple:
+    def rendered(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+        texts = [(turn["role"].decode(errors="replace"), turn["text"].decode(errors="replace")) for turn in turns]
         return template.render(texts, tokenizer)
 
-    prompt, prompt_ids, _ = rendered("chosen", shared=True)
-    return prompt, prompt_ids, *rendered("chosen", shared=False), *rendered("rejected", shared=False)
+    shared = 0 if forked else sum(takewhile(bool, (good == bad for good, bad in zip(chosen, rejected))))
+    prompt, prompt_ids, _ = rendered(chosen[:shared])
+    return shared, prompt, prompt_ids, *rendered(chosen[shared:]), *rendered(rejected[shared:])
