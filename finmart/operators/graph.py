@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import no_rows
-from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, hot_keys_among, skew_join
 from finmart.storage.scratch import Scratch, temporary
 
 
@@ -31,11 +31,12 @@ def connected_components(edges: DataFrame, scratch: Scratch, limits: SkewLimits
             leaders, leader_count = scratch.store_counted(
                 links.selectExpr(f"inline(array({ends}, {loops}))")
                 .groupBy("node")
-                .agg(F.expr(f"min_by(neighbour, {order}) AS component"))
+                .agg(F.expr(f"min_by(neighbour, {order}) AS component"), F.expr("count_if(neighbour <> node) AS count"))
             )
-            merges.append((leaders, leader_count))
+            merges.append((leaders.drop("count"), leader_count))
+            hubs = hot_keys_among(leaders, ["node"], limits)
             for end, other in (("src", "dst"), ("dst", "src")):
-                links = _relabel(links, end, other, leaders, leader_count, limits)
+                links = _relabel(links, end, other, leaders, leader_count, limits, hubs.withColumnRenamed("node", end))
             links, link_count = spent.store_counted(_distinct_links(links))
 
     if not merges:
@@ -52,11 +53,17 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(
-    rows: DataFrame, column: str, spread_by: str, labels: DataFrame, label_count: int, limits: SkewLimits
+    rows: DataFrame,
+    column: str,
+    spread_by: str,
+    labels: DataFrame,
+    label_count: int,
+    limits: SkewLimits,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
     joined = skew_join(
-        rows, lookup, [column], "left", spread_by=spread_by, lookup_rows=label_count, limits=limits
+        rows, lookup, [column], "left", spread_by=spread_by, lookup_rows=label_count, hot=hot, limits=limits
     )
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

@@ -33,13 +33,12 @@ DEFAULT_LIMITS = SkewLimits()
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """The keys too large for one task, with the number of parts each needs; bounded, so broadcast."""
-    largest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {limits.rows_per_part}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(limits.max_hot_keys)
-    )
+    return hot_keys_among(rows.groupBy(*keys).count(), keys, limits)
+
+
+def hot_keys_among(counts: DataFrame, keys: Sequence[str], limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
+    """``hot_keys`` without a shuffle, from a table that already has each key's ``count`` of rows."""
+    largest = counts.where(f"count > {limits.rows_per_part}").orderBy(F.desc("count"), *keys).limit(limits.max_hot_keys)
     parts = f"CAST(least(ceil(count / {limits.rows_per_part}), {limits.max_parts}) AS int)"
     return F.broadcast(largest.selectExpr(*keys, f"{parts} AS {SALT_COUNT}"))
 
