@@ -1,11 +1,14 @@
 """Helpers for the numpy and Arrow code inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sized
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Piece = TypeVar("Piece", bound=Sized)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
@@ -24,6 +27,19 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)]))
 
 
+def gathered(pieces: Iterable[Piece], limit: int) -> Iterator[list[Piece]]:
+    """Group consecutive pieces while their lengths sum to at most ``limit``. A longer piece stays alone."""
+    held, length = [], 0
+    for piece in pieces:
+        if held and length + len(piece) > limit:
+            yield held
+            held, length = [], 0
+        held.append(piece)
+        length += len(piece)
+    if held:
+        yield held
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array without nulls, end to end, and each value's offsets in them."""
     values = values.cast(pa.large_binary())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.columns import LARGEST_LONG, row_key, spare_name, text_bytes
+from finmart.llm.spanning import spanning_stars
 from finmart.llm.trie_join import trie_self_join
 from finmart.operators.graph import connected_components
 from finmart.operators.skew import SkewLimits, skew_join
@@ -86,7 +87,7 @@ def _groups(docs: DataFrame, scratch: Scratch, shingle_words: int, max_distance:
     rank = F.struct(F.coalesce("key.doc_id", F.lit(LARGEST_LONG)).alias("rank"), "key")
     with temporary(docs.sparkSession, "near-duplicates") as work:
         distinct = work.store(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows")))
-        links = trie_self_join(distinct, max_distance, work)
+        links = trie_self_join(distinct, max_distance, work, combine=spanning_stars)
         components = connected_components(links, work, _SHUFFLED).withColumnRenamed("node", "fingerprint")
         shared = work.store(
             distinct.join(components, "fingerprint", "left")

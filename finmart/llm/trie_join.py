@@ -6,7 +6,7 @@ joins, a few bits at a time. Once both nodes of a pair are small, one task finis
 branch is therefore split for as long as it takes, and no walk holds more than two small subtrees.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,16 @@ _PAIRS_AT_ONCE = 65_536
 
 
 def trie_self_join(
-    fingerprints: DataFrame, max_distance: int, scratch: Scratch, subtree_size: int = SUBTREE_SIZE
+    fingerprints: DataFrame,
+    max_distance: int,
+    scratch: Scratch,
+    subtree_size: int = SUBTREE_SIZE,
+    combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Each pair (``src``, ``dst``) of the distinct ``fingerprint`` values within ``max_distance`` bits, once.
 
     ``subtree_size`` is the most fingerprints under a node that a task takes. It never changes the result.
+    ``combine`` lets each task reduce its pairs as it finds them, for a caller that does not need them all.
     """
     members, pairs, tasks = fingerprints.select("fingerprint"), None, []
     for depth in range(_BITS_PER_JOIN, BITS + 1, _BITS_PER_JOIN):
@@ -48,14 +53,14 @@ def trie_self_join(
         unfinished = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
         members = scratch.store(members.join(scratch.store(unfinished), "node", "left_semi"))
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right, errors, depth in zip(*batch.columns):
                 subtrees = (np.sort(side.values.to_numpy().view(np.uint64)) for side in (left, right))
                 for src, dst in walk_subtrees(*subtrees, depth.as_py(), errors.as_py(), max_distance):
                     yield pa.record_batch({"src": src.view(np.int64), "dst": dst.view(np.int64)})
 
-    return stack(tasks).mapInArrow(finish, "src long, dst long")
+    return stack(tasks).mapInArrow(lambda batches: combine(close_pairs(batches)), "src long, dst long")
 
 
 def _child_pairs(pairs: DataFrame, children: DataFrame, max_distance: int) -> DataFrame:

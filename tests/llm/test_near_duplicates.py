@@ -1,11 +1,15 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from finmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from finmart.llm.queries import near_duplicate_components
+from finmart.llm.spanning import spanning_stars
 from finmart.llm.trie_join import trie_self_join
 from tests.llm.corpus import (
     clustered_fingerprints,
@@ -49,6 +53,32 @@ def test_trie_join_equals_brute_force(spark, scratch, max_distance, subtree_size
     assert expected and bag([sorted(pair) for pair in found]) == bag(expected)
 
 
+def linked_groups(links):
+    group = {}
+    for a, b in links:
+        merged = group.get(a, {a}) | group.get(b, {b})
+        group.update(dict.fromkeys(merged, merged))
+    return {frozenset(nodes) for nodes in group.values() if len(nodes) > 1}
+
+
+def stars_of(batches, at_once):
+    schema = pa.schema({"src": pa.int64(), "dst": pa.int64()})
+    links = (pa.record_batch([[a for a, _ in batch], [b for _, b in batch]], schema) for batch in batches)
+    return [(row["src"], row["dst"]) for batch in spanning_stars(links, at_once) for row in batch.to_pylist()]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-30, 30), st.integers(-30, 30)), max_size=12)), st.integers(1, 60))
+def test_stars_connect_what_their_links_connected(batches, at_once):
+    assert linked_groups(stars_of(batches, at_once)) == linked_groups(link for batch in batches for link in batch)
+
+
+def test_a_dense_group_and_a_chain_become_one_star_each():
+    chain = random.Random(0).sample(range(100, 600), 500)
+    stars = stars_of([list(combinations(range(50), 2)), list(zip(chain, chain[1:]))], 10_000)
+    assert stars == [(0, node) for node in range(1, 50)] + [(100, node) for node in range(101, 600)]
+
+
 def test_groups_follow_chains_through_odd_rows(spark, scratch):
     chance, drifting, rows = random.Random(1), prose(1, 1500).split(), []
     for doc in range(60, 20, -1):
