@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.columns import LARGEST_LONG, spare_name, text_bytes, with_fields
 from finmart.llm.shuffles import releasing_shuffles, shuffle_partitions
-from finmart.llm.suffixes import BLOCKS, FINDINGS, Layout, Suffixes, compare_bucket
+from finmart.llm.suffixes import BLOCKS, FINDINGS, Layout, Suffixes, compare_bucket, deal_suffixes
 from finmart.storage.scratch import Scratch, temporary
 
 MIN_REPEAT_BYTES = 50
@@ -113,9 +113,7 @@ def _compare_buckets(texts: DataFrame, splitters: np.ndarray, layout: Layout) ->
     shared = spark.sparkContext.broadcast(splitters)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for suffixes in Suffixes.of_documents(batch, layout):
-                yield suffixes.to_blocks(shared.value)
+        return deal_suffixes(batches, shared.value, layout)
 
     def compare(blocks: pa.Table) -> pa.Table:
         return compare_bucket(Suffixes.from_blocks(blocks, layout)).combine_chunks()

@@ -6,7 +6,7 @@ about one in 18 for windows of 50 bytes. Each brings as its *context* the bytes
 every window of every document is still compared, byte for byte, with all its equals.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from finmart.llm.arrays import flat_bytes, offsets_of
+from finmart.llm.arrays import flat_bytes, gathered, offsets_of, slices_by_size
 from finmart.llm.string_sort import byte_words, multikey_quicksort, string_keys
 
 BLOCKS = "bucket int, fields binary, contexts binary"
@@ -23,6 +23,10 @@ FINDINGS = "doc long, variant long, start long, end long, window binary"
 
 _BYTES_AT_ONCE = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 15
+_CONTEXTS_AT_ONCE = 1 << 16
+# Blocks of fewer suffixes compress badly, so a task holds back this many for each bucket, within the bounds below.
+_SUFFIXES_PER_BLOCK = 256
+_FEWEST_HELD, _MOST_HELD = 1 << 18, 1 << 21
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _FIELD_COUNT = 5
 
@@ -87,6 +91,19 @@ class Suffixes:
             doc, variant = docs["doc"].to_numpy()[row], docs["variant"].to_numpy()[row]
             yield cls(layout, data, at, doc, variant, low + at - bounds[row], leads[at] - at, length)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Suffixes"]) -> "Suffixes":
+        """The suffixes of several parts, one after the other."""
+        shifts = offsets_of([len(part.data) for part in parts])
+        columns = [
+            (part.data, part.at + shift, part.doc, part.variant, part.start, part.before, part.length)
+            for part, shift in zip(parts, shifts)
+        ]
+        return cls(parts[0].layout, *map(np.concatenate, zip(*columns)))
+
+    def __len__(self) -> int:
+        return len(self.at)
+
     def keys(self) -> np.ndarray:
         """Each suffix's lead, then a hash of its place, by which splitters can divide even a single hot lead."""
         leads = sliding_window_view(self.data, self.layout.lead)[self.at + self.before]
@@ -94,20 +111,25 @@ class Suffixes:
         salt = (place * _MULTIPLIERS[1] >> 32).astype(">u4").view(np.uint8).reshape(-1, 4)
         return np.hstack([leads, salt]).view(self.layout.key_type).ravel()
 
-    def to_blocks(self, splitters: np.ndarray) -> pa.RecordBatch:
+    def to_blocks(self, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
         """One compressed row for each range between ``splitters`` that has suffixes."""
         bucket = np.searchsorted(splitters, self.keys()).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        bucket, length = bucket[order], self.length[order]
-        widest = self.layout.window + self.layout.slack
-        contexts = sliding_window_view(self.data, widest)[self.at[order]][np.arange(widest) < length[:, None]]
-        fields = np.stack([self.doc, self.variant, self.start, self.before, self.length])[:, order]
-        offsets, heads = offsets_of(length), np.flatnonzero(np.diff(bucket, prepend=-1))
+        buckets, sizes = np.unique(bucket, return_counts=True)
+        bounds = offsets_of(sizes)
+        for some in slices_by_size(sizes, _CONTEXTS_AT_ONCE):
+            yield self._blocks(buckets[some], sizes[some], order[bounds[some.start] : bounds[some.stop]])
+
+    def _blocks(self, buckets: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        """Pack the suffixes numbered ``rows`` into consecutive blocks of the given ``sizes``."""
+        length, widest = self.length[rows], self.layout.window + self.layout.slack
+        contexts = sliding_window_view(self.data, widest)[self.at[rows]][np.arange(widest) < length[:, None]]
+        fields = np.stack([column[rows] for column in (self.doc, self.variant, self.start, self.before, self.length)])
+        offsets, blocks = offsets_of(length), list(pairwise(offsets_of(sizes)))
         compress = zstandard.ZstdCompressor(level=1).compress
-        blocks = list(pairwise([*heads, len(bucket)]))
         return pa.record_batch(
             {
-                "bucket": bucket[heads],
+                "bucket": buckets,
                 "fields": pa.array([compress(_packed(fields[:, a:b])) for a, b in blocks], pa.binary()),
                 "contexts": pa.array([compress(contexts[offsets[a] : offsets[b]]) for a, b in blocks], pa.binary()),
             }
@@ -122,6 +144,15 @@ class Suffixes:
         return cls(layout, data, offsets_of(fields[-1])[:-1], *fields)
 
 
+def deal_suffixes(docs: Iterable[pa.RecordBatch], splitters: np.ndarray, layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The suffixes of a task's documents as ``BLOCKS``, each for one of the buckets between ``splitters``."""
+    held = min(max(_SUFFIXES_PER_BLOCK * len(splitters), _FEWEST_HELD), _MOST_HELD)
+    for parts in gathered((part for batch in docs for part in Suffixes.of_documents(batch, layout)), held):
+        blocks = Suffixes.joined(parts).to_blocks(splitters)
+        parts.clear()
+        yield from blocks
+
+
 def _lead_positions(data: np.ndarray, n_windows: int, layout: Layout) -> np.ndarray:
     """Where the lead of each window starts: a sliding minimum over hashes that end in their position."""
     words, span, leads = byte_words(data), layout.slack + 1, np.empty(n_windows, np.int32)

@@ -13,7 +13,7 @@ from finmart.llm.arrays import offsets_of
 from finmart.llm.queries import repeated_passages
 from finmart.llm.string_sort import byte_words, multikey_quicksort, string_keys
 from finmart.llm.suffix_dedup import find_repeats, remove_repeats
-from finmart.llm.suffixes import Layout, Suffixes
+from finmart.llm.suffixes import Layout, Suffixes, deal_suffixes
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, stored, with_clashing_columns
 from tests.support import bag, export_dir
 
@@ -60,6 +60,26 @@ def test_every_window_belongs_to_exactly_one_suffix(monkeypatch):
     assert windows == [(doc, at, text[at : at + 50]) for doc, text in enumerate(texts) for at in range(len(text) - 49)]
 
 
+def contexts_of(parts):
+    return sorted(
+        (doc, start, before, part.data[at : at + length].tobytes())
+        for part in parts
+        for doc, start, before, at, length in zip(part.doc, part.start, part.before, part.at, part.length)
+    )
+
+
+@pytest.mark.parametrize("most_held, one_block_per_bucket", [(10**6, True), (300, False)])
+def test_blocks_span_batches_and_keep_every_suffix(monkeypatch, most_held, one_block_per_bucket):
+    monkeypatch.setattr(suffixes, "_MOST_HELD", most_held)
+    monkeypatch.setattr(suffixes, "_CONTEXTS_AT_ONCE", 100)
+    layout, texts = Layout(50), [[prose(seed, 300).encode(), b""] for seed in range(8)] + [[b"x" * 40, b"y" * 40]]
+    batches = [pa.record_batch({"doc": [n, -n], "variant": [0, 0], "text": pair}) for n, pair in enumerate(texts)]
+    parts = [part for batch in batches for part in Suffixes.of_documents(batch, layout)]
+    blocks = pa.Table.from_batches(deal_suffixes(batches, np.sort(parts[0].keys())[::10], layout))
+    assert contexts_of([Suffixes.from_blocks(blocks, layout)]) == contexts_of(parts)
+    assert (len(blocks["bucket"].unique()) == len(blocks)) == one_block_per_bucket
+
+
 @pytest.mark.parametrize("length, bucket_bytes", [(50, 1000), (50, 10**7), (9, 300), (1, 300)])
 def test_hot_passages_and_near_misses_equal_brute_force(spark, scratch, length, bucket_bytes):
     chance, passage = random.Random(length), prose(0, 60)
