@@ -29,6 +29,8 @@ _PIECE_CHARACTERS = 1 << 20
 # Rates are per 1,000 characters, as if each text were this much longer, so that one word in a tiny text stays modest.
 _PRIOR_CHARACTERS = 500
 _PRIOR_COUNT = 2.0
+# With more n-grams than this for each example of the rarer class, the model learns those examples by heart.
+_FEATURES_PER_EXAMPLE = 16
 
 
 @dataclass(frozen=True)
@@ -73,8 +75,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their ids. The model keeps the ``n_features``
-    n-grams whose counts differ most surely between the classes. ``penalty`` weighs their squared weights.
+    At most ``max_examples`` of them are used, chosen by a hash of their ids. The model keeps the n-grams whose
+    counts differ most surely between the classes: ``n_features`` of them, or fewer while a class has few examples.
+    ``penalty`` weighs their squared weights.
 
     Null labels and ids are ignored, 1 wins between conflicting labels, and of rows that share an id the greatest
     text is used. If all examples are toxic every text scores 1, and if none is, or there are none, 0.
@@ -88,7 +91,8 @@ def fit_toxicity_model(
         if n_toxic in (0, n_examples):
             no_features = NgramFeatures(np.zeros(0, int), np.zeros(0))
             return ToxicityModel(no_features, np.zeros(0), math.inf if n_toxic else -math.inf)
-        features = _telling_ngrams(examples, n_features, work)
+        supported = _FEATURES_PER_EXAMPLE * min(n_toxic, n_examples - n_toxic)
+        features = _telling_ngrams(examples, min(n_features, supported), work)
         learner = LogisticRegression(regParam=penalty / n_examples, standardization=False, maxIter=200, tol=1e-7)
         fitted = learner.fit(work.store(_vectors(examples, features)))
         return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)

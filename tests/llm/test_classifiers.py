@@ -80,6 +80,15 @@ def test_toxicity_model_scores_odd_rows(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_few_toxic_examples_give_a_small_model_that_generalizes(spark):
+    rows = [(n, rude(1000 * n, 150) if n < 8 else prose(n, 150)) for n in range(80)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < 8)) for n in range(80)])
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    fresh = [(n, rude(1000 * n, 150) if n % 2 else prose(n, 150)) for n in range(100, 140)]
+    assert len(model.weights) == 128
+    assert {row.doc_id for row in drop_toxic(documents(spark, fresh), model).collect()} == {*range(100, 140, 2)}
+
+
 def test_ngrams_do_not_depend_on_the_pieces_of_a_text(monkeypatch):
     text = prose(1, 50)
     whole = Counter(np.concatenate(list(toxicity._ngram_buckets(text))).tolist())
