@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.columns import bind, row_key, spare_name, whole_text, words
 from finmart.llm.postings import build_index, indexed_documents, search_phrases
+from finmart.operators.merge import keys_of
 from finmart.storage.scratch import Scratch, temporary
 
 WINDOW_WORDS = 10
@@ -39,11 +40,15 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``find_contamination`` finds clean."""
+    """The rows of ``docs``, unchanged, that ``find_contamination`` finds clean.
+
+    The contaminated rows are counted first. If their keys are few enough to broadcast, no text is shuffled.
+    """
     key = spare_name(docs, "key")
-    leaks = _contamination(docs, benchmark, scratch, window, slop=0).where("contaminated")
-    keys = leaks.select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, row_key()).join(keys, key, "left_anti").drop(key)
+    with temporary(docs.sparkSession, "matches") as work:
+        leaks = _contamination(docs, benchmark, work, window, slop=0).where("contaminated")
+        keys, n_keys = scratch.store_counted(leaks.select(F.col("key").alias(key)).distinct())
+    return docs.withColumn(key, row_key()).join(keys_of(keys, [key], n_keys), key, "left_anti").drop(key)
 
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int, slop: int) -> DataFrame:

@@ -7,7 +7,15 @@ import pytest
 from finmart.llm.decontamination import drop_contaminated, find_contamination
 from finmart.llm.postings import build_index, search_phrases
 from finmart.llm.queries import benchmark_contamination
-from tests.llm.corpus import documents, keeps_clashing_columns, plain_words, prose, stored, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    plain_words,
+    plan_of,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tests.support import bag, export_dir, frame
 
 ITEM = "one two three four five six seven eight nine ten eleven"
@@ -79,6 +87,14 @@ def test_odd_documents_and_items(spark, scratch):
     assert keeps_clashing_columns(kept)
 
 
+def test_dropping_a_few_leaks_shuffles_no_text(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = frame(session, "doc_id long, text string", [(1, ITEM), (2, "clean")])
+    kept = drop_contaminated(docs, benchmark(session, [(1, ITEM)]), scratch)
+    assert "hashpartitioning" not in plan_of(kept) and kept.collect() == [(2, "clean")]
+
+
 def test_empty_tables(spark, scratch):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)]), scratch).collect() == []
     (row,) = find_contamination(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []), scratch).collect()
