@@ -4,6 +4,9 @@ Each source gets a budget of words. Its documents are put in the order of a hash
 after epoch, until the budget is spent to the word. A document's place in the order is a prefix sum in two
 levels: hashes are uniform, so equal ranges of them are equally full; the totals of a source's ranges give each
 range its offset, and each range is sorted by itself. No task sees a whole source.
+
+Only hashes and sizes are sorted. That gives each source the hash at which its last epoch ends, and a text learns
+its share by comparing its own hash with that one, wherever it lies.
 """
 
 import math
@@ -15,8 +18,9 @@ from pyspark.sql import functions as F
 
 from finmart.llm.columns import SPACED_WORD, spare_name, whole_text, with_fields
 from finmart.llm.shuffles import shuffle_partitions
-from finmart.operators.frames import join_null_safe
-from finmart.storage.scratch import Scratch
+from finmart.operators.frames import join_null_safe, stack
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
+from finmart.storage.scratch import Scratch, temporary
 
 ROWS_PER_RANGE = 50_000
 
@@ -56,17 +60,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     return plan.selectExpr("row AS doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+def mix_documents(docs: DataFrame, recipe: Recipe, scratch: Scratch, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """The mix that ``plan_mix`` describes: a row of ``docs`` for each ``epoch``, from 0, that takes from it.
 
     ``n_words`` is the size of the row's text. The one document of a source in which the budget runs out is cut
-    after that word. Documents without words are left out.
+    after that word. Documents without words are left out. The other texts are not shuffled, unless there are more
+    sources than ``limits`` allows to broadcast.
     """
     measured = docs.select(F.struct("*").alias("row"), *_measures(recipe))
+    with temporary(docs.sparkSession, "sizes") as work:
+        cuts = scratch.store(_cuts(_allocate(work.store(measured.drop("row")), recipe, work)))
+    # A generator, unlike a filter, is not pushed down to where it would count each text's words a second time.
+    epochs = "explode(IF(taken > 0, sequence(0, int((taken - 1) DIV size)), NULL)) AS epoch"
     copies = (
-        _allocate(measured, recipe, scratch)
-        .where("taken > 0")
-        .selectExpr("row", "size", "taken", "explode(sequence(0, int((taken - 1) DIV size))) AS epoch")
+        _take_up_to(measured, cuts, limits)
+        .selectExpr("row", "size", "taken", epochs)
         .withColumn("n_words", F.expr("least(size, taken - epoch * size)"))
     )
     rest = F.element_at(F.split("row.text", F.lit(r"(?<=\S)(?=\s)"), (F.col("n_words") + 1).cast("int")), -1)
@@ -114,7 +122,10 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 
 
 def _allocate(measured: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows with a ``source``, ``size`` and ``key``."""
+    """Add ``source_size``, ``target`` and ``taken`` to rows with a ``source``, ``size`` and ``key``.
+
+    The source gives whole ``epochs`` and ``leftover`` more words, and has ``before`` words ahead of the row.
+    """
     n_ranges = max(2, shuffle_partitions(measured.sparkSession), measured.count() / ROWS_PER_RANGE)
     ranged = measured.withColumn("range", F.shiftright("key", 64 - math.ceil(math.log2(n_ranges))))
     totals = scratch.store(ranged.groupBy("source", "range").agg(F.sum("size").alias("words")))
@@ -128,5 +139,33 @@ def _allocate(measured: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFram
         ranged.select("*", stretch)
         .join(scratch.store(stretches), "stretch")
         .withColumns({"budget": F.expr("bigint(round(target))"), "before": F.expr(before)})
-        .withColumn("taken", F.expr(f"({epochs}) * size + least(size, greatest(0, {leftover} - before))"))
+        .withColumns({"epochs": F.expr(epochs), "leftover": F.expr(leftover)})
+        .withColumn("taken", F.expr("epochs * size + least(size, greatest(0, leftover - before))"))
+    )
+
+
+def _cuts(allocated: DataFrame) -> DataFrame:
+    """For each source with words, the ``last_key`` of its unfinished epoch and the words that ``remain`` for it."""
+    return (
+        allocated.withColumn("remain", F.expr("leftover - min(before) OVER (PARTITION BY stretch, key)"))
+        .where("before + size > leftover")
+        .groupBy(F.struct("source").alias("origin"), "epochs")
+        .agg(F.min("key").alias("last_key"), F.min_by("remain", "key").alias("remain"))
+    )
+
+
+def _take_up_to(measured: DataFrame, cuts: DataFrame, limits: SkewLimits) -> DataFrame:
+    """Each ``row`` and ``size`` with the words ``taken``. Rows that share a last key use up what remains in turn."""
+    width = f"1 + coalesce(octet_length(origin.source), 0) DIV {limits.narrow_row_bytes}"
+    n_cuts = cuts.agg(F.expr(f"coalesce(sum({width}), 0)")).first()[0]
+    rows = measured.withColumn("origin", F.struct("source"))
+    placed = skew_join(rows, cuts, ["origin"], "inner", spread_by="key", lookup_rows=n_cuts, limits=limits)
+    before = "sum(size) OVER (PARTITION BY origin ORDER BY size ROWS UNBOUNDED PRECEDING) - size"
+    last_epoch = {
+        "key <> last_key": "IF(key < last_key, size, 0)",
+        "key = last_key": f"least(size, greatest(0, remain - ({before})))",
+    }
+    return stack(
+        placed.where(side).selectExpr("row", "size", f"epochs * size + {words} AS taken")
+        for side, words in last_epoch.items()
     )

@@ -4,6 +4,7 @@ import pytest
 
 from finmart.llm.mixing import Recipe, mix_documents, plan_mix, source_targets
 from finmart.llm.queries import source_mix
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits
 from tests.llm.corpus import keeps_clashing_columns, plan_of, prose, stored, with_clashing_columns
 from tests.support import bag, export_dir, frame
 
@@ -75,6 +76,22 @@ def test_named_weights_and_budgets_that_cannot_be_met(spark, recipe, targets):
     assert {row.source: row.target for row in source_targets(sources, recipe).collect()} == targets
 
 
+@pytest.mark.parametrize("limits", [DEFAULT_LIMITS, SkewLimits(rows_per_part=3, broadcast_rows=0)])
+@pytest.mark.parametrize("share, whole, cut", [(1.55, 15, ["a b"]), (0.5, 5, []), (2, 20, [])])
+def test_a_budget_that_ends_among_repeated_rows(spark, scratch, limits, share, whole, cut):
+    docs = frame(spark, SCHEMA, [(1, "a b c d", None)] * 10 + [(2, "", None)]).repartition(3)
+    mix = mix_documents(docs, Recipe([1], share=share), scratch, limits)
+    assert sorted(row.text for row in mix.collect()) == cut + ["a b c d"] * whole
+
+
+def test_only_the_texts_at_the_cuts_are_shuffled(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(mix_documents(frame(session, SCHEMA, [(1, "a b", "x"), (2, "c", "y")]), Recipe([1]), scratch))
+    _, shuffled = plan.split("Exchange hashpartitioning")
+    assert "last_key" in next(line for line in shuffled.splitlines() if "BroadcastHashJoin" in line).split("Inner")[0]
+
+
 def test_a_very_long_text_is_cut_at_the_budget(spark, scratch):
     docs = frame(spark, SCHEMA, [(1, "word " * 400_000, "a")])
     (row,) = mix_documents(docs, Recipe([1], share=0.75), scratch).collect()
