@@ -5,24 +5,25 @@ after epoch, until the budget is spent to the word. A document's place in the or
 levels: hashes are uniform, so equal ranges of them are equally full; the totals of a source's ranges give each
 range its offset, and each range is sorted by itself. No task sees a whole source.
 
-Only hashes and sizes are sorted. That gives each source the hash at which its last epoch ends, and a text learns
-its share by comparing its own hash with that one, wherever it lies.
+Only hashes and sizes are sorted, with repeated rows summed first. That gives each source the hash at which its last
+epoch ends, and a text learns its share by comparing its own hash with that one, wherever it lies.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.llm.columns import SPACED_WORD, spare_name, whole_text, with_fields
+from finmart.llm.prefix_sums import with_prefix_sums
 from finmart.llm.shuffles import shuffle_partitions
-from finmart.operators.frames import join_null_safe, stack
+from finmart.operators.frames import stack
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
 from finmart.storage.scratch import Scratch, temporary
 
-ROWS_PER_RANGE = 50_000
+Weights = Mapping[str | None, float] | Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Recipe:
     weight, as far as they can. Another ``seed`` gives another order.
     """
 
-    weights: Mapping[str | None, float] | Sequence[float]
+    weights: Weights
     share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
@@ -46,7 +47,7 @@ class Recipe:
             raise ValueError("a recipe needs weights, and no negative weight, share or number of epochs")
 
 
-def plan_mix(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+def plan_mix(docs: DataFrame, recipe: Recipe, scratch: Scratch, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Say how much of each row (``doc_id``, ``source``, ``text``) the mix takes.
 
     ``size`` counts its words between ASCII white space, and ``taken`` those in the mix, repeats included. Its
@@ -56,8 +57,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     each count. The result depends on no partitioning; only rows equal in id and text can swap their shares.
     """
     measured = scratch.store(docs.select(F.col("doc_id").alias("row"), *_measures(recipe)))
-    plan = _allocate(measured, recipe, scratch)
-    return plan.selectExpr("row AS doc_id", "size", "source_size", "target", "taken", "source")
+    with temporary(docs.sparkSession, "sizes") as work:
+        cuts = scratch.store(_cuts(measured, recipe, work, limits))
+    plan = _take_up_to(measured, cuts, scratch, limits)
+    return plan.selectExpr("row AS doc_id", "size", "source_size", "target", "taken", "origin.source")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, scratch: Scratch, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -69,11 +72,11 @@ def mix_documents(docs: DataFrame, recipe: Recipe, scratch: Scratch, limits: Ske
     """
     measured = docs.select(F.struct("*").alias("row"), *_measures(recipe))
     with temporary(docs.sparkSession, "sizes") as work:
-        cuts = scratch.store(_cuts(_allocate(work.store(measured.drop("row")), recipe, work)))
+        cuts = scratch.store(_cuts(work.store(measured.drop("row")), recipe, work, limits))
     # A generator, unlike a filter, is not pushed down to where it would count each text's words a second time.
     epochs = "explode(IF(taken > 0, sequence(0, int((taken - 1) DIV size)), NULL)) AS epoch"
     copies = (
-        _take_up_to(measured, cuts, limits)
+        _take_up_to(measured, cuts, scratch, limits)
         .selectExpr("row", "size", "taken", epochs)
         .withColumn("n_words", F.expr("least(size, taken - epoch * size)"))
     )
@@ -85,87 +88,90 @@ def mix_documents(docs: DataFrame, recipe: Recipe, scratch: Scratch, limits: Ske
     return with_fields(mixed, F.col(held)).drop(held)
 
 
-def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def source_targets(sources: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     """Add its ``target`` to each row (``source``, ``source_size``) of a table with one row per source.
 
-    Raising a common level of words per weight fills the sources in the order of their capacity per weight.
-    Supposing the first n of them full gives one level for each n, and the true level is the highest of these.
+    There may be as many sources as documents, such as one per web domain: no task or driver gathers them.
     """
-    filling = "ORDER BY try_divide(capacity, weight) NULLS LAST, source"
-    full = f"coalesce(sum(capacity) OVER ({filling} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    open_weight = "sum(weight) OVER (ORDER BY try_divide(capacity, weight) DESC NULLS FIRST, source DESC)"
-    return (
-        sources.withColumn("weight", _weight(recipe.weights))
-        .withColumn("capacity", F.expr(f"IF(weight > 0, source_size * {recipe.max_epochs}, 0)"))
-        .withColumn("budget", F.expr("sum(source_size) OVER ()") * float(recipe.share))
-        .withColumn("level", F.expr(f"try_divide(budget - {full}, {open_weight})"))
-        .selectExpr("source", "source_size", "least(capacity, weight * coalesce(max(level) OVER (), 0)) AS target")
-    )
+    capacity = F.expr(f"IF(weight > 0, source_size * {recipe.max_epochs}, 0)")
+    weighted = scratch.store(_with_weights(sources, recipe.weights, scratch).withColumn("capacity", capacity))
+    target = F.least("capacity", F.col("weight") * _words_per_weight(weighted, recipe.share))
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def _measures(recipe: Recipe) -> list[Column]:
+    """A row's ``size`` and random ``key``, and as ``origin`` its source in a form that joins even where it is null."""
     return [
-        F.col("source").alias("source"),
+        F.struct("source").alias("origin"),
         F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("key"),
     ]
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     if not isinstance(weights, Mapping):
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.lit([float(weight) for weight in weights])[place % len(weights)]
+        order = F.asc_nulls_last("source")
+        ranged = scratch.store(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+        placed = with_prefix_sums(ranged, F.lit(1), scratch, group=F.lit(0), block=F.col("range"), order=order)
+        return placed.withColumn("weight", F.lit([*map(float, weights)])[(F.col("before") % len(weights)).cast("int")])
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     by_name = F.map_from_arrays(F.lit([*named]), F.lit([*named.values()])).cast("map<string, double>")
-    of_named = F.coalesce(F.try_element_at(by_name, "source"), F.lit(0.0))
-    return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(of_named)
+    of_named, of_null = F.coalesce(F.try_element_at(by_name, "source"), F.lit(0.0)), float(weights.get(None, 0))
+    return sources.withColumn("weight", F.when(F.col("source").isNull(), of_null).otherwise(of_named))
 
 
-def _allocate(measured: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows with a ``source``, ``size`` and ``key``.
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Share what the full sources leave of the budget among the others, until that fills no more of them.
 
-    The source gives whole ``epochs`` and ``leftover`` more words, and has ``before`` words ahead of the row.
+    A pass at least halves either the words still to be shared or the open weight, so there are few.
     """
-    n_ranges = max(2, shuffle_partitions(measured.sparkSession), measured.count() / ROWS_PER_RANGE)
-    ranged = measured.withColumn("range", F.shiftright("key", 64 - math.ceil(math.log2(n_ranges))))
-    totals = scratch.store(ranged.groupBy("source", "range").agg(F.sum("size").alias("words")))
-    targets = source_targets(totals.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
-    offsets = totals.withColumn("offset", F.expr("sum(words) OVER (PARTITION BY source ORDER BY range) - words"))
-    stretch = F.struct("source", "range").alias("stretch")
-    stretches = join_null_safe(offsets, targets, ["source"], "inner").select(stretch, "offset", "source_size", "target")
-    before = "offset + sum(size) OVER (PARTITION BY stretch ORDER BY key, size ROWS UNBOUNDED PRECEDING) - size"
-    epochs, leftover = "budget DIV greatest(source_size, 1)", "budget % greatest(source_size, 1)"
-    return (
-        ranged.select("*", stretch)
-        .join(scratch.store(stretches), "stretch")
-        .withColumns({"budget": F.expr("bigint(round(target))"), "before": F.expr(before)})
-        .withColumns({"epochs": F.expr(epochs), "leftover": F.expr(leftover)})
-        .withColumn("taken", F.expr("epochs * size + least(size, greatest(0, leftover - before))"))
+    level = 0.0
+    while True:
+        is_full = F.col("capacity") <= F.col("weight") * level
+        left = F.sum("source_size") * float(share) - F.sum(F.when(is_full, F.col("capacity")).otherwise(0))
+        raised = sources.agg(left / F.sum(F.when(~is_full, F.col("weight")))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _cuts(measured: DataFrame, recipe: Recipe, work: Scratch, limits: SkewLimits) -> DataFrame:
+    """Where each source's budget ends: after whole ``epochs``, at ``last_key``, for which some words ``remain``."""
+    keys, n_keys = work.store_counted(measured.groupBy("origin", "key").agg(F.sum("size").alias("words")))
+    sources = keys.groupBy("origin.source").agg(F.sum("words").alias("source_size"))
+    budgets = source_targets(sources, recipe, work).selectExpr(
+        "struct(source) AS origin",
+        "source_size",
+        "target",
+        "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
+        "bigint(round(target)) % greatest(source_size, 1) AS leftover",
     )
-
-
-def _cuts(allocated: DataFrame) -> DataFrame:
-    """For each source with words, the ``last_key`` of its unfinished epoch and the words that ``remain`` for it."""
-    return (
-        allocated.withColumn("remain", F.expr("leftover - min(before) OVER (PARTITION BY stretch, key)"))
-        .where("before + size > leftover")
-        .groupBy(F.struct("source").alias("origin"), "epochs")
-        .agg(F.min("key").alias("last_key"), F.min_by("remain", "key").alias("remain"))
+    n_ranges = max(2, shuffle_partitions(measured.sparkSession), n_keys / limits.rows_per_part)
+    key_range = F.shiftright("key", 64 - math.ceil(math.log2(n_ranges)))
+    summed = with_prefix_sums(keys, F.col("words"), work, group=F.col("origin"), block=key_range, order=F.col("key"))
+    ends = (
+        _join_sources(summed, budgets, limits)
+        .where("before <= leftover AND leftover < before + words")
+        .selectExpr("origin", "key AS last_key", "leftover - before AS remain")
     )
+    return budgets.join(ends, "origin", "left")
+
+
+def _take_up_to(measured: DataFrame, cuts: DataFrame, scratch: Scratch, limits: SkewLimits) -> DataFrame:
+    """Give each row its source's cut and the words ``taken``. Copies at a last key use up what remains in turn."""
+    placed, at_cut = _join_sources(measured, cuts, limits), F.expr("key <=> last_key")
+    copies = scratch.store(placed.where(at_cut).withColumn("turn", F.monotonically_increasing_id()))
+    lot = F.expr(f"turn DIV {limits.rows_per_part}")
+    queued = with_prefix_sums(copies, F.col("size"), scratch, group=F.col("origin"), block=lot, order=F.col("turn"))
+    last_epoch = [
+        (placed.where(~at_cut), "IF(key < last_key, size, 0)"),
+        (queued, "least(size, greatest(0, remain - before))"),
+    ]
+    return stack(rows.selectExpr(*placed.columns, f"epochs * size + {words} AS taken") for rows, words in last_epoch)
 
 
-def _take_up_to(measured: DataFrame, cuts: DataFrame, limits: SkewLimits) -> DataFrame:
-    """Each ``row`` and ``size`` with the words ``taken``. Rows that share a last key use up what remains in turn."""
+def _join_sources(rows: DataFrame, sources: DataFrame, limits: SkewLimits) -> DataFrame:
+    """Join on a table with a row per ``origin``, which is broadcast only if it measures small."""
     width = f"1 + coalesce(octet_length(origin.source), 0) DIV {limits.narrow_row_bytes}"
-    n_cuts = cuts.agg(F.expr(f"coalesce(sum({width}), 0)")).first()[0]
-    rows = measured.withColumn("origin", F.struct("source"))
-    placed = skew_join(rows, cuts, ["origin"], "inner", spread_by="key", lookup_rows=n_cuts, limits=limits)
-    before = "sum(size) OVER (PARTITION BY origin ORDER BY size ROWS UNBOUNDED PRECEDING) - size"
-    last_epoch = {
-        "key <> last_key": "IF(key < last_key, size, 0)",
-        "key = last_key": f"least(size, greatest(0, remain - ({before})))",
-    }
-    return stack(
-        placed.where(side).selectExpr("row", "size", f"epochs * size + {words} AS taken")
-        for side, words in last_epoch.items()
-    )
+    size = sources.agg(F.expr(f"coalesce(sum({width}), 0)")).first()[0]
+    return skew_join(rows, sources, ["origin"], "inner", spread_by="key", lookup_rows=size, limits=limits)

@@ -1,8 +1,11 @@
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from finmart.llm.mixing import Recipe, mix_documents, plan_mix, source_targets
+from finmart.llm.prefix_sums import with_prefix_sums
 from finmart.llm.queries import source_mix
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits
 from tests.llm.corpus import keeps_clashing_columns, plan_of, prose, stored, with_clashing_columns
@@ -71,9 +74,26 @@ def test_plan_and_mix_agree_on_odd_rows_in_any_partitioning(spark, scratch):
         (Recipe({None: 0}), {"a": 0, "b": 0, None: 0}),
     ],
 )
-def test_named_weights_and_budgets_that_cannot_be_met(spark, recipe, targets):
+def test_named_weights_and_budgets_that_cannot_be_met(spark, scratch, recipe, targets):
     sources = frame(spark, "source string, source_size long", [("a", 100), ("b", 200), (None, 10)])
-    assert {row.source: row.target for row in source_targets(sources, recipe).collect()} == targets
+    assert {row.source: row.target for row in source_targets(sources, recipe, scratch).collect()} == targets
+
+
+def test_many_sources_are_weighed_in_order_across_partitions(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"{'aZé'[n % 3]}{n}": 100_000 // (1 + n * 7 % 2000) for n in range(2000)} | {None: 50, "empty": 0}
+    sources = frame(session, "source string, source_size long", [*sizes.items()])
+    targets = source_targets(sources, Recipe((1, 2, 3)), scratch).collect()
+    assert {row.source: row.target for row in targets} == pytest.approx(reshared(sizes))
+
+
+def test_prefix_sums_sort_no_more_than_a_block_together(spark, scratch):
+    rows = [(["hot", "hot", None][n % 3], n, n % 7) for n in range(300)]
+    table = frame(spark, "g string, n int, v int", rows)
+    summed = with_prefix_sums(table, table["v"], scratch, group=table["g"], block=F.expr("n DIV 16"), order=table["n"])
+    assert bag(summed) == bag([(g, n, v, sum(w for h, m, w in rows if h == g and m < n)) for g, n, v in rows])
+    assert re.findall(r"windowspecdefinition\((\w+)#", plan_of(summed))[0] == "block"
 
 
 @pytest.mark.parametrize("limits", [DEFAULT_LIMITS, SkewLimits(rows_per_part=3, broadcast_rows=0)])
@@ -87,9 +107,11 @@ def test_a_budget_that_ends_among_repeated_rows(spark, scratch, limits, share, w
 def test_only_the_texts_at_the_cuts_are_shuffled(spark, scratch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = plan_of(mix_documents(frame(session, SCHEMA, [(1, "a b", "x"), (2, "c", "y")]), Recipe([1]), scratch))
-    _, shuffled = plan.split("Exchange hashpartitioning")
-    assert "last_key" in next(line for line in shuffled.splitlines() if "BroadcastHashJoin" in line).split("Inner")[0]
+    mix = mix_documents(frame(session, SCHEMA, [(n, "a b", "xy"[n % 2]) for n in range(20)]), Recipe([1]), scratch)
+    in_place, shuffled = plan_of(mix).split("Exchange hashpartitioning", 1)
+    assert "LocalTableScan" in in_place and "LocalTableScan" not in shuffled
+    set_aside = session.read.schema("row struct<text: string>").parquet(*mix.inputFiles())
+    assert set_aside.where("row IS NOT NULL").count() == 2
 
 
 def test_a_very_long_text_is_cut_at_the_budget(spark, scratch):
