@@ -2,17 +2,18 @@
 
 The index is partitioned by document, into segments of a few megabytes of text. A row holds one term's
 postings in one segment, so even the commonest word has short lists, building needs no shuffle, and a search
-treats each segment by itself. Positions number the words of a segment and are stored as ``gaps``. The row of
-the empty term lists the segment's ``documents``, and its gaps are their lengths in words.
+treats each segment by itself, in the task that reads all its ``n_rows`` rows. Positions number the words of a
+segment and are stored as ``gaps``. The row of the empty term lists the segment's ``documents``, and its gaps are
+their lengths in words.
 
 Words are those of ``columns.words``.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,24 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from finmart.llm.arrays import offsets_of, ranges, slices_by_size
 from finmart.llm.columns import WORD, row_key, text_bytes
 from finmart.llm.shuffles import releasing_shuffles
 from finmart.operators.frames import stack
+from finmart.operators.merge import keys_of
 from finmart.storage.scratch import Scratch
 
 SEGMENT_BYTES = 2 << 20
 # The most bytes of search terms that are sent to the tasks at a time.
 BLOCK_BYTES = 4 << 20
 
-_INDEX = "segment long, term binary, gaps array<int>, documents array<struct<doc_id: long, digest: long>>"
-_MATCHES = "segment long, ordinal long, doc_id long, query_id string, start long, end long, distance long"
+_INDEX = "segment long, n_rows long, term binary, gaps array<int>, documents array<struct<doc_id: long, digest: long>>"
+_MATCHES = pa.schema(
+    (name, pa.string() if name == "query_id" else pa.int64())
+    for name in ("segment", "ordinal", "doc_id", "query_id", "start", "end", "distance")
+)
 # Lower-cases the bytes of words and turns all others into zero.
 _WORD_BYTES = bytes(byte if re.match(WORD, chr(byte)) else 0 for byte in bytes(range(256)).lower())
 _CANDIDATES_AT_ONCE = 500_000
@@ -75,7 +81,7 @@ def search_phrases(
     within ``slop`` words of its own place. ``distance`` is the largest such shift, so 0 marks an exact match,
     and ``end`` follows the last word used. Words count from 0, and no match crosses documents.
 
-    Phrases are broadcast in blocks of about ``block_bytes``, and the index is read once per block.
+    Phrases are broadcast in blocks of about ``block_bytes``, and the index is scanned for each block.
     """
     phrases = phrases.where("size(terms) > 0 AND forall(terms, term -> length(term) > 0)").selectExpr(
         "string(query_id) AS query_id", "CAST(terms AS array<binary>) AS terms"
@@ -115,8 +121,8 @@ def _index_segment(segment: int, docs: pa.RecordBatch, vocabulary: pa.Array | No
 
     def rows(names: pa.Array, bounds: np.ndarray, values: np.ndarray, documents: pa.Array) -> pa.RecordBatch:
         lists = pa.ListArray.from_arrays(bounds, values.astype(np.int32))
-        columns = {"segment": np.full(len(names), segment), "term": names, "gaps": lists, "documents": documents}
-        return pa.record_batch(columns)
+        shared = {"segment": np.full(len(names), segment), "n_rows": np.full(len(names), 1 + len(heads))}
+        return pa.record_batch({**shared, "term": names, "gaps": lists, "documents": documents})
 
     lengths = np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
     listed = pa.ListArray.from_arrays([0, len(texts)], docs["key"])
@@ -151,13 +157,39 @@ def _search_block(index: DataFrame, phrases: DataFrame, slop: int, scratch: Scra
             }
         )
 
-    wanted = spark.createDataFrame(pa.table({"term": [b"", *coded.dictionary.to_pylist()]}))
-    lists_needed = index.join(F.broadcast(wanted), "term", "left_semi")
-    matches = scratch.store(lists_needed.groupBy("segment").applyInArrow(search_segment, _MATCHES))
+    matches = _search_segments(index, search_segment, scratch)
     block.unpersist()
     return matches
 
 
+def _search_segments(index: DataFrame, search: Callable[[pa.Table], pa.Table], scratch: Scratch) -> DataFrame:
+    """Store what ``search`` finds in each segment. Only the segments that the scan cuts apart are shuffled."""
+
+    def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, pieces in groupby(_by_segment(batches), lambda piece: piece["segment"][0].as_py()):
+            rows = pa.Table.from_batches(pieces)
+            if len(rows) == rows["n_rows"][0].as_py():
+                yield from search(rows).to_batches()
+            else:
+                yield pa.RecordBatch.from_pylist([{"segment": segment}], _MATCHES)
+
+    schema = from_arrow_schema(_MATCHES)
+    found = scratch.store(index.mapInArrow(search_in_place, schema))
+    matches = found.where("ordinal IS NOT NULL")
+    cut_apart, n_cut = scratch.store_counted(found.where("ordinal IS NULL").select("segment").distinct())
+    if not n_cut:
+        return matches
+    pieces = index.join(keys_of(cut_apart, ["segment"], n_cut), "segment", "left_semi")
+    return matches.unionByName(scratch.store(pieces.groupBy("segment").applyInArrow(search, schema)))
+
+
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of index rows wherever the segment changes."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1))
+        yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+
 @dataclass
 class _Segment:
     """One segment's postings of a block's terms, as sorted ``term << 32 | position`` between two sentinels."""
@@ -170,7 +202,7 @@ class _Segment:
 
     @classmethod
     def load(cls, rows: pa.Table, vocabulary: pa.Array) -> "_Segment":
-        listing, lists = rows.filter(rows["documents"].is_valid()), rows.filter(rows["documents"].is_null())
+        listing, lists = rows.filter(rows["documents"].is_valid()), rows.filter(pc.is_in(rows["term"], vocabulary))
         gaps = lists["gaps"].combine_chunks()
         lengths = gaps.value_lengths().to_numpy()
         totals = offsets_of(gaps.flatten().to_numpy())

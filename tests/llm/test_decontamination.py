@@ -47,6 +47,17 @@ def test_search_equals_brute_force_across_segments_and_blocks(spark, scratch, sl
     assert bag(found.select("doc_id", "query_id", "start", "end", "distance")) == bag(expected)
 
 
+def test_segments_that_a_scan_cuts_apart_are_searched_whole(spark, scratch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs = documents(session, [(doc, f"{prose(doc, doc)} {ITEM}") for doc in range(30)])
+    index = build_index(docs, scratch, segment_bytes=300)
+    index = session.read.parquet(*index.inputFiles())
+    scattered = index.where("segment % 2 = 0").unionByName(index.where("segment % 2 = 1").repartition(3, "term"))
+    found = search_phrases(scattered, frame(session, "query_id int, terms array<string>", [(1, ITEM.split())]), scratch)
+    assert bag(found.select("doc_id", "start")) == bag([(doc, doc) for doc in range(30)])
+
+
 def test_odd_documents_and_items(spark, scratch):
     rows = [
         (1, f"Before: {ITEM.upper()}! between, two three four five six seven eight nine ten eleven"),
