@@ -1,11 +1,15 @@
 """Merges into stored tables. Each rewrites only the periods in which it replaces a row, and adds to the others."""
 
+import hashlib
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from finmart.operators.merge import conform, keys_of, replace_by_key, require_ke
 from finmart.operators.ranking import latest_per_key
 from finmart.operators.series import DailySeries
 from finmart.operators.skew import DEFAULT_LIMITS
+from finmart.storage import files
 from finmart.storage.scratch import temporary
 from finmart.storage.table import NO_PERIOD, PERIOD, Partitioning, Table
 
@@ -27,8 +32,39 @@ _OPEN = [NO_PERIOD]
 
 
 def high_water_mark(table: Table, column: str) -> datetime | None:
-    """The greatest stored value of a time column; ``None`` if the table is absent or empty."""
-    return table.read().agg(F.max(column)).first()[0] if table.recover() else None
+    """The greatest stored value of a time column; ``None`` if the table is absent or empty.
+
+    Each period's value is noted beside the table under a digest of its file names, which are never reused. So only
+    the periods written since the last call are read, and notes that are lost or out of date cost nothing but time.
+    """
+    if not table.recover():
+        return None
+    if not table.partitioning:
+        return table.read().agg(F.max(column)).first()[0]
+    notes = f"{table.path}.marks/{column}.json"
+    marks, digests = _noted_marks(table, notes), _period_digests(table)
+    if changed := [period for period, digest in digests.items() if digest not in marks]:
+        found = dict(table.read(changed).groupBy(table.partitioning.period()).agg(F.max(column)).collect())
+        marks |= {digests[period]: found.get(period) and found[period].isoformat() for period in changed}
+        files.write_text(table.spark, notes, json.dumps({digest: marks[digest] for digest in digests.values()}))
+    return max((datetime.fromisoformat(marks[digest]) for digest in digests.values() if marks[digest]), default=None)
+
+
+def _noted_marks(table: Table, notes: str) -> dict[str, str | None]:
+    """The marks of the last call; none if it noted none or was stopped while it did."""
+    try:
+        return json.loads(files.read_text(table.spark, notes)) if files.exists(table.spark, notes) else {}
+    except (json.JSONDecodeError, Py4JJavaError):
+        log.warning("%s is unreadable, so all of %s is scanned", notes, table.path)
+        return {}
+
+
+def _period_digests(table: Table) -> dict[int, str]:
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(table.read().inputFiles()):
+        _, folder, name = path.rsplit("/", 2)
+        digests[int(folder.partition("=")[2])].update(f"{folder}/{name}".encode())
+    return {period: digest.hexdigest() for period, digest in digests.items()}
 
 
 def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame:

@@ -189,6 +189,32 @@ def test_an_empty_table_keeps_its_schema_and_has_no_high_water_mark(spark, table
     assert merging.high_water_mark(reopened, "day") is None
 
 
+def test_the_high_water_mark_reads_only_the_periods_written_since(spark, tmp_path):
+    scanned = []
+
+    class Watched(Table):
+        def read(self, periods=None):
+            scanned.extend(periods or [])
+            return super().read(periods)
+
+    def mark_and_periods_read():
+        scanned.clear()
+        return merging.high_water_mark(monthly_table(spark, tmp_path, Watched), "at"), sorted(scanned)
+
+    schema, times = "day date, at timestamp_ntz", [datetime(2025, 4, day, 6, 0, 0, day) for day in (1, 2, 3)]
+    table = monthly_table(spark, tmp_path)
+    table.overwrite(frame(spark, schema, [(JANUARY, times[1]), (FEBRUARY, times[0]), (None, None)]))
+    assert mark_and_periods_read() == (times[1], [0, 202501, 202502])
+    assert mark_and_periods_read() == (times[1], [])
+    table.append(frame(spark, schema, [(FEBRUARY, times[2])]))
+    assert mark_and_periods_read() == (times[2], [202502])
+    table.overwrite(frame(spark, schema, [(FEBRUARY, times[0])]), [202502])
+    assert mark_and_periods_read() == (times[1], [202502])
+    # Damage made up for the test.
+    Path(f"{table.path}.marks/at.json").write_text('{"cut')
+    assert mark_and_periods_read() == (times[1], [0, 202501, 202502])
+
+
 def test_rows_at_the_high_water_mark_are_not_new(spark):
     mark = datetime(2025, 1, 1)
     rows = frame(spark, "t timestamp_ntz", [(mark,), (mark.replace(microsecond=1),)])
