@@ -103,6 +103,11 @@ def _set_calendar(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("%s", stored_calendar(_dated_warehouse(spark, options)))
 
 
+def _partition_by_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Before the first build, choose to store transactions by day, so that a correction rewrites only its day."""
+    _warehouse(spark, options).partition_by_day()
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build and check the star schema from the raw tables."""
     warehouse = _dated_warehouse(spark, options)
@@ -324,6 +329,7 @@ def _parser() -> argparse.ArgumentParser:
             (*warehouse, "--price-files", "--rate-files", "--run-time", "--output"),
         ),
         "calendar": (_set_calendar, (*warehouse, *bounds)),
+        "partition-by-day": (_partition_by_day, warehouse),
         "build": (_build, (*warehouse, "--seeds", *modelling)),
         "seed": (_seed, (*warehouse, "--seeds")),
         "snapshot": (_snapshot, (*warehouse, "--run-time")),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from finmart.models.staging import TRANSACTIONS
 from finmart.storage import files
 from finmart.storage.merging import keep_latest
-from finmart.storage.table import Partitioning
 from finmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,8 @@ def current_staging(warehouse: Warehouse) -> DataFrame:
     The list is written last. Merging a file twice changes nothing, so a stopped call is simply repeated.
     """
     spark, raw = warehouse.spark, warehouse.table(TRANSACTIONS.source)
-    table = warehouse.output(_FOLDER, "transactions", Partitioning.by_month("transaction_date"))
+    name = "transactions_by_day" if warehouse.is_partitioned_by_day() else "transactions"
+    table = warehouse.output(_FOLDER, name, warehouse.table("fact_transactions").partitioning)
     present, seen = {*raw.entries()}, {*files.read_text(spark, _file_list(warehouse)).splitlines()}
     if not (table.recover() and seen and seen <= present):
         table.overwrite(TRANSACTIONS.stage(raw.read()))

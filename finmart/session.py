@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_JOBS_AT_ONCE = 64
+
 # Sizing (master, memory, shuffle partitions) and spark.checkpoint.dir are left to the cluster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,7 +40,7 @@ def get_session(app_name: str = "finmart", settings: Mapping[str, str] | None =
 def attempt_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
     """Run independent jobs at once and wait for all of them; one that fails does not stop the others."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         return {name: pool.submit(in_session(job)) for name, job in jobs.items()}
 
 

@@ -32,6 +32,11 @@ class Partitioning:
     column: str
     expression: str
 
+    @classmethod
+    def by_day(cls, column: str) -> "Partitioning":
+        """Periods such as 20251130."""
+        return cls(column, f"year({column}) * 10000 + month({column}) * 100 + day({column})")
+
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         """Periods such as 202511."""

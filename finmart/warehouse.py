@@ -55,6 +55,8 @@ STAGING_VIEWS = tuple(MODELS)
 DIMENSIONS = tuple(name for name in LAYOUT if name.startswith("dim_"))
 FACTS = tuple(name for name in LAYOUT if name.startswith("fact_"))
 
+_BY_DAY = Partitioning.by_day("transaction_date")
+
 # The table property that holds a digest of the statement that made a catalog entry.
 _DEFINITION = "finmart.definition"
 
@@ -72,6 +74,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self._by_day_marker = f"{self.root}/settings/transactions_by_day"
         self._tables = {name: WarehouseTable(self, name) for name in LAYOUT if name not in STAGING_VIEWS}
 
     @classmethod
@@ -98,6 +101,21 @@ class Warehouse:
             table.recover()
         return self.reopen()
 
+    def partition_by_day(self) -> None:
+        """Store transactions by day instead of by month, for good, so that a correction rewrites only its day.
+
+        This suits a feed whose days are gigabytes each. It must be chosen before the transaction fact is built.
+        """
+        fact = self.table("fact_transactions")
+        if fact.recover() and not self.is_partitioned_by_day():
+            raise ValueError(f"{fact.path} is already stored by month")
+        files.write_text(self.spark, self._by_day_marker, "")
+        fact.partitioning = _BY_DAY
+
+    def is_partitioned_by_day(self) -> bool:
+        """Whether transactions are stored by day."""
+        return files.exists(self.spark, self._by_day_marker)
+
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view."""
         return f"{self._namespace(name)}.{name}"
@@ -195,6 +213,8 @@ class WarehouseTable(Table):
     def __init__(self, warehouse: Warehouse, name: str):
         placement = LAYOUT[name]
         super().__init__(warehouse.spark, f"{warehouse.root}/{placement.layer}/{name}", placement.partitioning)
+        if name == "fact_transactions" and warehouse.is_partitioned_by_day():
+            self.partitioning = _BY_DAY
         self._warehouse = warehouse
         self._name = name
 
