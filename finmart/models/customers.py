@@ -10,7 +10,7 @@ from finmart.functions.dates import wall_clock
 from finmart.models.staging import TRANSACTIONS
 from finmart.operators.asof import asof_join
 from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
-from finmart.operators.ranking import latest_per_key
+from finmart.operators.ranking import latest_of_many, latest_per_key
 from finmart.schemas import SOURCE_LOADED_AT
 
 PROFILE_COLUMNS = (
@@ -34,7 +34,7 @@ CUSTOMER_HISTORY = VersionHistory(key="card_number", tracked=("city", "state", "
 
 def latest_profiles(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The profile on each card's most recently loaded transaction, separately for each value of ``per``."""
-    latest = latest_per_key(staged, ["card_number", *per], [SOURCE_LOADED_AT, "transaction_at", "trans_num"])
+    latest = latest_of_many(staged, ["card_number", *per], [SOURCE_LOADED_AT, "transaction_at"], ["trans_num"])
     return latest.select("card_number", *PROFILE_COLUMNS, SOURCE_LOADED_AT, *per)
 
 

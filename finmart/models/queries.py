@@ -124,7 +124,8 @@ def _fact(spark: SparkSession, data_dir: str, name: str, cutoffs: Sequence[datet
     """Bring a fact and its dimensions up to date with the rows loaded before each cutoff, then with all."""
     warehouse = Warehouse.scratch(spark)
     for cutoff in cutoffs:
-        build.catch_up_fact(warehouse, Star(spark, data_dir, loaded_before=cutoff).read, name, defaults.AS_OF)
+        with build.staged_once(spark, Star(spark, data_dir, loaded_before=cutoff).read, [name]) as read:
+            build.catch_up_fact(warehouse, read, name, defaults.AS_OF)
     with build.staged_once(spark, Star(spark, data_dir).read, [name]) as read:
         build.build_marts(warehouse, read, defaults.AS_OF, [name], full_refresh=not cutoffs)
     return warehouse.read(name)

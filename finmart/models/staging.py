@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from finmart.functions.numbers import decimal_sql
-from finmart.operators.ranking import latest_per_key
+from finmart.operators.ranking import latest_of_few, latest_per_key
+from finmart.operators.sieve import Step, unchanged
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 
 # For transactions these are the load time, the time, the date and the amount.
@@ -33,18 +34,22 @@ class StagingModel:
         """Every raw row, cleaned."""
         return raw.selectExpr(*self._projection())
 
-    def stage(self, raw: DataFrame, columns: Sequence[str] | None = None, *, each_load: bool = False) -> DataFrame:
+    def stage(
+        self, raw: DataFrame, columns: Sequence[str] | None = None, *, each_load: bool = False, keep: Step = unchanged
+    ) -> DataFrame:
         """The staged rows, or only some of their ``columns``. ``each_load`` stages every load on its own.
 
         Asking for columns here is cheaper than selecting them later. Spark cannot prune a column that
         takes part in the ranking, yet those ranked after the last wanted one cannot change the result.
+        Whole rows are shuffled only if they may have a rival, and ``keep`` may store the winners among those.
         """
         wanted = list(columns or self.columns)
         rows = self.clean(raw)
         if self.key:
             depth = max((place for place, name in enumerate(self.ranking) if name in wanted), default=0)
             keys = [self.key, SOURCE_LOADED_AT] if each_load else [self.key]
-            rows = latest_per_key(rows, keys, self.ranking[: depth + 1])
+            ranking = self.ranking[: depth + 1]
+            rows = latest_per_key(rows, keys, ranking) if columns else latest_of_few(rows, keys, ranking, keep)
         return rows.select(wanted) if columns else rows
 
     def view_sql(self, raw_table: str) -> str:

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from finmart.operators.sieve import Sieve, Step, key_hash, repeated_keys, unchanged
+from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row under the SQL sort expressions ``order``. Null is a key like any other."""
@@ -20,6 +23,32 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str])
     return first_per_key(rows, keys, [f"{column} DESC NULLS LAST" for column in ranking])
 
 
+def latest_of_few(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ranking: Sequence[str],
+    keep: Step = unchanged,
+    limits: SkewLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """``latest_per_key`` for wide rows of which most have no rival. Those are neither sorted nor shuffled.
+
+    If ``keep`` stores what it is given, the result can be read any number of times without a shuffle.
+    """
+    contested, alone = repeated_keys(rows, keys, keep, limits).split(rows)
+    return alone.unionByName(keep(latest_per_key(contested, keys, ranking)))
+
+
+def latest_of_many(rows: DataFrame, keys: Sequence[str], leading: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` by the columns ``leading`` and then ``ties``, for wide rows whose keys recur in many tasks.
+
+    Each task sends only the leading columns of its best rows. Whole rows follow if they can still win.
+    """
+    deciding = [*keys, *leading]
+    best = latest_per_key(rows.select(deciding), keys, leading)
+    finalists = Sieve(best.selectExpr(key_hash(deciding)), deciding).caught(rows)
+    return latest_per_key(finalists, keys, [*leading, *ties])
+
+
 def most_frequent_per_key(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Each key with its commonest combination of attributes. Ties go to the smallest, nulls last."""
     counted = rows.groupBy(*keys, *attributes).count()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finmart.models import dimensions, facts
 from finmart.models.calendar import dim_dates
 from finmart.models.customers import CUSTOMER_HISTORY, customer_extract, latest_profiles
-from finmart.models.staging import MODELS
+from finmart.models.staging import MODELS, TRANSACTIONS
 from finmart.operators.frames import cached, frozen
 from finmart.operators.series import DailySeries
 from finmart.plans.calendar import stored_calendar
@@ -93,12 +93,17 @@ def publish_staging(warehouse: Warehouse) -> None:
 
 @contextmanager
 def staged_once(spark: SparkSession, read: Reader, names: Sequence[str] = FACTS) -> Iterator[Reader]:
-    """Like ``read``, but if one of the named facts needs the transactions, they are staged once for all models."""
+    """Like ``read``, but if one of the named facts needs the transactions, they are ranked once for all models.
+
+    Only the winners among rival versions are stored. The other rows are read from the raw table, which must not
+    change inside the block.
+    """
     if "fact_transactions" not in names:
         yield read
         return
-    with temporary(spark, "staged") as scratch, _reading(read, scratch.store(read("stg_transactions"))) as shared:
-        yield shared
+    with temporary(spark, "staged") as scratch:
+        with _reading(read, TRANSACTIONS.stage(read(TRANSACTIONS.source), keep=scratch.store)) as shared:
+            yield shared
 
 
 def staged_in(warehouse: Warehouse, names: Sequence[str] = FACTS) -> AbstractContextManager[Reader]:
@@ -173,7 +178,7 @@ def catch_up_fact(
     model = MODELS[recipe.staging]
     rebuild_dimensions(warehouse, read, as_of, sorted({*FOREIGN_KEYS[name].values()}))
     mark = high_water_mark(warehouse.table(name), SOURCE_LOADED_AT)
-    rows = model.stage(newer_than(read(model.source), LOADED_AT, mark))
+    rows = read(recipe.staging) if mark is None else model.stage(newer_than(read(model.source), LOADED_AT, mark))
     return _merge_staged(warehouse, name, recipe, rows, mark, cache=True)
 
 

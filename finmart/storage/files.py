@@ -1,6 +1,11 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard unless the session names a codec. Snappy cannot shrink hexadecimal keys."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
 
 
 def locate(spark: SparkSession, path: str):

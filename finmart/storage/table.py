@@ -153,7 +153,7 @@ class Table:
             return 0
         rows, written = self._laid_out(conform(rows, self.columns))
         # Under the usual attempt number, this job would also commit the files that a killed one left behind.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer = files.parquet_writer(rows).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
         self._changed(written.get["periods"])
         return written.get["rows"]
@@ -195,7 +195,7 @@ class Table:
         self._settle(rows.schema, None)
 
     def _save(self, rows: DataFrame, folder: str, mode: str = "static") -> None:
-        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer = files.parquet_writer(rows).option("partitionOverwriteMode", mode)
         writer.parquet(folder, mode="overwrite", partitionBy=PERIOD if PERIOD in rows.columns else None)
 
     def _publish(self, draft: str) -> None:

@@ -1,4 +1,8 @@
+from contextlib import suppress
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from finmart.session import get_session
 from finmart.storage.scratch import Scratch
@@ -30,6 +34,28 @@ def scratch(spark):
     return Scratch(spark, "test")
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Runs a job and gives the bytes of its shuffle files. Spark clears them at will, so each write is looked at."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes, write = [Path(folder.getPath()) for folder in disk.localDirs()], {}, DataFrameWriter.parquet
+
+    def so_far():
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum([*sizes.values()])
+
+    def measure(job):
+        before = so_far()
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", lambda *args, **options: write(*args, **options) or so_far())
+            job()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def rough_export(tmp_path_factory):
     """The smallest export with nulls, repeats, ties and a hot card added."""

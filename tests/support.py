@@ -68,6 +68,14 @@ def raw_transactions(spark: SparkSession, *differences: dict) -> DataFrame:
     return input_table(spark, "raw_transactions", [{**USUAL_TRANSACTION, **changed} for changed in differences])
 
 
+def wide_transactions(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up raw transactions, each with a street of 1,024 characters that a shuffle cannot compress."""
+    street = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '/', n), 512)), '')"
+    own = spark.range(0, count, 1, 4).selectExpr("md5(string(id)) AS trans_num", f"{street} AS street")
+    usual = raw_transactions(spark, {})
+    return own.crossJoin(usual.drop(*own.columns)).select(usual.columns)
+
+
 def bag(rows: DataFrame | list) -> Counter:
     """Rows as tuples, without order but with their multiplicity."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
