@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import join_null_safe
+from finmart.operators.sieve import Step, shared_keys, unchanged
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits, skew_join
 
 
@@ -54,23 +55,35 @@ def require_known_columns(batch: DataFrame, columns: Collection[str]) -> None:
         raise ValueError(f"the target has no column {', '.join(unknown)}")
 
 
+def is_few(row_count: int | None) -> bool:
+    """Whether some rows have been counted and their keys can be broadcast."""
+    return row_count is not None and row_count <= DEFAULT_LIMITS.broadcast_rows
+
+
 def keys_of(rows: DataFrame, keys: Sequence[str], row_count: int | None) -> DataFrame:
     """The key columns of some rows, marked for a broadcast if the rows have been counted and are few."""
-    is_small = row_count is not None and row_count <= DEFAULT_LIMITS.broadcast_rows
-    return F.broadcast(rows.select(*keys)) if is_small else rows.select(*keys)
+    return F.broadcast(rows.select(*keys)) if is_few(row_count) else rows.select(*keys)
 
 
 def replace_by_key(
-    target: DataFrame, delta: DataFrame, keys: Sequence[str], delta_rows: int | None = None
+    target: DataFrame, delta: DataFrame, keys: Sequence[str], delta_rows: int | None = None, place: Step = unchanged
 ) -> DataFrame:
     """Let each delta row replace the target's rows with its key, or add it. Null is a key like any other.
 
     The result has the delta's schema: columns new to the target are null on the rows it keeps. Against a
-    delta counted at few ``delta_rows`` the target is not shuffled.
+    delta counted at few ``delta_rows`` the target is not shuffled; otherwise only its rows that may be replaced are.
+    ``place`` is applied to all rows of the result but those that stay in the task that read them from the target.
     """
     require_keys(keys)
-    kept = join_null_safe(target, keys_of(delta, keys, delta_rows), keys, "left_anti")
-    return conform(kept, dict(delta.dtypes)).unionByName(delta)
+    columns = dict(delta.dtypes)
+    if is_few(delta_rows):
+        kept, moved = join_null_safe(target, keys_of(delta, keys, delta_rows), keys, "left_anti"), delta
+    else:
+        sieve = shared_keys(target, delta, keys)
+        doubtful, kept = sieve.split(target)
+        spared = join_null_safe(doubtful, sieve.caught(delta.select(*keys)), keys, "left_anti")
+        moved = conform(spared, columns).unionByName(delta)
+    return conform(kept, columns).unionByName(place(moved))
 
 
 def upsert(

@@ -63,5 +63,17 @@ def repeated_keys(
     return Sieve(rows.selectExpr(key_hash(keys)).groupBy(HASH).count().where("count > 1"), keys, keep, limits)
 
 
+def hashable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys that have one type on both sides. Equal values of different types have different hashes."""
+    return [key for key in keys if left.select(key).dtypes == right.select(key).dtypes]
+
+
+def shared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], keep: Step = unchanged) -> Sieve:
+    """A sieve of the keys that occur on both sides. Only their hashes are shuffled to find them."""
+    keys = hashable_keys(left, right, keys)
+    ours, theirs = (side.selectExpr(key_hash(keys)).distinct() for side in (left, right))
+    return Sieve(ours.join(theirs.hint("merge"), HASH, "left_semi"), keys, keep)
+
+
 def _word(limits: SkewLimits) -> str:
     return f"pmod({HASH}, {max(limits.broadcast_rows, 1)})"

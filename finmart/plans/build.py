@@ -188,9 +188,15 @@ def _merge_staged(
     table = warehouse.table(name)
     if series := recipe.series:
         rows = series.resolve(rows) if mark is None else series.splice(series_context(table, series, rows), rows)
+    elif mark is None:
+        # Rows are far smaller before the model adds their hashed keys.
+        rows = table.gather(rows)
     delta = recipe.model(rows, *map(warehouse.read, recipe.lookups))
     # A series' natural key holds its date, which tells the merge its periods without a search of the table.
     keys = [*series.keys, series.date] if series else [PRIMARY_KEYS[name]]
-    written = table.overwrite(delta) if mark is None else merge_into(table, delta, keys, cache=cache)
+    if mark is None:
+        written = table.overwrite(delta, gathered=not series)
+    else:
+        written = merge_into(table, delta, keys, cache=cache)
     log.info("%s: %d rows %s", name, written, "loaded" if mark is None else f"merged after {mark}")
     return written

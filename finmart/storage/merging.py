@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from finmart.functions.dates import wall_clock
 from finmart.operators.frames import cached, join_null_safe
 from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
-from finmart.operators.merge import conform, keys_of, replace_by_key, require_keys, schema_changes, upsert
+from finmart.operators.merge import conform, is_few, keys_of, replace_by_key, require_keys, schema_changes, upsert
 from finmart.operators.ranking import latest_per_key
 from finmart.operators.series import DailySeries
+from finmart.operators.sieve import HASH, hashable_keys, key_hash
 from finmart.operators.skew import DEFAULT_LIMITS
 from finmart.storage import files
 from finmart.storage.scratch import temporary
@@ -89,9 +90,10 @@ def merge_into(
         size, _, periods = _footprint(table, delta, keys, among)
         if changes := schema_changes(table.columns, dict(delta.dtypes)):
             log.info("the schema of %s follows its model (%s)", table.path, changes)
-            table.overwrite(replace_by_key(table.read(), delta, keys, size))
+            table.overwrite(replace_by_key(table.read(), delta, keys, size, table.gather), gathered=True)
         elif size:
-            table.overwrite(replace_by_key(table.read(periods), delta.select(*table.columns), keys, size), periods)
+            rows = replace_by_key(table.read(periods), delta.select(*table.columns), keys, size, table.gather)
+            table.overwrite(rows, periods, gathered=True)
         return size
 
 
@@ -224,7 +226,7 @@ def _footprint(
     """The size of a delta, the periods that its rows go to, and those that hold their keys now.
 
     Only key columns are searched, and only in the periods ``among`` or, if a key fixes its period, the delta's.
-    A delta too large to broadcast is taken to replace rows wherever it goes, which saves shuffling those keys.
+    Keys too many to broadcast are compared by their hashes, which at worst names a period too many.
     """
     if not table.partitioning:
         return delta.count(), None, None
@@ -234,8 +236,11 @@ def _footprint(
     if not size:
         return 0, [], []
     candidates = {*(arriving if table.partitioning.column in keys else table.periods() if among is None else among)}
-    replaced = candidates & arriving.keys() if size > DEFAULT_LIMITS.broadcast_rows else set()
-    if searched := candidates - replaced:
-        holding = join_null_safe(table.read(searched), keys_of(delta, keys, size), keys, "left_semi")
-        replaced.update(row[PERIOD] for row in holding.select(period).distinct().collect())
-    return size, sorted(arriving), sorted(replaced)
+    stored = table.read(candidates)
+    if is_few(size):
+        holding = join_null_safe(stored, keys_of(delta, keys, size), keys, "left_semi").select(period)
+    else:
+        hashed = F.expr(key_hash(hashable_keys(stored, delta, keys)))
+        wanted = delta.select(hashed).distinct().hint("merge")
+        holding = stored.select(hashed, period).join(wanted, HASH, "left_semi").drop(HASH)
+    return size, sorted(arriving), sorted(row[PERIOD] for row in holding.distinct().collect())

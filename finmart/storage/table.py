@@ -115,12 +115,19 @@ class Table:
             self._publish(draft)
         return self.exists()
 
-    def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None) -> int:
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each period's rows together. That keeps files few, and a large period still gets many tasks."""
+        if not self.partitioning:
+            return rows
+        return rows.select("*", self.partitioning.period()).hint("rebalance", PERIOD).drop(PERIOD)
+
+    def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None, *, gathered: bool = False) -> int:
         """Replace the table, or only ``periods``, with rows that may derive from it; return their number.
 
         Rows that belong to other periods are added to them, in the same step and without rewriting them.
+        Rows are ``gathered`` already if they come from ``gather`` or straight from the table's own files.
         """
-        rows, written = self._laid_out(rows)
+        rows, written = self._laid_out(rows if gathered else self.gather(rows))
         if not self.recover():
             self._create(rows)
             return written.get["rows"]
@@ -151,7 +158,7 @@ class Table:
         require_known_columns(rows, self.columns)
         if rows.isEmpty():
             return 0
-        rows, written = self._laid_out(conform(rows, self.columns))
+        rows, written = self._laid_out(self.gather(conform(rows, self.columns)))
         # Under the usual attempt number, this job would also commit the files that a killed one left behind.
         writer = files.parquet_writer(rows).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.parquet(self.path, mode="append", partitionBy=PERIOD if self.partitioning else None)
@@ -179,8 +186,7 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
         """Rows ready to be written, and an observation of their number and their periods."""
         if self.partitioning:
-            # Rebalancing keeps files few, and splits a large period over as many tasks as it needs.
-            rows = rows.select("*", self.partitioning.period()).hint("rebalance", PERIOD)
+            rows = rows.select("*", self.partitioning.period())
         written = Observation()
         filled = f"collect_set({PERIOD if self.partitioning else NO_PERIOD}) AS periods"
         return rows.observe(written, F.expr("count(*) AS rows"), F.expr(filled)), written

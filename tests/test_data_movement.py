@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from finmart.models import queries as models
 from finmart.models.customers import latest_profiles
 from finmart.models.staging import TRANSACTIONS
+from finmart.operators import merge
 from finmart.operators.ranking import latest_of_few, latest_of_many, latest_per_key
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits
-from finmart.storage.table import Table
+from finmart.storage import merging
+from finmart.storage.table import Partitioning, Table
 from tests.support import bag, input_table, raw_transactions, wide_transactions
 
 COUNT = 4000
@@ -64,3 +66,29 @@ def test_hexadecimal_keys_are_stored_compressed(spark, tmp_path):
     table = Table(spark, str(tmp_path / "keys"))
     table.overwrite(spark.range(0, COUNT, 1, 1).selectExpr("md5(string(id)) AS k"))
     assert sum(file.stat().st_size for file in Path(table.path).glob("*.parquet")) < COUNT * 24
+
+
+@pytest.fixture(params=[DEFAULT_LIMITS, SkewLimits(broadcast_rows=0)], ids=["broadcast", "shuffled"])
+def wide_table(spark, tmp_path, monkeypatch, request):
+    """One month of wide transactions, into which batches are merged as small ones and then as large ones."""
+    monkeypatch.setattr(merge, "DEFAULT_LIMITS", request.param)
+    table = Table(spark, str(tmp_path / "table"), Partitioning.by_month("transaction_date"))
+    table.overwrite(TRANSACTIONS.clean(wide_transactions(spark, COUNT).union(raw_transactions(spark, {"amt": 1.0}))))
+    return table
+
+
+@pytest.mark.parametrize("dropped", [[], ["category"]])
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, wide_table, shuffled, dropped):
+    redated = raw_transactions(spark, {"amt": 2.0, "trans_date_trans_time": datetime(2020, 1, 1)})
+    delta = TRANSACTIONS.clean(redated).drop(*dropped)
+    assert shuffled(lambda: merging.merge_into(wide_table, delta, ["trans_num"])) < ALL_ROWS / 10
+    assert wide_table.read().columns == delta.columns
+    assert_current(wide_table.read())
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_a_large_delta_replaces_null_and_widened_keys(spark, kind):
+    target = spark.range(4).selectExpr("int(nullif(id, 0)) AS k", "'old' AS v")
+    delta = spark.range(0, 5, 2).selectExpr(f"{kind}(nullif(id, 0)) AS k", "'new' AS v")
+    expected = [(None, "new"), (1, "old"), (2, "new"), (3, "old"), (4, "new")]
+    assert bag(merge.replace_by_key(target, delta, ["k"])) == bag(expected)
