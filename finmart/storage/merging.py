@@ -19,7 +19,7 @@ from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
 from finmart.operators.merge import conform, is_few, keys_of, replace_by_key, require_keys, schema_changes, upsert
 from finmart.operators.ranking import latest_per_key
 from finmart.operators.series import DailySeries
-from finmart.operators.sieve import HASH, hashable_keys, key_hash
+from finmart.operators.sieve import HASH, Sieve, hashable_keys, key_hash
 from finmart.operators.skew import DEFAULT_LIMITS
 from finmart.storage import files
 from finmart.storage.scratch import temporary
@@ -113,10 +113,13 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
             raise ValueError(f"the batch repeats a key {repeats} times in ({', '.join(keys)})")
         if not table.recover():
             return table.overwrite(batch)
-        size, _, periods = _footprint(table, conform(batch, table.columns), keys)
+        conformed = conform(batch, table.columns)
+        size, _, periods = _footprint(table, conformed, keys)
         if size:
             weight = max(size, n_bytes // DEFAULT_LIMITS.narrow_row_bytes)
-            table.overwrite(upsert(table.read(periods), batch, keys, batch_rows=weight), periods)
+            doubtful, kept = Sieve(conformed.selectExpr(key_hash(keys)), keys).split(table.read(periods))
+            moved = table.gather(upsert(doubtful, batch, keys, batch_rows=weight))
+            table.overwrite(kept.unionByName(moved), periods, gathered=True)
         log.info("upserted a batch of %d rows into %s", size, table.path)
         return size
 

@@ -92,3 +92,9 @@ def test_a_large_delta_replaces_null_and_widened_keys(spark, kind):
     delta = spark.range(0, 5, 2).selectExpr(f"{kind}(nullif(id, 0)) AS k", "'new' AS v")
     expected = [(None, "new"), (1, "old"), (2, "new"), (3, "old"), (4, "new")]
     assert bag(merge.replace_by_key(target, delta, ["k"])) == bag(expected)
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, wide_table, shuffled):
+    batch = TRANSACTIONS.clean(raw_transactions(spark, {"amt": 2.0})).select("trans_num", "transaction_amount")
+    assert shuffled(lambda: merging.upsert_into(wide_table, batch, ["trans_num"])) < ALL_ROWS / 10
+    assert_current(wide_table.read())
