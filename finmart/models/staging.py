@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from finmart.functions.numbers import decimal_sql
 from finmart.operators.ranking import latest_of_few, latest_per_key
-from finmart.operators.sieve import Step, unchanged
+from finmart.operators.sieve import Step, repeated_keys_sql, unchanged
 from finmart.schemas import LOADED_AT, SOURCE_LOADED_AT
 
 # For transactions these are the load time, the time, the date and the amount.
@@ -57,7 +57,8 @@ class StagingModel:
 
         A view cannot know which columns will be asked for. So it finds the latest version twice in one
         aggregation, by the first few ranking columns and by all of them, and Spark drops the costly second
-        one from any query that only counts rows or uses those first columns.
+        one from any query that only counts rows or uses those first columns. Rows without a rival bypass
+        the aggregation.
         """
         cleaned = f"SELECT {', '.join(self._projection())} FROM {raw_table}"
         if not self.key:
@@ -68,7 +69,11 @@ class StagingModel:
             return f"max(struct({', '.join(leading if name in leading else self.ranking)})).{name} AS {name}"
 
         columns = (name if name == self.key else latest(name) for name in self.columns)
-        return f"SELECT {', '.join(columns)} FROM ({cleaned}) GROUP BY {self.key}"
+        return (
+            f"WITH versions AS ({repeated_keys_sql(cleaned, [self.key])})"
+            f" SELECT {', '.join(self.columns)} FROM versions WHERE NOT _caught"
+            f" UNION ALL SELECT {', '.join(columns)} FROM versions WHERE _caught GROUP BY {self.key}"
+        )
 
     def _projection(self) -> list[str]:
         # Spark removes "x AS x" in some branches of a plan only, and they then stop sharing their shuffle.

@@ -63,6 +63,17 @@ def repeated_keys(
     return Sieve(rows.selectExpr(key_hash(keys)).groupBy(HASH).count().where("count > 1"), keys, keep, limits)
 
 
+def repeated_keys_sql(rows: str, keys: Sequence[str]) -> str:
+    """``repeated_keys`` for a view: the result of the statement ``rows``, with whether each row is ``_caught``."""
+    hashed, word = f"SELECT *, {key_hash(keys)} FROM ({rows})", _word(DEFAULT_LIMITS)
+    repeated = f"SELECT {HASH} FROM ({hashed}) GROUP BY {HASH} HAVING count(*) > 1"
+    words = f"SELECT {word} AS _word, bit_or({_MASK}) AS _bits FROM ({repeated}) GROUP BY {word}"
+    return (
+        f"SELECT /*+ BROADCAST(words) */ *, {_IS_CAUGHT} AS _caught"
+        f" FROM ({hashed}) hashed LEFT JOIN ({words}) words ON {word} = _word"
+    )
+
+
 def hashable_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
     """The keys that have one type on both sides. Equal values of different types have different hashes."""
     return [key for key in keys if left.select(key).dtypes == right.select(key).dtypes]

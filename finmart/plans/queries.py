@@ -119,8 +119,7 @@ def dashboard_refresh(
 
 def store_check_failures(spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME) -> DataFrame:
     """Every row and value that fails a data check on a freshly built warehouse, read back from where it is kept."""
-    warehouse = _marts(spark, data_dir, run_time.date(), FACTS)
-    snapshot_customers(warehouse, warehouse.read("stg_transactions"), run_time)
+    warehouse = _marts(spark, data_dir, run_time.date(), FACTS, snapshot_at=run_time)
     failures.store_failures(warehouse, [*staging_checks(), *mart_checks(run_time.date())])
     return failures.failure_index(warehouse)
 
@@ -154,13 +153,20 @@ def persist_docs(spark: SparkSession, data_dir: str, as_of: date = defaults.AS_O
 
 
 def _marts(
-    spark: SparkSession, data_dir: str, as_of: date, facts: tuple[str, ...], calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date,
+    facts: tuple[str, ...],
+    calendar: Calendar = DEFAULT_CALENDAR,
+    snapshot_at: datetime | None = None,
 ) -> Warehouse:
-    """A scratch warehouse with the raw tables, staging, and the given facts with their dimensions."""
+    """A scratch warehouse with the raw tables, staging, the given facts with their dimensions, and any snapshot."""
     warehouse = Warehouse.scratch(spark)
     bootstrap.attach_tables(warehouse, data_dir, (*RAW_TABLES, *SEEDS))
     set_calendar(warehouse, calendar)
     publish_staging(warehouse)
     with staged_once(spark, warehouse.read) as read:
         build_marts(warehouse, read, as_of, facts)
+        if snapshot_at:
+            snapshot_customers(warehouse, read("stg_transactions"), snapshot_at)
     return warehouse

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import no_rows, stack
+from finmart.operators.sieve import repeated_keys
 from finmart.operators.skew import skew_join
 from finmart.quality.checks import Check, readable_tables
 from finmart.quality.suites import PRIMARY_KEYS
@@ -21,7 +22,6 @@ from finmart.storage.scratch import Scratch, temporary
 from finmart.warehouse import LAYOUT, Warehouse
 
 _FOLDER = "check_failures"
-_VALUE_CHECKS = ("unique", "accepted_values")
 _FAILURE = {"column_name": "string", "check_name": "string", "bad_value": "string", "row_count": "bigint"}
 
 # What identifies a row without a key of its own, and what dates a row, by the first of these columns it has.
@@ -82,7 +82,7 @@ def failure_index(warehouse: Warehouse) -> DataFrame:
 
 
 def _find(tables: Mapping[str, DataFrame], checks: Sequence[Check], scratch: Scratch) -> Iterator[DataFrame]:
-    """The failures of one table's checks. All row rules share one scan, and all value checks another."""
+    """The failures of one table's checks. All row rules share one scan, and all lists of accepted values another."""
     rows = tables[checks[0].table]
     whole_row = ("1L AS row_count", f"struct({', '.join(f'`{column}`' for column in rows.columns)}) AS failed_row")
     broken_rules, values = [], []
@@ -98,13 +98,18 @@ def _find(tables: Mapping[str, DataFrame], checks: Sequence[Check], scratch: Scr
                 spread_by = f"`{rows.columns[0]}`"
                 orphans = skew_join(rows, missing, [check.column], "left_semi", spread_by=spread_by, lookup_rows=count)
                 yield orphans.selectExpr(*labels, *whole_row)
-        elif check.name in _VALUE_CHECKS:
+        elif check.name == "unique":
+            found = rows.where(check.rows).selectExpr(*labels, f"string({check.value}) AS bad_value")
+            yield _counted(repeated_keys(found, ["bad_value"]).caught(found)).where("row_count > 1")
+        elif check.name == "accepted_values":
             values.append(f"if({check.rows}, struct({', '.join(labels)}, string({check.value}) AS bad_value), NULL)")
         else:
             broken_rules.append(f"if({check.rows}, struct({', '.join(labels)}), NULL)")
     if broken_rules:
         yield rows.selectExpr(f"inline(array({', '.join(broken_rules)}))", *whole_row).where("check_name IS NOT NULL")
     if values:
-        found = rows.selectExpr(f"inline(array({', '.join(values)}))").where("check_name IS NOT NULL")
-        counted = found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
-        yield counted.where("check_name <> 'unique' OR row_count > 1")
+        yield _counted(rows.selectExpr(f"inline(array({', '.join(values)}))").where("check_name IS NOT NULL"))
+
+
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))

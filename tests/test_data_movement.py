@@ -12,8 +12,11 @@ from finmart.models.staging import TRANSACTIONS
 from finmart.operators import merge
 from finmart.operators.ranking import latest_of_few, latest_of_many, latest_per_key
 from finmart.operators.skew import DEFAULT_LIMITS, SkewLimits
+from finmart.plans import bootstrap
+from finmart.quality import checks, failures
 from finmart.storage import merging
 from finmart.storage.table import Partitioning, Table
+from finmart.warehouse import Warehouse
 from tests.support import bag, input_table, raw_transactions, wide_transactions
 
 COUNT = 4000
@@ -98,3 +101,14 @@ def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, wide_ta
     batch = TRANSACTIONS.clean(raw_transactions(spark, {"amt": 2.0})).select("trans_num", "transaction_amount")
     assert shuffled(lambda: merging.upsert_into(wide_table, batch, ["trans_num"])) < ALL_ROWS / 10
     assert_current(wide_table.read())
+
+
+def test_storing_failures_shuffles_neither_the_whole_view_nor_its_unique_values(spark, wide_export, shuffled):
+    warehouse, view = Warehouse.scratch(spark), "stg_transactions"
+    bootstrap.attach_tables(warehouse, wide_export, ["raw_transactions"])
+    warehouse.publish_view(view)
+    rule = checks.Check(view, "trans_num", "long_enough", rows="length(trans_num) < 32")
+    suite = [rule, checks.unique(view, "street"), checks.unique(view, "job")]
+    assert shuffled(lambda: failures.store_failures(warehouse, suite)) < ALL_ROWS / 10
+    stored = failures.failures_of(warehouse, view).select("bad_value", "row_count", "transaction_amount")
+    assert bag(stored) == bag([(None, 1, 2), ("Tester", COUNT + 1, None)])
