@@ -17,9 +17,9 @@ from finmart.functions.dates import wall_clock
 from finmart.operators.frames import cached, join_null_safe
 from finmart.operators.history import VALID_FROM, VALID_TO, VersionHistory
 from finmart.operators.merge import conform, is_few, keys_of, replace_by_key, require_keys, schema_changes, upsert
-from finmart.operators.ranking import latest_per_key
+from finmart.operators.ranking import latest_of_few, latest_per_key
 from finmart.operators.series import DailySeries
-from finmart.operators.sieve import HASH, Sieve, hashable_keys, key_hash
+from finmart.operators.sieve import HASH, Sieve, hashable_keys, key_hash, shared_keys
 from finmart.operators.skew import DEFAULT_LIMITS
 from finmart.storage import files
 from finmart.storage.scratch import temporary
@@ -128,7 +128,7 @@ def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> int:
 class Change:
     """The ``rows`` to write and the periods that they replace; the periods ``touched`` and their ``outcome``.
 
-    None stands for the whole table.
+    The rows are gathered. None stands for the whole table.
     """
 
     rows: DataFrame
@@ -136,42 +136,51 @@ class Change:
     touched: list[int] | None
     outcome: DataFrame
 
+    def write_to(self, table: Table) -> None:
+        """Make the change in the table that it was worked out for."""
+        table.overwrite(self.rows, self.replaced, True)
+
 
 def keep_latest(table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> None:
     """Keep the highest-ranking row of each key, whether it is stored or among the arrivals."""
     if not table.recover():
-        table.overwrite(latest_per_key(arrivals, keys, ranking))
+        table.overwrite(latest_of_few(arrivals, keys, ranking))
         return
     with latest_after(table, arrivals, keys, ranking) as change:
         if change.touched != []:
-            table.overwrite(change.rows, change.replaced)
+            change.write_to(table)
 
 
 @contextmanager
 def latest_after(table: Table, arrivals: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> Iterator[Change]:
     """The change that ``keep_latest`` would make, valid inside the block.
 
-    Only the stored rows with an arriving key are ranked. An arrival that does not beat its rival changes nothing,
-    so a replayed batch writes no row.
+    Only the rows that may have a rival are ranked. An arrival that does not beat its rival changes nothing,
+    so a replayed batch writes no row. The arrivals are read more than once, and must be the same each time.
     """
     with temporary(table.spark, "arrivals") as scratch:
-        newest, size = scratch.store_counted(latest_per_key(arrivals, keys, ranking))
+        newest = latest_of_few(arrivals, keys, ranking, scratch.store)
         if not table.recover():
-            yield Change(newest, None, None, newest)
+            yield Change(table.gather(newest), None, None, newest)
             return
         _, entered, replaced = _footprint(table, newest, keys)
-        if replaced != []:
-            rivals = join_null_safe(table.read(replaced), keys_of(newest, keys, size), keys, "left_semi")
-            contest = rivals.selectExpr("*", "true AS _stored").unionByName(newest.selectExpr("*", "false AS _stored"))
-            winners = latest_per_key(contest, keys, [*ranking, "_stored"])
-            newest = scratch.store(winners.where("NOT _stored").drop("_stored"))
-            size, entered, replaced = _footprint(table, newest, keys, among=replaced)
-        rows = replace_by_key(table.read(replaced), newest, keys, size)
+        if replaced == []:
+            yield Change(table.gather(newest), [], entered, newest.unionByName(table.read(entered)))
+            return
+        sieve = shared_keys(table.read(replaced), newest, keys, scratch.store)
+        rivals, (challengers, new) = sieve.caught(table.read(replaced)), sieve.split(newest)
+        contest = rivals.selectExpr("*", "true AS _stored").unionByName(challengers.selectExpr("*", "false AS _stored"))
+        ranked = latest_per_key(contest, keys, [*ranking, "_stored"])
+        winners = scratch.store(ranked.where("NOT _stored").drop("_stored"))
+        size, entered, replaced = _footprint(table, winners, keys, among=replaced)
+        corrected = replace_by_key(table.read(replaced), winners, keys, size, table.gather)
+        rows, outcome = corrected.unionByName(table.gather(new)), corrected.unionByName(new)
         if replaced is None:
-            yield Change(rows, None, None, rows)
+            yield Change(rows, None, None, outcome)
         else:
+            entered += [row[PERIOD] for row in new.select(table.partitioning.period()).distinct().collect()]
             extended = {*entered} - {*replaced}
-            yield Change(rows, replaced, [*replaced, *extended], rows.unionByName(table.read(extended)))
+            yield Change(rows, replaced, [*replaced, *extended], outcome.unionByName(table.read(extended)))
 
 
 def series_context(table: Table, series: DailySeries, arrivals: DataFrame) -> DataFrame:

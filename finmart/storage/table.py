@@ -121,7 +121,7 @@ class Table:
             return rows
         return rows.select("*", self.partitioning.period()).hint("rebalance", PERIOD).drop(PERIOD)
 
-    def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None, *, gathered: bool = False) -> int:
+    def overwrite(self, rows: DataFrame, periods: Collection[int] | None = None, gathered: bool = False) -> int:
         """Replace the table, or only ``periods``, with rows that may derive from it; return their number.
 
         Rows that belong to other periods are added to them, in the same step and without rewriting them.

@@ -13,6 +13,7 @@ from finmart import defaults
 from finmart.models.star import Star
 from finmart.sources.exports import read_export, split_by_load_time
 from finmart.sources.landing import land_lines
+from finmart.storage.files import parquet_writer
 from finmart.storage.scratch import Scratch, temporary
 from finmart.streaming.job import StreamJob
 from finmart.streaming.monitors import CardBursts, HourlyFraud
@@ -71,7 +72,7 @@ def _backfill(
 
 
 def _land_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
+    parquet_writer(rows).mode("append").parquet(folder)
 
 
 def _run_in_waves(

@@ -125,7 +125,7 @@ class EuroRevenue(StreamJob):
                 recomputed = Partitioning.by_month("month_start").period().isin(change.touched)
                 totals = totals.unionByName(self.table.read().where(~recomputed))
             self.table.overwrite(totals)
-            self.ledger.overwrite(change.rows, change.replaced)
+            change.write_to(self.ledger)
 
 
 class FraudScores(LatestTransactions):
@@ -138,3 +138,8 @@ class FraudScores(LatestTransactions):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         columns = list(TRANSACTIONS.columns)
         return fraud_model.score(self.model, fraud_model.features(super().transform(arrivals), columns), columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Every read of the batch would score it again.
+        with temporary(self.spark, "scored") as scratch:
+            super().apply(scratch.store(batch), batch_id)

@@ -16,6 +16,7 @@ from finmart.plans import bootstrap
 from finmart.quality import checks, failures
 from finmart.storage import merging
 from finmart.storage.table import Partitioning, Table
+from finmart.streaming.queries import stream_upsert
 from finmart.warehouse import Warehouse
 from tests.support import bag, input_table, raw_transactions, wide_transactions
 
@@ -112,3 +113,14 @@ def test_storing_failures_shuffles_neither_the_whole_view_nor_its_unique_values(
     assert shuffled(lambda: failures.store_failures(warehouse, suite)) < ALL_ROWS / 10
     stored = failures.failures_of(warehouse, view).select("bad_value", "row_count", "transaction_amount")
     assert bag(stored) == bag([(None, 1, 2), ("Tester", COUNT + 1, None)])
+
+
+def test_a_stream_shuffles_each_new_transaction_once(spark, wide_export, shuffled):
+    assert shuffled(lambda: assert_current(stream_upsert(spark, wide_export))) < ALL_ROWS * 1.5
+
+
+def test_a_correction_shuffles_only_itself_and_its_rival(spark, wide_table, shuffled):
+    arrivals = TRANSACTIONS.clean(raw_transactions(spark, {"amt": 2.0}, {"amt": 0.0}))
+    moved = shuffled(lambda: merging.keep_latest(wide_table, arrivals, ["trans_num"], TRANSACTIONS.ranking))
+    assert moved < ALL_ROWS / 10
+    assert_current(wide_table.read())
