@@ -3,6 +3,7 @@
 All kinds of check have one form: group some rows of a table by a value, count them, and perhaps count
 the rows of a second table under the same value. So every table is scanned once for all of its checks, and
 one aggregation with map-side combining serves the whole suite, with no joins between tables.
+Only values that should be unique, which would not combine, are read apart and sieved for repeats first.
 """
 
 import logging
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.operators.frames import literal_rows, stack
+from finmart.operators.sieve import repeated_keys
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,8 @@ class Check:
     # The second table, and SQL for the value by which its rows are grouped.
     other_table: str | None = None
     other_value: str = "NULL"
+    # Whether a group of one row never fails, so that it need not be counted.
+    needs_repeats: bool = False
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
@@ -48,7 +52,7 @@ def not_null(table: str, *columns: str) -> list[Check]:
 def unique(table: str, column: str) -> Check:
     """Count the non-null values that occur more than once."""
     value = f"`{column}`"
-    return Check(table, column, "unique", f"{value} IS NOT NULL", value, failures="if(own > 1, 1, 0)")
+    return Check(table, column, "unique", f"{value} IS NOT NULL", value, "if(own > 1, 1, 0)", needs_repeats=True)
 
 
 def accepted_values(table: str, column: str, values: Sequence[str | int]) -> Check:
@@ -130,17 +134,25 @@ def _count_failures(tables: dict[str, DataFrame], checks: dict[int, Check]) -> D
     def tally(number: int, value: str, own: bool) -> str:
         return f"struct({number} AS check_no, CAST({value} AS string) AS value, {own} AS is_own)"
 
-    tallies = defaultdict(list)
+    def scanned(tallies: dict[str, list[str]]) -> DataFrame:
+        rows = stack(tables[name].selectExpr(f"inline(array({', '.join(parts)}))") for name, parts in tallies.items())
+        return rows.where("check_no IS NOT NULL")
+
+    plain, sieved = defaultdict(list), defaultdict(list)
     by_formula = defaultdict(list)
     for number, check in checks.items():
+        tallies = sieved if check.needs_repeats else plain
         tallies[check.table].append(f"if({check.rows}, {tally(number, check.value, True)}, NULL)")
         if check.other_table:
             tallies[check.other_table].append(tally(number, check.other_value, False))
         by_formula[check.failures].append(str(number))
     formulas = " ".join(f"WHEN check_no IN ({', '.join(numbers)}) THEN {sql}" for sql, numbers in by_formula.items())
+    counted = [scanned(plain)] if plain else []
+    if sieved:
+        values = scanned(sieved)
+        counted.append(repeated_keys(values, ["check_no", "value"]).caught(values))
     return (
-        stack(tables[name].selectExpr(f"inline(array({', '.join(parts)}))") for name, parts in tallies.items())
-        .where("check_no IS NOT NULL")
+        stack(counted)
         .groupBy("check_no", "value")
         .agg(F.expr("count_if(is_own) AS own"), F.expr("count_if(NOT is_own) AS other"))
         .groupBy("check_no")

@@ -124,3 +124,10 @@ def test_a_correction_shuffles_only_itself_and_its_rival(spark, wide_table, shuf
     moved = shuffled(lambda: merging.keep_latest(wide_table, arrivals, ["trans_num"], TRANSACTIONS.ranking))
     assert moved < ALL_ROWS / 10
     assert_current(wide_table.read())
+
+
+def test_a_check_for_uniqueness_shuffles_only_the_values_that_may_repeat(spark, wide_export, shuffled):
+    raw = spark.read.parquet(f"{wide_export}/raw_transactions.parquet")
+    results, found = checks.run_checks(spark, lambda _: raw, [checks.unique("raw", "street")]), []
+    assert shuffled(lambda: found.extend(results.collect())) < ALL_ROWS / 10
+    assert [row.failures for row in found] == [1]
